@@ -99,7 +99,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Put back the rows that one batch removed from a logged table, and show them."""
-    return LoggedTable(Warehouse(spark, args.warehouse), args.table).restore(args.batch)
+    return LoggedTable(Warehouse(spark, args.warehouse), args.table).restore(args.batch).changes
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -15,14 +15,18 @@ def literal(value: object, data_type: DataType) -> Column:
     return F.lit(value).cast(data_type)
 
 
+def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, picked by name and converted to its types. A missing column is an error."""
+    return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
+
+
 def literal_row(spark: SparkSession, schema: StructType, values: Mapping[str, object]) -> DataFrame:
     """One row of ``schema`` from values by column name. Columns left out are null."""
     unknown = sorted(set(values) - set(schema.names))
     if unknown:
         raise ValueError(f"No such columns: {unknown}")
-    return spark.range(1, numPartitions=1).select(
-        *[literal(values.get(field.name), field.dataType).alias(field.name) for field in schema]
-    )
+    nulls = spark.range(1, numPartitions=1).selectExpr(*[f"NULL AS `{name}`" for name in schema.names])
+    return with_schema(nulls.withColumns({name: F.lit(value) for name, value in values.items()}), schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

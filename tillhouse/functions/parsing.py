@@ -2,17 +2,16 @@
 
 Spark's CSV reader and casts are forgiving: they accept stray quotes, ``' 12'`` as a number and ``'2026'`` as a
 date, and they drop lines of spaces without a word. A load must report all of these, so the rules are spelled out.
+
+The functions take and return SQL text. They are repeated for every column of every feed, and text reaches the JVM
+in one call where ``Column`` objects take hundreds.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType, TimestampNTZType, VarcharType
 
-QUOTE = '"'
-
 # The only spelling that each type accepts. Range and calendar checks are left to the cast.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
@@ -23,7 +22,12 @@ _SPELLINGS = {
 }
 
 
-def split_fields(line: Column, delimiter: str) -> Column:
+def sql_string(text: str) -> str:
+    """The text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def split_fields(line: str, delimiter: str) -> str:
     """The fields of a line with their enclosing quotes, or null if a quote mark is out of place.
 
     Most lines have no quote mark and take a plain split. The pattern for the others never backtracks.
@@ -31,27 +35,31 @@ def split_fields(line: Column, delimiter: str) -> Column:
     separator = re.escape(delimiter)
     field = f'"(?:[^"]++|"")*+"|[^"{separator}]*+'
     well_formed = rf"\A(?:{field})(?:{separator}(?:{field}))*+\z"
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({field}){separator}"), 1)
-    return F.when(~line.contains(QUOTE), F.split(line, separator)).when(line.rlike(well_formed), quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field. An empty field is null unless it is quoted."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith(QUOTE), F.replace(inside, F.lit(QUOTE * 2), F.lit(QUOTE))).when(field != "", field)
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, {sql_string(separator)})
+        WHEN {line} RLIKE {sql_string(well_formed)}
+            THEN regexp_extract_all({line} || {sql_string(delimiter)}, {sql_string(f"({field}){separator}")}, 1)
+    END"""
 
 
-def null_if_any(text: Column, tokens: Sequence[str]) -> Column:
-    """Null where the text is exactly one of ``tokens``."""
-    return F.when(~text.isin(*tokens), text) if tokens else text
+def field_text(field: str, null_if: Sequence[str]) -> str:
+    """A field without its quotes. It is null if it is empty and unquoted, or if its text is one of ``null_if``."""
+    quoted = ['"' + token.replace('"', '""') + '"' for token in null_if]
+    nulls = ", ".join(map(sql_string, dict.fromkeys(["", *null_if, *quoted])))
+    return f"""CASE
+        WHEN {field} IN ({nulls}) THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
+def typed_value(text: str, data_type: DataType) -> str:
     """The text as a value of the declared type, or null if it does not fit."""
     if isinstance(data_type, VarcharType):
-        return F.when(F.length(text) <= data_type.length, text)
+        return f"CASE WHEN length({text}) <= {data_type.length} THEN {text} END"
     if isinstance(data_type, StringType):
         return text
     if type(data_type) not in _SPELLINGS:
         raise TypeError(f"A feed cannot have a column of type {data_type.simpleString()}")
-    return F.when(text.rlike(rf"\A{_SPELLINGS[type(data_type)]}\z"), text.try_cast(data_type))
+    spelling = sql_string(rf"\A{_SPELLINGS[type(data_type)]}\z")
+    return f"CASE WHEN {text} RLIKE {spelling} THEN try_cast({text} AS {data_type.simpleString()}) END"

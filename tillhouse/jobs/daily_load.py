@@ -17,6 +17,7 @@ from tillhouse.functions.dates import next_run_day
 from tillhouse.functions.literals import literal, literal_row, no_rows
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, BIGINT, layout
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
 TASK_NAME = "DAILY_SALES_LOAD_TASK"
@@ -50,11 +51,12 @@ def open_sales(warehouse: Warehouse, history_path: str | None = None) -> LoggedT
 
 def merge_arrivals(sales: LoggedTable, arrivals: DataFrame) -> Counter:
     """Merge arrivals into the sales. Count them, the ids among them that the table had, and the rows it gained."""
-    inserted = sales.merge(arrivals, "sale_id", ARRIVAL_ORDER).where(~F.col("is_update"))
-    rows_read, ids, (rows_inserted, new_ids) = arrivals.agg(
-        F.count("*"), F.count_distinct("sale_id"), inserted.agg(F.array(F.count("*"), F.count("sale_id"))).scalar()
-    ).first()
-    return Counter(rows_read=rows_read, ids_matched=ids - new_ids, rows_inserted=rows_inserted)
+    tally = arrivals.selectExpr("count(*)", "count(DISTINCT sale_id) + count_if(sale_id IS NULL)")
+    with sales.warehouse.transaction():
+        batch, (rows_read, upserts) = run_together(
+            sales.warehouse.spark, [lambda: sales.merge(arrivals, "sale_id", ARRIVAL_ORDER), tally.first]
+        )
+    return Counter(rows_read=rows_read, ids_matched=upserts - batch.inserted, rows_inserted=batch.inserted)
 
 
 def record_run(warehouse: Warehouse, scheduled: datetime, state: str, **details: object) -> None:

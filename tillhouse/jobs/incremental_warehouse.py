@@ -7,7 +7,7 @@ from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.jobs.validation import validate_merge
 from tillhouse.operators.changes import audit_trail
 from tillhouse.operators.joins import spread_join, stack
-from tillhouse.operators.logged_table import LoggedTable
+from tillhouse.operators.logged_table import Batch, LoggedTable
 from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
 from tillhouse.reports import branches, customers, periods, products
 from tillhouse.reports.sales import running_revenue, sale_lookup
@@ -44,7 +44,7 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
         history, staged, *_ = loads = load_feeds(warehouse, stage, FEEDS, Mode.NEW_FILES)
         write_reports(warehouse, {"refused_files": lambda: files_with_errors(loads)})
         if not sales.exists() or not all(load.rows.isEmpty() for load in loads):
-            changes = _merge_loads(sales, history, staged)
+            changes = _merge_loads(sales, history, staged).changes
             rehearse_recovery(sales)
             star = Star(sales.snapshot(), warehouse.read)
             run_together(
@@ -64,8 +64,7 @@ def rehearse_recovery(sales: LoggedTable) -> None:
     newest = sales.read().agg(F.max("sale_id")).first()[0]
     if newest is not None:
         with sales.warehouse.transaction():
-            sales.delete(F.col("sale_id") == newest)
-            sales.restore(sales.batch_no)
+            sales.restore(sales.delete(F.col("sale_id") == newest).number)
 
 
 def make_test_clone(sales: LoggedTable) -> LoggedTable:
@@ -94,8 +93,8 @@ def _test_clone_name(sales: LoggedTable) -> str:
     return f"sales_test_{sales.batch_no}"
 
 
-def _merge_loads(sales: LoggedTable, history: Load, staged: Load) -> DataFrame:
-    """Take new history and staging rows into the sales, and return the changes of the merge."""
+def _merge_loads(sales: LoggedTable, history: Load, staged: Load) -> Batch:
+    """Take new history rows into the sales, and merge the new staging rows."""
     warehouse = sales.warehouse
     if not sales.exists():
         sales.create(SALES, warehouse.paths(history.feed.table))

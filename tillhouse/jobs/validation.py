@@ -41,7 +41,7 @@ def validate_merge(warehouse: Warehouse, star: Star, changes: DataFrame) -> Data
 def merge_and_validate(sales: LoggedTable, arrivals: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     """Merge arrivals, write the merged table out and :func:`validate_merge` it. ``read`` gives the dimensions."""
     with sales.warehouse.transaction():
-        changes = sales.merge(arrivals, "sale_id", ARRIVAL_ORDER)
+        changes = sales.merge(arrivals, "sale_id", ARRIVAL_ORDER).changes
         return validate_merge(sales.warehouse, Star(sales.snapshot(), read), changes)
 
 

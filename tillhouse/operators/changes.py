@@ -91,14 +91,18 @@ def lost_rows(log: DataFrame, columns: Sequence[str], batch_no: int) -> DataFram
     return repeat_rows(lost, "_lost")
 
 
+def audit_counts() -> list[Column]:
+    """Aggregates of how many rows some changes insert, update and delete. An update counts once."""
+    return [
+        F.expr(f"count_if(change_action = '{INSERT}' AND NOT is_update) AS rows_inserted"),
+        F.expr(f"count_if(change_action = '{INSERT}' AND is_update) AS rows_updated"),
+        F.expr(f"count_if(change_action = '{DELETE}' AND NOT is_update) AS rows_deleted"),
+    ]
+
+
 def audit_trail(log: DataFrame) -> DataFrame:
-    """How many rows each batch inserted, updated and deleted. An update counts once."""
-    inserted, deleted, is_update = F.col("change_action") == INSERT, F.col("change_action") == DELETE, F.col("is_update")
-    return log.groupBy("batch_no").agg(
-        F.count_if(inserted & ~is_update).alias("rows_inserted"),
-        F.count_if(inserted & is_update).alias("rows_updated"),
-        F.count_if(deleted & ~is_update).alias("rows_deleted"),
-    )
+    """The :func:`audit_counts` of each batch."""
+    return log.groupBy("batch_no").agg(*audit_counts())
 
 
 def row_versions(log: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,22 +3,22 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import parallelism
 
 SAMPLE_FRACTION = 0.001
-HOT_KEY_ROWS = 100_000
-# Any key beyond the thousand hottest holds under 0.1% of the rows, and is joined like all others.
-MAX_SALTED_KEYS = 1_000
+HOT_VALUE_ROWS = 100_000
+# Any value beyond the thousand hottest holds under 0.1% of the rows, and needs no special care.
+MAX_HOT_VALUES = 1_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda top, bottom: top.unionByName(bottom), frames)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,6 +27,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The values that a sample shows to be held by about ``HOT_VALUE_ROWS`` rows or more, hottest first.
+
+    A table small enough to broadcast has none, since a single task can take all of it.
+    """
+    if fits_broadcast(rows):
+        return []
+    counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(value.alias("value")).count()
+    hottest = counts.where(F.col("count") >= HOT_VALUE_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
+    return [row.value for row in hottest.take(MAX_HOT_VALUES)]
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that have one of ``keys``: only those if that takes no shuffle, and otherwise all."""
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,7 +64,9 @@ def spread_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"The join type must be one of {_JOIN_TYPES}")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if fits_broadcast(lookup) else _hot_key_hashes(rows if keys_like is None else keys_like, keys)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    hot = hot_values(rows if keys_like is None else keys_like, F.xxhash64(*keys))
     if not hot:
         return rows.join(lookup, keys, how)
 
@@ -54,9 +75,3 @@ def spread_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
-    return [key.hash for key in hottest.take(MAX_SALTED_KEYS)]

@@ -5,20 +5,37 @@ merge or the delete of one sale never rewrites the table. Reading starts from th
 batches after it. A new snapshot is written from time to time to keep those few.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
-from tillhouse.functions.literals import literal_row, no_rows
-from tillhouse.operators.changes import DELETE, INSERT, NetChanges, as_changes, lost_rows, replay
-from tillhouse.operators.joins import spread_join, stack
-from tillhouse.operators.merge import merge_changes
+from tillhouse.functions.literals import literal_row, no_rows, with_schema
+from tillhouse.operators.changes import DELETE, INSERT, NetChanges, as_changes, audit_counts, lost_rows, replay
+from tillhouse.operators.joins import hot_values, narrow_to_keys, spread_join, stack
+from tillhouse.operators.merge import changes_to_matches
+from tillhouse.schemas import BIGINT, layout
 from tillhouse.session import pin
 from tillhouse.sources.warehouse import TableExistsError, Warehouse
 
 BATCHES_BETWEEN_SNAPSHOTS = 30
+MAX_BROADCAST_DELETES = 500_000
+
+_ROW_KEY = ["_row_hash", "_row"]
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One statement: its number, the changes that it stored, and how many rows it inserted, updated and deleted."""
+
+    number: int
+    changes: DataFrame
+    inserted: int
+    updated: int
+    deleted: int
 
 
 class RecoveryError(RuntimeError):
@@ -29,7 +46,8 @@ class LoggedTable:
     """The table ``name`` of a warehouse.
 
     A warehouse note describes it: its schema, its last ``batch_no``, the tables that hold its ``logs`` and
-    ``snapshots``, each with the last batch that it covers, and the last batch ``imported`` from another system.
+    ``snapshots``, each with the last batch that it covers, the number of ``removed_rows`` of each batch, and the
+    last batch ``imported`` from another system.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -42,7 +60,7 @@ class LoggedTable:
         """Start the table at batch 0: empty, or with the rows of Parquet files that are read where they lie."""
         with self.warehouse.transaction():
             snapshots = {f"{self.name}_snapshot_0": 0} if paths else {}
-            self._start({"schema": schema.jsonValue(), "batch_no": 0, "logs": {}, "snapshots": snapshots})
+            self._start(schema=schema.jsonValue(), snapshots=snapshots)
             if paths:
                 self.warehouse.adopt(f"{self.name}_snapshot_0", paths, schema)
         return self
@@ -53,9 +71,7 @@ class LoggedTable:
         with self.warehouse.transaction():
             self.warehouse.adopt(log, [log_path], log_schema)
             last = self.warehouse.read(log).agg(F.max("batch_no")).first()[0] or 0
-            self._start(
-                {"schema": schema.jsonValue(), "batch_no": last, "logs": {log: last}, "snapshots": {}, "imported": last}
-            )
+            self._start(schema=schema.jsonValue(), batch_no=last, logs={log: last}, imported=last)
         return self
 
     def clone(self, name: str, batch_no: int | None = None) -> "LoggedTable":
@@ -69,10 +85,11 @@ class LoggedTable:
         state["batch_no"] = at
         state["logs"] = {log: min(last, at) for log, last in state["logs"].items()}
         state["snapshots"] = {snapshot: last for snapshot, last in state["snapshots"].items() if last <= at}
+        state["removed_rows"] = {batch: count for batch, count in state["removed_rows"].items() if int(batch) <= at}
         if "imported" in state:
             state["imported"] = min(state["imported"], at)
         clone = LoggedTable(self.warehouse, name)
-        clone._start(state)
+        clone._start(**state)
         return clone
 
     @property
@@ -86,12 +103,12 @@ class LoggedTable:
 
     def changes(self) -> DataFrame:
         """The whole log: ``batch_no``, the table's columns, ``change_action`` and ``is_update``."""
-        empty = _in_batch(as_changes(no_rows(self.warehouse.spark, self.schema), INSERT), 0)
+        schema = self._log_schema
         logs = [
-            self.warehouse.read(log).where(F.col("batch_no") <= last).select(*empty.columns)
+            with_schema(self.warehouse.read(log).where(f"batch_no <= {last}"), schema)
             for log, last in self._state["logs"].items()
         ]
-        return stack(logs or [empty])
+        return stack(logs) if logs else no_rows(self.warehouse.spark, schema)
 
     def changes_since(self, batch_no: int, key: str) -> NetChanges:
         """The net changes after a batch. Reading them consumes nothing."""
@@ -99,47 +116,49 @@ class LoggedTable:
 
     def read(self, batch_no: int | None = None) -> DataFrame:
         """The table just after a batch, by default the last."""
-        end = self._resolve(batch_no)
-        start, rows = self._starting_point(end)
-        if start == end:
-            return rows
-        return _roll_forward(_in_batch(rows, start), self.changes().where(F.col("batch_no").between(start + 1, end)))
+        return self._read_part(lambda rows: rows, self._resolve(batch_no))
 
     def before(self, batch_no: int) -> DataFrame:
         """The table just before a batch."""
         return self.read(batch_no - 1)
 
-    def insert(self, rows: DataFrame) -> DataFrame:
-        """Add rows without any key check. Like every statement, this returns the changes that it stored."""
+    def insert(self, rows: DataFrame) -> Batch:
+        """Add rows without any key check."""
         return self._record(as_changes(rows, INSERT))
 
-    def insert_values(self, values: Mapping[str, object]) -> DataFrame:
+    def insert_values(self, values: Mapping[str, object]) -> Batch:
         """Add one row of literal values, converted to the types of their columns."""
         return self.insert(literal_row(self.warehouse.spark, self.schema, values))
 
-    def delete(self, condition: Column) -> DataFrame:
-        """Remove the rows for which ``condition`` is true. Rows for which it is null stay."""
+    def delete(self, condition: Column) -> Batch:
+        """Remove the rows for which a deterministic ``condition`` is true. Rows for which it is null stay."""
         with self.warehouse.transaction():
             return self._record(as_changes(self.read().where(condition), DELETE))
 
-    def merge(self, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-        """Upsert ``source`` by the rules of :mod:`tillhouse.operators.merge`, in one pass over the table."""
+    def merge(self, source: DataFrame, key: str, order: Sequence[str]) -> Batch:
+        """Upsert ``source`` by the rules of :mod:`tillhouse.operators.merge`."""
         with self.warehouse.transaction():
-            matched = pin(spread_join(self.read(), source.select(key).distinct(), key, "left_semi"))
-            return self._record(merge_changes(matched, source, key, order))
+            keys = source.select(key)
+            matched = self._read_part(lambda rows: narrow_to_keys(rows, keys), self.batch_no)
+            return self._record(changes_to_matches(matched, source, key, order, self._hot_values(key)))
 
-    def restore(self, batch_no: int, condition: Column | None = None) -> DataFrame:
+    def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
         """Insert again, as a new batch, the rows that a batch removed, or those of them that meet ``condition``.
 
         Later changes are kept. The batch is published only after a check that every lost copy is in the table.
         """
+        columns = self.schema.names
         with self.warehouse.transaction():
-            lost = self._lost_in(batch_no)
-            restored = self.insert(lost if condition is None else lost.where(condition))
-            wanted = restored.select(*self.schema.names)
-            missing = wanted.exceptAll(_rows_like(self.read(), wanted)).count()
-            if missing:
-                raise RecoveryError(f"{missing} rows of batch {batch_no} are still missing from {self.name}")
+            deleted = self._changes_of(DELETE, batch_no, batch_no).select(*columns)
+            lost = deleted if condition is None else deleted.where(condition)
+            among_lost = partial(_rows_like, examples=pin(lost.distinct()))
+            if self._is_imported(batch_no):
+                # Another system's batch may delete rows that were not there, or put back what it deletes.
+                lost = lost_rows(among_lost(self.changes()), columns, batch_no)
+            restored = self.insert(lost)
+            missing = restored.changes.select(*columns).exceptAll(self._read_part(among_lost, restored.number))
+            if not missing.isEmpty():
+                raise RecoveryError(f"Rows of batch {batch_no} are still missing from {self.name}")
         return restored
 
     def snapshot(self) -> DataFrame:
@@ -153,37 +172,61 @@ class LoggedTable:
                 self._save(state)
         return self.read()
 
-    def _record(self, changes: DataFrame) -> DataFrame:
+    def _record(self, changes: DataFrame) -> Batch:
         log = f"{self.name}_changes"
-        typed = changes.select(*[F.col(f.name).cast(f.dataType) for f in self.schema], "change_action", "is_update")
         with self.warehouse.transaction():
             state = self._state
-            state["logs"][log] = state["batch_no"] = state["batch_no"] + 1
-            stored = self.warehouse.append(log, _in_batch(typed, state["batch_no"]))
+            number = state["logs"][log] = state["batch_no"] = state["batch_no"] + 1
+            stored = self.warehouse.append(log, with_schema(_in_batch(changes, number), self._log_schema))
+            inserted, updated, deleted = stored.agg(*audit_counts()).first()
+            if updated + deleted:
+                state["removed_rows"][str(number)] = updated + deleted
             self._save(state)
-            if state["batch_no"] % BATCHES_BETWEEN_SNAPSHOTS == 0:
+            if number % BATCHES_BETWEEN_SNAPSHOTS == 0:
                 self.snapshot()
-        return stored
+        return Batch(number, stored, inserted, updated, deleted)
+
+    def _read_part(self, narrow: Callable[[DataFrame], DataFrame], end: int) -> DataFrame:
+        """``narrow(self.read(end))`` for a row filter, which is applied before any changes are worked in."""
+        columns = self.schema.names
+        start, snapshot = self._last_snapshot(end)
+        if snapshot:
+            rows = narrow(self.warehouse.read(snapshot))
+        elif "imported" in self._state:
+            start = min(self._state["imported"], end)
+            rows = replay(narrow(self.changes().where(F.col("batch_no") <= start)), columns)
+        else:
+            rows = no_rows(self.warehouse.spark, self.schema)
+        if start >= end:
+            return rows
 
-    def _starting_point(self, end: int) -> tuple[int, DataFrame]:
-        """The last state up to batch ``end`` that is known without the table's own log, and its batch."""
-        state = self._state
-        snapshots = [(last, table) for table, last in state["snapshots"].items() if last <= end]
-        if snapshots:
-            start, table = max(snapshots)
-            return start, self.warehouse.read(table)
-        if "imported" in state:
-            start = min(state["imported"], end)
-            return start, replay(self.changes().where(F.col("batch_no") <= start), self.schema.names)
-        return min(0, end), no_rows(self.warehouse.spark, self.schema)
-
-    def _lost_in(self, batch_no: int) -> DataFrame:
-        log, columns = self.changes(), self.schema.names
-        deleted = log.where((F.col("batch_no") == batch_no) & (F.col("change_action") == DELETE)).select(*columns)
-        if "imported" in self._state and batch_no <= self._state["imported"]:
-            # An imported batch may delete rows that were not there, or put back what it deletes.
-            return lost_rows(_rows_like(log, deleted), columns, batch_no)
-        return deleted
+        held = _in_batch(rows, start).unionByName(narrow(self._changes_of(INSERT, start + 1, end)))
+        removed = sum(count for batch, count in self._state["removed_rows"].items() if start < int(batch) <= end)
+        if removed:
+            held = _not_deleted_later(held, narrow(self._changes_of(DELETE, start + 1, end)), columns, removed)
+        return held.select(*columns)
+
+    def _last_snapshot(self, end: int) -> tuple[int, str | None]:
+        """The batch and the table of the last snapshot up to batch ``end``."""
+        snapshots = [(last, table) for table, last in self._state["snapshots"].items() if last <= end]
+        return max(snapshots, default=(0, None))
+
+    def _changes_of(self, action: str, first: int, last: int) -> DataFrame:
+        chosen = self.changes().where(f"change_action = '{action}' AND batch_no BETWEEN {first:d} AND {last:d}")
+        return chosen.drop("change_action", "is_update")
+
+    def _hot_values(self, column: str) -> list:
+        """Values that the table may hold very often, going by its files without working the deletes in."""
+        start, snapshot = self._last_snapshot(self.batch_no)
+        parts = [self._changes_of(INSERT, start + 1, self.batch_no), *([self.warehouse.read(snapshot)] if snapshot else [])]
+        return hot_values(stack(part.select(column) for part in parts), F.col(column))
+
+    def _is_imported(self, batch_no: int) -> bool:
+        return "imported" in self._state and batch_no <= self._state["imported"]
+
+    @property
+    def _log_schema(self) -> StructType:
+        return StructType([*layout(batch_no=BIGINT), *self.schema, *layout(change_action=StringType(), is_update=BooleanType())])
 
     def _resolve(self, batch_no: int | None) -> int:
         return self.batch_no if batch_no is None else min(batch_no, self.batch_no)
@@ -195,10 +238,10 @@ class LoggedTable:
             raise KeyError(f"No table {self.name!r} in {self.warehouse.url}")
         return state
 
-    def _start(self, state: dict) -> None:
+    def _start(self, **state: object) -> None:
         if self.exists():
             raise TableExistsError(f"Table {self.name!r} exists already in {self.warehouse.url}")
-        self._save(state)
+        self._save({"batch_no": 0, "logs": {}, "snapshots": {}, "removed_rows": {}} | state)
 
     def _save(self, state: dict) -> None:
         self.warehouse.set_note(f"logged/{self.name}", state)
@@ -208,22 +251,30 @@ def _in_batch(rows: DataFrame, batch_no: int) -> DataFrame:
     return rows.select(F.lit(batch_no).cast("long").alias("batch_no"), "*")
 
 
+def _with_row_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_ROW_KEY``, on which rows join if they are equal in ``columns``, nulls included.
+
+    The struct decides. The hash in front of it spares a sort from comparing structs.
+    """
+    return rows.withColumn("_row", F.struct(*columns)).withColumn("_row_hash", F.xxhash64("_row"))
+
+
 def _rows_like(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """The rows that equal one of ``examples`` in all its columns, nulls included."""
-    whole_row = F.struct(*examples.columns).alias("_row")
-    wanted = examples.distinct().select(whole_row)
-    return spread_join(rows.select("*", whole_row), wanted, "_row", "left_semi").drop("_row")
+    """The rows that equal one of ``examples`` in all its columns."""
+    wanted = _with_row_key(examples, examples.columns).select(*_ROW_KEY)
+    return spread_join(_with_row_key(rows, examples.columns), wanted, _ROW_KEY, "left_semi").drop(*_ROW_KEY)
 
 
-def _roll_forward(start: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a table's own batches to an earlier state of it.
+def _not_deleted_later(held: DataFrame, deletes: DataFrame, columns: Sequence[str], delete_count: int) -> DataFrame:
+    """The rows that no batch after their own has deleted.
 
-    Its statements always remove all copies of a row. So a row stays unless a later batch deleted its like, which
-    takes one join with the deleted rows and no grouping of the table.
+    A table's own statements always remove all copies of a row, so this takes one join and no count of copies.
     """
-    columns = start.columns[1:]
-    whole_row = F.struct(*columns).alias("_row")
-    held = start.unionByName(changes.where(F.col("change_action") == INSERT).select(*start.columns))
-    deleted = changes.where(F.col("change_action") == DELETE).groupBy(*columns).agg(F.max("batch_no").alias("_deleted"))
-    joined = spread_join(held.select("*", whole_row), deleted.select(whole_row, "_deleted"), "_row", "left")
-    return joined.where(F.col("_deleted").isNull() | (F.col("_deleted") <= F.col("batch_no"))).select(*columns)
+    last_deletes = deletes.groupBy(*columns).agg(F.max("batch_no").alias("_deleted_in"))
+    deleted = _with_row_key(last_deletes, columns).select(*_ROW_KEY, "_deleted_in")
+    held = _with_row_key(held, columns)
+    if delete_count <= MAX_BROADCAST_DELETES:
+        joined = held.join(F.broadcast(deleted), _ROW_KEY, "left")
+    else:
+        joined = spread_join(held, deleted, _ROW_KEY, "left")
+    return joined.where("_deleted_in IS NULL OR _deleted_in <= batch_no")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import DELETE, INSERT, as_changes
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import hot_values, narrow_to_keys, spread_join, stack
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -29,40 +29,55 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 def merge(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The whole target after the merge."""
-    latest = latest_per_key(source, key, order)
-    overwritten = _is_overwritten(target, order)
-    kept = spread_join(target, _new_rows(latest, target, key), key, "left").select(
-        *[F.when(overwritten, F.col("_new")[name]).otherwise(F.col(name)).alias(name) for name in target.columns]
-    )
-    return kept.unionByName(_added_rows(target, source, latest, key))
+    keys = source.select(key).distinct()
+    untouched = spread_join(target, keys, key, "left_anti").select(*target.columns)
+    pairs = _old_and_new(narrow_to_keys(target, keys), source, key, order, hot_values(target, F.col(key)))
+    winner = F.when(_is_newer(target, order), F.col("_new")).otherwise(F.col("_old"))
+    return stack([untouched, pairs.select(winner.alias("_row")).select("_row.*"), _without_key(target, source, key)])
 
 
 def merge_changes(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The net changes that the merge makes to the target. A resent row that alters nothing gives none."""
-    latest = latest_per_key(source, key, order)
-    old, new = F.struct(*target.columns), F.col("_new")
-    images = F.create_map(F.lit(DELETE), old, F.lit(INSERT), new)
-    updates = (
-        spread_join(target, _new_rows(latest, target, key), key)
-        .where(_is_overwritten(target, order) & ~old.eqNullSafe(new))
-        .select(F.explode(images).alias("change_action", "_row"))
-        .select("_row.*", "change_action", F.lit(True).alias("is_update"))
+    matched = narrow_to_keys(target, source.select(key))
+    return changes_to_matches(matched, source, key, order, hot_values(target, F.col(key)))
+
+
+def changes_to_matches(matched: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
+    """:func:`merge_changes`, given the target's ``hot`` keys and at least its rows that have a key of the source."""
+    keyed = (
+        _old_and_new(matched, source, key, order, hot)
+        .where(_is_newer(matched, order) & F.expr("_old IS DISTINCT FROM _new"))
+        .selectExpr("_old IS NOT NULL AS is_update", f"stack(2, '{DELETE}', _old, '{INSERT}', _new) AS (change_action, _row)")
+        .where("_row IS NOT NULL")
+        .select("_row.*", "change_action", "is_update")
     )
-    return updates.unionByName(as_changes(_added_rows(target, source, latest, key), INSERT))
+    return keyed.unionByName(as_changes(_without_key(matched, source, key), INSERT))
+
 
+def _old_and_new(target: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
+    """The latest source row of each key as ``_new``, once beside each ``_old`` row of that key, or beside null.
 
-def _new_rows(latest: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    return latest.select(key, F.struct(*target.columns).alias("_new"))
+    The target rows of ``hot`` keys are kept out of the shuffle. There is one new row for each key of that short
+    list, so those are broadcast.
+    """
+    row = F.struct(*target.columns)
+    old = target.where(F.col(key).isNotNull()).select(key, row.alias("_old"))
+    new = latest_per_key(source, key, order).select(key, row.alias("_new"))
+    hot = [value for value in hot if value is not None]
+    if not hot:
+        return new.join(old, key, "left")
+    is_hot = F.col(key).isin(hot)
+    hot_pairs = old.where(is_hot).join(F.broadcast(new.where(is_hot)), key)
+    others = new.join(F.broadcast(old.where(is_hot).select(key).distinct()), key, "left_anti")
+    return others.join(old.where(~is_hot), key, "left").unionByName(hot_pairs)
 
 
-def _is_overwritten(target: DataFrame, order: Sequence[str]) -> Column:
-    matched = F.col("_new").isNotNull()
+def _is_newer(target: DataFrame, order: Sequence[str]) -> Column:
     if not set(order) <= set(target.columns):
-        return matched
-    return matched & (F.struct(*[F.col("_new")[name].alias(name) for name in order]) > F.struct(*order))
+        return F.lit(True)
+    old, new = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("_old", "_new"))
+    return F.col("_old").isNull() | (new > old)
 
 
-def _added_rows(target: DataFrame, source: DataFrame, latest: DataFrame, key: str) -> DataFrame:
-    held = spread_join(target.select(key), latest.select(key), key, "left_semi").distinct()
-    added = latest.join(held, key, "left_anti").unionByName(source.where(F.col(key).isNull()))
-    return added.select(*target.columns)
+def _without_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    return source.where(F.col(key).isNull()).select(*target.columns)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import partial_totals
@@ -65,6 +65,24 @@ class Star:
         """:func:`summarize` the sales by attributes of one dimension."""
         return summarize(self.totals(dimension), self.members(dimension), dimension.key, by, how, **measures)
 
+    def count_distinct(self, dimension: Dimension, by: Sequence[str], column: str, name: str) -> DataFrame:
+        """The exact number of distinct values of a sales column, per group of a dimension's members.
+
+        This has to shuffle every sale, so each travels with two numbers in place of its group's texts.
+        """
+        key = dimension.key
+        # A group is known by its smallest key, and by its place among the groups that share that key.
+        members = (
+            self.members(dimension)
+            .select(key, *by)
+            .distinct()
+            .withColumn("_first", F.min(key).over(Window.partitionBy(*by)))
+            .withColumn("_place", F.dense_rank().over(Window.partitionBy("_first").orderBy(*by)))
+        )
+        values = spread_join(self.sales.select(key, column), members.select(key, "_first", "_place"), key)
+        counts = values.groupBy("_first", "_place").agg(F.count_distinct(column).alias(name))
+        return members.where(F.col(key) == F.col("_first")).join(counts, ["_first", "_place"]).select(*by, name)
+
     def enrich(self, attributes: dict[Dimension, Sequence[str]]) -> DataFrame:
         """Each sale with attributes of its members. Sales with an unknown member drop out."""
         enriched = self.sales

@@ -156,14 +156,14 @@ def _with_slot(rows: DataFrame, order: Sequence[Column], size: int, ranges: int)
     points = list(dict.fromkeys(keys[len(keys) * place // ranges] for place in range(1, ranges)))
     cuts = _array_literal(f"[{','.join(points)}]", keyed.schema["_key"].dataType)
 
-    steps = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
-    slot = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < key, below + step).otherwise(below),
-        lambda below: 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int"),
-    )
-    return keyed.withColumn("_slot", slot).drop("_key")
+    # One projection for each step of the search keeps it in generated code, which a loop over an array would not.
+    below = F.col("_below")
+    keyed = keyed.withColumn("_below", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(points).bit_length()))):
+        keyed = keyed.withColumn("_below", below + F.when(F.get(cuts, below + (step - 1)) < key, step).otherwise(0))
+    slot = 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int")
+    # Coming from a generator, the slot is not copied, search and all, into the filters that use it.
+    return keyed.select(*rows.columns, F.explode(F.array(slot)).alias("_slot"))
 
 
 def _array_literal(json_array: str, element_type: DataType) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.merge import merge
 from tillhouse.plans.inputs import new_warehouse, star_of
 from tillhouse.plans.statements import MERGE_UPSERT_SQL
-from tillhouse.reports import sales
+from tillhouse.reports import cube, sales
 from tillhouse.schemas import ARRIVAL_ORDER
 from tillhouse.session import pin
 from tillhouse.sources.tables import read_table
@@ -118,4 +118,4 @@ SALES_CUBE_SQL = """
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales stored for every combination of year, region, category and membership."""
-    return new_warehouse(spark).create("sales_cube", sales.sales_cube(star_of(spark, data_dir, "fact_sales")))
+    return new_warehouse(spark).create("sales_cube", cube.sales_cube(star_of(spark, data_dir, "fact_sales")))

@@ -103,5 +103,5 @@ def materialized_customer_totals(spark: SparkSession, data_dir: str) -> DataFram
     totals = CustomerTotals(sales.warehouse, read_table(spark, data_dir, "dim_customer"))
     totals.rebuild(sales.read())
     with sales.warehouse.transaction():
-        totals.refresh(sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER))
+        totals.refresh(sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER).changes)
     return totals.read()

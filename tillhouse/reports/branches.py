@@ -48,15 +48,10 @@ def top_branches(star: Star, k: int = 10) -> DataFrame:
 def branch_dashboard(star: Star) -> DataFrame:
     """Distinct invoices, units and revenue by location, branch name and manager."""
     by = ["region", "state", "city", "branch_name", "manager_name"]
-    report = (
-        star.enrich({BRANCH: by})
-        .groupBy(*by)
-        .agg(
-            F.count_distinct("sale_id").alias("total_invoices"),
-            F.sum("quantity").alias("items_sold"),
-            money_sum("total_amount").alias("total_branch_revenue"),
-        )
-    )
+    totals = star.summarize(BRANCH, by, items_sold=units(), total_branch_revenue=revenue())
+    invoices = star.count_distinct(BRANCH, by, "sale_id", "total_invoices")
+    figures = [F.max(name).alias(name) for name in ("total_invoices", "items_sold", "total_branch_revenue")]
+    report = totals.unionByName(invoices, allowMissingColumns=True).groupBy(*by).agg(*figures)
     return largest_first(report, "total_branch_revenue")
 
 

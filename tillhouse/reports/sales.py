@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_sum, partial_totals, revenue, transactions, units
+from tillhouse.functions.measures import money_sum, revenue, units
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ordering import sort_rows, top_k, top_per_group
 from tillhouse.operators.star import BRANCH, CUSTOMER, DATE, PRODUCT, Dimension, Star
 from tillhouse.operators.windows import number_rows, running_total, with_average
 
-_CUBE_AXES = {DATE: "year_no", BRANCH: "region", PRODUCT: "category", CUSTOMER: "membership"}
 _OVERVIEW_AXES = {CUSTOMER: "membership", PRODUCT: "category", BRANCH: "region", DATE: "calendar_date"}
 
 
@@ -70,32 +69,3 @@ def star_overview(star: Star) -> DataFrame:
         )
         for dimension, axis in _OVERVIEW_AXES.items()
     )
-
-
-def sales_cube(star: Star) -> DataFrame:
-    """Buyers, transactions, units and revenue for every combination of year, region, category and membership.
-
-    ``rolled_up`` has one bit for each axis that is left out. An exact ``count_distinct`` under a cube would shuffle
-    each sale's customer sixteen times. Instead the customers of a cell are packed 64 to a word, one bit each. Words
-    can be rolled up with OR, and their set bits are the distinct buyers.
-    """
-    axes = list(_CUBE_AXES.values())
-    word = F.shiftright("customer_id", 6).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("customer_id").bitwiseAND(63).cast("int"))
-    cells = (
-        star.enrich({dimension: [axis] for dimension, axis in _CUBE_AXES.items()})
-        .groupBy(word, *axes)
-        .agg(F.bit_or(bit).alias("_buyers"), *partial_totals("sale_id"))
-    )
-    subsets = [[axis for place, axis in enumerate(axes) if chosen >> place & 1] for chosen in range(2 ** len(axes))]
-    words = cells.groupingSets([["_word", *subset] for subset in subsets], "_word", *axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.bit_or("_buyers").alias("_buyers"),
-        *[F.sum(total).alias(total) for total in ("_transactions", "_units", "_revenue")],
-    )
-    return words.groupBy("rolled_up", *axes).agg(
-        F.sum(F.bit_count("_buyers")).alias("buyers"),
-        transactions().alias("transactions"),
-        units().alias("units_sold"),
-        revenue().alias("revenue"),
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tillhouse.functions.parsing import null_if_any, split_fields, typed_value, unquote
+from tillhouse.functions.parsing import field_text, split_fields, sql_string, typed_value
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.files import escape_glob
 from tillhouse.sources.stage import feed_paths, file_metadata
@@ -61,64 +61,66 @@ def _place_in_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's columns as text, ``is_record`` (neither header nor empty line) and ``is_well_formed``."""
-    is_header = F.lit(feed.format.header) & (F.col("split_start") == 0) & (F.col("split_line") == 1)
-    return (
-        lines.withColumn("_fields", split_fields(F.col("line_text"), feed.format.delimiter))
-        .select(
-            *lines.columns,
-            (~is_header & (F.col("line_text") != "")).alias("is_record"),
-            F.array_size("_fields").eqNullSafe(len(feed.columns)).alias("is_well_formed"),
-            *[unquote(F.get("_fields", place)).alias(name) for place, name in enumerate(feed.columns)],
-        )
-        .withColumns({name: null_if_any(F.col(name), feed.format.null_if) for name in feed.columns})
+    is_header = "split_start = 0 AND split_line = 1" if feed.format.header else "false"
+    fields = lines.selectExpr("*", _computed_once({"_fields": split_fields("line_text", feed.format.delimiter)}))
+    return fields.selectExpr(
+        "* EXCEPT (_fields)",
+        f"line_text <> '' AND NOT ({is_header}) AS is_record",
+        f"array_size(_fields) <=> {len(feed.columns)} AS is_well_formed",
+        *[
+            f"{field_text(f'get(_fields, {place})', feed.format.null_if)} AS `{name}`"
+            for place, name in enumerate(feed.columns)
+        ],
     )
 
 
 def read_csv(spark: SparkSession, stage: str, feed: Feed) -> DataFrame:
     """The well-formed records of a feed as text columns, with their ``file_name``. No type is checked."""
     records = split_lines(read_lines(spark, feed_paths(spark, stage, feed.folder)), feed)
-    return records.where(F.col("is_record") & F.col("is_well_formed")).select("file_name", *feed.columns)
+    return records.where("is_record AND is_well_formed").select("file_name", *feed.columns)
 
 
 def conform(texts: DataFrame, layout: StructType) -> DataFrame:
     """Give text columns their declared types. ``reject_reason`` names the first whose value does not fit."""
-    typed = _with_typed_values(texts, layout)
-    misfits = [F.when(F.col(name).isNotNull() & F.col(_typed(name)).isNull(), name) for name in layout.names]
-    return typed.select(
-        *[F.col(_typed(name)).alias(name) if name in layout.names else name for name in texts.columns],
-        F.coalesce(*misfits).alias("reject_reason"),
+    misfits = [f"WHEN `{name}` IS NOT NULL AND {_typed(name)} IS NULL THEN {sql_string(name)}" for name in layout.names]
+    return _with_typed_values(texts, layout).selectExpr(
+        *[f"{_typed(name)} AS `{name}`" if name in layout.names else f"`{name}`" for name in texts.columns],
+        f"CASE {' '.join(misfits)} END AS reject_reason",
     )
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line with its place and typed values. A bad record has a ``reject_reason`` and its ``raw_line``."""
-    reason = F.when(F.col("is_record"), F.when(F.col("is_well_formed"), F.col("reject_reason")).otherwise(MALFORMED))
-    return (
-        conform(split_lines(lines, feed), feed.layout)
-        .withColumns({"reject_reason": reason, "raw_line": F.when(reason.isNotNull(), F.col("line_text"))})
-        .drop("line_text", "is_well_formed")
+    """Every line with its place, ``is_record`` and typed values. A bad record has a ``reject_reason``."""
+    return conform(split_lines(lines, feed), feed.layout).selectExpr(
+        "* EXCEPT (is_well_formed, reject_reason)",
+        f"CASE WHEN is_record THEN if(is_well_formed, reject_reason, '{MALFORMED}') END AS reject_reason",
     )
 
 
 def fit_by_column(texts: DataFrame, layout: StructType) -> DataFrame:
     """For each declared column, how many values are null, fit and do not fit. Empty if there are no rows."""
-    rows = F.count("*")
     counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (rows - F.count(name)).alias("null_values"),
-            F.count(_typed(name)).alias("good_values"),
-            (F.count(name) - F.count(_typed(name))).alias("bad_values"),
-        )
+        f"""struct(
+            {sql_string(name)} AS column_name,
+            count(*) - count(`{name}`) AS null_values,
+            count({_typed(name)}) AS good_values,
+            count(`{name}`) - count({_typed(name)}) AS bad_values
+        )"""
         for name in layout.names
     ]
-    summary = _with_typed_values(texts, layout).agg(F.when(rows > 0, F.array(*counts)).alias("counts"))
+    summary = _with_typed_values(texts, layout).selectExpr(f"if(count(*) > 0, array({', '.join(counts)}), NULL) AS counts")
     return summary.select(F.inline("counts"))
 
 
 def _with_typed_values(texts: DataFrame, layout: StructType) -> DataFrame:
-    return texts.withColumns({_typed(field.name): typed_value(F.col(field.name), field.dataType) for field in layout})
+    values = {_typed(field.name): typed_value(f"`{field.name}`", field.dataType) for field in layout}
+    return texts.selectExpr("*", _computed_once(values))
+
+
+def _computed_once(columns: dict[str, str]) -> str:
+    """Add columns through a one-row generator. A plain projection would be copied into every filter that uses it."""
+    return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"
 
 
 def _typed(name: str) -> str:
-    return f"_typed_{name}"
+    return f"`_typed_{name}`"

@@ -4,16 +4,15 @@ A load into table ``t`` also writes the outcome of each file to ``t_files`` and
 All three are published together, so a load that stops halfway neither loses a file nor loads one twice.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join
-from tillhouse.session import cached, run_together
+from tillhouse.session import pin, run_together
 from tillhouse.sources.csv import parse_lines, read_lines
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.stage import feed_paths, list_files
@@ -79,65 +78,73 @@ def load_feed(
 
 
 def load_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, on_error: OnError, replace: bool = False) -> Load:
-    """Parse the lines of whole files once, and store their rows, their outcomes and their bad records."""
+    """Store the rows, the outcomes and the bad records of whole files, given as their located lines.
+
+    A first pass keeps only counts and bad records, and so decides each file's fate. A second pass streams the
+    accepted rows into the table. The good rows are never cached or shuffled.
+    """
     parsed = parse_lines(lines, feed)
-    splits = _tally_splits(parsed)
-    store: Callable[[str, DataFrame], DataFrame] = warehouse.replace if replace else warehouse.append
-    with warehouse.transaction(), cached(parsed):
+    findings = pin(_inspect(parsed))
+    splits = _tally_splits(findings)
+    store = warehouse.replace if replace else warehouse.append
+    with warehouse.transaction():
         load_no = warehouse.note(f"loads/{feed.table}", 0) + 1
         warehouse.set_note(f"loads/{feed.table}", load_no)
-        numbered = [F.lit(load_no).alias("load_no"), "*"]
+        numbered = [f"{load_no} AS load_no", "*"]
 
-        files = store(f"{feed.table}_files", _file_outcomes(splits, on_error).select(*numbered)).drop("load_no")
+        files = store(f"{feed.table}_files", _file_outcomes(splits, on_error).selectExpr(*numbered)).drop("load_no")
         failed = files.where(F.col("status") == LOAD_FAILED)
-        if on_error is OnError.ABORT and (worst := failed.orderBy("file_name").first()):
-            raise BadRecordsError(f"{feed.folder}/{worst.file_name} has a bad record in line {worst.first_error_line}")
+        if on_error is OnError.ABORT and (first := failed.orderBy("file_name").first()):
+            raise BadRecordsError(f"{feed.folder}/{first.file_name} has a bad record in line {first.first_error_line}")
 
-        good = parsed.where(F.col("is_record") & F.col("reject_reason").isNull())
+        good = parsed.where("is_record AND reject_reason IS NULL").selectExpr("*", "split_start + split_line AS file_position")
         if on_error is OnError.SKIP_FILE:
-            good = spread_join(good, failed.select("file_name"), "file_name", "left_anti")
-        good = good.withColumn("file_position", F.col("split_start") + F.col("split_line"))
+            good = spread_join(good, failed.select("file_name"), "file_name", "left_anti", keys_like=lines)
         rows, _ = run_together(
             warehouse.spark,
             [
-                partial(store, feed.table, good.select(*(ORIGIN if feed.keep_origin else []), *feed.columns)),
-                partial(store, f"{feed.table}_rejects", _rejects(parsed, splits).select(*numbered)),
+                lambda: store(feed.table, good.select(*(ORIGIN if feed.keep_origin else []), *feed.columns)),
+                lambda: store(f"{feed.table}_rejects", _rejects(findings, splits).selectExpr(*numbered)),
             ],
         )
     return Load(feed, rows, files)
 
 
-def _tally_splits(parsed: DataFrame) -> DataFrame:
+def _inspect(parsed: DataFrame) -> DataFrame:
+    """One row for each bad record, and one for all other lines of a split."""
+    lines = parsed.selectExpr(
+        "*",
+        "if(reject_reason IS NULL, NULL, split_line) AS bad_line",
+        "if(reject_reason IS NULL, NULL, line_text) AS raw_line",
+    )
+    return lines.groupBy("file_name", "split_start", "bad_line", "reject_reason", "raw_line").agg(
+        F.expr("count(*) AS lines"), F.expr("count_if(is_record) AS records")
+    )
+
+
+def _tally_splits(findings: DataFrame) -> DataFrame:
     """Counts per split, with the number of lines that come before it in its file."""
-    earlier = Window.partitionBy("file_name").orderBy("split_start")
-    return (
-        parsed.groupBy("file_name", "split_start")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if("is_record").alias("records"),
-            F.count("reject_reason").alias("errors"),
-            F.min(F.when(F.col("reject_reason").isNotNull(), F.col("split_line"))).alias("first_error"),
-        )
-        .withColumn("lines_before", F.sum("lines").over(earlier) - F.col("lines"))
+    splits = findings.groupBy("file_name", "split_start").agg(
+        F.expr("sum(lines) AS lines"),
+        F.expr("sum(records) AS records"),
+        F.expr("count(bad_line) AS errors"),
+        F.expr("min(bad_line) AS first_error"),
     )
+    return splits.selectExpr("*", "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines AS lines_before")
 
 
 def _file_outcomes(splits: DataFrame, on_error: OnError) -> DataFrame:
-    records, errors = F.sum("records"), F.sum("errors")
-    loaded = records - errors if on_error is OnError.CONTINUE else F.when(errors == 0, records).otherwise(0)
+    loaded = "sum(records - errors)" if on_error is OnError.CONTINUE else "if(sum(errors) = 0, sum(records), 0)"
+    status = f"CASE WHEN sum(errors) = 0 THEN '{LOADED}' WHEN {loaded} > 0 THEN '{PARTIALLY_LOADED}' ELSE '{LOAD_FAILED}' END"
     return splits.groupBy("file_name").agg(
-        F.when(errors == 0, LOADED).when(loaded > 0, PARTIALLY_LOADED).otherwise(LOAD_FAILED).alias("status"),
-        records.alias("rows_parsed"),
-        loaded.alias("rows_loaded"),
-        errors.alias("errors_seen"),
-        F.min(F.col("lines_before") + F.col("first_error")).alias("first_error_line"),
+        F.expr(f"{status} AS status"),
+        F.expr("sum(records) AS rows_parsed"),
+        F.expr(f"{loaded} AS rows_loaded"),
+        F.expr("sum(errors) AS errors_seen"),
+        F.expr("min(lines_before + first_error) AS first_error_line"),
     )
 
 
-def _rejects(parsed: DataFrame, splits: DataFrame) -> DataFrame:
-    line_no = (F.col("lines_before") + F.col("split_line")).alias("line_no")
-    return (
-        parsed.where(F.col("reject_reason").isNotNull())
-        .join(splits.select("file_name", "split_start", "lines_before"), ["file_name", "split_start"])
-        .select("file_name", line_no, "reject_reason", "raw_line")
-    )
+def _rejects(findings: DataFrame, splits: DataFrame) -> DataFrame:
+    bad = findings.where("bad_line IS NOT NULL").join(splits, ["file_name", "split_start"])
+    return bad.selectExpr("file_name", "lines_before + bad_line AS line_no", "reject_reason", "raw_line")

@@ -20,7 +20,8 @@ MAX_BYTES_HASHED_IN_MEMORY = 64 * 1024 * 1024
 
 def file_metadata(field: str) -> Column:
     """The ``file_name`` or ``file_path`` of a scanned row, without the URL escapes that Spark adds."""
-    return F.url_decode(F.replace(F.col(f"_metadata.{field}"), F.lit("+"), F.lit("%2B")))
+    text = f"_metadata.{field}"
+    return F.expr(f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})")
 
 
 def feed_paths(spark: SparkSession, stage: str, folder: str) -> list[str]:

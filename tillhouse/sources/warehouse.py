@@ -14,9 +14,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.literals import with_schema
 from tillhouse.sources.files import Folder, escape_glob
 
 
@@ -81,8 +81,7 @@ class Warehouse:
         """Add ``rows`` to a table, creating it if need be, and return the added rows as stored."""
         with self.transaction():
             if self.exists(name):
-                schema = StructType.fromJson(self._state["tables"][name]["schema"])
-                rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+                rows = with_schema(rows, StructType.fromJson(self._state["tables"][name]["schema"]))
             return self._write(name, rows, beside=self.paths(name))
 
     def require_unused(self, name: str) -> None:

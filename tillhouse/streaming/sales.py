@@ -77,7 +77,7 @@ class DailyRevenue(StreamJob):
     def take(self, batch: DataFrame) -> None:
         if not self._latest.exists():
             self._latest.create(ARRIVALS)
-        self._totals.refresh(self._latest.merge(batch, "sale_id", ARRIVAL_ORDER))
+        self._totals.refresh(self._latest.merge(batch, "sale_id", ARRIVAL_ORDER).changes)
 
     def result(self) -> DataFrame:
         return self._totals.read().toDF("sale_date", "branch_id", "sale_count", "units_sold", "revenue")
