@@ -84,11 +84,11 @@ CUSTOMER_REVENUE_VIEW_SQL = f"""
 def customer_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer revenue view, defined before the new sales are merged and read by name afterwards."""
     sales = stored_sales(spark, data_dir)
-    sales.warehouse.expose("sales", sales.read)
-    read_table(spark, data_dir, "dim_customer").createOrReplaceTempView("dim_customer")
-    publish_customer_revenue(spark)
+    sales.warehouse.expose("live_sales", sales.read)
+    read_table(spark, data_dir, "dim_customer").createOrReplaceTempView("known_customers")
+    publish_customer_revenue(spark, "live_customer_revenue", "live_sales", "known_customers")
     sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER)
-    return largest_first(spark.table("customer_revenue"), "total_revenue")
+    return largest_first(spark.table("live_customer_revenue"), "total_revenue")
 
 
 MATERIALIZED_CUSTOMER_TOTALS_SQL = f"""

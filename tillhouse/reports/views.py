@@ -6,29 +6,29 @@ from pyspark.sql import functions as F
 from tillhouse.operators.views import MaterializedTotals, create_view
 from tillhouse.sources.warehouse import Warehouse
 
-# Both views add the sales up per key before the join, so a hot customer or branch is joined as one row.
-CUSTOMER_REVENUE_VIEW = """
-    SELECT customer_id, customer_name, membership, CAST(SUM(revenue) AS DECIMAL(20, 2)) AS total_revenue
-    FROM (SELECT customer_id, SUM(total_amount) AS revenue FROM sales GROUP BY customer_id)
-    JOIN dim_customer USING (customer_id)
-    GROUP BY ALL
-"""
-BRANCH_REVENUE_VIEW = """
-    SELECT branch_id, branch_name, state, CAST(SUM(revenue) AS DECIMAL(20, 2)) AS total_revenue
-    FROM (SELECT branch_id, SUM(total_amount) AS revenue FROM sales GROUP BY branch_id)
-    JOIN dim_branch USING (branch_id)
+# The sales are added up per key before the join, so a hot customer or branch is joined as one row.
+_REVENUE_VIEW = """
+    SELECT {key}, {attributes}, CAST(SUM(revenue) AS DECIMAL(20, 2)) AS total_revenue
+    FROM (SELECT {key}, SUM(total_amount) AS revenue FROM {sales} GROUP BY {key})
+    JOIN {members} USING ({key})
     GROUP BY ALL
 """
 
 
-def publish_customer_revenue(spark: SparkSession) -> None:
-    """Define the view ``customer_revenue`` over the tables that the session knows as ``sales`` and ``dim_customer``."""
-    create_view(spark, "customer_revenue", CUSTOMER_REVENUE_VIEW)
+def publish_customer_revenue(
+    spark: SparkSession, name: str = "customer_revenue", sales: str = "sales", customers: str = "dim_customer"
+) -> None:
+    """Define a view of revenue per customer over two tables that the session knows by name."""
+    query = _REVENUE_VIEW.format(key="customer_id", attributes="customer_name, membership", sales=sales, members=customers)
+    create_view(spark, name, query)
 
 
-def publish_branch_revenue(spark: SparkSession) -> None:
-    """Define the view ``branch_revenue`` over the tables that the session knows as ``sales`` and ``dim_branch``."""
-    create_view(spark, "branch_revenue", BRANCH_REVENUE_VIEW)
+def publish_branch_revenue(
+    spark: SparkSession, name: str = "branch_revenue", sales: str = "sales", branches: str = "dim_branch"
+) -> None:
+    """Define a view of revenue per branch over two tables that the session knows by name."""
+    query = _REVENUE_VIEW.format(key="branch_id", attributes="branch_name, state", sales=sales, members=branches)
+    create_view(spark, name, query)
 
 
 class CustomerTotals(MaterializedTotals):
