@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from tests import awkward
 from tests.support import session_settings, write_tables
-from tillhouse.operators import joins, logged_table, windows
+from tillhouse.operators import joins, windows
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -73,7 +73,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_VALUE_ROWS", 3)
     monkeypatch.setattr(windows, "MIN_ROWS_PER_PIECE", 1)
-    monkeypatch.setattr(logged_table, "MAX_BROADCAST_DELETES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

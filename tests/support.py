@@ -10,10 +10,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.sources.tables import TABLE_NAMES, table_path, table_schema
+from tillhouse.sources.warehouse import Table
 
 
 def money(value) -> Decimal | None:
@@ -95,6 +97,24 @@ def assert_matches_sql(result: pa.Table, data_dir: str, sql: str) -> None:
         assert result[order[1]].to_pylist() == expected[order[1]].to_pylist()
 
 
+@contextmanager
+def stopping_after_write_to(table_name: str, writes: int = 1):
+    """Expect the block to die just after it has finished that many writes to a table."""
+    write, finished = Table._write, []
+
+    def dying(table, *arguments):
+        stored = write(table, *arguments)
+        if table.folder.url.endswith(f"/{table_name}"):
+            finished.append(stored)
+            if len(finished) == writes:
+                raise OSError("stopped")
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Table, "_write", dying)
+        yield
+
+
 @contextmanager
 def session_settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

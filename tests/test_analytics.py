@@ -77,10 +77,13 @@ def sets_by_brute_force(narrow, wide, threshold):
     return bag((",".join(map(str, s)), len(s), count) for s, count in totals.items() if count >= threshold)
 
 
-@pytest.mark.parametrize(("one_basket_in", "threshold", "wide_basket"), [(50_000, 3, 100), (10, 9, 100), (10, 9, 4)])
+@pytest.mark.parametrize(
+    ("one_basket_in", "threshold", "wide_basket"), [(50_000, 3, 100), (10, 9, 100), (10, 9, 4), (10, 9, 8)]
+)
 def test_product_sets_equal_counting_every_subset(spark, one_basket_in, threshold, wide_basket):
     chance = random.Random(5)
     baskets = [chance.sample(range(-2, 12), chance.randint(1, 8)) for _ in range(81)]
+    baskets += [chance.sample(range(-2, 12), 10) for _ in range(4)]
     found = frequent_product_sets(baskets_as_sales(spark, baskets), 3, one_basket_in, wide_basket)
     assert bag(found) == sets_by_brute_force(baskets, [], threshold)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZTyp
 
 from tests.support import bag, frame, money, session_settings, upload
 from tillhouse.schemas import BIGINT, MONEY, layout
-from tillhouse.sources.csv import conform, read_csv, read_lines
+from tillhouse.sources.csv import LandedLines, conform, read_csv, read_lines
 from tillhouse.sources.feeds import RETAIL_FORMAT, CsvFormat, Feed
 
 PAIR = layout(left=StringType(), right=StringType())
@@ -63,14 +63,14 @@ def test_written_fields_read_back_unchanged(spark, tmp_path_factory, rows):
     assert fields(spark, stage) == bag(rows)
 
 
-def test_lines_keep_their_order_across_splits_and_batches(spark, tmp_path):
+def test_lines_are_numbered_across_splits(spark, tmp_path, any_size):
     for name in ("a.csv", "b.csv"):
-        upload(tmp_path, PLAIN, name, *map(str, range(1, 2000)), header="0")
-    small = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
-    with session_settings(spark, small):
-        lines = sorted(read_lines(spark, [str(tmp_path / "pairs")]).collect())
-    assert len({line.split_start for line in lines}) > 2
-    assert [int(line.line_text) for line in lines] == [*range(2000)] * 2
+        upload(tmp_path, PLAIN, name, *map(str, range(2, 2001)), header="1")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        lines = read_lines(spark, [str(tmp_path / "pairs")])
+        assert lines.select("split_start").distinct().count() > 2
+        numbered = LandedLines(lines, PLAIN.format).read().select("file_name", "line_no", "line_text")
+    assert bag(numbered) == bag((name, n, str(n)) for name in ("a.csv", "b.csv") for n in range(1, 2001))
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,5 @@
 from datetime import datetime, time, timedelta
+from itertools import count
 
 import pytest
 
@@ -46,27 +47,28 @@ def test_the_history_equals_counting_each_day_by_hand(spark, awkward_dir):
     assert all(started <= run.completed_time <= daily_load.utc_now() for run in history.collect())
 
 
-def test_a_failed_run_is_recorded_and_the_next_call_starts_with_it(spark, sales, any_size, monkeypatch):
-    arrivals, record_run = frame(spark, ARRIVING, ARRIVALS), daily_load.record_run
+@pytest.mark.parametrize(("step", "merged"), [("merge_arrivals", 1), ("record_run", 3)])
+def test_a_failed_run_is_recorded_and_the_next_call_starts_with_it(spark, sales, any_size, monkeypatch, step, merged):
+    arrivals, original, calls = frame(spark, ARRIVING, ARRIVALS), getattr(daily_load, step), count(1)
 
-    def failing_on_the_second(warehouse, scheduled, state, **details):
-        if scheduled.day == 2 and state == "SUCCEEDED":
+    def failing_on_the_second(*arguments, **details):
+        if next(calls) == 2:
             raise OSError("disk full")
-        record_run(warehouse, scheduled, state, **details)
+        return original(*arguments, **details)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(daily_load, "record_run", failing_on_the_second)
+        patch.setattr(daily_load, step, failing_on_the_second)
         daily_load.catch_up(sales, arrivals)
     assert daily_load.run_history(sales.warehouse).first().error_message == "OSError: disk full"
-    assert bag(sales.read().select(*SALE_COLUMNS)) == bag([sale(1, 11), sale(2)])
+    assert bag(sales.read().select(*SALE_COLUMNS)) == bag(merged_by_hand(HISTORY, ARRIVING[:merged]))
 
     history = daily_load.catch_up(sales, arrivals)
     assert outcomes(history) == [(3, "SUCCEEDED"), (2, "SUCCEEDED"), (2, "FAILED"), (1, "SUCCEEDED")]
     assert bag(sales.read().select(*SALE_COLUMNS)) == bag(merged_by_hand(HISTORY, ARRIVING))
+    assert [run[-3:] for run in history.where("state = 'SUCCEEDED'").collect()] == [(2, 2, 0), (2, 0, 2), (1, 1, 0)]
 
-    version = sales.warehouse.version
-    daily_load.catch_up(sales, arrivals)
-    assert sales.warehouse.version == version
+    assert daily_load.catch_up(sales, arrivals).collect() == history.collect()
+    assert sales.batch_no == 3
 
 
 def test_a_run_whose_day_is_not_over_is_left_for_later(spark, sales):

@@ -4,11 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import bag, csv_line, money, sale, upload
+from tests.support import bag, csv_line, money, sale, stopping_after_write_to, upload
 from tillhouse.jobs import dimensional_model, food_orders, incremental_warehouse, retail_reporting, star_schema
 from tillhouse.jobs.validation import merge_valid_arrivals
 from tillhouse.plans.inputs import star_of
-from tillhouse.schemas import FACT_SALES
 from tillhouse.sources import feeds
 from tillhouse.sources.tables import table_path
 
@@ -82,7 +81,7 @@ def test_the_star_schema_refuses_a_damaged_file_and_a_rerun_changes_nothing(spar
     assert all(written.values()) and len(written) == 17
 
     assert bag(star_schema.run(spark, str(stage), warehouse.url)) == overview
-    assert reports(warehouse) == written and warehouse.version == 2
+    assert reports(warehouse) == written
 
 
 def test_the_incremental_warehouse_over_three_runs(spark, stage, warehouse):
@@ -114,8 +113,18 @@ def test_the_incremental_warehouse_over_three_runs(spark, stage, warehouse):
     assert run() == bag([HISTORY[0], sale(2, 55, 2), sale(3, 33), sale(3, 33), sale(4, 5), sale(5, 1), sale(6, 6), sale(None, 7)])
 
 
+@pytest.mark.parametrize(("table", "writes"), [("sales_staging_files", 1), ("sales_changes", 1), ("sales_changes", 2)])
+def test_the_incremental_warehouse_goes_on_after_a_stop_in_load_merge_or_drill(spark, stage, warehouse, table, writes):
+    with stopping_after_write_to(table, writes):
+        incremental_warehouse.run(spark, str(stage), warehouse.url)
+    upload(stage, feeds.NEW_SALES, "z.csv", csv_line(sale(5, 1)))
+    merged = [HISTORY[0], sale(2, 55, 2), *HISTORY[2:], sale(4, 5), sale(None, 7), sale(5, 1)]
+    assert bag(incremental_warehouse.run(spark, str(stage), warehouse.url)) == bag(merged)
+    assert dict(warehouse.read("report_validation").collect())["new_records"] == 4
+
+
 def test_a_validated_merge_quarantines_each_failure_once(spark, awkward_dir, warehouse):
-    warehouse.adopt("fact_sales", [table_path(awkward_dir, "fact_sales")], FACT_SALES)
+    warehouse.table("fact_sales").adopt(table_path(awkward_dir, "fact_sales"))
     arrivals = star_of(spark, awkward_dir, "new_sales")
     once = bag(merge_valid_arrivals(warehouse, arrivals))
     assert bag(merge_valid_arrivals(warehouse, arrivals)) == once

@@ -5,11 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql.types import DateType
 
-from tests.support import bag, session_settings, upload
-from tillhouse.schemas import BIGINT, layout
+from tests.support import bag, frame, session_settings, stopping_after_write_to, upload
+from tillhouse.schemas import BIGINT, STAGE_LINES, layout
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.files import Folder
 from tillhouse.sources.loader import BadRecordsError, Mode, OnError, load_feed
+from tillhouse.sources.stage import unpack_lines
 from tillhouse.sources.warehouse import TableExistsError, Warehouse
 
 FEED = Feed("counts", "counts", layout(id=BIGINT, amount=BIGINT))
@@ -59,15 +59,26 @@ def test_a_later_process_skips_loaded_files_and_retries_failed_ones(spark, wareh
     assert bag(warehouse.read("counts")) == bag([(1, 10), (2, None), (3, 30), (1, 10)])
 
 
-def test_a_load_that_stops_before_publishing_is_made_again_in_full(spark, warehouse, stage, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped")
+@pytest.mark.parametrize("last_written", ["counts", "counts_rejects", "counts_files"])
+def test_after_a_stop_no_file_is_missed_or_loaded_twice(spark, warehouse, stage, last_written):
+    with stopping_after_write_to(last_written):
+        load_feed(warehouse, str(stage), FEED, on_error=OnError.CONTINUE)
+    upload(stage, FEED, "later.csv", "6,60")
+    load_feed(Warehouse(spark, warehouse.url), str(stage), FEED, on_error=OnError.CONTINUE)
+    assert bag(warehouse.read("counts")) == bag([(1, 10), (2, None), (3, 30), (6, 60)])
+    assert warehouse.read("counts_rejects").count() == 2
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Folder, "create_text", stop)
-        load_feed(warehouse, str(stage), FEED)
-    load_feed(Warehouse(spark, warehouse.url), str(stage), FEED)
-    assert bag(warehouse.read("counts")) == bag([(1, 10), (2, None)])
+
+def test_an_upload_stored_in_parts_loads_as_one_file(spark, warehouse, tmp_path):
+    lines = [("counts", name, n, f"{n},1") for name in ("good.csv", "bad.csv") for n in range(1, 25)]
+    unpack_lines(frame(spark, [*lines, ("counts", "bad.csv", 25, "x")], STAGE_LINES), str(tmp_path), lines_per_part=10)
+    assert len(list((tmp_path / "counts").glob("good.csv*"))) == 3
+
+    load = load_feed(warehouse, str(tmp_path), FEED)
+    assert bag(load.files) == bag([("good.csv", "LOADED", 23, 23, 0, None), ("bad.csv", "LOAD_FAILED", 24, 0, 1, 25)])
+    again = load_feed(warehouse, str(tmp_path), FEED).files.select("file_name", "status")
+    assert bag(again) == bag([("good.csv", "SKIPPED"), ("bad.csv", "LOAD_FAILED")])
+    assert bag(warehouse.read("counts")) == bag((n, 1) for n in range(2, 25))
 
 
 def test_force_doubles_replace_refreshes_and_create_refuses(warehouse, stage):

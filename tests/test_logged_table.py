@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import arrival, bag, frame, merged_by_hand, sale, write_parquet
-from tillhouse.operators import logged_table
-from tillhouse.operators.changes import audit_trail
+from tillhouse.operators.changes import audit_trail, holds_all, lost_rows
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, SALES, SALES_CHANGES
 from tillhouse.sources.warehouse import TableExistsError, Warehouse
@@ -18,8 +17,7 @@ def sales(warehouse, tmp_path) -> LoggedTable:
     return LoggedTable(warehouse, "sales").create(SALES, [write_parquet(tmp_path / "history.parquet", HISTORY, SALES)])
 
 
-def test_every_earlier_state_stays_readable_across_snapshots(spark, sales, any_size, monkeypatch):
-    monkeypatch.setattr(logged_table, "BATCHES_BETWEEN_SNAPSHOTS", 4)
+def test_every_earlier_state_stays_readable_across_snapshots(spark, sales, any_size):
     states = [HISTORY]
 
     def merge(*rows):
@@ -33,10 +31,11 @@ def test_every_earlier_state_stays_readable_across_snapshots(spark, sales, any_s
     states.append([row for row in states[-1] if row != sale(4, 40)])
     sales.insert(frame(spark, [sale(1), sale(4, 40)], SALES))
     states.append([*states[-1], sale(1), sale(4, 40)])
+    assert bag(sales.snapshot()) == bag(states[-1])
     merge(sale(1, None), sale(3, None))
 
     reopened = LoggedTable(Warehouse(spark, sales.warehouse.url), "sales")
-    assert sales.warehouse.exists("sales_snapshot_4")
+    assert not any("history" in path for path in reopened.read().inputFiles())
     assert [bag(reopened.read(batch_no)) for batch_no in range(6)] == [bag(state) for state in states]
     assert sorted(audit_trail(sales.changes()).collect()) == [(1, 2, 3, 0), (2, 0, 4, 0), (3, 0, 0, 1), (4, 2, 0, 0), (5, 0, 2, 0)]
 
@@ -45,9 +44,9 @@ def test_a_restore_brings_back_every_copy_and_keeps_later_changes(spark, sales,
     mistake = sales.delete(F.col("sale_id") >= 2)
     sales.delete(F.col("sale_id") == 1)
     sales.insert(frame(spark, [sale(2)], SALES))
-    assert mistake.deleted == 4
+    assert mistake.changes.count() == 4
     assert bag(sales.before(mistake.number)) == bag(HISTORY)
-    assert sales.restore(mistake.number).inserted == 4
+    assert sales.restore(mistake.number).changes.count() == 4
     assert bag(sales.read()) == bag([*HISTORY[1:], sale(2)])
 
 
@@ -91,12 +90,39 @@ def test_an_imported_log_may_delete_some_copies_and_take_further_statements(spar
     steps = [(1, "INSERT", 1), (1, "INSERT", 1), (1, "INSERT", 1), (2, "DELETE", 1), (2, "DELETE", 5), (4, "INSERT", 2)]
     log = [(number, batch, action, False, *sale(sale_id)) for number, (batch, action, sale_id) in enumerate(steps)]
     path = write_parquet(tmp_path / "log.parquet", log, SALES_CHANGES)
-    sales = LoggedTable(warehouse, "sales").import_log(SALES, path, SALES_CHANGES)
+    sales = LoggedTable(warehouse, "sales").continue_log(SALES, path)
 
-    assert bag(sales.restore(2).changes.select(*SALES.names)) == bag([sale(1)])
+    lost = lost_rows(spark.read.parquet(path), SALES.names, 2)
+    assert bag(sales.recover(lost).changes.select(*SALES.names)) == bag([sale(1)])
     sales.merge(frame(spark, [arrival(1, 0, sale(1, 11))], ARRIVALS), "sale_id", ARRIVAL_ORDER)
     assert bag(sales.read()) == bag([sale(1, 11)] * 3 + [sale(2)])
     assert bag(sales.read(4)) == bag([sale(1), sale(1), sale(2)])
+    assert bag(sales.before(2)) == bag([sale(1)] * 3)
+
+
+def test_a_labelled_statement_is_made_once(spark, sales):
+    first = sales.insert(frame(spark, [sale(None)], SALES), "monday")
+    sales.delete(F.col("sale_id") == 1)
+    again = sales.insert(frame(spark, [sale(None)], SALES), "monday")
+    assert (again.number, bag(again.changes), sales.batch_no) == (1, bag(first.changes), 2)
+    assert bag(sales.read()) == bag([*HISTORY[1:], sale(None)])
+
+
+def test_an_overwrite_logs_only_what_differs(spark, sales, any_size):
+    wanted = [sale(1, 11), *HISTORY[2:]]
+    changes = sales.overwrite(frame(spark, wanted, SALES), "sale_id").changes.drop("batch_no")
+    assert bag(changes) == bag([(*sale(1), "DELETE", True), (*sale(1, 11), "INSERT", True), (*sale(2), "DELETE", False)])
+    assert bag(sales.read()) == bag(wanted)
+
+
+def test_the_check_of_a_recovery_counts_copies(spark, sales, any_size):
+    assert holds_all(sales.read(), frame(spark, [sale(2)] * 3 + [sale(None)], SALES))
+    assert not holds_all(sales.read(), frame(spark, [sale(2)] * 4, SALES))
+
+
+def test_only_a_statement_of_the_table_can_be_restored(sales):
+    with pytest.raises(ValueError, match="not a statement"):
+        sales.restore(1)
 
 
 def test_literal_values_must_name_columns(sales):

@@ -3,10 +3,9 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_matches_sql, bag, csv_line, sale, upload, write_parquet
+from tests.support import assert_matches_sql, bag, csv_line, sale, stopping_after_write_to, upload, write_parquet
 from tillhouse.jobs.daily_load import run_history
 from tillhouse.plans import streams
 from tillhouse.schemas import SALES_CHANGES
@@ -15,38 +14,25 @@ from tillhouse.sources.loader import load_feed
 from tillhouse.sources.tables import read_table, table_path, table_schema
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.changes import BranchRevenue, SalesReplica
-from tillhouse.streaming.files import FileLoad, line_stream
+from tillhouse.streaming.files import FileLoad
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
 
 
-def run_and_stop_after(job, step: str, stream) -> None:
-    """Run a job that dies just after its first call of one of its methods."""
-    original = getattr(job, step)
-
-    def dying(*arguments):
-        original(*arguments)
-        raise OSError("stopped")
-
-    setattr(job, step, dying)
-    with pytest.raises(StreamingQueryException, match="stopped"):
-        job.run(stream)
-
-
 @pytest.mark.parametrize(
-    ("name", "table", "sql"),
+    ("name", "table", "written", "sql"),
     [
-        ("daily load", "new_sales", streams.DAILY_SALES_LOAD_SQL),
-        ("arrival checks", "new_sales", streams.STREAM_ARRIVAL_CHECKS_SQL),
-        ("daily revenue", "new_sales", streams.STREAM_DAILY_REVENUE_SQL),
-        ("replica", "sales_changes", streams.STREAM_SALES_REPLICA_SQL),
-        ("branch revenue", "sales_changes", streams.STREAM_BRANCH_REVENUE_SQL),
-        ("hourly orders", "food_orders", streams.STREAM_HOURLY_ORDERS_SQL),
+        ("daily load", "new_sales", ["sales_changes"], streams.DAILY_SALES_LOAD_SQL),
+        ("arrival checks", "new_sales", ["arrival_findings"], streams.STREAM_ARRIVAL_CHECKS_SQL),
+        ("daily revenue", "new_sales", ["latest_arrivals_changes", "daily_revenue"], streams.STREAM_DAILY_REVENUE_SQL),
+        ("replica", "sales_changes", ["sales_replica"], streams.STREAM_SALES_REPLICA_SQL),
+        ("branch revenue", "sales_changes", ["branch_totals"], streams.STREAM_BRANCH_REVENUE_SQL),
+        ("hourly orders", "food_orders", ["counted_orders", "hourly_orders"], streams.STREAM_HOURLY_ORDERS_SQL),
     ],
-    ids=lambda value: value if len(value) < 20 else "",
+    ids=lambda value: value if isinstance(value, str) and len(value) < 20 else "",
 )
-def test_a_shuffled_stream_with_stops_gives_the_batch_result(spark, awkward_dir, tmp_path, name, table, sql):
+def test_a_shuffled_stream_with_stops_gives_the_batch_result(spark, awkward_dir, tmp_path, name, table, written, sql):
     def read(dimension):
         return read_table(spark, awkward_dir, dimension)
 
@@ -67,9 +53,10 @@ def test_a_shuffled_stream_with_stops_gives_the_batch_result(spark, awkward_dir,
         write_parquet(inbox / f"{part}.parquet", rows[part::3], schema)
     stream = parquet_stream(spark, str(inbox), schema, files_per_batch=1)
 
-    # First a batch is written but not published; then it is published but Spark does not hear of it.
-    run_and_stop_after(restarted(), "take", stream)
-    run_and_stop_after(restarted(), "_take_once", stream)
+    # The first micro-batch dies after each of its writes in turn, so Spark delivers it again and again.
+    for table_name in written:
+        with stopping_after_write_to(table_name):
+            restarted().run(stream)
     restarted().run(stream)
     write_parquet(inbox / "2.parquet", rows[2::3], schema)
     restarted().run(stream)
@@ -78,22 +65,24 @@ def test_a_shuffled_stream_with_stops_gives_the_batch_result(spark, awkward_dir,
     assert_matches_sql(job.result().toArrow(), awkward_dir, sql)
     if name == "daily load":
         runs = run_history(job.warehouse).collect()
-        assert [run.state for run in runs] == ["SUCCEEDED"] * 3 + ["FAILED"] * 2
-        assert [run.rows_read for run in runs] == [0, len(rows[2::3]), len(rows[1::3]), len(rows[::3]), 0]
+        assert [run.state for run in runs] == ["SUCCEEDED"] * 3 + ["FAILED"]
+        assert [run.rows_read for run in runs] == [0, len(rows[2::3]), len(rows[1::3]) + len(rows[::3]), 0]
         assert "stopped" in runs[-1].error_message
 
 
 def test_files_are_streamed_in_once_and_bad_records_set_aside(spark, warehouse, tmp_path):
-    stream = line_stream(spark, str(tmp_path), NEW_SALES, files_per_batch=1)
-    assert FileLoad(warehouse, NEW_SALES).run(stream).result().isEmpty()
+    stream = FileLoad(warehouse, str(tmp_path), NEW_SALES).lines(files_per_batch=1)
+    assert FileLoad(warehouse, str(tmp_path), NEW_SALES).run(stream).result().isEmpty()
 
     # The unclosed quote is damage made up for the test.
     upload(tmp_path, NEW_SALES, "a.csv", '2,"1', csv_line(sale(1)))
-    run_and_stop_after(FileLoad(warehouse, NEW_SALES), "_take_once", stream)
+    for table_name in ("sales_staging", "sales_staging_files"):
+        with stopping_after_write_to(table_name):
+            FileLoad(warehouse, str(tmp_path), NEW_SALES).run(stream)
     upload(tmp_path, NEW_SALES, "b.csv", csv_line(sale(1)))
-    loaded = FileLoad(Warehouse(spark, warehouse.url), NEW_SALES).run(stream).result()
+    loaded = FileLoad(Warehouse(spark, warehouse.url), str(tmp_path), NEW_SALES).run(stream).result()
 
-    assert bag(loaded.drop("file_position")) == bag([("a.csv", *sale(1)), ("b.csv", *sale(1))])
+    assert bag(loaded.drop("line_no")) == bag([("a.csv", *sale(1)), ("b.csv", *sale(1))])
     assert bag(warehouse.read("sales_staging_rejects").drop("load_no")) == bag([("a.csv", 2, "malformed", '2,"1')])
 
 
@@ -101,11 +90,19 @@ def test_streamed_and_batch_loads_skip_each_others_files(spark, warehouse, tmp_p
     upload(tmp_path, NEW_SALES, "a.csv", csv_line(sale(1)))
     load_feed(warehouse, str(tmp_path), NEW_SALES)
     upload(tmp_path, NEW_SALES, "b.csv", csv_line(sale(2)))
-    FileLoad(warehouse, NEW_SALES).run(line_stream(spark, str(tmp_path), NEW_SALES))
+    streamed = FileLoad(warehouse, str(tmp_path), NEW_SALES)
+    streamed.run(streamed.lines())
     load_feed(warehouse, str(tmp_path), NEW_SALES)
     assert bag(warehouse.read("sales_staging").select("sale_id")) == bag([(1,), (2,)])
 
 
+def test_a_name_that_looks_like_a_pattern_doubles_no_file(spark, warehouse, tmp_path):
+    for number, name in enumerate(["plain", "resent [1]"]):
+        write_parquet(tmp_path / "inbox" / name, [(number, 1, "INSERT", False, *sale(number))], SALES_CHANGES)
+    replica = SalesReplica(warehouse).run(parquet_stream(spark, str(tmp_path / "inbox"), SALES_CHANGES))
+    assert bag(replica.result()) == bag([sale(0), sale(1)])
+
+
 def test_a_job_can_keep_running_in_the_background(spark, warehouse, tmp_path):
     inbox, replica = tmp_path / "inbox", SalesReplica(warehouse)
     write_parquet(inbox / "0.parquet", [(1, 1, "INSERT", False, *sale(1))], SALES_CHANGES)

@@ -9,10 +9,11 @@ from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, SALES
 
 
 def test_a_view_follows_its_table_without_a_refresh(spark, warehouse):
-    warehouse.create("numbers", spark.range(3))
-    warehouse.expose("numbers")
+    numbers = warehouse.table("numbers")
+    numbers.create(spark.range(3))
+    numbers.expose("numbers")
     create_view(spark, "number_total", "SELECT sum(id) AS total FROM numbers")
-    warehouse.append("numbers", spark.range(10, 11))
+    numbers.append(spark.range(10, 11))
     assert spark.table("number_total").first().total == 13
 
 
@@ -20,7 +21,7 @@ def test_a_view_follows_its_table_without_a_refresh(spark, warehouse):
 def test_refreshed_totals_equal_recomputed_ones(spark, warehouse, max_parts):
     sales = LoggedTable(warehouse, "sales").create(SALES)
     sales.insert(frame(spark, [sale(1, 10, 1), sale(2, 20, 2), sale(3, 30, 3), sale(4, 5, None)], SALES))
-    totals = MaterializedTotals(warehouse, "totals", ["customer_id"], ["total_amount"], max_parts=max_parts)
+    totals = MaterializedTotals(warehouse.table("totals"), ["customer_id"], ["total_amount"], max_parts=max_parts)
     totals.rebuild(sales.read())
 
     moved_and_nulled = frame(spark, [arrival(1, 0, sale(1, 10, 2)), arrival(2, 0, sale(3, None, 3))], ARRIVALS)
@@ -31,12 +32,12 @@ def test_refreshed_totals_equal_recomputed_ones(spark, warehouse, max_parts):
     ):
         totals.refresh(statement().changes)
         assert bag(totals.read()) == bag(sales.read().groupBy("customer_id").agg(F.count("*"), F.sum("total_amount")))
-        assert len(warehouse.paths("totals")) <= max_parts
+        assert len(warehouse.table("totals").paths()) <= max_parts
     assert bag(totals.read()) == bag([(3, 1, None), (None, 2, money(0))])
 
 
 def test_a_delete_that_overtakes_its_insert_still_counts(spark, warehouse):
-    totals = MaterializedTotals(warehouse, "totals", ["customer_id"], ["total_amount"])
+    totals = MaterializedTotals(warehouse.table("totals"), ["customer_id"], ["total_amount"])
     for action, row in [("DELETE", sale(1, 10)), ("INSERT", sale(2, 25)), ("INSERT", sale(1, 10))]:
         totals.refresh(as_changes(frame(spark, [row], SALES), action))
     assert bag(totals.read()) == bag([(1, 1, money(25))])

@@ -1,67 +1,91 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import write_parquet
 from tillhouse.schemas import BIGINT, layout
-from tillhouse.sources.warehouse import TableExistsError, Warehouse
+from tillhouse.sources.warehouse import Table, TableExistsError, Warehouse
+
+IDS = layout(id=BIGINT)
+
+
+@pytest.fixture
+def numbers(spark, warehouse) -> Table:
+    table = warehouse.table("numbers")
+    table.create(spark.range(2))
+    return table
 
 
 def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
-def test_a_table_can_be_replaced_from_itself_and_old_versions_stay(spark, warehouse):
-    warehouse.create("numbers", spark.range(2))
-    warehouse.append("numbers", spark.range(2, 3))
-    warehouse.replace("numbers", warehouse.read("numbers").where("id > 0"))
-    reopened = Warehouse(spark, warehouse.url)
-    assert [ids(reopened.read("numbers", version)) for version in (1, 2, None)] == [[0, 1], [0, 1, 2], [1, 2]]
+def test_a_table_can_be_replaced_from_itself_and_old_versions_stay(spark, warehouse, numbers):
+    numbers.append(spark.range(2, 3))
+    numbers.replace(numbers.read().where("id > 0"))
+    reopened = Warehouse(spark, warehouse.url).table("numbers")
+    assert [ids(reopened.read(version)) for version in (1, 2, None)] == [[0, 1], [0, 1, 2], [1, 2]]
 
 
-def test_create_refuses_a_name_that_is_taken(spark, warehouse):
-    warehouse.create("numbers", spark.range(2))
+def test_a_table_is_plain_parquet(spark, numbers):
+    numbers.append(spark.range(2, 3))
+    assert ids(spark.read.parquet(*numbers.paths())) == [0, 1, 2]
+
+
+def test_create_refuses_a_name_that_is_taken(spark, numbers):
     with pytest.raises(TableExistsError):
-        warehouse.create("numbers", spark.range(5))
+        numbers.create(spark.range(5))
 
 
-def test_append_needs_every_column_of_the_table(spark, warehouse):
-    warehouse.create("numbers", spark.range(2))
+def test_append_needs_every_column_of_the_table(spark, numbers):
     with pytest.raises(AnalysisException):
-        warehouse.append("numbers", spark.range(2).toDF("other"))
+        numbers.append(spark.range(2).toDF("other"))
 
 
-def test_a_failed_transaction_leaves_every_table_as_it_was(spark, warehouse):
-    warehouse.create("numbers", spark.range(2))
-    with pytest.raises(Exception, match="broken"), warehouse.transaction():
-        warehouse.create("other", spark.range(1))
-        warehouse.set_note("progress", 1)
-        warehouse.replace("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull()))
+def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse, numbers):
+    broken = spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull())
+    for write in (numbers.replace, numbers.append, warehouse.table("other").create):
+        with pytest.raises(Exception, match="broken"):
+            write(broken)
     for seen in (warehouse, Warehouse(spark, warehouse.url)):
-        assert (seen.tables(), ids(seen.read("numbers")), seen.note("progress")) == (["numbers"], [0, 1], None)
+        assert (seen.tables(), ids(seen.read("numbers"))) == (["numbers"], [0, 1])
 
 
-def test_others_see_a_transaction_only_when_it_ends(spark, warehouse):
-    reader = Warehouse(spark, warehouse.url)
-    with warehouse.transaction():
-        warehouse.create("numbers", spark.range(2))
-        assert warehouse.exists("numbers") and not reader.exists("numbers")
-    assert ids(reader.read("numbers")) == [0, 1]
+def test_files_of_a_write_that_stopped_while_committing_are_never_read(spark, numbers):
+    write_parquet(Path(urlparse(numbers.folder.url).path) / "000002.added.monday.0" / "part-0.parquet", [(7,)], IDS)
+    assert (ids(numbers.read()), numbers.labels()) == ([0, 1], [])
+    numbers.append(spark.range(7, 9), "monday")
+    assert (ids(numbers.read()), numbers.version) == ([0, 1, 7, 8], 2)
+
+
+def test_of_two_writes_with_one_label_the_later_counts(spark, numbers):
+    numbers.replace(spark.range(7, 8), "monday")
+    numbers.append(spark.range(8, 9), "monday")
+    assert (ids(numbers.read()), ids(numbers.written("monday")), numbers.labels()) == ([0, 1, 8], [8], ["monday"])
+
 
+def test_a_label_cannot_name_another_folder(spark, numbers):
+    with pytest.raises(ValueError, match="label"):
+        numbers.append(spark.range(1), "../other")
 
-def test_the_slower_of_two_writers_fails(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction():
-        warehouse.set_note("winner", "slow")
-        Warehouse(spark, warehouse.url).set_note("winner", "fast")
-    assert warehouse.note("winner") == "fast"
+
+def test_others_see_a_write_as_soon_as_it_ends(spark, warehouse):
+    reader = Warehouse(spark, warehouse.url)
+    with pytest.raises(KeyError):
+        reader.read("numbers")
+    warehouse.table("numbers").create(spark.range(2))
+    assert ids(reader.read("numbers")) == [0, 1]
 
 
 def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path):
-    source, schema = tmp_path / "source.parquet", layout(id=BIGINT)
-    warehouse.adopt("numbers", [write_parquet(source, [(7,)], schema)], schema)
+    source = tmp_path / "source.parquet"
+    numbers = warehouse.table("numbers").adopt(write_parquet(source, [(7,)], IDS))
     assert list(tmp_path.rglob("*.parquet")) == [source]
     content = source.read_bytes()
-    warehouse.append("numbers", spark.range(1))
-    assert ids(warehouse.read("numbers")) == [0, 7]
-    warehouse.replace("numbers", spark.range(1))
+    numbers.append(spark.range(1))
+    assert ids(numbers.read()) == [0, 7]
+    numbers.replace(spark.range(1))
     assert source.read_bytes() == content

@@ -1,9 +1,12 @@
 """Market baskets: the sets of products that customers often buy in one visit.
 
-MLlib's parallel FP-growth finds the sets without listing the pairs in a basket. But its trees are as deep as the
-widest basket, and a walk-in account can make a day's trade of a branch look like a single visit. So the widest
-baskets are kept out of the trees. If ``w`` are kept out, a set that is in ``n`` baskets is in at least ``n - w`` of
-the others. Mining those at that lower threshold misses nothing, and a join then adds the wide baskets' counts.
+MLlib's parallel FP-growth finds the sets without listing the pairs in a basket. Products too rare to be in any set
+are dropped first, which bounds every basket however many rows its visit has.
+
+FP-growth's trees are as deep as the widest basket, and a walk-in account can make a day's trade of a branch look
+like a single visit. Such baskets are kept out of the trees. If ``w`` are kept out, a set that is in ``n`` baskets is
+in at least ``n - w`` of the others. Mining those at that lower threshold misses nothing, and a join then adds the
+counts of the wide baskets.
 """
 
 import math
@@ -12,34 +15,34 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import spread_join
-from tillhouse.operators.ordering import top_k
+from tillhouse.operators.joins import spread_join, with_keys
 from tillhouse.session import parallelism, pin
 
 VISIT = ["customer_id", "branch_id", "date_id"]
-WIDE_BASKET = 100
+WIDE_BASKET = 1_000
+# A task holds its FP-growth tree in memory, so the number of tasks grows with the data.
+ITEMS_PER_TREE = 2_000_000
 
 
 def frequent_product_sets(
     sales: DataFrame, min_baskets: int = 3, one_basket_in: int = 50_000, wide_basket: int = WIDE_BASKET
 ) -> DataFrame:
     """Every set of two or more products that is in ``min_baskets`` baskets and in one of ``one_basket_in``."""
-    baskets = pin(
-        sales.dropna(subset=[*VISIT, "product_id"]).groupBy(*VISIT).agg(F.collect_set("product_id").alias("items"))
-    )
+    bought = sales.select(*VISIT, "product_id").dropna()
+    threshold = max(min_baskets, math.ceil(bought.select(*VISIT).distinct().count() / one_basket_in), 1)
+    # There are at most ``one_basket_in`` times as many of these as the average visit has rows.
+    popular = pin(bought.groupBy("product_id").count().where(F.col("count") >= threshold).drop("count"))
     size = F.array_size("items")
-    total, mixed, wide = baskets.agg(F.count("*"), F.count_if(size > 1), F.count_if(size > max(wide_basket, 1))).first()
-    threshold = max(min_baskets, math.ceil(total / one_basket_in), 1)
+    baskets = with_keys(bought, popular).groupBy(*VISIT).agg(F.collect_set("product_id").alias("items"))
+    baskets = pin(baskets.where(size > 1))
 
-    # Keeping out no more than half the threshold stops the lowered one from letting chance sets through.
-    kept_out = min(wide, threshold // 2)
-    mined = baskets.where(size > 1)
-    if kept_out:
-        widest = pin(top_k(baskets.select(*VISIT, size.alias("size")), "size", kept_out).drop("size"))
-        found = _mine(mined.join(widest, VISIT, "left_anti"), mixed - kept_out, threshold - kept_out)
-        found = _add_counts(pin(found), mined.join(widest, VISIT, "left_semi"))
+    count, wide, items = baskets.agg(F.count("*"), F.count_if(size > wide_basket), F.sum(size)).first()
+    trees = max(parallelism(sales.sparkSession), math.ceil((items or 0) / ITEMS_PER_TREE))
+    if 0 < wide < threshold:
+        found = _mine(baskets.where(size <= wide_basket), count - wide, threshold - wide, trees)
+        found = _add_counts(pin(found), baskets.where(size > wide_basket))
     else:
-        found = _mine(mined, mixed, threshold)
+        found = _mine(baskets, count, threshold, trees)
 
     return found.where(F.col("freq") >= threshold).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
@@ -48,11 +51,11 @@ def frequent_product_sets(
     )
 
 
-def _mine(baskets: DataFrame, count: int, threshold: int) -> DataFrame:
+def _mine(baskets: DataFrame, count: int, threshold: int, trees: int) -> DataFrame:
     """The sets of two or more ``items`` that are in ``threshold`` of ``count`` baskets, with their ``freq``."""
     # FP-growth takes a share and rounds it up to baskets; half a basket less keeps float error out of that.
     share = min(1.0, (threshold - 0.5) / max(count, 1))
-    miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=parallelism(baskets.sparkSession))
+    miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=trees)
     return miner.fit(baskets.select("items")).freqItemsets.where(F.array_size("items") > 1)
 
 

@@ -59,7 +59,7 @@ class SegmentModel:
         return profiles.withColumns({axis: (_log(feature) - mean) * scale for axis, feature, mean, scale in axes})
 
     def save(self, warehouse: Warehouse) -> None:
-        warehouse.replace(MODEL_TABLE, self._as_row(warehouse.spark))
+        warehouse.table(MODEL_TABLE).replace(self._as_row(warehouse.spark))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "SegmentModel":

@@ -23,7 +23,7 @@ from tillhouse.sources.loader import Mode, OnError, load_feed
 from tillhouse.sources.stage import list_stage
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.changes import BranchRevenue, SalesReplica
-from tillhouse.streaming.files import FileLoad, line_stream
+from tillhouse.streaming.files import FileLoad
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
@@ -67,8 +67,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream a feed's waiting files into its table, setting bad records aside."""
-    feed = FEEDS[args.name]
-    return FileLoad(Warehouse(spark, args.warehouse), feed).run(line_stream(spark, args.stage, feed)).result()
+    load = FileLoad(Warehouse(spark, args.warehouse), args.stage, FEEDS[args.name])
+    return load.run(load.lines()).result()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -94,7 +94,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a table of a warehouse, as it is or as it was."""
     warehouse = Warehouse(spark, args.warehouse)
     logged = LoggedTable(warehouse, args.table)
-    return logged.read(args.as_of) if logged.exists() else warehouse.read(args.table, args.as_of)
+    return logged.read(args.as_of) if logged.exists() else warehouse.table(args.table).read(args.as_of)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

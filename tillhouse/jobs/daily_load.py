@@ -9,13 +9,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from tillhouse.functions.dates import next_run_day
 from tillhouse.functions.literals import literal, literal_row, no_rows
-from tillhouse.operators.logged_table import LoggedTable
+from tillhouse.operators.logged_table import LoggedTable, State
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, BIGINT, layout
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
@@ -49,59 +49,67 @@ def open_sales(warehouse: Warehouse, history_path: str | None = None) -> LoggedT
     return sales if sales.exists() else sales.create(ARRIVALS, [history_path] if history_path else [])
 
 
-def merge_arrivals(sales: LoggedTable, arrivals: DataFrame) -> Counter:
-    """Merge arrivals into the sales. Count them, the ids among them that the table had, and the rows it gained."""
+def merge_arrivals(sales: LoggedTable, arrivals: DataFrame, label: str, excerpt: State | None = None) -> Counter:
+    """Merge arrivals into the sales once. Count them, the ids among them that the table had, and the rows it gained."""
+
+    def merge_and_count_inserts() -> int:
+        changes = sales.merge(arrivals, "sale_id", ARRIVAL_ORDER, label, excerpt).changes
+        return changes.where(~F.col("is_update")).count()
+
     tally = arrivals.selectExpr("count(*)", "count(DISTINCT sale_id) + count_if(sale_id IS NULL)")
-    with sales.warehouse.transaction():
-        batch, (rows_read, upserts) = run_together(
-            sales.warehouse.spark, [lambda: sales.merge(arrivals, "sale_id", ARRIVAL_ORDER), tally.first]
-        )
-    return Counter(rows_read=rows_read, ids_matched=upserts - batch.inserted, rows_inserted=batch.inserted)
+    inserted, (rows_read, upserts) = run_together(sales.warehouse.spark, [merge_and_count_inserts, tally.first])
+    return Counter(rows_read=rows_read, ids_matched=upserts - inserted, rows_inserted=inserted)
 
 
 def record_run(warehouse: Warehouse, scheduled: datetime, state: str, **details: object) -> None:
     """Append a run that has just ended to the table ``run_history``."""
     run = {"name": TASK_NAME, "state": state, "scheduled_time": str(scheduled), "completed_time": str(utc_now())}
-    warehouse.append("run_history", literal_row(warehouse.spark, RUN_HISTORY, run | details))
+    warehouse.table("run_history").append(literal_row(warehouse.spark, RUN_HISTORY, run | details))
 
 
 @contextmanager
-def failure_recorded(warehouse: Warehouse, scheduled: datetime) -> Iterator[None]:
-    """If the block raises, record a failed run with its error before passing the error on."""
+def failure_recorded(warehouse: Warehouse, scheduled: datetime, counts: Counter | None = None) -> Iterator[None]:
+    """If the block raises, record a failed run with its error and its ``counts`` so far, and pass the error on."""
     try:
         yield
     except Exception as error:
-        record_run(warehouse, scheduled, FAILED, error_message=f"{type(error).__name__}: {error}")
+        record_run(warehouse, scheduled, FAILED, error_message=f"{type(error).__name__}: {error}", **(counts or {}))
         raise
 
 
 def run_history(warehouse: Warehouse, name: str = TASK_NAME) -> DataFrame:
     """The recorded runs of a task, newest first."""
-    runs = warehouse.read("run_history") if warehouse.exists("run_history") else no_rows(warehouse.spark, RUN_HISTORY)
+    table = warehouse.table("run_history")
+    runs = table.read() if table.exists() else no_rows(warehouse.spark, RUN_HISTORY)
     return runs.where(F.col("name") == name).orderBy(F.desc("scheduled_time"), F.desc("completed_time"))
 
 
 def catch_up(sales: LoggedTable, arrivals: DataFrame, until: datetime | None = None) -> DataFrame:
     """Make every daily run that has arrivals and has not succeeded yet, oldest first, and return the run history.
 
-    An arrival belongs to the first 01:00 UTC strictly after it. A run's merge and its record are published
-    together. A run that fails is recorded and ends the catch-up, and the next one starts with it. While sales are
-    still arriving, pass the present time as ``until``, so that a run whose day is not over yet is left for later.
+    An arrival belongs to the first 01:00 UTC strictly after it. A run that fails is recorded and ends the catch-up.
+    The next one starts with that run, and does not repeat its merge if that was stored. While sales are still
+    arriving, pass the present time as ``until``, so that a run whose day is not over yet is left for later.
     """
     warehouse = sales.warehouse
-    last_success = warehouse.note("daily_load/last_success")
-    waiting = arrivals if last_success is None else arrivals.where(F.col("arrived_at") >= _moment(last_success))
+    arrived = F.col("arrived_at")
+    last_success = run_history(warehouse).where(F.col("state") == SUCCEEDED).first()
+    waiting = arrivals.where(arrived >= _moment(last_success.scheduled_time)) if last_success else arrivals
     # One row for each day that is waiting.
-    for (day,) in sorted(waiting.select(next_run_day(F.col("arrived_at"), RUN_HOUR_UTC)).distinct().collect()):
-        scheduled = datetime.combine(day, time(RUN_HOUR_UTC))
-        if until is not None and scheduled > until:
-            break
-        is_due = (F.col("arrived_at") >= _moment(scheduled - timedelta(days=1))) & (F.col("arrived_at") < _moment(scheduled))
-        with failure_recorded(warehouse, scheduled), warehouse.transaction():
-            record_run(warehouse, scheduled, SUCCEEDED, **merge_arrivals(sales, arrivals.where(is_due)))
-            warehouse.set_note("daily_load/last_success", str(scheduled))
+    days = waiting.select(next_run_day(arrived, RUN_HOUR_UTC)).distinct().collect()
+    schedule = sorted(datetime.combine(day, time(RUN_HOUR_UTC)) for (day,) in days)
+    due = [scheduled for scheduled in schedule if until is None or scheduled <= until]
+
+    excerpt = None
+    for scheduled in due:
+        with failure_recorded(warehouse, scheduled):
+            if len(due) > 1 and excerpt is None:
+                excerpt = sales.excerpt(waiting.select("sale_id"))
+            of_day = waiting.where((arrived >= _moment(scheduled - timedelta(days=1))) & (arrived < _moment(scheduled)))
+            counts = merge_arrivals(sales, of_day, f"run-{scheduled.date()}", excerpt)
+            record_run(warehouse, scheduled, SUCCEEDED, **counts)
     return run_history(warehouse)
 
 
-def _moment(value: datetime | str):
+def _moment(value: datetime) -> Column:
     return literal(str(value), TimestampNTZType())

@@ -21,29 +21,26 @@ def run(spark: SparkSession, stage: str, output: str, since: str = ORDERS_SINCE)
     A file with a bad record is refused whole and listed in ``report_refused_files``.
     """
     warehouse = Warehouse(spark, output)
-    with warehouse.transaction():
-        loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
-        orders, customers, items = (load.rows for load in loads)
-        reports = {
-            "refused_files": lambda: files_with_errors(loads),
-            "total_revenue": lambda: total_revenue(orders),
-            "category_revenue": lambda: food.category_revenue(orders, items),
-            "status_revenue": lambda: food.status_revenue(orders),
-            "top_spender": lambda: food.top_spenders(orders, customers, 1),
-            "top_three_spenders": lambda: food.top_spenders(orders, customers, 3),
-            "orders_per_customer": lambda: food.orders_per_customer(orders, customers),
-            "delivered_orders": lambda: food.orders_with_status(orders, "Delivered"),
-            "orders_since": lambda: food.orders_since(orders, customers, since),
-        }
-        with cached(food.totals_per_customer(orders)):
-            write_reports(warehouse, reports)
+    loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
+    orders, customers, items = (load.rows for load in loads)
+    reports = {
+        "refused_files": lambda: files_with_errors(loads),
+        "total_revenue": lambda: total_revenue(orders),
+        "category_revenue": lambda: food.category_revenue(orders, items),
+        "status_revenue": lambda: food.status_revenue(orders),
+        "top_spender": lambda: food.top_spenders(orders, customers, 1),
+        "top_three_spenders": lambda: food.top_spenders(orders, customers, 3),
+        "orders_per_customer": lambda: food.orders_per_customer(orders, customers),
+        "delivered_orders": lambda: food.orders_with_status(orders, "Delivered"),
+        "orders_since": lambda: food.orders_since(orders, customers, since),
+    }
+    with cached(food.totals_per_customer(orders)):
+        write_reports(warehouse, reports)
     publish_views(warehouse)
     return largest_first(spark.table("customer_sales_report"), "total_amount_spent")
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Make ``customer_sales_report`` available to SQL in the warehouse's session."""
-    warehouse.expose(
-        "customer_sales_report",
-        lambda: food.customer_sales(warehouse.read("food_orders"), warehouse.read("food_customers")),
-    )
+    report = food.customer_sales(warehouse.read("food_orders"), warehouse.read("food_customers"))
+    report.createOrReplaceTempView("customer_sales_report")

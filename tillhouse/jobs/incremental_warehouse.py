@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import literal_row
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.jobs.validation import validate_merge
 from tillhouse.operators.changes import audit_trail
-from tillhouse.operators.joins import spread_join, stack
-from tillhouse.operators.logged_table import Batch, LoggedTable
+from tillhouse.operators.joins import with_keys
+from tillhouse.operators.logged_table import LoggedTable
+from tillhouse.operators.merge import merge
 from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
 from tillhouse.reports import branches, customers, periods, products
 from tillhouse.reports.sales import running_revenue, sale_lookup
 from tillhouse.reports.views import publish_branch_revenue, publish_customer_revenue
-from tillhouse.schemas import SALES
+from tillhouse.schemas import BIGINT, SALES, layout
 from tillhouse.session import run_together
 from tillhouse.sources import feeds
-from tillhouse.sources.loader import ORIGIN, Load, Mode
+from tillhouse.sources.loader import ORIGIN, Mode
 from tillhouse.sources.warehouse import Warehouse
 
 FEEDS = (feeds.SALES_HISTORY, feeds.NEW_SALES, feeds.CUSTOMERS, feeds.PRODUCTS, feeds.BRANCHES)
@@ -31,47 +33,57 @@ PROBE_SALE = {
     "total_amount": 60000,
 }
 
+# How far the last complete run came: the loads into all five tables, and the last batch of the sales.
+_PROGRESS = layout(loads=BIGINT, batch_no=BIGINT)
+
 
 def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
     """Load the files that no earlier run took, merge them into ``sales`` and return that table.
 
-    The whole run is one transaction, so readers never see the sale that the drill deletes go missing. A run that
-    finds no new rows leaves the tables and reports alone, apart from the list of refused files.
+    A run that finds no new rows leaves the tables and reports alone, apart from the list of refused files. A run
+    after a stop finishes whatever the stopped one left undone.
     """
     warehouse = Warehouse(spark, output)
+    loads = load_feeds(warehouse, stage, FEEDS, Mode.NEW_FILES)
+    write_reports(warehouse, {"refused_files": lambda: files_with_errors(loads)})
     sales = LoggedTable(warehouse, "sales")
-    with warehouse.transaction():
-        history, staged, *_ = loads = load_feeds(warehouse, stage, FEEDS, Mode.NEW_FILES)
-        write_reports(warehouse, {"refused_files": lambda: files_with_errors(loads)})
-        if not sales.exists() or not all(load.rows.isEmpty() for load in loads):
-            changes = _merge_loads(sales, history, staged).changes
-            rehearse_recovery(sales)
-            star = Star(sales.snapshot(), warehouse.read)
-            run_together(
-                spark,
-                [
-                    lambda: _write_reports(sales, star),
-                    lambda: validate_merge(warehouse, star, changes),
-                    lambda: make_test_clone(sales),
-                ],
-            )
+    if not sales.exists():
+        sales.create(SALES, warehouse.table(feeds.SALES_HISTORY.table).paths()[:1])
+    _finish_drill(sales)
+
+    progress = warehouse.table("incremental_progress")
+    loads_done, batches_done = progress.read().first() if progress.exists() else (0, 0)
+    loads_made = sum(warehouse.table(feed.table).version for feed in FEEDS)
+    if loads_made > loads_done:
+        _merge_loads(sales)
+        merged = sales.changes().where(F.col("batch_no") > batches_done)
+        star = Star(sales.snapshot(), warehouse.read)
+        run_together(
+            spark,
+            [
+                lambda: _write_reports(warehouse, star),
+                lambda: validate_merge(warehouse, star, merged),
+                lambda: _prove_recovery_and_cloning(sales),
+            ],
+        )
+        progress.replace(literal_row(spark, _PROGRESS, {"loads": loads_made, "batch_no": sales.batch_no}))
     publish_views(warehouse)
-    return sales.read()
+    return spark.table("sales")
 
 
 def rehearse_recovery(sales: LoggedTable) -> None:
     """Delete the sale with the greatest id and recover it, so that a broken history shows before it is needed."""
     newest = sales.read().agg(F.max("sale_id")).first()[0]
-    if newest is not None:
-        with sales.warehouse.transaction():
-            sales.restore(sales.delete(F.col("sale_id") == newest).number)
+    sales.delete(F.col("sale_id") == newest, label=f"drill-{sales.batch_no + 1}")
+    _finish_drill(sales)
 
 
 def make_test_clone(sales: LoggedTable) -> LoggedTable:
     """Clone the sales for testers and write ``PROBE_SALE`` to the clone, checking that only the clone has it."""
     clone = sales.clone(_test_clone_name(sales))
     clone.insert_values(PROBE_SALE)
-    in_original, in_clone = (sale_lookup(table.read(), PROBE_SALE["sale_id"]).count() for table in (sales, clone))
+    lookups = [sale_lookup(table.read(), PROBE_SALE["sale_id"]).count for table in (sales, clone)]
+    in_original, in_clone = run_together(sales.warehouse.spark, lookups)
     if in_clone != in_original + 1:
         raise RuntimeError(f"{clone.name} is not independent of {sales.name}")
     return clone
@@ -80,38 +92,53 @@ def make_test_clone(sales: LoggedTable) -> LoggedTable:
 def publish_views(warehouse: Warehouse) -> None:
     """Make ``sales``, its clone ``sales_test``, ``customer_revenue`` and ``branch_revenue`` available to SQL."""
     sales = LoggedTable(warehouse, "sales")
-    warehouse.expose("sales", sales.read)
-    warehouse.expose("dim_customer")
-    warehouse.expose("dim_branch")
+    sales.expose("sales")
+    for dimension in (CUSTOMER, BRANCH):
+        warehouse.table(dimension.table).expose(dimension.table)
     publish_customer_revenue(warehouse.spark)
     publish_branch_revenue(warehouse.spark)
     if (clone := LoggedTable(warehouse, _test_clone_name(sales))).exists():
-        warehouse.expose("sales_test", clone.read)
+        clone.expose("sales_test")
 
 
-def _test_clone_name(sales: LoggedTable) -> str:
-    return f"sales_test_{sales.batch_no}"
+def _merge_loads(sales: LoggedTable) -> None:
+    """Take each load of staging and of history into the sales, once."""
+    history, staging = (sales.warehouse.table(feed.table) for feed in (feeds.SALES_HISTORY, feeds.NEW_SALES))
+    done = sales.labels()
+    for place, load in enumerate(staging.labels()):
+        if (label := f"staging-{load}") not in done:
+            staged = staging.written(load)
+            if place > 0:
+                # A file may come late, so each of its sales takes its last version in all of staging.
+                versions = with_keys(staging.read(), staged.select("sale_id"))
+                staged = versions.unionByName(staged.where(F.isnull("sale_id")))
+            sales.merge(staged, "sale_id", ORIGIN, label)
+    # The sales started as the first load of history. Later ones are rare, and staging must apply to them too.
+    for load in history.labels()[1:]:
+        if (label := f"history-{load}") not in done:
+            sales.overwrite(merge(history.read(), staging.read(), "sale_id", ORIGIN), "sale_id", label)
 
 
-def _merge_loads(sales: LoggedTable, history: Load, staged: Load) -> Batch:
-    """Take new history rows into the sales, and merge the new staging rows."""
-    warehouse = sales.warehouse
-    if not sales.exists():
-        sales.create(SALES, warehouse.paths(history.feed.table))
-        return sales.merge(warehouse.read(staged.feed.table), "sale_id", ORIGIN)
+def _prove_recovery_and_cloning(sales: LoggedTable) -> None:
+    rehearse_recovery(sales)
+    make_test_clone(sales)
+    write_reports(sales.warehouse, {"audit_trail": lambda: audit_trail(sales.changes())})
 
-    sales.insert(history.rows)
-    # A file may come late, so each touched sale takes its last version in all of staging, not just in this run.
-    touched = stack(load.rows.select("sale_id") for load in (history, staged)).distinct()
-    versions = spread_join(warehouse.read(staged.feed.table), touched, "sale_id", "left_semi")
-    return sales.merge(versions.unionByName(staged.rows.where(F.isnull("sale_id"))), "sale_id", ORIGIN)
+
+def _finish_drill(sales: LoggedTable) -> None:
+    """If the table's last statement is the delete of a drill, recover what it removed."""
+    if f"drill-{sales.batch_no}" in sales.labels():
+        sales.restore(sales.batch_no)
+
+
+def _test_clone_name(sales: LoggedTable) -> str:
+    return f"sales_test_{sales.batch_no}"
 
 
-def _write_reports(sales: LoggedTable, star: Star) -> None:
+def _write_reports(warehouse: Warehouse, star: Star) -> None:
     reports = {
         "running_revenue": lambda: running_revenue(star.sales),
         "customer_ranking": lambda: customers.rank_customers(star),
-        "audit_trail": lambda: audit_trail(sales.changes()),
         "customer_revenue": lambda: customers.customer_revenue(star),
         "branch_revenue": lambda: branches.branch_revenue(star),
         "product_sales": lambda: products.product_sales(star),
@@ -122,4 +149,4 @@ def _write_reports(sales: LoggedTable, star: Star) -> None:
         "purchase_frequency": lambda: customers.purchase_frequency(star),
     }
     with star.shared_totals(CUSTOMER, PRODUCT, BRANCH):
-        write_reports(sales.warehouse, reports)
+        write_reports(warehouse, reports)

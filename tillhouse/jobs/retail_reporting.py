@@ -19,38 +19,37 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
     A file with a bad record is refused whole and listed in ``report_refused_files``.
     """
     warehouse = Warehouse(spark, output)
-    with warehouse.transaction():
-        loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
-        star = _star(warehouse)
-        reports = {
-            "running_revenue": lambda: sales.running_revenue(star.sales),
-            "customer_ranking": lambda: customers.rank_customers(star),
-            "branch_ranking": lambda: branches.rank_branches(star),
-            "refused_files": lambda: files_with_errors(loads),
-            "total_revenue": lambda: sales.total_revenue(star.sales),
-            "customer_spend": lambda: customers.customer_spend(star),
-            "branch_revenue": lambda: branches.branch_revenue(star),
-            "product_revenue": lambda: products.product_revenue(star),
-            "category_revenue": lambda: products.category_revenue(star),
-            "top_branch": lambda: branches.top_branch(star),
-            "top_customer": lambda: customers.top_spenders(star, 1),
-            "top_three_customers": lambda: customers.top_spenders(star, 3),
-            "top_three_products": lambda: products.best_sellers(star, 3),
-            "top_product_per_category": lambda: products.top_product_per_category(star),
-            "sales_with_average": lambda: sales.sales_with_average(star.sales),
-            "above_average_customers": lambda: customers.above_average_customers(star),
-        }
-        with star.shared_totals(CUSTOMER, PRODUCT, BRANCH):
-            write_reports(warehouse, reports)
-        _customer_totals(warehouse).rebuild(star.sales)
+    loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
+    star = _star(warehouse)
+    reports = {
+        "running_revenue": lambda: sales.running_revenue(star.sales),
+        "customer_ranking": lambda: customers.rank_customers(star),
+        "branch_ranking": lambda: branches.rank_branches(star),
+        "refused_files": lambda: files_with_errors(loads),
+        "total_revenue": lambda: sales.total_revenue(star.sales),
+        "customer_spend": lambda: customers.customer_spend(star),
+        "branch_revenue": lambda: branches.branch_revenue(star),
+        "product_revenue": lambda: products.product_revenue(star),
+        "category_revenue": lambda: products.category_revenue(star),
+        "top_branch": lambda: branches.top_branch(star),
+        "top_customer": lambda: customers.top_spenders(star, 1),
+        "top_three_customers": lambda: customers.top_spenders(star, 3),
+        "top_three_products": lambda: products.best_sellers(star, 3),
+        "top_product_per_category": lambda: products.top_product_per_category(star),
+        "sales_with_average": lambda: sales.sales_with_average(star.sales),
+        "above_average_customers": lambda: customers.above_average_customers(star),
+    }
+    with star.shared_totals(CUSTOMER, PRODUCT, BRANCH):
+        write_reports(warehouse, reports)
+    _customer_totals(warehouse).rebuild(star.sales)
     publish_views(warehouse)
     return spark.table("sales_report")
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Make ``sales_report`` and the stored ``top_customers`` available to SQL in the warehouse's session."""
-    warehouse.expose("sales_report", lambda: sales.sales_detail(_star(warehouse)))
-    warehouse.expose("top_customers", lambda: _customer_totals(warehouse).read())
+    sales.sales_detail(_star(warehouse)).createOrReplaceTempView("sales_report")
+    _customer_totals(warehouse).read().createOrReplaceTempView("top_customers")
 
 
 def _star(warehouse: Warehouse) -> Star:

@@ -16,9 +16,8 @@ from tillhouse.sources.warehouse import Warehouse
 def load_feeds(
     warehouse: Warehouse, stage: str, feeds: Iterable[Feed], mode: Mode, on_error: OnError = OnError.SKIP_FILE
 ) -> list[Load]:
-    """Load several feeds at the same time, and publish all their tables together."""
-    with warehouse.transaction():
-        return run_together(warehouse.spark, [partial(load_feed, warehouse, stage, feed, mode, on_error) for feed in feeds])
+    """Load several feeds at the same time."""
+    return run_together(warehouse.spark, [partial(load_feed, warehouse, stage, feed, mode, on_error) for feed in feeds])
 
 
 def file_outcomes(loads: Iterable[Load]) -> DataFrame:
@@ -35,7 +34,6 @@ def write_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], DataF
     """Compute reports at the same time, and store each in place of its earlier edition as ``report_<name>``."""
 
     def write(name: str) -> None:
-        warehouse.replace(f"report_{name}", reports[name]())
+        warehouse.table(f"report_{name}").replace(reports[name]())
 
-    with warehouse.transaction():
-        run_together(warehouse.spark, [partial(write, name) for name in reports])
+    run_together(warehouse.spark, [partial(write, name) for name in reports])

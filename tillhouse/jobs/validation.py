@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.steps import write_reports
-from tillhouse.operators.changes import INSERT
+from tillhouse.operators.changes import balances, count_gained
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.operators.merge import merge
 from tillhouse.operators.modelling import with_date_id
@@ -20,29 +20,24 @@ from tillhouse.sources.warehouse import Warehouse
 def validate_merge(warehouse: Warehouse, star: Star, changes: DataFrame) -> DataFrame:
     """Check the sales that a merge has left, given the ``changes`` it made, and return the count of each finding.
 
-    The duplicate ids, the sales without a known customer, those without a known product and the counts themselves
-    are stored as reports.
+    The duplicate ids, the sales without a known customer, those without a known product, the number of new records
+    and the counts themselves are stored as reports.
     """
     findings = {
         "duplicate_sale_ids": lambda: duplicates(star.sales, ["sale_id"]),
         "missing_customers": lambda: orphans(star, CUSTOMER),
         "invalid_products": lambda: orphans(star, PRODUCT),
     }
-    with warehouse.transaction():
-        write_reports(warehouse, findings)
-        counted = {
-            "sales_rows": star.sales,
-            **{name: warehouse.read(f"report_{name}") for name in findings},
-            "new_records": changes.where(F.col("change_action") == INSERT),
-        }
-        return warehouse.replace("report_validation", row_counts(counted).toDF("check_name", "record_count"))
+    write_reports(warehouse, {**findings, "new_records": lambda: count_gained(balances(changes, star.sales.columns))})
+    counts = row_counts({"sales_rows": star.sales, **{name: warehouse.read(f"report_{name}") for name in findings}})
+    new_records = warehouse.read("report_new_records").select(F.lit("new_records"), "new_records")
+    return warehouse.table("report_validation").replace(counts.union(new_records).toDF("check_name", "record_count"))
 
 
 def merge_and_validate(sales: LoggedTable, arrivals: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     """Merge arrivals, write the merged table out and :func:`validate_merge` it. ``read`` gives the dimensions."""
-    with sales.warehouse.transaction():
-        changes = sales.merge(arrivals, "sale_id", ARRIVAL_ORDER).changes
-        return validate_merge(sales.warehouse, Star(sales.snapshot(), read), changes)
+    changes = sales.merge(arrivals, "sale_id", ARRIVAL_ORDER).changes
+    return validate_merge(sales.warehouse, Star(sales.snapshot(), read), changes)
 
 
 def merge_valid_arrivals(warehouse: Warehouse, arrivals: Star) -> DataFrame:
@@ -58,12 +53,10 @@ def merge_valid_arrivals(warehouse: Warehouse, arrivals: Star) -> DataFrame:
     is_invalid = F.greatest(*flags)
     failed_checks = F.array_compact(F.array(*[F.when(F.col(flag), flag) for flag in flags]))
     invalid = checked.where(is_invalid).select(*arrivals.sales.columns, failed_checks.alias("failed_checks"))
-    with warehouse.transaction():
-        if warehouse.exists("fact_sales_quarantine"):
-            invalid = invalid.join(warehouse.read("fact_sales_quarantine"), "arrival_id", "left_anti")
-        merged = merge(warehouse.read("fact_sales"), checked.where(~is_invalid), "sale_id", ARRIVAL_ORDER)
-        facts, _ = run_together(
-            warehouse.spark,
-            [lambda: warehouse.replace("fact_sales", merged), lambda: warehouse.append("fact_sales_quarantine", invalid)],
-        )
-    return facts
+
+    facts, quarantine = warehouse.table("fact_sales"), warehouse.table("fact_sales_quarantine")
+    if quarantine.exists():
+        invalid = invalid.join(quarantine.read(), "arrival_id", "left_anti")
+    merged = merge(facts.read(), checked.where(~is_invalid), "sale_id", ARRIVAL_ORDER)
+    stored, _ = run_together(warehouse.spark, [lambda: facts.replace(merged), lambda: quarantine.append(invalid)])
+    return stored

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.copies import repeat_rows
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import keys_fit_broadcast, spread_join, with_keys
 from tillhouse.session import pin
 
 INSERT, DELETE = "INSERT", "DELETE"
@@ -38,6 +38,33 @@ def replay(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return repeat_rows(balances(changes, columns), "balance")
 
 
+def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """A table after some changes.
+
+    Only a row that some change deletes needs its copies counted. If the deletes are few, their hashes are broadcast
+    and all other rows pass without a shuffle. Two rows that share a hash by chance are merely both counted.
+    """
+    columns = rows.columns
+    history = _with_hash(as_changes(rows, INSERT).unionByName(changes), columns)
+    deleted = history.where(F.col("change_action") == DELETE).select("_hash")
+    if not keys_fit_broadcast(deleted):
+        return replay(history, columns)
+    safe = history.where(F.col("change_action") == INSERT).join(F.broadcast(deleted), "_hash", "left_anti")
+    counted = replay(history.join(F.broadcast(deleted), "_hash", "left_semi"), columns)
+    return safe.select(*columns).unionByName(counted)
+
+
+def holds_all(table: DataFrame, rows: DataFrame) -> bool:
+    """Whether a table holds each of ``rows`` at least as often as they do."""
+    alike = with_keys(_with_hash(table, rows.columns), _with_hash(rows, rows.columns).select("_hash"))
+    surplus = balances(as_changes(alike.drop("_hash"), INSERT).unionByName(as_changes(rows, DELETE)), rows.columns)
+    return surplus.where(F.col("balance") < 0).isEmpty()
+
+
+def _with_hash(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(*columns))
+
+
 class NetChanges:
     """What a run of changes amounts to once those that undo each other are left out.
 
@@ -85,24 +112,22 @@ def count_gained(row_balances: DataFrame) -> DataFrame:
 
 def lost_rows(log: DataFrame, columns: Sequence[str], batch_no: int) -> DataFrame:
     """The rows that the table held just before a batch and no longer just after it, copy for copy."""
-    held_before = F.greatest(F.sum(F.when(F.col("batch_no") < batch_no, change_sign())), F.lit(0))
+    batch = F.col("batch_no")
+    so_far = _with_hash(log.where(batch <= batch_no), columns)
+    deleted = so_far.where((batch == batch_no) & (F.col("change_action") == DELETE)).select("_hash")
+    held_before = F.greatest(F.sum(F.when(batch < batch_no, change_sign())), F.lit(0))
     held_after = F.greatest(F.sum(change_sign()), F.lit(0))
-    lost = log.where(F.col("batch_no") <= batch_no).groupBy(*columns).agg((held_before - held_after).alias("_lost"))
+    lost = with_keys(so_far, deleted).groupBy(*columns).agg((held_before - held_after).alias("_lost"))
     return repeat_rows(lost, "_lost")
 
 
-def audit_counts() -> list[Column]:
-    """Aggregates of how many rows some changes insert, update and delete. An update counts once."""
-    return [
+def audit_trail(log: DataFrame) -> DataFrame:
+    """How many rows each batch inserted, updated and deleted. An update counts once."""
+    return log.groupBy("batch_no").agg(
         F.expr(f"count_if(change_action = '{INSERT}' AND NOT is_update) AS rows_inserted"),
         F.expr(f"count_if(change_action = '{INSERT}' AND is_update) AS rows_updated"),
         F.expr(f"count_if(change_action = '{DELETE}' AND NOT is_update) AS rows_deleted"),
-    ]
-
-
-def audit_trail(log: DataFrame) -> DataFrame:
-    """The :func:`audit_counts` of each batch."""
-    return log.groupBy("batch_no").agg(*audit_counts())
+    )
 
 
 def row_versions(log: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import parallelism
+from tillhouse.session import broadcast_limit, estimated_bytes, parallelism
 
 SAMPLE_FRACTION = 0.001
 HOT_VALUE_ROWS = 100_000
 # Any value beyond the thousand hottest holds under 0.1% of the rows, and needs no special care.
 MAX_HOT_VALUES = 1_000
 
+_BYTES_PER_KEY = 8
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -23,8 +24,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's ``autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def keys_fit_broadcast(keys: DataFrame) -> bool:
+    """The same for one column of numbers. Spark's estimate ignores filters, so they are counted if it says no."""
+    return fits_broadcast(keys) or keys.count() * _BYTES_PER_KEY <= broadcast_limit(keys.sparkSession)
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:
@@ -39,13 +44,6 @@ def hot_values(rows: DataFrame, value: Column) -> list:
     return [row.value for row in hottest.take(MAX_HOT_VALUES)]
 
 
-def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows that have one of ``keys``: only those if that takes no shuffle, and otherwise all."""
-    if not fits_broadcast(keys):
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
-
-
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -75,3 +73,11 @@ def spread_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of ``keys``, a column of numbers. Few keys are broadcast, so no row is shuffled."""
+    (key,) = keys.columns
+    if keys_fit_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
+    return spread_join(rows, keys.distinct(), key, "left_semi").select(*rows.columns)

@@ -1,41 +1,44 @@
-"""A stored table that keeps the row changes of every statement, for audit, time travel, recovery and clones.
+"""A table that keeps the row changes of every statement, for audit, time travel, recovery and clones.
 
-A statement writes only the rows that it changes, as the next numbered batch of an append-only log, so a daily
-merge or the delete of one sale never rewrites the table. Reading starts from the newest snapshot and applies the
-batches after it. A new snapshot is written from time to time to keep those few.
+It is the rows that it started with plus an ordinary append-only table, ``<name>_changes``. A statement appends only
+the rows that it changes, as the next numbered batch, so a daily merge or the delete of one sale never rewrites the
+table. Any state of the table is a query over those two; a saved snapshot shortens it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+import json
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tillhouse.functions.literals import literal_row, no_rows, with_schema
-from tillhouse.operators.changes import DELETE, INSERT, NetChanges, as_changes, audit_counts, lost_rows, replay
-from tillhouse.operators.joins import hot_values, narrow_to_keys, spread_join, stack
-from tillhouse.operators.merge import changes_to_matches
+from tillhouse.operators.changes import DELETE, INSERT, NetChanges, apply_changes, as_changes, holds_all, replay
+from tillhouse.operators.joins import hot_values, with_keys
+from tillhouse.operators.merge import changes_to_matches, merge_changes
 from tillhouse.schemas import BIGINT, layout
 from tillhouse.session import pin
+from tillhouse.sources.files import Folder, escape_glob
 from tillhouse.sources.warehouse import TableExistsError, Warehouse
 
-BATCHES_BETWEEN_SNAPSHOTS = 30
-MAX_BROADCAST_DELETES = 500_000
+# Written once, beside the changes: where the table's first rows come from.
+_ORIGIN = "_ORIGIN.json"
 
-_ROW_KEY = ["_row_hash", "_row"]
 
-
-@dataclass(frozen=True)
-class Batch:
-    """One statement: its number, the changes that it stored, and how many rows it inserted, updated and deleted."""
+class Batch(NamedTuple):
+    """One statement: its number and the changes that it stored."""
 
     number: int
     changes: DataFrame
-    inserted: int
-    updated: int
-    deleted: int
+
+
+class State(NamedTuple):
+    """Rows of the table as they were just after a batch."""
+
+    batch_no: int
+    rows: DataFrame
 
 
 class RecoveryError(RuntimeError):
@@ -43,72 +46,48 @@ class RecoveryError(RuntimeError):
 
 
 class LoggedTable:
-    """The table ``name`` of a warehouse.
-
-    A warehouse note describes it: its schema, its last ``batch_no``, the tables that hold its ``logs`` and
-    ``snapshots``, each with the last batch that it covers, the number of ``removed_rows`` of each batch, and the
-    last batch ``imported`` from another system.
-    """
+    """The table ``name`` of a warehouse. A statement with a ``label`` is made once, however often it is called."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse, self.name = warehouse, name
+        self._log, self._snapshots = warehouse.table(f"{name}_changes"), warehouse.table(f"{name}_snapshots")
 
     def exists(self) -> bool:
-        return self.warehouse.note(f"logged/{self.name}") is not None
+        return self._log.folder.exists(_ORIGIN)
 
     def create(self, schema: StructType, paths: Sequence[str] = ()) -> "LoggedTable":
         """Start the table at batch 0: empty, or with the rows of Parquet files that are read where they lie."""
-        with self.warehouse.transaction():
-            snapshots = {f"{self.name}_snapshot_0": 0} if paths else {}
-            self._start(schema=schema.jsonValue(), snapshots=snapshots)
-            if paths:
-                self.warehouse.adopt(f"{self.name}_snapshot_0", paths, schema)
-        return self
+        return self._start(schema, 0, rows=[Folder(self.warehouse.spark, path).url for path in paths])
 
-    def import_log(self, schema: StructType, log_path: str, log_schema: StructType) -> "LoggedTable":
-        """Start the table from another system's change log, read where it lies, of a table that began empty."""
-        log = f"{self.name}_imported_changes"
-        with self.warehouse.transaction():
-            self.warehouse.adopt(log, [log_path], log_schema)
-            last = self.warehouse.read(log).agg(F.max("batch_no")).first()[0] or 0
-            self._start(schema=schema.jsonValue(), batch_no=last, logs={log: last}, imported=last)
-        return self
+    def continue_log(self, schema: StructType, path: str) -> "LoggedTable":
+        """Start the table where another system's change log ends. That log is read where it lies."""
+        last = self._scan([path], layout(batch_no=BIGINT)).agg(F.max("batch_no")).first()[0]
+        return self._start(schema, last or 0, log=[Folder(self.warehouse.spark, path).url])
 
     def clone(self, name: str, batch_no: int | None = None) -> "LoggedTable":
         """A writable copy of the table as it was just after a batch, by default the last.
 
-        No row is copied. The clone shares the snapshots and batches up to that point and logs its own changes
-        apart, so later statements on one side never reach the other.
+        No row is copied. The clone starts from a query of that state and logs its own changes apart, so later
+        statements on one side never reach the other.
         """
-        state = self._state
-        at = self._resolve(batch_no)
-        state["batch_no"] = at
-        state["logs"] = {log: min(last, at) for log, last in state["logs"].items()}
-        state["snapshots"] = {snapshot: last for snapshot, last in state["snapshots"].items() if last <= at}
-        state["removed_rows"] = {batch: count for batch, count in state["removed_rows"].items() if int(batch) <= at}
-        if "imported" in state:
-            state["imported"] = min(state["imported"], at)
-        clone = LoggedTable(self.warehouse, name)
-        clone._start(**state)
-        return clone
+        return LoggedTable(self.warehouse, name)._start(self.schema, self._at_most_last(batch_no), clone_of=self.name)
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._state["schema"])
+        return StructType.fromJson(self._origin["schema"])
 
     @property
     def batch_no(self) -> int:
         """The number of the last statement."""
-        return self._state["batch_no"]
+        return self._origin["batch_no"] + self._log.version
+
+    def labels(self) -> list[str]:
+        """The labels of the statements made so far."""
+        return self._log.labels()
 
     def changes(self) -> DataFrame:
-        """The whole log: ``batch_no``, the table's columns, ``change_action`` and ``is_update``."""
-        schema = self._log_schema
-        logs = [
-            with_schema(self.warehouse.read(log).where(f"batch_no <= {last}"), schema)
-            for log, last in self._state["logs"].items()
-        ]
-        return stack(logs) if logs else no_rows(self.warehouse.spark, schema)
+        """The table's own log: ``batch_no``, the table's columns, ``change_action`` and ``is_update``."""
+        return self._log.read() if self._log.exists() else no_rows(self.warehouse.spark, self._log_schema)
 
     def changes_since(self, batch_no: int, key: str) -> NetChanges:
         """The net changes after a batch. Reading them consumes nothing."""
@@ -116,165 +95,126 @@ class LoggedTable:
 
     def read(self, batch_no: int | None = None) -> DataFrame:
         """The table just after a batch, by default the last."""
-        return self._read_part(lambda rows: rows, self._resolve(batch_no))
+        end = self._at_most_last(batch_no)
+        start = self._nearest_state(end)
+        return start.rows if start.batch_no == end else apply_changes(start.rows, self._changes_after(start, end))
 
     def before(self, batch_no: int) -> DataFrame:
         """The table just before a batch."""
         return self.read(batch_no - 1)
 
-    def insert(self, rows: DataFrame) -> Batch:
+    def expose(self, view: str) -> None:
+        """Give the table a name in Spark SQL that follows this session's statements."""
+        self._log.expose(view, self.read)
+
+    def insert(self, rows: DataFrame, label: str = "") -> Batch:
         """Add rows without any key check."""
-        return self._record(as_changes(rows, INSERT))
+        return self._record(as_changes(rows, INSERT), label)
 
-    def insert_values(self, values: Mapping[str, object]) -> Batch:
+    def insert_values(self, values: Mapping[str, object], label: str = "") -> Batch:
         """Add one row of literal values, converted to the types of their columns."""
-        return self.insert(literal_row(self.warehouse.spark, self.schema, values))
+        return self.insert(literal_row(self.warehouse.spark, self.schema, values), label)
 
-    def delete(self, condition: Column) -> Batch:
-        """Remove the rows for which a deterministic ``condition`` is true. Rows for which it is null stay."""
-        with self.warehouse.transaction():
-            return self._record(as_changes(self.read().where(condition), DELETE))
+    def delete(self, condition: Column, label: str = "") -> Batch:
+        """Remove the rows for which ``condition`` is true. Rows for which it is null stay."""
+        return self._record(as_changes(self.read().where(condition), DELETE), label)
 
-    def merge(self, source: DataFrame, key: str, order: Sequence[str]) -> Batch:
-        """Upsert ``source`` by the rules of :mod:`tillhouse.operators.merge`."""
-        with self.warehouse.transaction():
-            keys = source.select(key)
-            matched = self._read_part(lambda rows: narrow_to_keys(rows, keys), self.batch_no)
-            return self._record(changes_to_matches(matched, source, key, order, self._hot_values(key)))
+    def overwrite(self, rows: DataFrame, key: str, label: str = "") -> Batch:
+        """Make ``rows`` the whole table, logging only what differs."""
+        difference = NetChanges.between(self.read(), with_schema(rows, self.schema), key)
+        return self._record(difference.inserts().unionByName(difference.deletes()), label)
 
-    def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
-        """Insert again, as a new batch, the rows that a batch removed, or those of them that meet ``condition``.
+    def merge(
+        self, source: DataFrame, key: str, order: Sequence[str], label: str = "", excerpt: State | None = None
+    ) -> Batch:
+        """Upsert ``source`` by the rules of :mod:`tillhouse.operators.merge`.
 
-        Later changes are kept. The batch is published only after a check that every lost copy is in the table.
+        Several merges in a row can share one scan of the table through an :meth:`excerpt` of all their keys.
         """
-        columns = self.schema.names
-        with self.warehouse.transaction():
-            deleted = self._changes_of(DELETE, batch_no, batch_no).select(*columns)
-            lost = deleted if condition is None else deleted.where(condition)
-            among_lost = partial(_rows_like, examples=pin(lost.distinct()))
-            if self._is_imported(batch_no):
-                # Another system's batch may delete rows that were not there, or put back what it deletes.
-                lost = lost_rows(among_lost(self.changes()), columns, batch_no)
-            restored = self.insert(lost)
-            missing = restored.changes.select(*columns).exceptAll(self._read_part(among_lost, restored.number))
-            if not missing.isEmpty():
-                raise RecoveryError(f"Rows of batch {batch_no} are still missing from {self.name}")
-        return restored
+        end = self.batch_no
+        start = excerpt or self._nearest_state(end)
+        if start.batch_no == end:
+            return self._record(merge_changes(start.rows, source, key, order), label)
+        history = self._history(start, end)
+        matched = replay(with_keys(history, source.select(key)), self.schema.names)
+        return self._record(changes_to_matches(matched, source, key, order, hot_values(history, F.col(key))), label)
+
+    def excerpt(self, keys: DataFrame) -> State:
+        """The current rows that have one of ``keys``."""
+        end = self.batch_no
+        start = self._nearest_state(end)
+        if start.batch_no == end:
+            return State(end, pin(with_keys(start.rows, keys)))
+        return State(end, pin(replay(with_keys(self._history(start, end), keys), self.schema.names)))
+
+    def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
+        """:meth:`recover` the rows that one of the table's statements removed, or those that meet ``condition``."""
+        if not self._origin["batch_no"] < batch_no <= self.batch_no:
+            raise ValueError(f"Batch {batch_no} is not a statement of {self.name}")
+        lost = self.changes().where((F.col("batch_no") == batch_no) & (F.col("change_action") == DELETE))
+        return self.recover(lost if condition is None else lost.where(condition))
+
+    def recover(self, lost: DataFrame) -> Batch:
+        """Insert lost rows again as a new batch, keeping all later changes, and check that every copy is back."""
+        batch = self.insert(lost)
+        if not holds_all(self.read(), batch.changes.select(*self.schema.names)):
+            raise RecoveryError(f"Rows of batch {batch.number} are missing from {self.name}")
+        return batch
 
     def snapshot(self) -> DataFrame:
-        """Write the current rows out, so that reading them is a plain scan, and return them."""
-        with self.warehouse.transaction():
-            state = self._state
-            if state["batch_no"] not in state["snapshots"].values():
-                table = f"{self.name}_snapshot_{state['batch_no']}"
-                self.warehouse.create(table, self.read())
-                state["snapshots"][table] = state["batch_no"]
-                self._save(state)
-        return self.read()
-
-    def _record(self, changes: DataFrame) -> Batch:
-        log = f"{self.name}_changes"
-        with self.warehouse.transaction():
-            state = self._state
-            number = state["logs"][log] = state["batch_no"] = state["batch_no"] + 1
-            stored = self.warehouse.append(log, with_schema(_in_batch(changes, number), self._log_schema))
-            inserted, updated, deleted = stored.agg(*audit_counts()).first()
-            if updated + deleted:
-                state["removed_rows"][str(number)] = updated + deleted
-            self._save(state)
-            if number % BATCHES_BETWEEN_SNAPSHOTS == 0:
-                self.snapshot()
-        return Batch(number, stored, inserted, updated, deleted)
-
-    def _read_part(self, narrow: Callable[[DataFrame], DataFrame], end: int) -> DataFrame:
-        """``narrow(self.read(end))`` for a row filter, which is applied before any changes are worked in."""
-        columns = self.schema.names
-        start, snapshot = self._last_snapshot(end)
-        if snapshot:
-            rows = narrow(self.warehouse.read(snapshot))
-        elif "imported" in self._state:
-            start = min(self._state["imported"], end)
-            rows = replay(narrow(self.changes().where(F.col("batch_no") <= start)), columns)
-        else:
-            rows = no_rows(self.warehouse.spark, self.schema)
-        if start >= end:
-            return rows
-
-        held = _in_batch(rows, start).unionByName(narrow(self._changes_of(INSERT, start + 1, end)))
-        removed = sum(count for batch, count in self._state["removed_rows"].items() if start < int(batch) <= end)
-        if removed:
-            held = _not_deleted_later(held, narrow(self._changes_of(DELETE, start + 1, end)), columns, removed)
-        return held.select(*columns)
-
-    def _last_snapshot(self, end: int) -> tuple[int, str | None]:
-        """The batch and the table of the last snapshot up to batch ``end``."""
-        snapshots = [(last, table) for table, last in self._state["snapshots"].items() if last <= end]
-        return max(snapshots, default=(0, None))
-
-    def _changes_of(self, action: str, first: int, last: int) -> DataFrame:
-        chosen = self.changes().where(f"change_action = '{action}' AND batch_no BETWEEN {first:d} AND {last:d}")
-        return chosen.drop("change_action", "is_update")
-
-    def _hot_values(self, column: str) -> list:
-        """Values that the table may hold very often, going by its files without working the deletes in."""
-        start, snapshot = self._last_snapshot(self.batch_no)
-        parts = [self._changes_of(INSERT, start + 1, self.batch_no), *([self.warehouse.read(snapshot)] if snapshot else [])]
-        return hot_values(stack(part.select(column) for part in parts), F.col(column))
-
-    def _is_imported(self, batch_no: int) -> bool:
-        return "imported" in self._state and batch_no <= self._state["imported"]
+        """Write the current rows to ``<name>_snapshots``, so that reading them is a plain scan, and return them."""
+        label = str(self.batch_no)
+        return self.read() if label in self._snapshots.labels() else self._snapshots.replace(self.read(), label)
+
+    def _record(self, changes: DataFrame, label: str) -> Batch:
+        if label in self._log.labels():
+            return Batch(self._origin["batch_no"] + self._log.version_of(label), self._log.written(label))
+        number = self.batch_no + 1
+        numbered = with_schema(changes.withColumn("batch_no", F.lit(number)), self._log_schema)
+        return Batch(number, self._log.append(numbered, label))
+
+    def _nearest_state(self, end: int) -> State:
+        """The last snapshot up to batch ``end``, or else what the table's origin holds."""
+        saved = [batch_no for batch_no in map(int, self._snapshots.labels()) if batch_no <= end]
+        if saved:
+            return State(max(saved), self._snapshots.written(str(max(saved))))
+        origin = self._origin
+        at = min(origin["batch_no"], end)
+        if "clone_of" in origin:
+            return State(at, LoggedTable(self.warehouse, origin["clone_of"]).read(at))
+        if "log" in origin:
+            log = self._scan(origin["log"], self._log_schema)
+            return State(at, replay(log.where(F.col("batch_no") <= at), self.schema.names))
+        return State(at, self._scan(origin["rows"], self.schema))
+
+    def _changes_after(self, start: State, end: int) -> DataFrame:
+        return self.changes().where(F.col("batch_no").between(start.batch_no + 1, end)).drop("batch_no")
+
+    def _history(self, start: State, end: int) -> DataFrame:
+        """Changes that add up to the table after batch ``end``."""
+        return as_changes(start.rows, INSERT).unionByName(self._changes_after(start, end))
+
+    def _at_most_last(self, batch_no: int | None) -> int:
+        return self.batch_no if batch_no is None else min(batch_no, self.batch_no)
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        spark = self.warehouse.spark
+        return spark.read.schema(schema).parquet(*map(escape_glob, paths)) if paths else no_rows(spark, schema)
 
     @property
     def _log_schema(self) -> StructType:
-        return StructType([*layout(batch_no=BIGINT), *self.schema, *layout(change_action=StringType(), is_update=BooleanType())])
+        metadata = layout(change_action=StringType(), is_update=BooleanType())
+        return StructType([*layout(batch_no=BIGINT), *self.schema, *metadata])
 
-    def _resolve(self, batch_no: int | None) -> int:
-        return self.batch_no if batch_no is None else min(batch_no, self.batch_no)
-
-    @property
-    def _state(self) -> dict:
-        state = self.warehouse.note(f"logged/{self.name}")
-        if state is None:
+    @cached_property
+    def _origin(self) -> dict:
+        if not self.exists():
             raise KeyError(f"No table {self.name!r} in {self.warehouse.url}")
-        return state
+        return json.loads(self._log.folder.read_text(_ORIGIN))
 
-    def _start(self, **state: object) -> None:
+    def _start(self, schema: StructType, batch_no: int, **source: object) -> "LoggedTable":
         if self.exists():
             raise TableExistsError(f"Table {self.name!r} exists already in {self.warehouse.url}")
-        self._save({"batch_no": 0, "logs": {}, "snapshots": {}, "removed_rows": {}} | state)
-
-    def _save(self, state: dict) -> None:
-        self.warehouse.set_note(f"logged/{self.name}", state)
-
-
-def _in_batch(rows: DataFrame, batch_no: int) -> DataFrame:
-    return rows.select(F.lit(batch_no).cast("long").alias("batch_no"), "*")
-
-
-def _with_row_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_ROW_KEY``, on which rows join if they are equal in ``columns``, nulls included.
-
-    The struct decides. The hash in front of it spares a sort from comparing structs.
-    """
-    return rows.withColumn("_row", F.struct(*columns)).withColumn("_row_hash", F.xxhash64("_row"))
-
-
-def _rows_like(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """The rows that equal one of ``examples`` in all its columns."""
-    wanted = _with_row_key(examples, examples.columns).select(*_ROW_KEY)
-    return spread_join(_with_row_key(rows, examples.columns), wanted, _ROW_KEY, "left_semi").drop(*_ROW_KEY)
-
-
-def _not_deleted_later(held: DataFrame, deletes: DataFrame, columns: Sequence[str], delete_count: int) -> DataFrame:
-    """The rows that no batch after their own has deleted.
-
-    A table's own statements always remove all copies of a row, so this takes one join and no count of copies.
-    """
-    last_deletes = deletes.groupBy(*columns).agg(F.max("batch_no").alias("_deleted_in"))
-    deleted = _with_row_key(last_deletes, columns).select(*_ROW_KEY, "_deleted_in")
-    held = _with_row_key(held, columns)
-    if delete_count <= MAX_BROADCAST_DELETES:
-        joined = held.join(F.broadcast(deleted), _ROW_KEY, "left")
-    else:
-        joined = spread_join(held, deleted, _ROW_KEY, "left")
-    return joined.where("_deleted_in IS NULL OR _deleted_in <= batch_no")
+        origin = {"schema": schema.jsonValue(), "batch_no": batch_no, **source}
+        self._log.folder.create_text(_ORIGIN, json.dumps(origin))
+        return self

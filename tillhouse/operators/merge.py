@@ -1,4 +1,4 @@
-"""Upserts by key, either as the merged table or as only the rows that change.
+"""Upserts by a numeric key, either as the merged table or as only the rows that change.
 
 Of the source rows with one key, the last by ``order`` counts. It overwrites every target row with that key, nulls
 included, so a key held twice stays twice; if there is none it is added once. A null key matches nothing: such
@@ -6,6 +6,9 @@ target rows stay and all such source rows are added.
 
 If the target has the ``order`` columns too, a row is overwritten only by a later one. Batches can then be merged
 in any order with the same result.
+
+If the source has few keys, they are broadcast and only the target rows that they match are shuffled. Otherwise the
+target is shuffled once, except for the rows of its hot keys.
 """
 
 from collections.abc import Sequence
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import DELETE, INSERT, as_changes
-from tillhouse.operators.joins import hot_values, narrow_to_keys, spread_join, stack
+from tillhouse.operators.joins import hot_values, keys_fit_broadcast, stack
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -29,54 +32,65 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 def merge(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The whole target after the merge."""
-    keys = source.select(key).distinct()
-    untouched = spread_join(target, keys, key, "left_anti").select(*target.columns)
-    pairs = _old_and_new(narrow_to_keys(target, keys), source, key, order, hot_values(target, F.col(key)))
+    candidates, untouched = _candidates_and_rest(target, source, key)
+    pairs = _old_and_new(candidates, source, key, order, hot_values(target, F.col(key)))
     winner = F.when(_is_newer(target, order), F.col("_new")).otherwise(F.col("_old"))
-    return stack([untouched, pairs.select(winner.alias("_row")).select("_row.*"), _without_key(target, source, key)])
+    return stack([pairs.select(winner.alias("_row")).select("_row.*"), untouched, _without_key(target, source, key)])
 
 
 def merge_changes(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The net changes that the merge makes to the target. A resent row that alters nothing gives none."""
-    matched = narrow_to_keys(target, source.select(key))
-    return changes_to_matches(matched, source, key, order, hot_values(target, F.col(key)))
+    candidates, _ = _candidates_and_rest(target, source, key)
+    return changes_to_matches(candidates, source, key, order, hot_values(target, F.col(key)))
 
 
 def changes_to_matches(matched: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
     """:func:`merge_changes`, given the target's ``hot`` keys and at least its rows that have a key of the source."""
+    both_versions = f"stack(2, '{DELETE}', _old, '{INSERT}', _new) AS (change_action, _row)"
     keyed = (
         _old_and_new(matched, source, key, order, hot)
         .where(_is_newer(matched, order) & F.expr("_old IS DISTINCT FROM _new"))
-        .selectExpr("_old IS NOT NULL AS is_update", f"stack(2, '{DELETE}', _old, '{INSERT}', _new) AS (change_action, _row)")
+        .selectExpr("_old IS NOT NULL AS is_update", both_versions)
         .where("_row IS NOT NULL")
         .select("_row.*", "change_action", "is_update")
     )
     return keyed.unionByName(as_changes(_without_key(matched, source, key), INSERT))
 
 
+def _candidates_and_rest(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The target rows that the source may match, and those that it cannot, told apart without a shuffle."""
+    keys = source.select(key)
+    if not keys_fit_broadcast(keys):
+        return target.where(F.col(key).isNotNull()), target.where(F.col(key).isNull())
+    keys = F.broadcast(keys.dropna())
+    return target.join(keys, key, "left_semi").select(*target.columns), target.join(keys, key, "left_anti")
+
+
 def _old_and_new(target: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
-    """The latest source row of each key as ``_new``, once beside each ``_old`` row of that key, or beside null.
+    """A full outer join of the target's rows, as ``_old``, with the latest source row of each key, as ``_new``.
 
     The target rows of ``hot`` keys are kept out of the shuffle. There is one new row for each key of that short
     list, so those are broadcast.
     """
     row = F.struct(*target.columns)
-    old = target.where(F.col(key).isNotNull()).select(key, row.alias("_old"))
+    old = target.select(key, row.alias("_old"))
     new = latest_per_key(source, key, order).select(key, row.alias("_new"))
     hot = [value for value in hot if value is not None]
     if not hot:
-        return new.join(old, key, "left")
+        return new.join(old, key, "full")
     is_hot = F.col(key).isin(hot)
-    hot_pairs = old.where(is_hot).join(F.broadcast(new.where(is_hot)), key)
+    hot_pairs = old.where(is_hot).join(F.broadcast(new.where(is_hot)), key, "left")
     others = new.join(F.broadcast(old.where(is_hot).select(key).distinct()), key, "left_anti")
-    return others.join(old.where(~is_hot), key, "left").unionByName(hot_pairs)
+    return others.join(old.where(~is_hot), key, "full").unionByName(hot_pairs)
 
 
 def _is_newer(target: DataFrame, order: Sequence[str]) -> Column:
+    """Whether a pair has a new row that takes the place of its old one, if any."""
+    has_new = F.col("_new").isNotNull()
     if not set(order) <= set(target.columns):
-        return F.lit(True)
+        return has_new
     old, new = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("_old", "_new"))
-    return F.col("_old").isNull() | (new > old)
+    return has_new & (F.col("_old").isNull() | (new > old))
 
 
 def _without_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

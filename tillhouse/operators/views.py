@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import INSERT, as_changes, change_sign
 from tillhouse.operators.joins import spread_join
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
     """Name a SQL query for this session.
 
-    Spark keeps the text and looks its tables up on every read, so the view follows tables that a warehouse
-    exposes. A view made from a DataFrame would go on reading the files that it started with.
+    Spark keeps the text and looks its tables up on every read, so the view follows tables that are
+    exposed by name. A view made from a DataFrame would go on reading the files that it started with.
     """
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
 
@@ -32,34 +32,34 @@ class MaterializedTotals:
 
     def __init__(
         self,
-        warehouse: Warehouse,
-        name: str,
+        table: Table,
         by: Sequence[str],
         sums: Sequence[str] = (),
         members: DataFrame | None = None,
         max_parts: int = 1,
     ):
-        self._warehouse, self._name, self._members, self._max_parts = warehouse, name, members, max_parts
+        self._table, self._members, self._max_parts = table, members, max_parts
         self._by, self._sums = list(by), list(sums)
         self._counters = ["row_count", *self._sums, *map(_values_of, self._sums)]
 
     def rebuild(self, rows: DataFrame) -> None:
         """Store the totals of a whole table in place of any earlier ones."""
-        self._warehouse.replace(self._name, self._signed_totals(as_changes(rows, INSERT)))
+        self._table.replace(self._signed_totals(as_changes(rows, INSERT)))
 
-    def refresh(self, changes: DataFrame) -> None:
-        """Take changes to the table into the stored totals."""
+    def refresh(self, changes: DataFrame, label: str = "") -> None:
+        """Take changes to the table into the stored totals, unless those with this ``label`` are in already."""
+        if label in self._table.labels():
+            return
         delta = self._signed_totals(changes)
-        with self._warehouse.transaction():
-            if len(self._warehouse.paths(self._name)) < self._max_parts:
-                self._warehouse.append(self._name, delta)
-            else:
-                self._warehouse.replace(self._name, self._add_up(self._warehouse.read(self._name).unionByName(delta)))
+        if len(self._table.paths()) < self._max_parts:
+            self._table.append(delta, label)
+        else:
+            self._table.replace(self._add_up(self._table.read().unionByName(delta)), label)
 
     def read(self) -> DataFrame:
         """The groups that hold rows. A sum is null if all values that remain in its group are."""
-        totals = self._warehouse.read(self._name)
-        if len(self._warehouse.paths(self._name)) > 1:
+        totals = self._table.read()
+        if len(self._table.paths()) > 1:
             totals = self._add_up(totals)
         sums = [F.when(F.col(_values_of(name)) > 0, F.col(name)).alias(name) for name in self._sums]
         return totals.where(F.col("row_count") > 0).select(*self._by, "row_count", *sums)

@@ -23,6 +23,10 @@ def state_sql(batches: str = "true", added: str = "INSERT", removed: str = "DELE
     )"""
 
 
+def _changes_after(spark: SparkSession, folder: str, batch_no: int) -> DataFrame:
+    return read_table(spark, folder, "sales_changes").where(F.col("batch_no") > batch_no)
+
+
 CHANGE_INSERTS_SQL = f"""
     SELECT *, 'INSERT' AS change_action,
            coalesce(sale_id IN (SELECT sale_id FROM {state_sql("batch_no > 1", "DELETE", "INSERT")}), false) AS is_update
@@ -32,9 +36,8 @@ CHANGE_INSERTS_SQL = f"""
 
 def change_inserts(spark: SparkSession, data_dir: str, after_batch: int = 1) -> DataFrame:
     """The rows that are new since a batch, new versions included. Their number is stored as ``new_records``."""
-    sales = logged_sales(spark, data_dir)
-    net = sales.changes_since(after_batch, "sale_id")
-    sales.warehouse.replace("report_new_records", net.new_records())
+    net = changes.NetChanges(_changes_after(spark, data_dir, after_batch), SALE_COLUMNS, "sale_id")
+    new_warehouse(spark).table("report_new_records").create(net.new_records())
     return net.inserts()
 
 
@@ -43,8 +46,7 @@ CHANGE_COUNT_SQL = f"SELECT count(*) AS new_records FROM {state_sql('batch_no >
 
 def change_count(spark: SparkSession, data_dir: str, after_batch: int = 1) -> DataFrame:
     """The number of rows that are new since a batch."""
-    later = read_table(spark, data_dir, "sales_changes").where(F.col("batch_no") > after_batch)
-    return changes.count_gained(changes.balances(later, SALE_COLUMNS))
+    return changes.count_gained(changes.balances(_changes_after(spark, data_dir, after_batch), SALE_COLUMNS))
 
 
 TABLE_BEFORE_SQL = f"FROM {state_sql('batch_no < 20')}"
@@ -52,7 +54,8 @@ TABLE_BEFORE_SQL = f"FROM {state_sql('batch_no < 20')}"
 
 def table_before(spark: SparkSession, data_dir: str, batch_no: int = 20) -> DataFrame:
     """The sales table as it was just before a batch."""
-    return logged_sales(spark, data_dir).before(batch_no)
+    earlier = read_table(spark, data_dir, "sales_changes").where(F.col("batch_no") < batch_no)
+    return changes.replay(earlier, SALE_COLUMNS)
 
 
 RESTORE_ROWS_SQL = f"""
@@ -63,7 +66,7 @@ RESTORE_ROWS_SQL = f"""
 def restore_rows(spark: SparkSession, data_dir: str, batch_no: int = 20) -> DataFrame:
     """The current sales table after putting back the rows that a mistaken batch removed."""
     sales = logged_sales(spark, data_dir)
-    sales.restore(batch_no)
+    sales.recover(changes.lost_rows(read_table(spark, data_dir, "sales_changes"), SALE_COLUMNS, batch_no))
     return sales.read()
 
 
@@ -94,7 +97,7 @@ AUDIT_TRAIL_SQL = """
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit log: how many rows each batch inserted, updated and deleted."""
     counts = changes.audit_trail(read_table(spark, data_dir, "sales_changes"))
-    return new_warehouse(spark).create("audit_log", counts).orderBy("batch_no")
+    return new_warehouse(spark).table("audit_log").create(counts).orderBy("batch_no")
 
 
 SALE_VERSIONS_SQL = f"""

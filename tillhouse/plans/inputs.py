@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.operators.star import Star
-from tillhouse.schemas import SALES, SALES_CHANGES
+from tillhouse.schemas import SALES
 from tillhouse.session import scratch_folder
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.stage import unpack_lines
+from tillhouse.sources.stage import LINES_PER_PART, unpack_lines
 from tillhouse.sources.tables import read_table, table_path, table_schema
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import parquet_stream
@@ -28,6 +28,7 @@ def stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts as long as the application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
@@ -38,7 +39,7 @@ def stored_sales(spark: SparkSession, data_dir: str) -> LoggedTable:
 
 def logged_sales(spark: SparkSession, data_dir: str) -> LoggedTable:
     """A writable sales table whose past is the change log ``sales_changes``."""
-    return LoggedTable(new_warehouse(spark), "sales").import_log(SALES, table_path(data_dir, "sales_changes"), SALES_CHANGES)
+    return LoggedTable(new_warehouse(spark), "sales").continue_log(SALES, table_path(data_dir, "sales_changes"))
 
 
 def uploads_of(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> DataFrame:
@@ -46,8 +47,8 @@ def uploads_of(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> Dat
     return read_table(spark, data_dir, "stage_lines").where(F.col("folder").isin([feed.folder for feed in feeds]))
 
 
-def new_stage(uploads: DataFrame) -> str:
+def new_stage(uploads: DataFrame, lines_per_part: int | None = LINES_PER_PART) -> str:
     """A fresh stage that holds ``uploads`` as files."""
     stage = scratch_folder(uploads.sparkSession, "stage")
-    unpack_lines(uploads, stage)
+    unpack_lines(uploads, stage, lines_per_part)
     return stage

@@ -1,6 +1,7 @@
 """Queries that list, read and load the staged CSV files."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from pyspark.sql.types import StructField
 from tillhouse.jobs.steps import file_outcomes, load_feeds
 from tillhouse.operators.joins import stack
 from tillhouse.plans.inputs import new_stage, new_warehouse, uploads_of
+from tillhouse.session import run_together
 from tillhouse.sources import feeds
 from tillhouse.sources.csv import fit_by_column, read_csv
 from tillhouse.sources.feeds import ALL_FEEDS, Feed
 from tillhouse.sources.loader import Mode, OnError, load_feed
 from tillhouse.sources.stage import list_stage, unpack_lines
-from tillhouse.sources.tables import read_table, table_path, table_schema
+from tillhouse.sources.tables import read_table, table_path
 
 
 def _typed_sql(field: StructField) -> str:
@@ -79,7 +81,7 @@ STAGED_FILES_SQL = """
 
 def staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in the stage with its size and checksum."""
-    return list_stage(spark, new_stage(read_table(spark, data_dir, "stage_lines")))
+    return list_stage(spark, new_stage(read_table(spark, data_dir, "stage_lines"), lines_per_part=None))
 
 
 CSV_DIALECT_SQL = f"""
@@ -118,9 +120,10 @@ CONFORM_SCHEMA_SQL = " UNION ALL ".join(
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of each feed, how many values are null, fit the declared type and length, and do not."""
     stage = new_stage(uploads_of(spark, data_dir, ALL_FEEDS))
+    texts = run_together(spark, [partial(read_csv, spark, stage, feed) for feed in ALL_FEEDS])
     return stack(
-        fit_by_column(read_csv(spark, stage, feed), feed.layout).select(F.lit(feed.folder).alias("folder"), "*")
-        for feed in ALL_FEEDS
+        fit_by_column(records, feed.layout).select(F.lit(feed.folder).alias("folder"), "*")
+        for feed, records in zip(ALL_FEEDS, texts)
     )
 
 
@@ -157,7 +160,7 @@ def load_skip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = replace(feeds.FACT_SALES, keep_origin=True)
     warehouse = new_warehouse(spark)
     load_feed(warehouse, new_stage(uploads_of(spark, data_dir, [feed])), feed, on_error=OnError.CONTINUE)
-    rejects = warehouse.read(f"{feed.table}_rejects").select("file_name", "reject_reason", "raw_line")
+    rejects = warehouse.read(feed.rejects_table).select("file_name", "reject_reason", "raw_line")
     return warehouse.read(feed.table).select("file_name", *feed.columns).unionByName(rejects, allowMissingColumns=True)
 
 
@@ -210,6 +213,6 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after a full refresh from the staged files."""
     feed = feeds.PRODUCTS
     warehouse = new_warehouse(spark)
-    warehouse.adopt(feed.table, [table_path(data_dir, feed.table)], table_schema(feed.table))
+    warehouse.table(feed.table).adopt(table_path(data_dir, feed.table))
     load_feed(warehouse, new_stage(uploads_of(spark, data_dir, [feed])), feed, Mode.REPLACE)
     return warehouse.read(feed.table)

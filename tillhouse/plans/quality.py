@@ -10,7 +10,6 @@ from tillhouse.operators.ordering import sort_rows
 from tillhouse.operators.star import CUSTOMER, DIMENSIONS, PRODUCT
 from tillhouse.plans.inputs import new_warehouse, star_of, stored_sales
 from tillhouse.plans.statements import MERGE_UPSERT_SQL, merged_sql
-from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.tables import read_table, table_path
 
 _COUNTED = ["dim_customer", "dim_product", "dim_branch", "dim_date", "fact_sales", "sales_history", "new_sales"]
@@ -134,7 +133,7 @@ VALIDATED_FACT_MERGE_SQL = f"SELECT * EXCLUDE (arrival_id, arrived_at) FROM ({me
 def validated_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after merging the valid new sales into it and putting the others in quarantine."""
     warehouse = new_warehouse(spark)
-    warehouse.adopt("fact_sales", [table_path(data_dir, "fact_sales")], FACT_SALES)
+    warehouse.table("fact_sales").adopt(table_path(data_dir, "fact_sales"))
     return merge_valid_arrivals(warehouse, star_of(spark, data_dir, "new_sales"))
 
 
@@ -166,7 +165,7 @@ BUILD_FACT_SQL = f"""
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated sales, stored as a fact table keyed by the date dimension."""
     sales, calendar = (read_table(spark, data_dir, name) for name in ("sales_history", "dim_date"))
-    return new_warehouse(spark).create("fact_sales", modelling.build_fact(sales, calendar))
+    return new_warehouse(spark).table("fact_sales").create(modelling.build_fact(sales, calendar))
 
 
 CONSOLIDATE_GRAIN_SQL = """
@@ -179,4 +178,4 @@ CONSOLIDATE_GRAIN_SQL = """
 def consolidate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, stored with one row per customer, product, branch and date."""
     facts = read_table(spark, data_dir, "fact_sales")
-    return new_warehouse(spark).create("fact_sales", modelling.consolidate_grain(facts))
+    return new_warehouse(spark).table("fact_sales").create(modelling.consolidate_grain(facts))

@@ -118,4 +118,4 @@ SALES_CUBE_SQL = """
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales stored for every combination of year, region, category and membership."""
-    return new_warehouse(spark).create("sales_cube", cube.sales_cube(star_of(spark, data_dir, "fact_sales")))
+    return new_warehouse(spark).table("sales_cube").create(cube.sales_cube(star_of(spark, data_dir, "fact_sales")))

@@ -7,7 +7,7 @@ from tillhouse.operators.merge import merge, merge_changes
 from tillhouse.operators.ordering import largest_first
 from tillhouse.plans.inputs import new_warehouse, stored_sales
 from tillhouse.reports.views import CustomerTotals, publish_customer_revenue
-from tillhouse.schemas import ARRIVAL_ORDER, SALES
+from tillhouse.schemas import ARRIVAL_ORDER
 from tillhouse.sources.tables import read_table, table_path
 
 
@@ -29,10 +29,8 @@ MERGE_UPSERT_SQL = f"SELECT * EXCLUDE (arrival_id, arrived_at) FROM ({merged_sql
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table, written anew with the new and corrected sales merged in."""
-    warehouse = new_warehouse(spark)
-    warehouse.adopt("sales", [table_path(data_dir, "sales_history")], SALES)
-    arrivals = read_table(spark, data_dir, "new_sales")
-    return warehouse.replace("sales", merge(warehouse.read("sales"), arrivals, "sale_id", ARRIVAL_ORDER))
+    sales = new_warehouse(spark).table("sales").adopt(table_path(data_dir, "sales_history"))
+    return sales.replace(merge(sales.read(), read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER))
 
 
 INSERT_SELECT_SQL = """
@@ -84,7 +82,7 @@ CUSTOMER_REVENUE_VIEW_SQL = f"""
 def customer_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer revenue view, defined before the new sales are merged and read by name afterwards."""
     sales = stored_sales(spark, data_dir)
-    sales.warehouse.expose("live_sales", sales.read)
+    sales.expose("live_sales")
     read_table(spark, data_dir, "dim_customer").createOrReplaceTempView("known_customers")
     publish_customer_revenue(spark, "live_customer_revenue", "live_sales", "known_customers")
     sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER)
@@ -102,6 +100,5 @@ def materialized_customer_totals(spark: SparkSession, data_dir: str) -> DataFram
     sales = stored_sales(spark, data_dir)
     totals = CustomerTotals(sales.warehouse, read_table(spark, data_dir, "dim_customer"))
     totals.rebuild(sales.read())
-    with sales.warehouse.transaction():
-        totals.refresh(sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER).changes)
+    totals.refresh(sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER).changes)
     return totals.read()

@@ -14,7 +14,7 @@ from tillhouse.session import scratch_folder
 from tillhouse.sources.feeds import NEW_SALES
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.streaming.changes import BranchRevenue, SalesReplica
-from tillhouse.streaming.files import FileLoad, line_stream
+from tillhouse.streaming.files import FileLoad
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
@@ -41,8 +41,8 @@ STREAM_FILE_LOAD_SQL = f"SELECT file_name, {', '.join(SALE_COLUMNS)} FROM {good_
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after streaming in the good records of the hourly sales files."""
     stage = new_stage(uploads_of(spark, data_dir, [NEW_SALES]))
-    load = FileLoad(new_warehouse(spark), NEW_SALES)
-    return load.run(line_stream(spark, stage, NEW_SALES)).result().select("file_name", *SALE_COLUMNS)
+    load = FileLoad(new_warehouse(spark), stage, NEW_SALES)
+    return load.run(load.lines()).result().select("file_name", *SALE_COLUMNS)
 
 
 STREAM_ARRIVAL_CHECKS_SQL = """

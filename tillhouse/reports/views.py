@@ -19,16 +19,16 @@ def publish_customer_revenue(
     spark: SparkSession, name: str = "customer_revenue", sales: str = "sales", customers: str = "dim_customer"
 ) -> None:
     """Define a view of revenue per customer over two tables that the session knows by name."""
-    query = _REVENUE_VIEW.format(key="customer_id", attributes="customer_name, membership", sales=sales, members=customers)
-    create_view(spark, name, query)
+    shown = "customer_name, membership"
+    create_view(spark, name, _REVENUE_VIEW.format(key="customer_id", attributes=shown, sales=sales, members=customers))
 
 
 def publish_branch_revenue(
     spark: SparkSession, name: str = "branch_revenue", sales: str = "sales", branches: str = "dim_branch"
 ) -> None:
     """Define a view of revenue per branch over two tables that the session knows by name."""
-    query = _REVENUE_VIEW.format(key="branch_id", attributes="branch_name, state", sales=sales, members=branches)
-    create_view(spark, name, query)
+    shown = "branch_name, state"
+    create_view(spark, name, _REVENUE_VIEW.format(key="branch_id", attributes=shown, sales=sales, members=branches))
 
 
 class CustomerTotals(MaterializedTotals):
@@ -37,7 +37,7 @@ class CustomerTotals(MaterializedTotals):
     BY = ("customer_id", "customer_name")
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame):
-        super().__init__(warehouse, "customer_totals", self.BY, ["total_amount"], customers.select(*self.BY))
+        super().__init__(warehouse.table("customer_totals"), self.BY, ["total_amount"], customers.select(*self.BY))
 
     def read(self) -> DataFrame:
         return super().read().select(*self.BY, F.col("total_amount").alias("total_spending"))
@@ -49,7 +49,7 @@ class BranchTotals(MaterializedTotals):
     BY = ("branch_id", "branch_name", "state")
 
     def __init__(self, warehouse: Warehouse, branches: DataFrame):
-        super().__init__(warehouse, "branch_totals", self.BY, ["total_amount"], branches.select(*self.BY))
+        super().__init__(warehouse.table("branch_totals"), self.BY, ["total_amount"], branches.select(*self.BY))
 
     def read(self) -> DataFrame:
         return super().read().select(*self.BY, F.col("total_amount").alias("total_revenue"))

@@ -3,7 +3,6 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Folder, escape_glob
+
 T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
@@ -30,6 +31,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects, as ``explain("cost")`` prints it. No job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that every executor can reach.
 
@@ -48,8 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared folder, which lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).make_temporary(label)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -60,8 +71,8 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "pinned")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 @contextmanager

@@ -1,24 +1,26 @@
 """From CSV files to lines, from lines to text fields, and from fields to typed records.
 
 Files are read as splittable text, so a large file is parsed by many tasks and an unclosed quote spoils only its
-own line. Nothing here shuffles rows.
+own line. Lines are never shuffled and never leave the JVM.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.parsing import field_text, split_fields, sql_string, typed_value
-from tillhouse.sources.feeds import Feed
+from tillhouse.session import pin
+from tillhouse.sources.feeds import CsvFormat, Feed
 from tillhouse.sources.files import escape_glob
-from tillhouse.sources.stage import feed_paths, file_metadata
+from tillhouse.sources.stage import feed_paths, first_line_no, upload_name
 
 MALFORMED = "malformed"
 
+# A split is the stretch of one stored file that one task reads.
+_SPLIT = ["stored_name", "split_start"]
+
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line of the given files and folders, as :func:`locate_lines` describes it."""
@@ -26,46 +28,50 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
-    """A batch or streaming text scan as ``file_name, split_start, split_line, line_text``.
-
-    A split is the part of a file that one task reads. ``split_start`` is its byte offset, and ``split_line``
-    numbers its lines from 1.
-    """
-    split_start = F.col("_metadata.file_block_start")
-    return text.select(
-        file_metadata("file_name").alias("file_name"),
-        split_start.alias("split_start"),
-        _place_in_split.asNondeterministic()(F.xxhash64("_metadata.file_name", split_start)).alias("split_line"),
-        F.col("value").alias("line_text"),
+    """A batch or streaming text scan as ``line_text``, with the split that it is in and whether it ``is_empty``."""
+    return text.selectExpr(
+        "_metadata.file_name AS stored_name",
+        "_metadata.file_block_start AS split_start",
+        "value = '' AS is_empty",
+        "value AS line_text",
     )
 
 
-@F.arrow_udf(LongType())
-def _place_in_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Count up from 1 for as long as the split stays the same.
+class LandedLines:
+    """Located lines, stored once as Parquet so that they can be numbered and read again without parsing.
 
-    Text scans have no line numbers, and a window would shuffle every line to get them. Only one number per line
-    comes to Python; the text stays in the JVM.
+    A text scan has no line numbers, but it can give the lines of a split consecutive ids. Counting the lines of
+    each split then tells what to add to those ids. That is a join with one row per split, in place of a sort.
     """
-    last_split, last_place = None, 0
-    for batch in batches:
-        splits = batch.to_numpy()
-        index = np.arange(len(splits))
-        run_start = np.maximum.accumulate(np.where(splits != np.roll(splits, 1), index, 0))
-        places = index - run_start + 1
-        if splits[0] == last_split:
-            places[run_start == 0] += last_place
-        last_split, last_place = splits[-1], places[-1]
-        yield pa.array(places)
+
+    def __init__(self, lines: DataFrame, csv_format: CsvFormat):
+        self._header_lines = int(csv_format.header)
+        self._lines = pin(lines.withColumn("line_id", F.monotonically_increasing_id()))
+        splits = self._lines.groupBy(*_SPLIT).agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
+        lines_before = F.sum("lines").over(Window.partitionBy("stored_name").orderBy("split_start")) - F.col("lines")
+        offset = first_line_no("stored_name") + lines_before - F.col("first_id")
+        self._splits = pin(splits.select(*_SPLIT, upload_name("stored_name"), offset.alias("line_offset")))
+
+    def read(self, *except_files: DataFrame) -> DataFrame:
+        """The lines with ``file_name``, ``line_no`` and ``is_record``, which is false for headers and empty lines.
+
+        Files whose ``file_name`` occurs in one of ``except_files`` are left out.
+        """
+        splits = self._splits
+        for files in except_files:
+            splits = splits.join(files.select("file_name").distinct(), "file_name", "left_anti")
+        return self._lines.join(splits, _SPLIT).selectExpr(
+            "* EXCEPT (stored_name, split_start, is_empty, line_id, line_offset)",
+            "line_id + line_offset AS line_no",
+            f"NOT is_empty AND line_id + line_offset > {self._header_lines} AS is_record",
+        )
 
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's columns as text, ``is_record`` (neither header nor empty line) and ``is_well_formed``."""
-    is_header = "split_start = 0 AND split_line = 1" if feed.format.header else "false"
+    """Add the feed's columns as text, and whether the line ``is_well_formed``."""
     fields = lines.selectExpr("*", _computed_once({"_fields": split_fields("line_text", feed.format.delimiter)}))
     return fields.selectExpr(
         "* EXCEPT (_fields)",
-        f"line_text <> '' AND NOT ({is_header}) AS is_record",
         f"array_size(_fields) <=> {len(feed.columns)} AS is_well_formed",
         *[
             f"{field_text(f'get(_fields, {place})', feed.format.null_if)} AS `{name}`"
@@ -76,8 +82,8 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def read_csv(spark: SparkSession, stage: str, feed: Feed) -> DataFrame:
     """The well-formed records of a feed as text columns, with their ``file_name``. No type is checked."""
-    records = split_lines(read_lines(spark, feed_paths(spark, stage, feed.folder)), feed)
-    return records.where("is_record AND is_well_formed").select("file_name", *feed.columns)
+    lines = LandedLines(read_lines(spark, feed_paths(spark, stage, feed.folder)), feed.format).read()
+    return split_lines(lines.where("is_record"), feed).where("is_well_formed").select("file_name", *feed.columns)
 
 
 def conform(texts: DataFrame, layout: StructType) -> DataFrame:
@@ -90,10 +96,11 @@ def conform(texts: DataFrame, layout: StructType) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line with its place, ``is_record`` and typed values. A bad record has a ``reject_reason``."""
+    """Typed values in place of each line's text. A bad line has a ``reject_reason`` and keeps its ``raw_line``."""
     return conform(split_lines(lines, feed), feed.layout).selectExpr(
-        "* EXCEPT (is_well_formed, reject_reason)",
-        f"CASE WHEN is_record THEN if(is_well_formed, reject_reason, '{MALFORMED}') END AS reject_reason",
+        "* EXCEPT (line_text, is_well_formed, reject_reason)",
+        f"if(is_well_formed, reject_reason, '{MALFORMED}') AS reject_reason",
+        "if(is_well_formed AND reject_reason IS NULL, NULL, line_text) AS raw_line",
     )
 
 
@@ -108,8 +115,8 @@ def fit_by_column(texts: DataFrame, layout: StructType) -> DataFrame:
         )"""
         for name in layout.names
     ]
-    summary = _with_typed_values(texts, layout).selectExpr(f"if(count(*) > 0, array({', '.join(counts)}), NULL) AS counts")
-    return summary.select(F.inline("counts"))
+    summary = f"if(count(*) > 0, array({', '.join(counts)}), NULL) AS counts"
+    return _with_typed_values(texts, layout).selectExpr(summary).select(F.inline("counts"))
 
 
 def _with_typed_values(texts: DataFrame, layout: StructType) -> DataFrame:

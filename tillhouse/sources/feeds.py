@@ -24,7 +24,7 @@ class CsvFormat:
 class Feed:
     """The files of one stage folder. Their fields bind to ``layout`` by position.
 
-    With ``keep_origin`` the table also records the file and the place in it that each row came from.
+    With ``keep_origin`` the table also records the file and the line that each row came from.
     """
 
     folder: str
@@ -37,6 +37,16 @@ class Feed:
     def columns(self) -> list[str]:
         return self.layout.fieldNames()
 
+    @property
+    def files_table(self) -> str:
+        """The table that says what became of each file."""
+        return f"{self.table}_files"
+
+    @property
+    def rejects_table(self) -> str:
+        """The quarantine of bad records."""
+        return f"{self.table}_rejects"
+
 
 # The retail systems spell a missing value in three ways, quoted or not.
 RETAIL_FORMAT = CsvFormat(null_if=("null", "NULL", ""))

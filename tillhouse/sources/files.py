@@ -1,21 +1,22 @@
 """Names and small text files on any file system that the session's Hadoop settings can reach."""
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+PATTERN_CHARACTERS = "\\*?[]{}"
+
 
 def escape_glob(path: str) -> str:
     """The path in a form that Spark's readers take literally and not as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return "".join(f"\\{character}" if character in PATTERN_CHARACTERS else character for character in path)
 
 
 class Folder:
-    """A folder, with operations on paths relative to it."""
+    """A folder, with operations on paths relative to it. PySpark has no file API, so this uses Hadoop's."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_of(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.url = self._files.makeQualified(root).toString()
@@ -29,6 +30,13 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 
+    def make_temporary(self, prefix: str) -> str:
+        """Make a subfolder under a new random name, which goes when the application ends, and return its path."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make(name)
+        self._files.deleteOnExit(self._path(name))
+        return f"{self.url}/{name}"
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern."""
         matches = self._files.globStatus(self._path_of(f"{escape_glob(self.url)}/{pattern}")) or []

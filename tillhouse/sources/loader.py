@@ -1,7 +1,8 @@
 """Typed loads of staged CSV files into warehouse tables.
 
-A load into table ``t`` also writes the outcome of each file to ``t_files`` and each bad record to ``t_rejects``.
-All three are published together, so a load that stops halfway neither loses a file nor loads one twice.
+A load into table ``t`` also writes each bad record to ``t_rejects`` and, last of all, the outcome of each file to
+``t_files``. A load that stops before that is made again under the same number and takes the place of whatever it
+had written, so no file is lost and none is loaded twice.
 """
 
 from dataclasses import dataclass
@@ -11,16 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import spread_join
-from tillhouse.session import pin, run_together
-from tillhouse.sources.csv import parse_lines, read_lines
+from tillhouse.session import run_together
+from tillhouse.sources.csv import LandedLines, parse_lines, read_lines
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.stage import feed_paths, list_files
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 LOADED, LOAD_FAILED, PARTIALLY_LOADED, SKIPPED = "LOADED", "LOAD_FAILED", "PARTIALLY_LOADED", "SKIPPED"
-# Where a record came from. ``file_position`` rises from line to line, so the two give the order of upload.
-ORIGIN = ["file_name", "file_position"]
+# Where a record came from, which is also the order of upload.
+ORIGIN = ["file_name", "line_no"]
 
 
 class OnError(Enum):
@@ -59,92 +59,82 @@ def load_feed(
     """Load a feed's staged files into its table."""
     spark = warehouse.spark
     paths = feed_paths(spark, stage, feed.folder)
-    load = partial(load_lines, warehouse, feed, on_error=on_error)
-    with warehouse.transaction():
-        if mode is Mode.CREATE:
-            warehouse.require_unused(feed.table)
-        if mode is not Mode.NEW_FILES or not warehouse.exists(f"{feed.table}_files"):
-            return load(read_lines(spark, paths), replace=mode is Mode.REPLACE)
-
-        staged = list_files(spark, paths)
-        taken = warehouse.read(f"{feed.table}_files").where(F.col("status") != LOAD_FAILED).select("file_name")
-        # Only the paths of the new files are fetched; Spark needs that list to plan the scan in any case.
-        new_paths = [file.file_path for file in staged.join(taken, "file_name", "left_anti").collect()]
-        done = load(read_lines(spark, new_paths))
-        skipped = staged.join(taken, "file_name", "left_semi").select(
-            "file_name", F.lit(SKIPPED).alias("status"), F.lit(0).alias("rows_loaded")
-        )
-        return Load(feed, done.rows, done.files.unionByName(skipped, allowMissingColumns=True))
-
-
-def load_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, on_error: OnError, replace: bool = False) -> Load:
-    """Store the rows, the outcomes and the bad records of whole files, given as their located lines.
-
-    A first pass keeps only counts and bad records, and so decides each file's fate. A second pass streams the
-    accepted rows into the table. The good rows are never cached or shuffled.
-    """
-    parsed = parse_lines(lines, feed)
-    findings = pin(_inspect(parsed))
-    splits = _tally_splits(findings)
-    store = warehouse.replace if replace else warehouse.append
-    with warehouse.transaction():
-        load_no = warehouse.note(f"loads/{feed.table}", 0) + 1
-        warehouse.set_note(f"loads/{feed.table}", load_no)
-        numbered = [f"{load_no} AS load_no", "*"]
-
-        files = store(f"{feed.table}_files", _file_outcomes(splits, on_error).selectExpr(*numbered)).drop("load_no")
-        failed = files.where(F.col("status") == LOAD_FAILED)
-        if on_error is OnError.ABORT and (first := failed.orderBy("file_name").first()):
-            raise BadRecordsError(f"{feed.folder}/{first.file_name} has a bad record in line {first.first_error_line}")
-
-        good = parsed.where("is_record AND reject_reason IS NULL").selectExpr("*", "split_start + split_line AS file_position")
-        if on_error is OnError.SKIP_FILE:
-            good = spread_join(good, failed.select("file_name"), "file_name", "left_anti", keys_like=lines)
-        rows, _ = run_together(
-            warehouse.spark,
-            [
-                lambda: store(feed.table, good.select(*(ORIGIN if feed.keep_origin else []), *feed.columns)),
-                lambda: store(f"{feed.table}_rejects", _rejects(findings, splits).selectExpr(*numbered)),
-            ],
-        )
-    return Load(feed, rows, files)
-
-
-def _inspect(parsed: DataFrame) -> DataFrame:
-    """One row for each bad record, and one for all other lines of a split."""
-    lines = parsed.selectExpr(
-        "*",
-        "if(reject_reason IS NULL, NULL, split_line) AS bad_line",
-        "if(reject_reason IS NULL, NULL, line_text) AS raw_line",
-    )
-    return lines.groupBy("file_name", "split_start", "bad_line", "reject_reason", "raw_line").agg(
-        F.expr("count(*) AS lines"), F.expr("count_if(is_record) AS records")
+    if mode is Mode.CREATE:
+        warehouse.table(feed.table).require_unused()
+    if mode is not Mode.NEW_FILES or not warehouse.table(feed.files_table).exists():
+        return _load_lines(warehouse, feed, read_lines(spark, paths), on_error, replace=mode is Mode.REPLACE)
+
+    staged, taken = list_files(spark, paths), _taken_files(warehouse, feed)
+    # Only the paths of the new files are fetched; Spark needs that list to plan the scan in any case.
+    new_paths = [file.file_path for file in staged.join(taken, "file_name", "left_anti").collect()]
+    load = _load_lines(warehouse, feed, read_lines(spark, new_paths), on_error)
+    skipped = staged.join(taken, "file_name", "left_semi").select("file_name").distinct()
+    skipped = skipped.withColumns({"status": F.lit(SKIPPED), "rows_loaded": F.lit(0)})
+    return Load(feed, load.rows, load.files.unionByName(skipped, allowMissingColumns=True))
+
+
+def load_micro_batch(warehouse: Warehouse, feed: Feed, lines: DataFrame, label: str) -> None:
+    """Load the good records among the lines of a micro-batch once, leaving out files that a batch load took."""
+    outcomes = warehouse.table(feed.files_table)
+    if label not in outcomes.labels():
+        taken = [_taken_files(warehouse, feed).where("micro_batch IS NULL")] if outcomes.exists() else []
+        _load_lines(warehouse, feed, lines, OnError.CONTINUE, *taken, micro_batch=label)
+
+
+def _taken_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    return warehouse.read(feed.files_table).where(F.col("status") != LOAD_FAILED)
+
+
+def _load_lines(
+    warehouse: Warehouse,
+    feed: Feed,
+    lines: DataFrame,
+    on_error: OnError,
+    *except_files: DataFrame,
+    replace: bool = False,
+    micro_batch: str | None = None,
+) -> Load:
+    """Store the rows, the bad records and the outcomes of whole files, which are read and parsed only once."""
+    table, rejects, outcomes = map(warehouse.table, (feed.table, feed.rejects_table, feed.files_table))
+    load_no = outcomes.version + 1
+    label = f"load-{load_no}"
+
+    landed = LandedLines(parse_lines(lines, feed), feed.format)
+    parsed = landed.read(*except_files)
+    bad = parsed.where("is_record AND reject_reason IS NOT NULL")
+    bad = bad.select(F.lit(load_no).alias("load_no"), *ORIGIN, "reject_reason", "raw_line")
+    if on_error is OnError.ABORT and (first := bad.orderBy(*ORIGIN).first()):
+        raise BadRecordsError(f"{feed.folder}/{first.file_name} has a bad record in line {first.line_no}")
+    accepted = landed.read(*except_files, bad) if on_error is OnError.SKIP_FILE else parsed
+    good = accepted.where("is_record AND reject_reason IS NULL")
+    good = good.select(*(ORIGIN if feed.keep_origin else []), *feed.columns)
+
+    store = Table.replace if replace else Table.append
+
+    def store_rows() -> DataFrame:
+        # A load that adds nothing leaves the table's version alone, so later steps can tell that it is unchanged.
+        is_optional = not replace and table.exists() and label not in table.labels()
+        return good if is_optional and good.isEmpty() else store(table, good, label)
+
+    rows, _ = run_together(warehouse.spark, [store_rows, partial(store, rejects, bad, label)])
+    files = _file_outcomes(parsed, on_error).withColumns(
+        {"load_no": F.lit(load_no), "micro_batch": F.lit(micro_batch).cast("string")}
     )
+    return Load(feed, rows, store(outcomes, files, micro_batch or label).drop("load_no", "micro_batch"))
 
 
-def _tally_splits(findings: DataFrame) -> DataFrame:
-    """Counts per split, with the number of lines that come before it in its file."""
-    splits = findings.groupBy("file_name", "split_start").agg(
-        F.expr("sum(lines) AS lines"),
-        F.expr("sum(records) AS records"),
-        F.expr("count(bad_line) AS errors"),
-        F.expr("min(bad_line) AS first_error"),
+def _file_outcomes(parsed: DataFrame, on_error: OnError) -> DataFrame:
+    counts = parsed.groupBy("file_name").agg(
+        F.expr("count_if(is_record) AS rows_parsed"),
+        F.expr("count(reject_reason) FILTER (WHERE is_record) AS errors_seen"),
+        F.expr("min(line_no) FILTER (WHERE is_record AND reject_reason IS NOT NULL) AS first_error_line"),
     )
-    return splits.selectExpr("*", "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines AS lines_before")
-
-
-def _file_outcomes(splits: DataFrame, on_error: OnError) -> DataFrame:
-    loaded = "sum(records - errors)" if on_error is OnError.CONTINUE else "if(sum(errors) = 0, sum(records), 0)"
-    status = f"CASE WHEN sum(errors) = 0 THEN '{LOADED}' WHEN {loaded} > 0 THEN '{PARTIALLY_LOADED}' ELSE '{LOAD_FAILED}' END"
-    return splits.groupBy("file_name").agg(
-        F.expr(f"{status} AS status"),
-        F.expr("sum(records) AS rows_parsed"),
-        F.expr(f"{loaded} AS rows_loaded"),
-        F.expr("sum(errors) AS errors_seen"),
-        F.expr("min(lines_before + first_error) AS first_error_line"),
+    status, rows = (PARTIALLY_LOADED, "rows_parsed - errors_seen") if on_error is OnError.CONTINUE else (LOAD_FAILED, 0)
+    return counts.selectExpr(
+        "file_name",
+        f"if(errors_seen = 0, '{LOADED}', '{status}') AS status",
+        "rows_parsed",
+        f"if(errors_seen = 0, rows_parsed, {rows}) AS rows_loaded",
+        "errors_seen",
+        "first_error_line",
     )
-
-
-def _rejects(findings: DataFrame, splits: DataFrame) -> DataFrame:
-    bad = findings.where("bad_line IS NOT NULL").join(splits, ["file_name", "split_start"])
-    return bad.selectExpr("file_name", "lines_before + bad_line AS line_no", "reject_reason", "raw_line")

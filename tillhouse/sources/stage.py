@@ -1,8 +1,12 @@
-"""The stage: a folder of uploaded files, with one subfolder per feed."""
+"""The stage: a folder of uploaded files, with one subfolder per feed.
+
+A very long upload may be stored in parts. ``sales.csv.from-line-1001`` continues ``sales.csv`` at that line, and
+loads treat the parts as the one file.
+"""
 
 import hashlib
-import uuid
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -11,17 +15,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillhouse.session import parallelism
+from tillhouse.session import parallelism, run_together
 from tillhouse.sources.files import Folder, escape_glob
 
 # Spark hashes a file only by holding all of it in memory, so larger files are read piece by piece.
 MAX_BYTES_HASHED_IN_MEMORY = 64 * 1024 * 1024
+LINES_PER_PART = 250_000
+
+_PART_SUFFIX = r"\.from-line-([0-9]+)$"
+
+
+def upload_name(stored_name: str) -> Column:
+    """``file_name``: the upload that a file belongs to, from a column with its name as a scan reports it."""
+    return F.regexp_replace(_unescaped(stored_name), _PART_SUFFIX, "").alias("file_name")
 
 
-def file_metadata(field: str) -> Column:
-    """The ``file_name`` or ``file_path`` of a scanned row, without the URL escapes that Spark adds."""
-    text = f"_metadata.{field}"
-    return F.expr(f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})")
+def first_line_no(stored_name: str) -> Column:
+    """The line of its upload that a file starts with."""
+    return F.coalesce(F.regexp_extract(stored_name, _PART_SUFFIX, 1).try_cast("long"), F.lit(1))
 
 
 def feed_paths(spark: SparkSession, stage: str, folder: str) -> list[str]:
@@ -33,19 +44,18 @@ def feed_paths(spark: SparkSession, stage: str, folder: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_name`` and ``file_path`` of each file in ``paths``. No file is opened."""
+    """The :func:`upload_name` and ``file_path`` of each file in ``paths``. No file is opened."""
     files = spark.read.format("binaryFile").load([escape_glob(path) for path in paths])
-    return files.select(*[file_metadata(field).alias(field) for field in ("file_name", "file_path")])
+    return files.select(upload_name("_metadata.file_name"), F.col("path").alias("file_path"))
 
 
 def list_stage(spark: SparkSession, stage: str, max_bytes_in_memory: int = MAX_BYTES_HASHED_IN_MEMORY) -> DataFrame:
     """The folder, name, size and MD5 checksum of every staged file that is not empty."""
     root = Folder(spark, stage).url
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(root))
-    relative_path = F.substr(file_metadata("file_path"), F.lit(len(root) + 2))
     identity = [
-        F.regexp_extract(relative_path, "^(.*)/", 1).alias("folder"),
-        file_metadata("file_name").alias("file_name"),
+        F.regexp_extract(F.substr("path", F.lit(len(root) + 2)), "^(.*)/", 1).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
     ]
     small = files.where(F.col("length") <= max_bytes_in_memory).select(*identity, F.md5("content").alias("md5"))
@@ -59,36 +69,49 @@ def list_stage(spark: SparkSession, stage: str, max_bytes_in_memory: int = MAX_B
     return small.unionByName(large)
 
 
-@F.arrow_udf(StringType())
-def _streamed_md5(urls: pa.Array) -> pa.Array:
-    digests = []
-    for url in urls.to_pylist():
-        file_system, path = FileSystem.from_uri(url)
-        with file_system.open_input_stream(path, compression=None) as stream:
-            digests.append(hashlib.file_digest(stream, "md5").hexdigest())
-    return pa.array(digests, pa.string())
-
-
-def unpack_lines(lines: DataFrame, stage: str) -> None:
+def unpack_lines(lines: DataFrame, stage: str, lines_per_part: int | None = LINES_PER_PART) -> None:
     """Turn uploads kept as rows of ``folder, file_name, line_no, line_text`` back into files in the stage.
 
-    Lines are written unchanged and end in CR LF. Executors write the files side by side, streaming each from a
-    sort that can spill. A file appears under its name only when it is complete, and never replaces another.
+    Lines are written unchanged and end in CR LF. A long upload is written in parts by many tasks, unless
+    ``lines_per_part`` is None. A file appears under its name only when it is complete, and never replaces another.
     """
-    root = Folder(lines.sparkSession, stage)
-    draft = f"_unpacking-{uuid.uuid4().hex}"
+    spark = lines.sparkSession
+    target = F.concat_ws("/", "folder", "file_name")
+    if lines_per_part:
+        first_line = F.col("line_no") - (F.col("line_no") - 1) % lines_per_part
+        target = F.when(first_line > 1, F.concat(target, F.lit(".from-line-"), first_line)).otherwise(target)
+
+    root = Folder(spark, stage)
+    draft = root.make_temporary("_unpacking").removeprefix(f"{root.url}/")
     (
-        lines.select(F.concat_ws("/", "folder", "file_name").alias("target"), "line_no", "line_text")
-        .repartition(parallelism(lines.sparkSession), "target")
+        lines.select(target.alias("target"), "line_no", "line_text")
+        .repartition(parallelism(spark), "target")
         .sortWithinPartitions("target", "line_no")
         .drop("line_no")
         .write.partitionBy("target")
+        .mode("append")
         .option("maxRecordsPerFile", 0)
         .text(f"{root.url}/{draft}", compression="none", lineSep="\r\n")
     )
-    for part in root.glob(f"{draft}/target=*/part-*"):
-        target = unquote(part.split("/")[1].removeprefix("target="))
-        if ".." in target.split("/"):
-            raise ValueError(f"The upload {target!r} lies outside the stage")
-        root.make(target.rpartition("/")[0])
-        root.move(part, target)
+    # Spark cannot name the files that it writes, so each is renamed, as its own commit does.
+    names = {part: unquote(part.split("/")[1].partition("=")[2]) for part in root.glob(f"{draft}/target=*/part-*")}
+    if outside := [name for name in names.values() if ".." in name.split("/")]:
+        raise ValueError(f"The uploads {outside} lie outside the stage")
+    for folder in {name.rpartition("/")[0] for name in names.values()}:
+        root.make(folder)
+    run_together(spark, [partial(root.move, part, name) for part, name in names.items()])
+
+
+def _unescaped(name: str) -> Column:
+    """A name from a scan's metadata without its URL escapes, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+@F.arrow_udf(StringType())
+def _streamed_md5(urls: pa.Array) -> pa.Array:
+    digests = []
+    for url in urls.to_pylist():
+        file_system, path = FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+        with file_system.open_input_stream(path, compression=None) as stream:
+            digests.append(hashlib.file_digest(stream, "md5").hexdigest())
+    return pa.array(digests, pa.string())

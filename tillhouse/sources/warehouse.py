@@ -1,17 +1,17 @@
-"""A folder of named Parquet tables that a job changes all at once or not at all.
+"""A folder of Parquet tables in which nothing is overwritten.
 
-Spark writes each result to a new subfolder, and nothing is overwritten or deleted. A job becomes visible by
-adding one small JSON file to ``_versions`` that says which subfolders make up each table. So a failed job leaves
-the earlier tables as they were, a job may replace a table that it is reading, and old versions stay readable.
-A warehouse has one writer at a time.
+Each write goes to a new numbered subfolder of its table, and counts once Spark has left its ``_SUCCESS`` marker
+there. A table is its last *full* write and the writes *added* since. So a failed write harms nothing, a job may
+replace a table that it is reading, and earlier states stay readable. A table has one writer at a time.
+
+Jobs survive a stop by giving their writes a *label*. A rerun skips a write whose label the table has, or makes it
+again, in which case only the later one counts.
 """
 
-import copy
-import json
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,133 +19,141 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.literals import with_schema
 from tillhouse.sources.files import Folder, escape_glob
 
+_FULL, _ADDED = "full", "added"
+_ADOPTED = "_ADOPTED"
+_FINISHED_WRITE = re.compile(rf"((\d+)\.({_FULL}|{_ADDED})\.([\w-]*)\.\w+)/_SUCCESS")
+
 
 class TableExistsError(ValueError):
     """A table was to be created under a name that is taken."""
 
 
-class Warehouse:
-    """The tables kept in ``folder``, and the notes in which jobs record how far they have come."""
+class _Write(NamedTuple):
+    version: int
+    kind: str
+    label: str
+    path: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._folder = Folder(spark, folder)
-        self._in_transaction = False
+
+class Table:
+    """One Parquet table, which exists from its first finished write on."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+        self._spark = spark
+        self._schemas: dict[str, StructType] = {}
         self._views: dict[str, Callable[[], DataFrame]] = {}
-        published = self._folder.glob("_versions/*.json")
-        self._state = self._load(max(published)) if published else {"version": 0, "tables": {}, "notes": {}}
 
-    @property
-    def url(self) -> str:
-        return self._folder.url
+    def exists(self) -> bool:
+        return bool(self._writes())
 
     @property
     def version(self) -> int:
-        """The number of transactions published so far."""
-        return self._current()["version"]
+        """The number of finished writes."""
+        return max((write.version for write in self._writes()), default=0)
 
-    def tables(self) -> list[str]:
-        return sorted(self._current()["tables"])
+    def labels(self) -> list[str]:
+        """The labels of the finished writes that have one, oldest first."""
+        return [write.label for write in self._writes() if write.label]
 
-    def exists(self, name: str) -> bool:
-        return name in self._current()["tables"]
+    def version_of(self, label: str) -> int:
+        return next(write.version for write in self._writes() if write.label == label)
 
-    def paths(self, name: str) -> list[str]:
-        """The Parquet paths that hold a table's rows; none if there is no such table."""
-        return list(self._current()["tables"].get(name, {}).get("paths", []))
+    def paths(self, version: int | None = None) -> list[str]:
+        """The folders that hold the table's rows, now or in an earlier version. Any Parquet reader can take them."""
+        paths: list[str] = []
+        for write in self._writes():
+            if version is None or write.version <= version:
+                paths = [write.path] if write.kind == _FULL else [*paths, write.path]
+        return paths
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """A table as it is now, or as it was in an earlier version of the warehouse."""
-        tables = (self._current() if version is None else self._load(_version_file(version)))["tables"]
-        if name not in tables:
-            raise KeyError(f"No table {name!r} in {self.url}")
-        return self._scan(tables[name]["paths"], StructType.fromJson(tables[name]["schema"]))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was in an earlier version."""
+        return self._scan(self.paths(version))
 
-    def create(self, name: str, rows: DataFrame) -> DataFrame:
+    def written(self, label: str) -> DataFrame:
+        """The rows of one write."""
+        return self._scan([write.path for write in self._writes() if write.label == label])
+
+    def create(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a new table and return it. An existing table is never touched."""
-        self.require_unused(name)
-        return self.replace(name, rows)
+        self.require_unused()
+        return self.replace(rows)
 
-    def adopt(self, name: str, paths: Sequence[str], schema: StructType) -> None:
-        """Start a new table from Parquet files that lie elsewhere, without copying or ever changing them."""
-        with self.transaction():
-            self.require_unused(name)
-            self._point(name, [Folder(self.spark, path).url for path in paths], schema)
+    def adopt(self, path: str) -> "Table":
+        """Start the table as Parquet files that lie elsewhere. They are read in place and never changed."""
+        self.require_unused()
+        self.folder.create_text(_ADOPTED, Folder(self._spark, path).url)
+        return self
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, whether or not it exists, and return them as stored."""
-        with self.transaction():
-            return self._write(name, rows, beside=[])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, creating it if need be, and return the added rows as stored."""
-        with self.transaction():
-            if self.exists(name):
-                rows = with_schema(rows, StructType.fromJson(self._state["tables"][name]["schema"]))
-            return self._write(name, rows, beside=self.paths(name))
-
-    def require_unused(self, name: str) -> None:
-        if self.exists(name):
-            raise TableExistsError(f"Table {name!r} exists already in {self.url}")
+        return self._write(rows, _FULL, label)
 
-    def note(self, key: str, default: Any = None) -> Any:
-        return copy.deepcopy(self._current()["notes"].get(key, default))
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return the added rows as stored."""
+        if paths := self.paths():
+            rows = with_schema(rows, self._schema_of(paths[0]))
+        return self._write(rows, _ADDED, label)
 
-    def set_note(self, key: str, value: Any) -> None:
-        """Keep a small JSON value, published together with the tables of the same transaction."""
-        with self.transaction():
-            self._state["notes"][key] = value
+    def require_unused(self) -> None:
+        if self.exists():
+            raise TableExistsError(f"There is a table at {self.folder.url} already")
 
     def expose(self, view: str, rows: Callable[[], DataFrame] | None = None) -> None:
-        """Give a table, or whatever ``rows`` reads, a name in Spark SQL that follows this object's later writes."""
-        self._views[view] = rows or (lambda: self.read(view))
+        """Give the table, or what ``rows`` makes of it, a name in Spark SQL that follows this object's writes."""
+        self._views[view] = rows or self.read
         self._views[view]().createOrReplaceTempView(view)
 
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Publish all writes of the block as one version, or none of them if it raises.
-
-        Reads inside the block see its writes. An inner block joins the outer one, and threads started inside it
-        may write different tables at the same time.
-        """
-        if self._in_transaction:
-            yield
-            return
-        before = self._current()
-        self._state, self._in_transaction = copy.deepcopy(before), True
-        try:
-            yield
-            if self._state != before:
-                self._state["version"] += 1
-                self._folder.create_text(_version_file(self._state["version"]), json.dumps(self._state))
-        except BaseException:
-            self._state = before
-            raise
-        finally:
-            self._in_transaction = False
-        for view, rows in self._views.items():
-            rows().createOrReplaceTempView(view)
-
-    def _current(self) -> dict:
-        while not self._in_transaction and self._folder.exists(newer := _version_file(self._state["version"] + 1)):
-            self._state = self._load(newer)
-        return self._state
-
-    def _load(self, version_file: str) -> dict:
-        return json.loads(self._folder.read_text(version_file))
-
-    def _write(self, name: str, rows: DataFrame, beside: list[str]) -> DataFrame:
-        path = f"{self.url}/{name}/{self._state['version'] + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        self._point(name, [*beside, path], rows.schema)
-        return self._scan([path], rows.schema)
-
-    def _point(self, name: str, paths: list[str], schema: StructType) -> None:
-        self._state["tables"][name] = {"paths": paths, "schema": schema.jsonValue()}
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
-
-
-def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
+    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+        if not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}")
+        # The random part keeps a second attempt apart from what a failed one has left.
+        path = f"{self.folder.url}/{self.version + 1:06d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        self._schemas[path] = rows.schema
+        for view, current_rows in self._views.items():
+            current_rows().createOrReplaceTempView(view)
+        return self._scan([path])
+
+    def _writes(self) -> list[_Write]:
+        """The writes that count, oldest first."""
+        writes = [_Write(0, _FULL, "", self.folder.read_text(_ADOPTED))] if self.folder.exists(_ADOPTED) else []
+        for marker in filter(None, map(_FINISHED_WRITE.fullmatch, self.folder.glob("*/_SUCCESS"))):
+            name, version, kind, label = marker.groups()
+            writes.append(_Write(int(version), kind, label, f"{self.folder.url}/{name}"))
+        return sorted({write.label or write.path: write for write in sorted(writes)}.values())
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            raise KeyError(f"No such rows have been written to {self.folder.url}")
+        return self._spark.read.schema(self._schema_of(paths[0])).parquet(*map(escape_glob, paths))
+
+    def _schema_of(self, path: str) -> StructType:
+        if path not in self._schemas:
+            self._schemas[path] = self._spark.read.parquet(escape_glob(path)).schema
+        return self._schemas[path]
+
+
+class Warehouse:
+    """The tables kept in one folder, each in a subfolder of its name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._tables: dict[str, Table] = {}
+
+    @property
+    def url(self) -> str:
+        return self._folder.url
+
+    def tables(self) -> list[str]:
+        """The names of the tables that exist."""
+        return sorted(name for name in self._folder.glob("[^_]*") if self.table(name).exists())
+
+    def table(self, name: str) -> Table:
+        """The table of that name, whether or not it exists yet."""
+        return self._tables.get(name) or self._tables.setdefault(name, Table(self.spark, f"{self.url}/{name}"))
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()

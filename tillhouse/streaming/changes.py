@@ -19,10 +19,11 @@ class SalesReplica(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._copies = MaterializedTotals(warehouse, self.name, SALE_COLUMNS, max_parts=BATCHES_BETWEEN_COMPACTIONS)
+        table = warehouse.table(self.name)
+        self._copies = MaterializedTotals(table, SALE_COLUMNS, max_parts=BATCHES_BETWEEN_COMPACTIONS)
 
-    def take(self, batch: DataFrame) -> None:
-        self._copies.refresh(batch)
+    def take(self, batch: DataFrame, label: str) -> None:
+        self._copies.refresh(batch, label)
 
     def result(self) -> DataFrame:
         return repeat_rows(self._copies.read(), "row_count")
@@ -37,8 +38,8 @@ class BranchRevenue(StreamJob):
         super().__init__(warehouse)
         self._totals = BranchTotals(warehouse, branches)
 
-    def take(self, batch: DataFrame) -> None:
-        self._totals.refresh(batch)
+    def take(self, batch: DataFrame, label: str) -> None:
+        self._totals.refresh(batch, label)
 
     def result(self) -> DataFrame:
         return self._totals.read()

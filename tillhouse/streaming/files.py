@@ -1,31 +1,36 @@
 """Load a feed's CSV files as they are uploaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
 
-from tillhouse.sources.csv import locate_lines
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.csv import locate_lines, read_lines
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.files import Folder, escape_glob
-from tillhouse.sources.loader import OnError, load_lines
+from tillhouse.sources.loader import load_micro_batch
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import StreamJob, file_stream
-
-
-def line_stream(spark: SparkSession, stage: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of a feed's files, as a stream. The feed's folder is made if it has had no upload yet."""
-    folder = Folder(spark, f"{stage}/{feed.folder}")
-    folder.make()
-    return locate_lines(file_stream(spark, files_per_batch).text(escape_glob(folder.url)))
+from tillhouse.streaming.job import StreamJob, file_stream, has_pattern_like_names
 
 
 class FileLoad(StreamJob):
-    """Append the good records of a :func:`line_stream` to the feed's table, and the bad ones to its rejects."""
+    """Append the good records of a feed's uploads to its table, and the bad ones to its rejects."""
 
-    def __init__(self, warehouse: Warehouse, feed: Feed):
+    def __init__(self, warehouse: Warehouse, stage: str, feed: Feed):
         super().__init__(warehouse)
         self.name, self._feed = f"load_{feed.table}", feed
-
-    def take(self, batch: DataFrame) -> None:
-        load_lines(self.warehouse, self._feed, batch, OnError.CONTINUE)
+        self._uploads = Folder(warehouse.spark, f"{stage}/{feed.folder}")
+
+    def lines(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream to run this job on. The feed's folder is made if it has had no upload yet."""
+        self._uploads.make()
+        return locate_lines(file_stream(self.warehouse.spark, files_per_batch).text(escape_glob(self._uploads.url)))
+
+    def take(self, batch: DataFrame, label: str) -> None:
+        if has_pattern_like_names(self._uploads):
+            # Uploads are named by people and may come at any time, so each batch is checked. One row per file.
+            names = batch.select("stored_name").distinct().collect()
+            batch = read_lines(self.warehouse.spark, [f"{self._uploads.url}/{unquote(name)}" for (name,) in names])
+        load_micro_batch(self.warehouse, self._feed, batch, label)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self._feed.table)

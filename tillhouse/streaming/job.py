@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.literals import no_rows
-from tillhouse.sources.files import escape_glob
+from tillhouse.sources.files import PATTERN_CHARACTERS, Folder, escape_glob
 from tillhouse.sources.warehouse import Warehouse
 
 # A long backlog is taken in micro-batches of this size, so that a failure repeats only one of them.
@@ -25,8 +25,18 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
+def has_pattern_like_names(folder: Folder) -> bool:
+    """Whether a file's name has a character such as ``[`` or ``*``.
+
+    For each such name in a micro-batch, Spark 4.1 reads all other files of that batch once more.
+    """
+    return bool(folder.glob(f"*[{escape_glob(PATTERN_CHARACTERS)}]*"))
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or a folder into which Parquet files keep coming, as a stream."""
+    if has_pattern_like_names(Folder(spark, path)):
+        files_per_batch = 1
     parent, separator, name = escape_glob(str(path).rstrip("/")).rpartition("/")
     # Spark streams from a folder or a pattern, not from a file; this pattern matches the one name either way.
     return file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
@@ -35,8 +45,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per
 class StreamJob(ABC):
     """A job that takes a stream into tables of a warehouse, which also holds the stream's checkpoint.
 
-    Spark may deliver a micro-batch again after a stop. The batch's number is published in the same transaction as
-    its writes, so a repeat is recognised and skipped.
+    After a stop, Spark delivers the unfinished micro-batch again under the same number. That number labels the
+    job's writes, so those that had finished are not repeated.
     """
 
     name: str
@@ -45,8 +55,8 @@ class StreamJob(ABC):
         self.warehouse = warehouse
 
     @abstractmethod
-    def take(self, batch: DataFrame) -> None:
-        """Write one micro-batch to the job's tables."""
+    def take(self, batch: DataFrame, label: str) -> None:
+        """Write one micro-batch to those of the job's tables that do not have its ``label`` yet."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -55,22 +65,17 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame) -> Self:
         """Take everything that is waiting and stop. A scheduler can call this."""
         self.start(stream, availableNow=True).awaitTermination()
-        if self._last_batch() is None:
-            self._take_once(no_rows(self.warehouse.spark, stream.schema), -1)
+        if not Folder(self.warehouse.spark, self._checkpoint).glob("commits/[0-9]*"):
+            # Nothing has ever arrived. An empty batch gives readers their tables all the same.
+            self.take(no_rows(self.warehouse.spark, stream.schema), f"{self.name}-empty")
         return self
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job in the background, for instance with ``processingTime="1 minute"``."""
-        writer = stream.writeStream.foreachBatch(self._take_once)
-        writer = writer.option("checkpointLocation", f"{self.warehouse.url}/_checkpoints/{self.name}")
+        writer = stream.writeStream.foreachBatch(lambda batch, number: self.take(batch, f"{self.name}-{number}"))
+        writer = writer.option("checkpointLocation", self._checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def _take_once(self, batch: DataFrame, number: int) -> None:
-        with self.warehouse.transaction():
-            last = self._last_batch()
-            if last is None or number > last:
-                self.take(batch)
-                self.warehouse.set_note(f"streams/{self.name}", number)
-
-    def _last_batch(self) -> int | None:
-        return self.warehouse.note(f"streams/{self.name}")
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.warehouse.url}/_checkpoints/{self.name}"

@@ -18,14 +18,17 @@ class HourlyOrders(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._totals = MaterializedTotals(warehouse, self.name, ["hour_start", "status"], ["total_amount"])
-
-    def take(self, batch: DataFrame) -> None:
-        orders = batch.dropna(subset="order_date").distinct()
-        if self.warehouse.exists("counted_orders"):
-            orders = orders.subtract(self._counted_around(batch))
-        new = self.warehouse.append("counted_orders", orders)
-        self._totals.refresh(as_changes(new.withColumn("hour_start", hour_start(F.col("order_date"))), INSERT))
+        self._counted = warehouse.table("counted_orders")
+        self._totals = MaterializedTotals(warehouse.table(self.name), ["hour_start", "status"], ["total_amount"])
+
+    def take(self, batch: DataFrame, label: str) -> None:
+        if label not in self._counted.labels():
+            orders = batch.dropna(subset="order_date").distinct()
+            if self._counted.exists():
+                orders = orders.subtract(self._counted_around(batch))
+            self._counted.append(orders, label)
+        new = self._counted.written(label).withColumn("hour_start", hour_start(F.col("order_date")))
+        self._totals.refresh(as_changes(new, INSERT), label)
 
     def result(self) -> DataFrame:
         return self._totals.read().toDF("hour_start", "status", "order_count", "revenue")
@@ -35,4 +38,4 @@ class HourlyOrders(StreamJob):
         moment = batch.schema["order_date"].dataType
         span = batch.agg(F.min("order_date").cast("string"), F.max("order_date").cast("string")).first()
         first, last = (literal(bound, moment) for bound in span)
-        return self.warehouse.read("counted_orders").where(F.col("order_date").between(first, last))
+        return self._counted.read().where(F.col("order_date").between(first, last))

@@ -30,13 +30,13 @@ class DailySalesLoad(StreamJob):
     def run(self, stream: DataFrame) -> Self:
         started = utc_now()
         self._counts = Counter(rows_read=0, ids_matched=0, rows_inserted=0)
-        with failure_recorded(self.warehouse, started):
+        with failure_recorded(self.warehouse, started, self._counts):
             super().run(stream)
         record_run(self.warehouse, started, SUCCEEDED, **self._counts)
         return self
 
-    def take(self, batch: DataFrame) -> None:
-        self._counts.update(merge_arrivals(self._sales, batch))
+    def take(self, batch: DataFrame, label: str) -> None:
+        self._counts.update(merge_arrivals(self._sales, batch, label))
 
     def result(self) -> DataFrame:
         return self._sales.read().select(*SALE_COLUMNS)
@@ -49,15 +49,16 @@ class ArrivalChecks(StreamJob):
 
     def __init__(self, warehouse: Warehouse, read_dimension: Callable[[str], DataFrame]):
         super().__init__(warehouse)
-        self._read_dimension = read_dimension
+        self._read_dimension, self._findings = read_dimension, warehouse.table("arrival_findings")
 
-    def take(self, batch: DataFrame) -> None:
-        keys = batch.select("arrival_id", "sale_id", "customer_id", "product_id", "branch_id")
-        findings = flag_arrivals(Star(keys, self._read_dimension)).where(F.greatest(*ARRIVAL_FLAGS))
-        self.warehouse.append("arrival_findings", findings.select("arrival_id", "sale_id", *ARRIVAL_FLAGS))
+    def take(self, batch: DataFrame, label: str) -> None:
+        if label not in self._findings.labels():
+            keys = batch.select("arrival_id", "sale_id", "customer_id", "product_id", "branch_id")
+            findings = flag_arrivals(Star(keys, self._read_dimension)).where(F.greatest(*ARRIVAL_FLAGS))
+            self._findings.append(findings.select("arrival_id", "sale_id", *ARRIVAL_FLAGS), label)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read("arrival_findings")
+        return self._findings.read()
 
 
 class DailyRevenue(StreamJob):
@@ -72,12 +73,13 @@ class DailyRevenue(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._latest = LoggedTable(warehouse, "latest_arrivals")
-        self._totals = MaterializedTotals(warehouse, self.name, ["sale_date", "branch_id"], ["quantity", "total_amount"])
+        by, sums = ["sale_date", "branch_id"], ["quantity", "total_amount"]
+        self._totals = MaterializedTotals(warehouse.table(self.name), by, sums)
 
-    def take(self, batch: DataFrame) -> None:
+    def take(self, batch: DataFrame, label: str) -> None:
         if not self._latest.exists():
             self._latest.create(ARRIVALS)
-        self._totals.refresh(self._latest.merge(batch, "sale_id", ARRIVAL_ORDER).changes)
+        self._totals.refresh(self._latest.merge(batch, "sale_id", ARRIVAL_ORDER, label).changes, label)
 
     def result(self) -> DataFrame:
         return self._totals.read().toDF("sale_date", "branch_id", "sale_count", "units_sold", "revenue")
