@@ -5,7 +5,7 @@ table, deletes without an insert and damaged CSV files. All names, contacts and
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from tests.support import csv_line, money
 from tillhouse.functions.dates import DAY_NAMES, MONTH_NAMES
@@ -33,8 +33,11 @@ BAD_FIELDS = [
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
 
+    def pick(values):
+        return None if chance.random() < 0.08 else chance.choice(values)
+
     def rows(count: int, *choices) -> list[tuple]:
-        made = [tuple(None if chance.random() < 0.08 else chance.choice(values) for values in choices) for _ in range(count)]
+        made = [tuple(map(pick, choices)) for _ in range(count)]
         return made + chance.sample(made, count // 8)
 
     def with_hot_row(made: list[tuple]) -> list[tuple]:
@@ -49,20 +52,24 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     actions = ["INSERT"] * 6 + ["DELETE"] * 4 + ["insert", "TRUNCATE"]
     emails = [f"user{number}@shop.example" for number in range(25)] + ["NULL", "", "1@1"]
     phones = [f"555-01{number:02}" for number in range(25)] + ["n/a", "", "1@1"]
+    fact_keys = (range(1, 250), some_unknown, some_unknown, range(1, 5), range(1, 5))
+    periods = ([*MONTH_NAMES, "Smarch"], ["Q1", "Q2"], [2023, 2024])
+    statuses = ["Delivered", "delivered", "Delivered "]
+    batches = [0, 1, 2, 15, 16, 20, 20, 21]
 
     made = {
-        "fact_sales": with_hot_row(rows(300, range(1, 250), some_unknown, some_unknown, range(1, 5), range(1, 5), quantities, AMOUNTS)),
+        "fact_sales": with_hot_row(rows(300, *fact_keys, quantities, AMOUNTS)),
         "dim_customer": rows(20, known, TEXTS, few, few, few),
         "dim_product": rows(20, known, TEXTS, few, few, AMOUNTS),
         "dim_branch": rows(24, range(1, 9), few, few[:2], few[:2], few[:2], few[:1]),
-        "dim_date": rows(10, range(1, 6), DAYS[:-1], [1], DAY_NAMES, [1], [*MONTH_NAMES, "Smarch"], ["Q1", "Q2"], [2023, 2024], ["Yes", "No"]),
+        "dim_date": rows(10, range(1, 6), DAYS[:-1], [1], DAY_NAMES, [1], *periods, ["Yes", "No"]),
         "sales_history": history,
         "new_sales": [(number, chance.choice(MOMENTS), *row) for number, row in enumerate(arriving)],
         "sales_changes": [
-            (number, chance.choice([0, 1, 2, 15, 16, 20, 20, 21]), chance.choice(actions), chance.random() < 0.3, *chance.choice(logged))
+            (number, chance.choice(batches), chance.choice(actions), chance.random() < 0.3, *chance.choice(logged))
             for number in range(400)
         ],
-        "food_orders": with_hot_row(rows(100, range(1, 90), some_unknown, some_unknown, quantities, MOMENTS, ["Delivered", "delivered", "Delivered "], AMOUNTS)),
+        "food_orders": with_hot_row(rows(100, *sale_columns[:3], quantities, MOMENTS, statuses, AMOUNTS)),
         "food_customers": rows(30, range(1, 25), TEXTS, TEXTS, emails, phones, few),
         "food_items": rows(15, known, TEXTS, AMOUNTS, few, few),
     }
@@ -71,15 +78,17 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 def _stage_lines(chance: random.Random, made: dict[str, list[tuple]]) -> list[tuple]:
     def quoted(row: tuple, always: bool = False) -> list:
-        return [
-            '"' + str(value).replace('"', '""') + '"' if value is not None and (always or isinstance(value, str)) else value
-            for value in row
-        ]
+        def field(value):
+            needs_quotes = value is not None and (always or isinstance(value, str))
+            return '"' + str(value).replace('"', '""') + '"' if needs_quotes else value
+
+        return list(map(field, row))
 
     files = {("other/notes", "readme.csv"): ["belongs to no feed"]}
     for feed in feeds.ALL_FEEDS:
         source, header = made[feed.table], ",".join(feed.columns)
         clean = [csv_line(quoted(row)) for row in source]
+        all_quoted = [csv_line(quoted(row, always=True)) for row in source]
         damaged = [
             csv_line([*fields[:place], bad, *fields[place + 1 :]])
             for place in range(len(feed.columns))
@@ -90,7 +99,7 @@ def _stage_lines(chance: random.Random, made: dict[str, list[tuple]]) -> list[tu
             (feed.folder, "2026-10-25.csv"): [header, *clean[::2], ""],
             (feed.folder, "2026-10-26 damaged.csv"): [header, *clean[:3], "", header, *damaged, ",", "   "],
             (feed.folder, "2026-10-27 header only.csv"): [header],
-            (feed.folder, "2026-10-28 [100%]+{quoted}.csv"): [header, *[csv_line(quoted(row, True)) for row in source[1::2]]],
+            (feed.folder, "2026-10-28 [100%]+{quoted}.csv"): [header, *all_quoted[1::2]],
             (feed.folder, "2026-10-29 empty header.csv"): ["", *clean[:4]],
             (feed.folder, "2026-10-30 record as header.csv"): clean[4:8],
             (feed.folder, "2026-10-31 line of spaces.csv"): [header, clean[0], " "],

@@ -72,7 +72,9 @@ def baskets_as_sales(spark, baskets):
 
 
 def sets_by_brute_force(narrow, wide, threshold):
-    counts = Counter(s for basket in narrow for size in range(2, len(basket) + 1) for s in combinations(sorted(basket), size))
+    counts = Counter(
+        s for basket in narrow for size in range(2, len(basket) + 1) for s in combinations(sorted(basket), size)
+    )
     totals = {s: count + sum(set(s) <= set(basket) for basket in wide) for s, count in counts.items()}
     return bag((",".join(map(str, s)), len(s), count) for s, count in totals.items() if count >= threshold)
 
@@ -97,7 +99,7 @@ def test_baskets_with_thousands_of_frequent_products_are_counted_in_full(spark):
 def test_accounts_are_linked_through_a_long_chain_and_a_hub(spark):
     # The contacts are made up for the test.
     chain = random.Random(2).sample(range(1, 201), 200)
-    rows = [(account, None, None, f"{n // 2}@shop.example", f"555-{(n + 1) // 2}", None) for n, account in enumerate(chain)]
+    rows = [(a, None, None, f"{n // 2}@shop.example", f"555-{(n + 1) // 2}", None) for n, a in enumerate(chain)]
     rows += [(account, None, None, "desk@shop.example", "n/a", None) for account in range(500, 600)]
     rows += [(700, None, None, "NULL", "n/a", None), (701, None, None, "NULL", None, None)] * 2
     rows += [(None, None, None, "desk@shop.example", "555-0", None)]

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import arrival, bag, csv_line, sale, upload, write_parquet
+from tests.support import arrival, bag, csv_line, frame, sale, upload, write_parquet
 from tillhouse.cli import main
+from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.schemas import ARRIVALS, SALE_COLUMNS, SALES
 from tillhouse.sources.feeds import SALES_HISTORY
 
@@ -38,3 +40,23 @@ def test_the_daily_load_runs_and_its_earlier_state_can_be_shown(run, spark, tmp_
     for batch_no, expected in enumerate([sale(1), sale(1, 11)]):
         run("show", "sales", *warehouse, "--as-of", batch_no, "--save", tmp_path / str(batch_no))
         assert bag(spark.read.parquet(str(tmp_path / str(batch_no))).select(*SALE_COLUMNS)) == bag([expected])
+
+
+def test_a_logged_table_is_cloned_restored_and_queried(run, spark, warehouse):
+    where = ["--warehouse", warehouse.url]
+    sales = LoggedTable(warehouse, "sales").create(SALES)
+    sales.insert(frame(spark, [sale(1, 11), sale(2, 22)], SALES))
+    sales.delete(F.col("sale_id") == 1)
+    run("clone", "sales", "sales_test", *where)
+    run("restore", "sales", 2, *where)
+    run("snapshot", "sales", *where)
+    assert "33.00" in run("sql", "SELECT sum(total_amount) FROM SALES", *where)
+    assert "22.00" in run("sql", "SELECT sum(total_amount) FROM sales_test", *where)
+
+
+def test_streams_run_until_nothing_is_waiting(run, tmp_path):
+    warehouse = ["--warehouse", tmp_path / "warehouse"]
+    write_parquet(tmp_path / "inbox" / "0.parquet", [arrival(1, 0, sale(1, 11))], ARRIVALS)
+    assert "11.00" in run("stream", "daily-revenue", "--inbox", tmp_path / "inbox", *warehouse)
+    upload(tmp_path / "stage", SALES_HISTORY, "a.csv", csv_line(sale(1, 12)))
+    assert "12.00" in run("stream-files", "retail/sales_history", "--stage", tmp_path / "stage", *warehouse)

@@ -100,7 +100,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, any_size):
         (
             TimestampNTZType(),
             {"2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30)},
-            ["2026-07-01", "2026-07-01 24:00:00", "2026-07-01 23:59:60", "2026-07-01T10:00:00", "2026-07-01 10:00:00.5"],
+            [f"2026-07-01{time}" for time in ("", " 24:00:00", " 23:59:60", "T10:00:00", " 10:00:00.5")],
         ),
         (VarcharType(2), {"": "", "\U0001f600" * 2: "\U0001f600" * 2}, ["abc", "ab "]),
     ],
@@ -108,8 +108,8 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, any_size):
 )
 def test_values_fit_only_in_their_one_spelling(spark, data_type, good, bad):
     texts = frame(spark, [(text, text) for text in (None, *good, *bad)], layout(text=StringType(), value=StringType()))
-    expected = [(None, None, None), *[(t, value, None) for t, value in good.items()], *[(t, None, "value") for t in bad]]
-    assert bag(conform(texts, layout(value=data_type))) == bag(expected)
+    expected = [(text, value, None) for text, value in good.items()] + [(text, None, "value") for text in bad]
+    assert bag(conform(texts, layout(value=data_type))) == bag([(None, None, None), *expected])
 
 
 def test_unusable_formats_are_refused(spark):

@@ -27,13 +27,14 @@ def stage(tmp_path):
     upload(folder, feeds.FACT_SALES, "damaged.csv", "3,1,101,1,1,1,20", "4,1,101,1,1,one,20")
     upload(folder, feeds.FOOD_CUSTOMERS, "a.csv", "1,Ann,Ash,,,", '2,Bo,"",,,')
     upload(folder, feeds.FOOD_ITEMS, "a.csv", "1,Soup,5,Starters,Yes")
-    upload(folder, feeds.FOOD_ORDERS, "a.csv", "1,1,1,1,2026-07-12 23:59:59,Delivered,5", "2,2,1,2,2026-07-13 00:00:00,Preparing,10")
+    orders = ["1,1,1,1,2026-07-12 23:59:59,Delivered,5", "2,2,1,2,2026-07-13 00:00:00,Preparing,10"]
+    upload(folder, feeds.FOOD_ORDERS, "a.csv", *orders)
     return folder
 
 
 def reports(warehouse) -> dict[str, list[tuple]]:
     names = [name for name in warehouse.tables() if name.startswith("report_")]
-    return {name.removeprefix("report_"): sorted(map(tuple, warehouse.read(name).collect()), key=repr) for name in names}
+    return {name.removeprefix("report_"): sorted(bag(warehouse.read(name)).elements(), key=repr) for name in names}
 
 
 def test_food_orders(spark, stage, warehouse):
@@ -55,7 +56,8 @@ def test_food_orders(spark, stage, warehouse):
 
 def test_retail_reporting(spark, stage, warehouse):
     detail = retail_reporting.run(spark, str(stage), warehouse.url)
-    assert bag(detail.select("sale_id", "customer_name", "product_name")) == bag([(1, "Ann", "Lamp"), (2, "Bo", "Lamp")])
+    names = detail.select("sale_id", "customer_name", "product_name")
+    assert bag(names) == bag([(1, "Ann", "Lamp"), (2, "Bo", "Lamp")])
     assert bag(spark.table("top_customers")) == bag([(1, "Ann", 100), (2, "Bo", 50)])
     written = reports(warehouse)
     assert written.pop("refused_files") == [] and all(written.values()) and len(written) == 15
@@ -110,7 +112,8 @@ def test_the_incremental_warehouse_over_three_runs(spark, stage, warehouse):
     upload(stage, feeds.NEW_SALES, "a.csv", csv_line(sale(2, 999, 2)), csv_line(sale(5, 1)))
     upload(stage, feeds.NEW_SALES, "z.csv", csv_line(sale(3, 33)))
     upload(stage, feeds.SALES_HISTORY, "b.csv", csv_line(sale(4, 4)), csv_line(sale(6, 6)))
-    assert run() == bag([HISTORY[0], sale(2, 55, 2), sale(3, 33), sale(3, 33), sale(4, 5), sale(5, 1), sale(6, 6), sale(None, 7)])
+    corrected = [HISTORY[0], sale(2, 55, 2), sale(3, 33), sale(3, 33), sale(4, 5)]
+    assert run() == bag([*corrected, sale(5, 1), sale(6, 6), sale(None, 7)])
 
 
 @pytest.mark.parametrize(("table", "writes"), [("sales_staging_files", 1), ("sales_changes", 1), ("sales_changes", 2)])
@@ -123,6 +126,13 @@ def test_the_incremental_warehouse_goes_on_after_a_stop_in_load_merge_or_drill(s
     assert dict(warehouse.read("report_validation").collect())["new_records"] == 4
 
 
+def test_the_example_in_the_readme_runs(spark, stage, warehouse, pytestconfig):
+    example = (pytestconfig.rootpath / "README.md").read_text().split("```python")[1].split("```")[0]
+    names = {"spark": spark, "stage": str(stage), "output": warehouse.url}
+    exec(example, names)
+    assert names["report"].collect() == [("Upland", 6, 227)]
+
+
 def test_a_validated_merge_quarantines_each_failure_once(spark, awkward_dir, warehouse):
     warehouse.table("fact_sales").adopt(table_path(awkward_dir, "fact_sales"))
     arrivals = star_of(spark, awkward_dir, "new_sales")
@@ -138,9 +148,9 @@ def test_a_validated_merge_quarantines_each_failure_once(spark, awkward_dir, war
         "unknown_branch": ("branch_id", known("dim_branch", "branch_id")),
         "unknown_date": ("sale_date", known("dim_date", "calendar_date", "date_id IS NOT NULL")),
     }
-    failures = [
-        (row.arrival_id, ["missing_sale_id"] * (row.sale_id is None) + [c for c, (key, ids) in needed.items() if row[key] not in ids])
-        for row in arrivals.sales.collect()
-    ]
+    failures = []
+    for row in arrivals.sales.collect():
+        unknown = [check for check, (key, ids) in needed.items() if row[key] not in ids]
+        failures.append((row.arrival_id, ["missing_sale_id"] * (row.sale_id is None) + unknown))
     quarantine = warehouse.read("fact_sales_quarantine").select("arrival_id", "failed_checks")
     assert sorted(quarantine.collect()) == sorted(failure for failure in failures if failure[1])

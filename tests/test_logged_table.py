@@ -37,7 +37,8 @@ def test_every_earlier_state_stays_readable_across_snapshots(spark, sales, any_s
     reopened = LoggedTable(Warehouse(spark, sales.warehouse.url), "sales")
     assert not any("history" in path for path in reopened.read().inputFiles())
     assert [bag(reopened.read(batch_no)) for batch_no in range(6)] == [bag(state) for state in states]
-    assert sorted(audit_trail(sales.changes()).collect()) == [(1, 2, 3, 0), (2, 0, 4, 0), (3, 0, 0, 1), (4, 2, 0, 0), (5, 0, 2, 0)]
+    audit = sorted(audit_trail(sales.changes()).collect())
+    assert audit == [(1, 2, 3, 0), (2, 0, 4, 0), (3, 0, 0, 1), (4, 2, 0, 0), (5, 0, 2, 0)]
 
 
 def test_a_restore_brings_back_every_copy_and_keeps_later_changes(spark, sales, any_size):
@@ -78,7 +79,8 @@ def test_a_clone_copies_nothing_and_neither_side_sees_the_other(spark, sales, tm
 def test_net_changes_leave_out_what_was_undone(spark, sales):
     sales.insert(frame(spark, [sale(7), sale(8)], SALES))
     sales.delete(F.col("sale_id") == 7)
-    sales.merge(frame(spark, [arrival(1, 0, sale(8, 80)), arrival(2, 0, sale(1, 11))], ARRIVALS), "sale_id", ARRIVAL_ORDER)
+    corrections = [arrival(1, 0, sale(8, 80)), arrival(2, 0, sale(1, 11))]
+    sales.merge(frame(spark, corrections, ARRIVALS), "sale_id", ARRIVAL_ORDER)
     net = sales.changes_since(0, "sale_id")
     assert bag(net.inserts()) == bag([(*sale(8, 80), "INSERT", False), (*sale(1, 11), "INSERT", True)])
     assert bag(net.deletes()) == bag([(*sale(1), "DELETE", True)])
@@ -111,7 +113,8 @@ def test_a_labelled_statement_is_made_once(spark, sales):
 def test_an_overwrite_logs_only_what_differs(spark, sales, any_size):
     wanted = [sale(1, 11), *HISTORY[2:]]
     changes = sales.overwrite(frame(spark, wanted, SALES), "sale_id").changes.drop("batch_no")
-    assert bag(changes) == bag([(*sale(1), "DELETE", True), (*sale(1, 11), "INSERT", True), (*sale(2), "DELETE", False)])
+    update = [(*sale(1), "DELETE", True), (*sale(1, 11), "INSERT", True)]
+    assert bag(changes) == bag([*update, (*sale(2), "DELETE", False)])
     assert bag(sales.read()) == bag(wanted)
 
 

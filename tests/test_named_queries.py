@@ -38,7 +38,8 @@ def test_query_runs_and_matches_its_sql(name, results, data_dir):
 @pytest.mark.parametrize("query", [periods.monthly_sales, periods.calendar_revenue])
 def test_months_come_in_calendar_order(spark, data_dir, query):
     months = ["year_no", "month_name"]
-    assert rows_of(query(spark, data_dir).toArrow().select(months)) == rows_of(run_sql(data_dir, sql_of(query)).select(months))
+    result, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, sql_of(query))
+    assert rows_of(result.select(months)) == rows_of(expected.select(months))
 
 
 def test_results_are_the_same_on_the_paths_for_large_tables(spark, awkward_dir, as_if_large):

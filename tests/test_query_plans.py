@@ -51,7 +51,7 @@ def test_groups_are_cut_down_before_their_shuffle(spark, sample_dir, capsys, que
         quality.check_constraints,
     ],
 )
-def test_large_tables_are_never_broadcast_crossed_or_windowed_in_one_task(spark, awkward_dir, as_if_large, capsys, query):
+def test_large_tables_are_never_broadcast_crossed_or_put_in_one_task(spark, awkward_dir, as_if_large, capsys, query):
     plan = plan_of(query(spark, awkward_dir), capsys)
     assert not re.search("Broadcast|CartesianProduct|Python", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", plan)

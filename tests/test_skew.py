@@ -75,8 +75,9 @@ def test_row_numbers_equal_the_single_task_window(amounts, any_size):
 
 
 def test_running_totals_equal_the_single_task_window(amounts, any_size):
-    window = Window.orderBy(F.asc_nulls_last("id"), F.asc_nulls_last("amount")).rowsBetween(Window.unboundedPreceding, 0)
-    assert running_total(amounts, "amount", "sum").collect() == amounts.select("*", F.sum("amount").over(window)).collect()
+    window = Window.orderBy(F.asc_nulls_last("id"), F.asc_nulls_last("amount"))
+    expected = amounts.select("*", F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+    assert running_total(amounts, "amount", "sum").collect() == expected.collect()
 
 
 def test_ranks_equal_the_single_task_window(amounts, any_size):
@@ -95,7 +96,8 @@ def test_a_ranking_splits_a_third_of_tied_rows(hot_rows, as_if_large):
 
 
 def test_rows_are_numbered_by_text_and_time_too(spark, as_if_large):
-    rows = [(text, datetime(2026, 3, 8, 2, 30, 0, micro)) for text in ('a"\\', "～", "\U0001f600", "") for micro in range(9)]
+    texts = ['a"\\', "～", "\U0001f600", ""]
+    rows = [(text, datetime(2026, 3, 8, 2, 30, 0, micro)) for text in texts for micro in range(9)]
     numbered = number_rows(frame(spark, rows * 3, layout(text=StringType(), at=TimestampNTZType())), "n")
     assert numbered.collect() == [(number, *row) for number, row in enumerate(sorted(rows * 3), start=1)]
 

@@ -28,7 +28,7 @@ def _links(accounts: DataFrame) -> DataFrame:
     """Link each holder of a contact to its first holder only: ``n - 1`` links for ``n`` holders, not all pairs."""
     email, phone = F.col("email"), F.col("phone")
     usable = F.array(F.when(email.contains("@"), email), F.when(phone.rlike("[0-9]"), phone))
-    contacts = accounts.select(F.col("customer_id").alias("high"), F.posexplode(usable).alias("kind", "contact")).dropna()
+    contacts = accounts.select("customer_id", F.posexplode(usable)).toDF("high", "kind", "contact").dropna()
     holders = contacts.groupBy("kind", "contact").agg(F.min("high").alias("low"), F.max("high").alias("last"))
     shared = pin(holders.where(F.col("low") < F.col("last")).drop("last"))
     return spread_join(contacts, shared, ["kind", "contact"]).where(F.col("high") > F.col("low")).select("high", "low")

@@ -2,15 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.star import PRODUCT, Star
 
 # 2^13 registers give a HyperLogLog sketch a standard error of about 1.2%.
 HLL_REGISTER_BITS = 13
-# A quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 1_000
+# A quantile is off by at most two in this many ranks: one from its sketch and one from reading that in steps.
+QUANTILE_STEPS = 1_000
 
 _REACH = {"invoices": "sale_id", "customers": "customer_id", "products": "product_id"}
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -40,13 +40,25 @@ def branch_reach(sales: DataFrame) -> DataFrame:
 
 
 def sale_quantiles(star: Star) -> DataFrame:
-    """The number of amounts in each category, and estimates of their median, 90th and 99th percentile."""
-    quantiles = F.percentile_approx("total_amount", list(_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        star.enrich({PRODUCT: ["category"]})
+    """The number of amounts in each category, and estimates of their median, 90th and 99th percentile.
+
+    A sale counts once for each row of its product, but a sketch takes no weights. So each weight gets a sketch of
+    its own, evenly spaced amounts are read from every sketch, and the quantiles are taken from those few amounts.
+    """
+    steps = F.expr(f"array({', '.join(f'{step / QUANTILE_STEPS}D' for step in range(1, QUANTILE_STEPS + 1))})")
+    sketches = (
+        star.enrich_weighted({PRODUCT: ["category"]})
         .where(F.col("total_amount").isNotNull())
-        .groupBy("category")
-        .agg(F.count("*").alias("amount_count"), *[quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)])
+        .groupBy("category", "_weight")
+        .agg(F.sum("_weight").alias("mass"), F.percentile_approx("total_amount", steps, QUANTILE_STEPS).alias("steps"))
+    )
+    category = Window.partitionBy("category")
+    amounts = sketches.withColumn("amount", F.explode("steps")).withColumn(
+        "share", F.sum("mass").over(category.orderBy("amount")) / F.sum("mass").over(category)
+    )
+    return amounts.groupBy("category").agg(
+        F.expr(f"sum(mass) DIV {QUANTILE_STEPS}").alias("amount_count"),
+        *[F.min(F.when(F.col("share") >= share, F.col("amount"))).alias(name) for name, share in _QUANTILES.items()],
     )
 
 

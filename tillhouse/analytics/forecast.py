@@ -52,7 +52,8 @@ def daily_demand(star: Star) -> DataFrame:
     """``sales`` per category and date. A product with several categories counts once, under the first."""
     categories = star.members(PRODUCT).groupBy("product_id").agg(F.min("category").alias("category")).dropna()
     dated = star.sales.select("product_id", "sale_date").dropna()
-    return spread_join(dated, categories, "product_id").groupBy("category", "sale_date").agg(F.count("*").alias("sales"))
+    categorised = spread_join(dated, categories, "product_id")
+    return categorised.groupBy("category", "sale_date").agg(F.count("*").alias("sales"))
 
 
 def learn_demand(demand: DataFrame, training: Period) -> DataFrame:

@@ -5,9 +5,10 @@ they are never worse than those bands, and the same customers always give the sa
 cannot be given a start from Python; here each step is one aggregation that returns one row per segment.
 """
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
@@ -21,6 +22,7 @@ MODEL_TABLE = "customer_segment_model"
 SETTLED_SHARE = 0.02
 
 _AXES = [f"_{feature}" for feature in FEATURES]
+_CENTRES = "array<array<double>>"
 _NO_SPREAD = 1e-12
 
 Point = list[float]
@@ -51,7 +53,8 @@ class SegmentModel:
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Any :func:`purchase_profiles`, with the number of the nearest ``segment``."""
-        return self.place(profiles).withColumn("segment", _nearest(self.centres)).drop(*_AXES)
+        points = _with_centres(self.place(profiles), "_centres", self.centres)
+        return points.select(*profiles.columns, _nearest("_centres", len(self.centres)).alias("segment"))
 
     def place(self, profiles: DataFrame) -> DataFrame:
         """Add each profile's standardised coordinates."""
@@ -59,19 +62,14 @@ class SegmentModel:
         return profiles.withColumns({axis: (_log(feature) - mean) * scale for axis, feature, mean, scale in axes})
 
     def save(self, warehouse: Warehouse) -> None:
-        warehouse.table(MODEL_TABLE).replace(self._as_row(warehouse.spark))
+        schema = f"means array<double>, scales array<double>, centres {_CENTRES}"
+        model = F.from_json(F.lit(json.dumps(asdict(self))), schema)
+        warehouse.table(MODEL_TABLE).replace(warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(model))))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "SegmentModel":
         return cls(**warehouse.read(MODEL_TABLE).first().asDict())
 
-    def _as_row(self, spark: SparkSession) -> DataFrame:
-        return spark.range(1, numPartitions=1).select(
-            F.lit(self.means).alias("means"),
-            F.lit(self.scales).alias("scales"),
-            F.lit(self.centres).cast("array<array<double>>").alias("centres"),
-        )
-
 
 def learn_segments(profiles: DataFrame, segments: int = 5) -> SegmentModel:
     """Learn that many segments, or one for each distinct profile if there are fewer."""
@@ -94,9 +92,11 @@ def learn_segments(profiles: DataFrame, segments: int = 5) -> SegmentModel:
 
 def _settle(points: DataFrame, centres: list[Point], segments: int, count: int) -> list[Point]:
     """Move each centre to the mean of its points, until that would change the segment of hardly any point."""
+    nearest, nearest_before = _nearest("_centres", segments), _nearest("_previous", segments)
     previous = None
     while True:
-        means, moved = _means_by(points, _nearest(centres), _nearest(previous or centres))
+        placed = _with_centres(_with_centres(points, "_centres", centres), "_previous", previous or centres)
+        means, moved = _means_by(placed, nearest, nearest_before)
         if previous and moved <= SETTLED_SHARE * count:
             return previous
         previous, centres = centres, means
@@ -117,7 +117,8 @@ def _means_by(points: DataFrame, segment: Column, earlier_segment: Column) -> tu
 
 def _farthest_point(points: DataFrame, centres: list[Point]) -> Point | None:
     """Where to restart a segment that has run empty; none if every point lies on a centre."""
-    gaps = points.select(F.array_min(_distances(centres)).alias("gap"), F.array(*_AXES).alias("point"))
+    gap = F.array_min(_distances("_centres", len(centres)))
+    gaps = _with_centres(points, "_centres", centres).select(gap.alias("gap"), F.array(*_AXES).alias("point"))
     farthest = gaps.where(F.col("gap") > _NO_SPREAD**2).orderBy(F.desc("gap"), "point").first()
     return farthest and farthest.point
 
@@ -126,11 +127,20 @@ def _log(feature: str) -> Column:
     return F.log1p(F.greatest(F.col(feature).cast("double"), F.lit(0.0)))
 
 
-def _distances(centres: list[Point]) -> Column:
-    squares = [[f"({axis} - {value!r}D) * ({axis} - {value!r}D)" for axis, value in zip(_AXES, centre)] for centre in centres]
-    return F.array(*[F.expr(" + ".join(terms)) for terms in squares])
+def _with_centres(points: DataFrame, column: str, centres: list[Point]) -> DataFrame:
+    """Add the centres as data. As plain literals they would make Spark compile new code for every step."""
+    return points.withColumn(column, F.explode(F.from_json(F.lit(json.dumps([centres])), f"array<{_CENTRES}>")))
+
+
+def _distances(centres: str, count: int) -> Column:
+    """The squared distances to the first ``count`` centres in a column; null for those that it lacks."""
+    squares = [
+        " + ".join(f"pow({axis} - get({centres}, {centre})[{place}], 2)" for place, axis in enumerate(_AXES))
+        for centre in range(count)
+    ]
+    return F.array(*map(F.expr, squares))
 
 
-def _nearest(centres: list[Point]) -> Column:
-    distances = _distances(centres)
+def _nearest(centres: str, count: int) -> Column:
+    distances = _distances(centres, count)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,26 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return LoggedTable(Warehouse(spark, args.warehouse), args.table).restore(args.batch).changes
 
 
+def _clone(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make a writable clone of a logged table without copying its rows, and show it."""
+    return LoggedTable(Warehouse(spark, args.warehouse), args.table).clone(args.clone, args.as_of).read()
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a logged table out, so that reading it need not apply its earlier changes."""
+    return LoggedTable(Warehouse(spark, args.warehouse), args.table).snapshot()
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query over the tables of a warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for word in set(re.findall(r"\w+", args.statement.lower())):
+        for table in (LoggedTable(warehouse, word), warehouse.table(word)):
+            if table.exists():
+                table.expose(word)
+    return spark.sql(args.statement)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     return named_queries()[args.name](spark, args.data)
@@ -135,10 +156,16 @@ def _parser() -> argparse.ArgumentParser:
         daily.add_argument("--history", metavar="FOLDER", help="the Parquet files that the sales table starts as")
     show = add("show", _show, ["warehouse"])
     show.add_argument("table")
-    show.add_argument("--as-of", type=int, help="a batch of a logged table, or else a version of the warehouse")
+    show.add_argument("--as-of", type=int, help="a batch of a logged table, or a version of any other")
     restore = add("restore", _restore, ["warehouse"])
     restore.add_argument("table")
     restore.add_argument("batch", type=int)
+    clone = add("clone", _clone, ["warehouse"])
+    clone.add_argument("table")
+    clone.add_argument("clone")
+    clone.add_argument("--as-of", type=int, help="the batch after which to clone; by default the last")
+    add("snapshot", _snapshot, ["warehouse"]).add_argument("table")
+    add("sql", _sql, ["warehouse"]).add_argument("statement")
     add("query", _query, ["data"], list(named_queries()))
     return parser
 

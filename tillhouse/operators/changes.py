@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.operators.copies import repeat_rows
 from tillhouse.operators.joins import keys_fit_broadcast, spread_join, with_keys
+from tillhouse.operators.windows import running_total
+from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.session import pin
 
 INSERT, DELETE = "INSERT", "DELETE"
@@ -28,6 +31,12 @@ def change_sign() -> Column:
     return F.when(action == INSERT, 1).when(action == DELETE, -1).otherwise(0)
 
 
+def signed(column: str) -> Column:
+    """A value as it counts in a sum over the table: itself in an insert, negated in a delete, and else null."""
+    action, value = F.col("change_action"), F.col(column)
+    return F.when(action == INSERT, value).when(action == DELETE, -value)
+
+
 def balances(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row whose changes do not cancel out, with its inserts minus its deletes as ``balance``."""
     return changes.groupBy(*columns).agg(F.sum(change_sign()).alias("balance")).where(F.col("balance") != 0)
@@ -130,6 +139,15 @@ def audit_trail(log: DataFrame) -> DataFrame:
     )
 
 
+def table_growth(log: DataFrame) -> DataFrame:
+    """The rows and the revenue that each batch added to the sales on balance, and the table's revenue after it."""
+    net = log.groupBy("batch_no").agg(
+        F.sum(change_sign()).alias("net_rows"), money_sum_or_zero(signed("total_amount")).alias("net_revenue")
+    )
+    totals = running_total(pin(net), "net_revenue", "revenue_after")
+    return totals.withColumn("revenue_after", F.col("revenue_after").cast(MONEY_TOTAL))
+
+
 def row_versions(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row with the ``copies`` that the table held from ``from_batch`` until just before ``to_batch``.
 

@@ -1,4 +1,4 @@
-"""Upkeep of the dimensional model: the calendar, date keys and the grain of the fact table."""
+"""Upkeep of the dimensional model: the calendar, date keys, the grain of the fact table and clean dimensions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_attributes, days_from_to
 from tillhouse.functions.measures import money_sum
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.star import Dimension, Star
 from tillhouse.operators.windows import number_rows
 from tillhouse.schemas import FACT_GRAIN, FACT_SALES
+from tillhouse.session import pin
 
 
 def missing_calendar_days(calendar: DataFrame, years_ahead: int = 2) -> DataFrame:
@@ -21,7 +24,8 @@ def missing_calendar_days(calendar: DataFrame, years_ahead: int = 2) -> DataFram
     wanted = span.select(F.explode("days").alias("calendar_date"))
     missing = wanted.join(calendar.select(day).distinct(), "calendar_date", "left_anti")
     last_id = calendar.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
-    return number_rows(missing, "date_id").withColumns({"date_id": F.col("date_id") + last_id, **calendar_attributes(day)})
+    numbered = number_rows(pin(missing), "date_id")
+    return numbered.withColumns({"date_id": F.col("date_id") + last_id, **calendar_attributes(day)})
 
 
 def with_date_id(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -47,3 +51,21 @@ def consolidate_grain(facts: DataFrame) -> DataFrame:
             money_sum("total_amount").alias("total_amount"),
         )
     )
+
+
+def one_row_per_member(members: DataFrame, key: str) -> DataFrame:
+    """For each non-null id of a dimension, the version that most of its rows have; on a tie, the first in order."""
+    versions = members.dropna(subset=key).groupBy(*members.columns).agg(F.count("*").alias("_rows"))
+    return top_per_group(versions, [key], "_rows").select(*members.columns)
+
+
+def conform_dimension(star: Star, dimension: Dimension) -> DataFrame:
+    """A dimension with which reports neither repeat nor drop a sale that has a key.
+
+    It has :func:`one_row_per_member`, and a row of nulls with ``is_inferred`` set for each id that only sales know.
+    """
+    key = dimension.key
+    members = star.members(dimension)
+    known = one_row_per_member(members, key).withColumn("is_inferred", F.lit(False))
+    unknown = star.sales.select(key).dropna().distinct().join(members.select(key).distinct(), key, "left_anti")
+    return known.unionByName(unknown.withColumn("is_inferred", F.lit(True)), allowMissingColumns=True)

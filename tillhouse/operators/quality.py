@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
-from tillhouse.operators.joins import spread_join, stack
+from tillhouse.operators.joins import spread_join, stack, with_keys
 from tillhouse.operators.star import BRANCH, CUSTOMER, DIMENSIONS, PRODUCT, Dimension, Star
 from tillhouse.schemas import FACT_GRAIN
 
@@ -15,7 +15,8 @@ ARRIVAL_FLAGS = ["missing_sale_id", "unknown_customer", "unknown_product", "unkn
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
-    return stack(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    row_count = F.count("*").alias("row_count")
+    return stack(rows.agg(F.lit(name).alias("table_name"), row_count) for name, rows in tables.items())
 
 
 def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,6 +68,20 @@ def reconcile_revenue(star: Star) -> DataFrame:
     )
 
 
+def dimension_conflicts(star: Star) -> DataFrame:
+    """Each attribute on which the rows of one dimension id disagree, with its number of ``versions``, null included."""
+
+    def values(dimension: Dimension) -> DataFrame:
+        members = star.members(dimension).dropna(subset=dimension.key)
+        attributes = [F.col(name).cast("string").alias(name) for name in members.columns if name != dimension.key]
+        who = [F.lit(dimension.table).alias("dimension_name"), F.col(dimension.key).alias("member_id")]
+        repeated = with_keys(members, duplicates(members, [dimension.key]).select(dimension.key))
+        return repeated.select(*who, *attributes).unpivot(["dimension_name", "member_id"], None, "attribute", "value")
+
+    per_attribute = stack(map(values, DIMENSIONS)).groupBy("dimension_name", "member_id", "attribute")
+    return per_attribute.agg(F.count_distinct(F.struct("value")).alias("versions")).where(F.col("versions") > 1)
+
+
 def _known_keys(star: Star, dimension: Dimension) -> DataFrame:
     return star.members(dimension).select(dimension.key).distinct()
 

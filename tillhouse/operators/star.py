@@ -91,6 +91,15 @@ class Star:
             enriched = spread_join(enriched, members, dimension.key, keys_like=self.sales)
         return enriched
 
+    def enrich_weighted(self, attributes: dict[Dimension, Sequence[str]]) -> DataFrame:
+        """:meth:`enrich` for aggregates: members that repeat raise a sale's ``_weight`` and do not repeat the sale."""
+        enriched = self.sales.withColumn("_weight", F.lit(1))
+        for dimension, names in attributes.items():
+            members = self.members(dimension).groupBy(dimension.key, *names).agg(F.count("*").alias("_repeats"))
+            enriched = spread_join(enriched, members, dimension.key, keys_like=self.sales)
+            enriched = enriched.withColumn("_weight", F.col("_weight") * F.col("_repeats")).drop("_repeats")
+        return enriched
+
     def shared_totals(self, *dimensions: Dimension) -> AbstractContextManager:
         """A block in which all reports on one of ``dimensions`` share a single pass over the sales."""
         return cached(*map(self.totals, dimensions))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import INSERT, as_changes, change_sign
+from tillhouse.operators.changes import INSERT, as_changes, change_sign, signed
 from tillhouse.operators.joins import spread_join
 from tillhouse.sources.warehouse import Table
 
@@ -68,9 +68,8 @@ class MaterializedTotals:
         sign = change_sign()
         counters = [F.sum(sign).alias("row_count")]
         for name in self._sums:
-            value = F.col(name)
-            counters.append(F.sum(F.when(sign > 0, value).when(sign < 0, -value)).alias(name))
-            counters.append(F.sum(F.when(value.isNotNull(), sign)).alias(_values_of(name)))
+            counters.append(F.sum(signed(name)).alias(name))
+            counters.append(F.sum(F.when(F.col(name).isNotNull(), sign)).alias(_values_of(name)))
         if self._members is None:
             return self._without_empty_groups(changes.groupBy(*self._by).agg(*counters))
         key = self._members.columns[0]

@@ -25,6 +25,7 @@ from tillhouse.session import parallelism
 
 MIN_ROWS_PER_PIECE = 20_000
 SAMPLES_PER_PIECE = 100
+MAX_SAMPLES = 1_000_000
 
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -105,9 +106,8 @@ class _Slots:
 
     def get(self, figure: str) -> Column:
         """One figure of the slot that a row is in."""
-        figures = layout(
-            first_partition=IntegerType(), pieces=IntegerType(), rows=BIGINT, rows_before=BIGINT, sum_before=self.sum_type
-        )
+        small = IntegerType()
+        figures = layout(first_partition=small, pieces=small, rows=BIGINT, rows_before=BIGINT, sum_before=self.sum_type)
         return F.get(_array_literal(json.dumps(self._slots, default=str), figures), F.col("_slot"))[figure]
 
     def rows_in_earlier_pieces(self) -> Column:
@@ -150,7 +150,7 @@ def _with_slot(rows: DataFrame, order: Sequence[Column], size: int, ranges: int)
     keyed = rows.withColumn("_key", F.struct(*[part.alias(f"k{place}") for place, part in enumerate(parts)]))
     key = F.col("_key")
 
-    wanted = ranges * SAMPLES_PER_PIECE
+    wanted = min(ranges * SAMPLES_PER_PIECE, MAX_SAMPLES)
     sample = keyed.sample(min(1.0, wanted / size), seed=0).select(key).orderBy(key).limit(2 * wanted)
     keys = [row[0] for row in sample.select(F.to_json(key, _FULL_PRECISION)).collect()]
     points = list(dict.fromkeys(keys[len(keys) * place // ranges] for place in range(1, ranges)))

@@ -1,36 +1,23 @@
 """Look up the named queries, and the SQL that states their results."""
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import (
-    analytics,
-    branches,
-    customers,
-    food,
-    history,
-    jobs,
-    loading,
-    periods,
-    products,
-    quality,
-    sales,
-    statements,
-    streams,
-)
+from tillhouse import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (jobs, loading, statements, history, quality, food, sales, customers, products, branches, periods, streams, analytics)
-
 
 def named_queries() -> dict[str, Query]:
-    """Every function of ``(spark, data_dir)`` that a query module defines."""
+    """Every function of ``(spark, data_dir)`` that a query module of this package defines."""
+    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if module.name != "inputs"]
     return {
         name: function
-        for module in _MODULES
+        for module in (importlib.import_module(f"{plans.__name__}.{name}") for name in names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and inspect.getfullargspec(function).args[:2] == ["spark", "data_dir"]
     }

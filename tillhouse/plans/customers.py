@@ -137,3 +137,32 @@ MEMBERSHIP_SUMMARY_SQL = """
 def membership_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buying of each membership tier."""
     return customers.membership_summary(star_of(spark, data_dir, "fact_sales"))
+
+
+AVERAGE_SPENDING_SQL = f"""
+    SELECT count(*) AS buyers, sum(total_spending)::DOUBLE / nullif(count(total_spending), 0) AS average_spending
+    FROM {_SPENDING}
+"""
+
+
+def average_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the average buyer has spent."""
+    return customers.average_spending(star_of(spark, data_dir, "sales_history"))
+
+
+CUSTOMER_RETENTION_SQL = """
+    WITH bought AS (
+        SELECT *, date_trunc('month', min(sale_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+        FROM sales_history WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL
+    ), cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM bought GROUP BY ALL)
+    SELECT cohort_month, date_diff('month', cohort_month, sale_date)::INT AS months_since_first,
+           count(DISTINCT customer_id) AS active_customers, coalesce(sum(total_amount), 0)::DECIMAL(20, 2) AS revenue,
+           active_customers / any_value(cohort_size) AS retention
+    FROM bought JOIN cohorts USING (cohort_month)
+    GROUP BY cohort_month, months_since_first ORDER BY cohort_month, months_since_first
+"""
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time buyers come back in each later month."""
+    return customers.customer_retention(read_table(spark, data_dir, "sales_history"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.food_orders import ORDERS_SINCE
+from tillhouse.operators.ordering import largest_first
 from tillhouse.reports import food
+from tillhouse.reports.sales import total_revenue
 from tillhouse.sources.tables import read_table
 
 
@@ -76,3 +78,24 @@ FOOD_ORDERS_SINCE_SQL = """
 def food_orders_since(spark: SparkSession, data_dir: str, start: str = ORDERS_SINCE) -> DataFrame:
     """The food orders from a date on, with the customer's name, in time order."""
     return food.orders_since(*_orders_and("food_customers", spark, data_dir), start=start)
+
+
+FOOD_TOTAL_REVENUE_SQL = "SELECT sum(total_amount)::DECIMAL(20, 2) AS total_revenue FROM food_orders"
+
+
+def food_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of all food orders."""
+    return total_revenue(read_table(spark, data_dir, "food_orders"))
+
+
+FOOD_CUSTOMER_SALES_SQL = """
+    SELECT customer_id, first_name || ' ' || last_name AS customer_name,
+           sum(total_amount)::DECIMAL(20, 2) AS total_amount_spent
+    FROM food_orders JOIN food_customers USING (customer_id)
+    GROUP BY customer_id, first_name, last_name ORDER BY total_amount_spent DESC
+"""
+
+
+def food_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each food customer has spent, under their full name, biggest spender first."""
+    return largest_first(food.customer_sales(*_orders_and("food_customers", spark, data_dir)), "total_amount_spent")

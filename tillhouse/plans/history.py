@@ -23,20 +23,20 @@ def state_sql(batches: str = "true", added: str = "INSERT", removed: str = "DELE
     )"""
 
 
-def _changes_after(spark: SparkSession, folder: str, batch_no: int) -> DataFrame:
-    return read_table(spark, folder, "sales_changes").where(F.col("batch_no") > batch_no)
+def _changes_after(batch_no: int, spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sales_changes").where(F.col("batch_no") > batch_no)
 
 
 CHANGE_INSERTS_SQL = f"""
     SELECT *, 'INSERT' AS change_action,
-           coalesce(sale_id IN (SELECT sale_id FROM {state_sql("batch_no > 1", "DELETE", "INSERT")}), false) AS is_update
+           (sale_id IN (SELECT sale_id FROM {state_sql("batch_no > 1", "DELETE", "INSERT")})) IS TRUE AS is_update
     FROM {state_sql("batch_no > 1")}
 """
 
 
 def change_inserts(spark: SparkSession, data_dir: str, after_batch: int = 1) -> DataFrame:
     """The rows that are new since a batch, new versions included. Their number is stored as ``new_records``."""
-    net = changes.NetChanges(_changes_after(spark, data_dir, after_batch), SALE_COLUMNS, "sale_id")
+    net = changes.NetChanges(_changes_after(after_batch, spark, data_dir), SALE_COLUMNS, "sale_id")
     new_warehouse(spark).table("report_new_records").create(net.new_records())
     return net.inserts()
 
@@ -46,7 +46,7 @@ CHANGE_COUNT_SQL = f"SELECT count(*) AS new_records FROM {state_sql('batch_no >
 
 def change_count(spark: SparkSession, data_dir: str, after_batch: int = 1) -> DataFrame:
     """The number of rows that are new since a batch."""
-    return changes.count_gained(changes.balances(_changes_after(spark, data_dir, after_batch), SALE_COLUMNS))
+    return changes.count_gained(changes.balances(_changes_after(after_batch, spark, data_dir), SALE_COLUMNS))
 
 
 TABLE_BEFORE_SQL = f"FROM {state_sql('batch_no < 20')}"
@@ -112,3 +112,19 @@ SALE_VERSIONS_SQL = f"""
 def sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every sale, with the batches between which the table held it."""
     return changes.row_versions(read_table(spark, data_dir, "sales_changes"), SALE_COLUMNS)
+
+
+TABLE_GROWTH_SQL = f"""
+    SELECT *, (sum(net_revenue) OVER (ORDER BY batch_no))::DECIMAL(20, 2) AS revenue_after
+    FROM (
+        SELECT batch_no, sum({CHANGE_SIGN})::BIGINT AS net_rows,
+               coalesce(sum({CHANGE_SIGN} * total_amount), 0)::DECIMAL(20, 2) AS net_revenue
+        FROM sales_changes GROUP BY batch_no
+    )
+    ORDER BY batch_no
+"""
+
+
+def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch did to the rows and revenue of the sales table, which shows a mistaken delete at a glance."""
+    return changes.table_growth(read_table(spark, data_dir, "sales_changes"))

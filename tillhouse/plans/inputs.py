@@ -29,7 +29,7 @@ def stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_folder(spark, "warehouse").url)
 
 
 def stored_sales(spark: SparkSession, data_dir: str) -> LoggedTable:
@@ -49,6 +49,6 @@ def uploads_of(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> Dat
 
 def new_stage(uploads: DataFrame, lines_per_part: int | None = LINES_PER_PART) -> str:
     """A fresh stage that holds ``uploads`` as files."""
-    stage = scratch_folder(uploads.sparkSession, "stage")
+    stage = scratch_folder(uploads.sparkSession, "stage").url
     unpack_lines(uploads, stage, lines_per_part)
     return stage

@@ -4,31 +4,32 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import daily_load, dimensional_model, food_orders, incremental_warehouse, retail_reporting, star_schema
+from tillhouse.jobs import (
+    daily_load,
+    dimensional_model,
+    food_orders,
+    incremental_warehouse,
+    retail_reporting,
+    star_schema,
+)
+from tillhouse.plans.food import FOOD_CUSTOMER_SALES_SQL
 from tillhouse.plans.inputs import new_stage, new_warehouse, uploads_of
 from tillhouse.plans.loading import accepted_records_sql, good_records_sql
 from tillhouse.plans.periods import DAILY_TREND_SQL
 from tillhouse.plans.sales import SALES_DETAIL_SQL
 from tillhouse.plans.statements import merged_sql
-from tillhouse.session import scratch_folder
 from tillhouse.sources.tables import read_table, table_path
 
 
 def _run(job: ModuleType, spark: SparkSession, data_dir: str) -> DataFrame:
-    return job.run(spark, new_stage(uploads_of(spark, data_dir, job.FEEDS)), scratch_folder(spark, "warehouse"))
+    return job.run(spark, new_stage(uploads_of(spark, data_dir, job.FEEDS)), new_warehouse(spark).url)
 
 
 def _loaded_sql(job: ModuleType, records_sql=accepted_records_sql) -> str:
     return "WITH " + ", ".join(f"{feed.table} AS {records_sql(feed)}" for feed in job.FEEDS)
 
 
-FOOD_ORDERS_JOB_SQL = f"""
-    {_loaded_sql(food_orders)}
-    SELECT customer_id, first_name || ' ' || last_name AS customer_name,
-           sum(total_amount)::DECIMAL(20, 2) AS total_amount_spent
-    FROM food_orders JOIN food_customers USING (customer_id)
-    GROUP BY customer_id, first_name, last_name ORDER BY total_amount_spent DESC
-"""
+FOOD_ORDERS_JOB_SQL = f"{_loaded_sql(food_orders)} {FOOD_CUSTOMER_SALES_SQL}"
 
 
 def food_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ STAR_SCHEMA_JOB_SQL = _loaded_sql(star_schema) + " UNION ALL ".join(
            sum(quantity)::BIGINT AS units_sold, sum(total_amount)::DECIMAL(20, 2) AS revenue
     FROM fact_sales JOIN dim_{name} USING ({name}_id) GROUP BY {column}
     """
-    for name, column in [("customer", "membership"), ("product", "category"), ("branch", "region"), ("date", "calendar_date")]
+    for name, column in dict(customer="membership", product="category", branch="region", date="calendar_date").items()
 )
 
 

@@ -12,10 +12,10 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.inputs import new_stage, new_warehouse, uploads_of
 from tillhouse.session import run_together
 from tillhouse.sources import feeds
+from tillhouse.sources import stage as staging
 from tillhouse.sources.csv import fit_by_column, read_csv
 from tillhouse.sources.feeds import ALL_FEEDS, Feed
 from tillhouse.sources.loader import Mode, OnError, load_feed
-from tillhouse.sources.stage import list_stage, unpack_lines
 from tillhouse.sources.tables import read_table, table_path
 
 
@@ -70,7 +70,7 @@ def accepted_records_sql(feed: Feed) -> str:
     return f"(FROM {typed_records_sql(feed)} QUALIFY count(reject_reason) OVER (PARTITION BY file_name) = 0)"
 
 
-STAGED_FILES_SQL = """
+LIST_STAGE_SQL = """
     SELECT folder, file_name, strlen(content) AS size_bytes, md5(content) AS md5
     FROM (
         SELECT folder, file_name, string_agg(line_text || chr(13) || chr(10), '' ORDER BY line_no) AS content
@@ -79,9 +79,20 @@ STAGED_FILES_SQL = """
 """
 
 
-def staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in the stage with its size and checksum."""
-    return list_stage(spark, new_stage(read_table(spark, data_dir, "stage_lines"), lines_per_part=None))
+    return staging.list_stage(spark, new_stage(read_table(spark, data_dir, "stage_lines"), lines_per_part=None))
+
+
+RESENT_FILES_SQL = f"""
+    SELECT folder, file_name, min(file_name) OVER (PARTITION BY folder, md5) AS original_name, size_bytes
+    FROM ({LIST_STAGE_SQL}) QUALIFY file_name > original_name
+"""
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that repeat an earlier file under a new name, and so would be loaded twice."""
+    return staging.resent_files(list_stage(spark, data_dir))
 
 
 CSV_DIALECT_SQL = f"""
@@ -127,10 +138,11 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_ALL_RECORDS = " UNION ALL ".join(
+    f"SELECT folder, file_name, line_no, reject_reason FROM {typed_records_sql(feed)}" for feed in ALL_FEEDS
+)
 LOAD_CSV_SQL = f"""
-    WITH records AS (
-        {" UNION ALL ".join(f"SELECT folder, file_name, line_no, reject_reason FROM {typed_records_sql(f)}" for f in ALL_FEEDS)}
-    )
+    WITH records AS ({_ALL_RECORDS})
     SELECT folder, file_name, if(count(reject_reason) = 0, 'LOADED', 'LOAD_FAILED') AS status,
            count(line_no) AS rows_parsed, if(count(reject_reason) = 0, count(line_no), 0) AS rows_loaded,
            count(reject_reason) AS errors_seen, min(line_no) FILTER (reject_reason IS NOT NULL) AS first_error_line
@@ -180,7 +192,7 @@ def load_new_files(spark: SparkSession, data_dir: str, first_run_day: str = "202
     is_early = F.col("file_name") < first_run_day
     warehouse, stage = new_warehouse(spark), new_stage(uploads.where(is_early))
     runs = [load_feed(warehouse, stage, feeds.NEW_SALES)]
-    unpack_lines(uploads.where(~is_early), stage)
+    staging.unpack_lines(uploads.where(~is_early), stage)
     runs += [load_feed(warehouse, stage, feeds.NEW_SALES), load_feed(warehouse, stage, feeds.NEW_SALES)]
     return stack(
         run.files.select(F.lit(run_no).alias("run_no"), "file_name", "status", "rows_loaded")
@@ -206,7 +218,9 @@ def load_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(feed.table)
 
 
-REPLACE_TABLE_SQL = f"SELECT product_id, product_name, category, brand, price FROM {accepted_records_sql(feeds.PRODUCTS)}"
+REPLACE_TABLE_SQL = f"""
+    SELECT product_id, product_name, category, brand, price FROM {accepted_records_sql(feeds.PRODUCTS)}
+"""
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:

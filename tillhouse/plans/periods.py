@@ -79,3 +79,21 @@ DAILY_WEEKDAY_TREND_SQL = """
 def daily_weekday_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, units and revenue per day, with its weekday and weekend flag."""
     return periods.daily_weekday_trend(star_of(spark, data_dir, "fact_sales"))
+
+
+REGIONAL_GROWTH_SQL = """
+    WITH quarters AS (
+        SELECT region, year_no, quarter_name, sum(total_amount)::DECIMAL(20, 2) AS revenue
+        FROM fact_sales JOIN dim_branch USING (branch_id) JOIN dim_date USING (date_id) GROUP BY ALL
+    )
+    SELECT later.*, earlier.revenue AS year_before,
+           (later.revenue - earlier.revenue)::DOUBLE / nullif(abs(earlier.revenue), 0)::DOUBLE AS growth
+    FROM quarters AS later LEFT JOIN quarters AS earlier
+        ON earlier.year_no = later.year_no - 1 AND earlier.region IS NOT DISTINCT FROM later.region
+        AND earlier.quarter_name IS NOT DISTINCT FROM later.quarter_name
+"""
+
+
+def regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's quarterly revenue against the same quarter of the year before."""
+    return periods.regional_growth(star_of(spark, data_dir, "fact_sales"))

@@ -16,14 +16,15 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_revenue(star_of(spark, data_dir, "sales_history"))
 
 
-BEST_SELLERS_SQL = """
-    SELECT product_id, product_name, sum(quantity)::BIGINT AS quantity_sold, sum(total_amount)::DECIMAL(20, 2) AS revenue
+TOP_PRODUCTS_SQL = """
+    SELECT product_id, product_name, sum(quantity)::BIGINT AS quantity_sold,
+           sum(total_amount)::DECIMAL(20, 2) AS revenue
     FROM sales_history JOIN dim_product USING (product_id)
     GROUP BY ALL ORDER BY revenue DESC, product_id, product_name LIMIT 5
 """
 
 
-def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the greatest revenue in the sales history."""
     return products.best_sellers(star_of(spark, data_dir, "sales_history"), 5)
 
@@ -98,3 +99,36 @@ CATEGORY_SUMMARY_SQL = """
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold, units and revenue per category."""
     return products.category_summary(star_of(spark, data_dir, "fact_sales"))
+
+
+PRICE_VARIANCE_SQL = """
+    WITH products AS (
+        SELECT product_id, category, price FROM dim_product GROUP BY product_id, category, price
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, category, price) = 1
+    )
+    SELECT category, sum(quantity)::BIGINT AS units_sold, sum(quantity * price)::DECIMAL(20, 2) AS list_revenue,
+           sum(total_amount)::DECIMAL(20, 2) AS revenue,
+           sum(quantity * price - total_amount)::DECIMAL(20, 2) AS discount
+    FROM fact_sales JOIN products USING (product_id)
+    WHERE quantity * price - total_amount IS NOT NULL GROUP BY ALL ORDER BY discount DESC
+"""
+
+
+def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category's revenue falls short of its list prices."""
+    return products.price_variance(star_of(spark, data_dir, "fact_sales"))
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+    SELECT product_id, revenue,
+           (sum(revenue) OVER (ORDER BY revenue DESC, product_id))::DECIMAL(20, 2) AS running_revenue,
+           CASE WHEN running_revenue - revenue < 0.80 * sum(revenue) OVER () THEN 'A'
+                WHEN running_revenue - revenue < 0.95 * sum(revenue) OVER () THEN 'B' ELSE 'C' END AS abc_class
+    FROM (SELECT product_id, sum(total_amount)::DECIMAL(20, 2) AS revenue FROM fact_sales GROUP BY ALL)
+    WHERE product_id IS NOT NULL AND revenue > 0 ORDER BY revenue DESC, product_id
+"""
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that bring the first 80% of revenue (A), the next 15% (B) and the rest (C)."""
+    return products.abc_classes(star_of(spark, data_dir, "fact_sales"))

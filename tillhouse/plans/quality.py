@@ -10,12 +10,14 @@ from tillhouse.operators.ordering import sort_rows
 from tillhouse.operators.star import CUSTOMER, DIMENSIONS, PRODUCT
 from tillhouse.plans.inputs import new_warehouse, star_of, stored_sales
 from tillhouse.plans.statements import MERGE_UPSERT_SQL, merged_sql
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import read_table, table_path, table_schema
 
 _COUNTED = ["dim_customer", "dim_product", "dim_branch", "dim_date", "fact_sales", "sales_history", "new_sales"]
 _DATE_IDS = "(SELECT calendar_date AS sale_date, min(date_id) AS date_id FROM dim_date GROUP BY ALL)"
 
-ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _COUNTED)
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _COUNTED
+)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,9 @@ _VALID_ARRIVALS = f"""(
     SEMI JOIN dim_branch USING (branch_id)
     WHERE sale_id IS NOT NULL AND date_id IS NOT NULL
 )"""
-VALIDATED_FACT_MERGE_SQL = f"SELECT * EXCLUDE (arrival_id, arrived_at) FROM ({merged_sql('fact_sales', _VALID_ARRIVALS)})"
+VALIDATED_FACT_MERGE_SQL = f"""
+    SELECT * EXCLUDE (arrival_id, arrived_at) FROM ({merged_sql("fact_sales", _VALID_ARRIVALS)})
+"""
 
 
 def validated_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,3 +183,35 @@ def consolidate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, stored with one row per customer, product, branch and date."""
     facts = read_table(spark, data_dir, "fact_sales")
     return new_warehouse(spark).table("fact_sales").create(modelling.consolidate_grain(facts))
+
+
+DIMENSION_CONFLICTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{d.table}' AS dimension_name, {d.key} AS member_id, '{attribute}' AS attribute, count(*) AS versions
+    FROM (SELECT DISTINCT {d.key}, {attribute} FROM {d.table})
+    WHERE {d.key} IS NOT NULL GROUP BY {d.key} HAVING versions > 1
+    """
+    for d in DIMENSIONS
+    for attribute in table_schema(d.table).names[1:]
+)
+
+
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, products, branches and dates whose rows contradict each other, and in which attribute."""
+    return quality.dimension_conflicts(star_of(spark, data_dir, "fact_sales"))
+
+
+CONFORMED_CUSTOMERS_SQL = """
+    SELECT * EXCLUDE (copies), false AS is_inferred
+    FROM (SELECT *, count(*) AS copies FROM dim_customer WHERE customer_id IS NOT NULL GROUP BY ALL)
+    QUALIFY 1 = rank() OVER (PARTITION BY customer_id ORDER BY copies DESC, customer_name, city, state, membership)
+    UNION ALL BY NAME
+    SELECT DISTINCT customer_id, true AS is_inferred
+    FROM fact_sales ANTI JOIN dim_customer USING (customer_id) WHERE customer_id IS NOT NULL
+"""
+
+
+def conformed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension, stored with exactly one row for every customer that it or the fact table knows."""
+    conformed = modelling.conform_dimension(star_of(spark, data_dir, "fact_sales"), CUSTOMER)
+    return new_warehouse(spark).table(CUSTOMER.table).create(conformed)

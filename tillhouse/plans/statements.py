@@ -1,12 +1,16 @@
 """Queries that change the sales table, and the views and totals that follow those changes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.incremental_warehouse import PROBE_SALE
 from tillhouse.operators.merge import merge, merge_changes
 from tillhouse.operators.ordering import largest_first
 from tillhouse.plans.inputs import new_warehouse, stored_sales
-from tillhouse.reports.views import CustomerTotals, publish_customer_revenue
+from tillhouse.reports import periods
+from tillhouse.reports.views import BranchTotals, CustomerTotals, publish_customer_revenue
 from tillhouse.schemas import ARRIVAL_ORDER
 from tillhouse.sources.tables import read_table, table_path
 
@@ -45,6 +49,16 @@ def insert_select(spark: SparkSession, data_dir: str, sale_id: int = 10) -> Data
     return sales.read()
 
 
+INSERT_VALUES_SQL = "FROM sales_history UNION ALL SELECT 999, 1, 101, 1, 1, DATE '2026-07-15', 60000::DECIMAL(10, 2)"
+
+
+def insert_values(spark: SparkSession, data_dir: str, values: Mapping[str, object] = PROBE_SALE) -> DataFrame:
+    """The sales table after entering one sale by hand, its values converted to the types of their columns."""
+    sales = stored_sales(spark, data_dir)
+    sales.insert_values(values)
+    return sales.read()
+
+
 DELETE_WHERE_SQL = "FROM sales_history WHERE sale_id IS DISTINCT FROM 10"
 
 
@@ -72,6 +86,28 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_changes(sales, arrivals, "sale_id", ARRIVAL_ORDER)
 
 
+RESTATED_REVENUE_SQL = f"""
+    SELECT date_trunc('month', sale_date)::DATE AS sales_month,
+           coalesce(sum(earlier), 0)::DECIMAL(20, 2) AS revenue_before,
+           coalesce(sum(added), 0)::DECIMAL(20, 2) AS new_revenue,
+           (coalesce(sum(later), 0) - revenue_before - new_revenue)::DECIMAL(20, 2) AS corrections,
+           coalesce(sum(later), 0)::DECIMAL(20, 2) AS revenue_after
+    FROM (
+        SELECT sale_date, total_amount AS earlier FROM sales_history
+        UNION ALL BY NAME SELECT sale_date, total_amount AS later FROM ({MERGE_UPSERT_SQL})
+        UNION ALL BY NAME
+        SELECT sale_date, total_amount AS added
+        FROM (FROM ({MERGE_UPSERT_SQL}) EXCEPT ALL FROM sales_history) ANTI JOIN sales_history USING (sale_id)
+    )
+    GROUP BY sales_month ORDER BY sales_month
+"""
+
+
+def restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue before and after merging the new sales, with the part that corrections restate."""
+    return periods.restated_revenue(read_table(spark, data_dir, "sales_history"), change_feed(spark, data_dir))
+
+
 CUSTOMER_REVENUE_VIEW_SQL = f"""
     SELECT customer_id, customer_name, membership, sum(total_amount)::DECIMAL(20, 2) AS total_revenue
     FROM ({MERGE_UPSERT_SQL}) JOIN dim_customer USING (customer_id)
@@ -97,8 +133,25 @@ MATERIALIZED_CUSTOMER_TOTALS_SQL = f"""
 
 def materialized_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored spending per customer, refreshed from only the rows that merging the new sales changes."""
+    return _refreshed_by_merge(CustomerTotals, "dim_customer", spark, data_dir)
+
+
+MATERIALIZED_BRANCH_REVENUE_SQL = f"""
+    SELECT branch_id, branch_name, state, sum(total_amount)::DECIMAL(20, 2) AS total_revenue
+    FROM ({MERGE_UPSERT_SQL}) JOIN dim_branch USING (branch_id) GROUP BY ALL
+"""
+
+
+def materialized_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored revenue per branch, refreshed from only the rows that merging the new sales changes."""
+    return _refreshed_by_merge(BranchTotals, "dim_branch", spark, data_dir)
+
+
+def _refreshed_by_merge(
+    view: type[CustomerTotals | BranchTotals], dimension: str, spark: SparkSession, data_dir: str
+) -> DataFrame:
     sales = stored_sales(spark, data_dir)
-    totals = CustomerTotals(sales.warehouse, read_table(spark, data_dir, "dim_customer"))
+    totals = view(sales.warehouse, read_table(spark, data_dir, dimension))
     totals.rebuild(sales.read())
     totals.refresh(sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER).changes)
     return totals.read()

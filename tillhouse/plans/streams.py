@@ -27,7 +27,7 @@ def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = read_table(spark, data_dir, "new_sales")
     run_day = next_run_day(F.col("arrived_at"), RUN_HOUR_UTC)
     is_backlog = run_day < arrivals.agg(F.max(run_day)).scalar()
-    inbox = scratch_folder(spark, "inbox")
+    inbox = scratch_folder(spark, "inbox").url
     load = DailySalesLoad(new_warehouse(spark), table_path(data_dir, "sales_history"))
     for delivery in (is_backlog, ~is_backlog):
         arrivals.where(delivery).write.mode("append").parquet(inbox)
@@ -91,7 +91,8 @@ STREAM_DAILY_REVENUE_SQL = """
            sum(total_amount)::DECIMAL(20, 2) AS revenue
     FROM (
         FROM new_sales
-        QUALIFY sale_id IS NULL OR row_number() OVER (PARTITION BY sale_id ORDER BY arrived_at DESC, arrival_id DESC) = 1
+        QUALIFY sale_id IS NULL
+            OR row_number() OVER (PARTITION BY sale_id ORDER BY arrived_at DESC, arrival_id DESC) = 1
     )
     GROUP BY ALL
 """

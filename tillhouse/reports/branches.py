@@ -58,7 +58,11 @@ def branch_dashboard(star: Star) -> DataFrame:
 def state_revenue(star: Star) -> DataFrame:
     """Selling branches, units and revenue per state."""
     report = star.summarize(
-        BRANCH, ["state"], total_branches=F.count_distinct("branch_id"), total_units_sold=units(), total_revenue=revenue()
+        BRANCH,
+        ["state"],
+        total_branches=F.count_distinct("branch_id"),
+        total_units_sold=units(),
+        total_revenue=revenue(),
     )
     return largest_first(report, "total_revenue")
 

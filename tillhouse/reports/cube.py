@@ -20,20 +20,20 @@ _TOTALS = ["_transactions", "_units", "_revenue"]
 def sales_cube(star: Star) -> DataFrame:
     """Buyers, transactions, units and revenue per group. ``rolled_up`` has one bit for each axis left out."""
     cells = (
-        star.enrich({DATE: ["year_no"], BRANCH: ["region"], PRODUCT: ["category"]})
+        star.enrich_weighted({DATE: ["year_no"], BRANCH: ["region"], PRODUCT: ["category"]})
         .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", *_SALE_AXES)
+        .groupBy("customer_id", *_SALE_AXES, "_weight")
         .agg(*partial_totals("sale_id"))
     )
     marks = _marks()
     totals = (
         cells.withColumns(marks)
         .join(_tiers(star.members(CUSTOMER)), "customer_id")
-        .groupBy(*_SALE_AXES, "membership", "_is_first_tier", "_copies")
+        .groupBy(*_SALE_AXES, "membership", "_is_first_tier", "_weight", "_repeats")
         .agg(*[F.sum(name).alias(name) for name in (*marks, *_TOTALS)])
     )
 
-    copies, rolled_up = F.col("_copies"), F.grouping_id().cast("int")
+    copies, rolled_up = F.col("_weight") * F.col("_repeats"), F.grouping_id().cast("int")
     # Once membership is rolled up as well, a customer who is in several tiers counts in the first only.
     buyers = [F.sum(mark) for name in sorted(marks) for mark in (name, F.when(F.col("_is_first_tier"), F.col(name)))]
     cube = totals.cube(*_SALE_AXES, "membership").agg(
@@ -68,5 +68,5 @@ def _marks() -> dict[str, Column]:
 def _tiers(customers: DataFrame) -> DataFrame:
     """Each customer's distinct memberships, with how many rows of the dimension say so."""
     in_order = Window.partitionBy("customer_id").orderBy("membership")
-    tiers = customers.groupBy("customer_id", "membership").agg(F.count("*").alias("_copies"))
+    tiers = customers.groupBy("customer_id", "membership").agg(F.count("*").alias("_repeats"))
     return tiers.withColumn("_is_first_tier", F.row_number().over(in_order) == 1)

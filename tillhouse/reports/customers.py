@@ -1,11 +1,11 @@
 """Reports on who buys."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import mean_amount, money_sum_or_zero, revenue, transactions, units
-from tillhouse.operators.ordering import largest_first, top_k
+from tillhouse.operators.ordering import largest_first, sort_rows, top_k
 from tillhouse.operators.star import CUSTOMER, Star
 from tillhouse.operators.windows import above_average, rank_by
 from tillhouse.schemas import MONEY_TOTAL
@@ -33,6 +33,12 @@ def rank_customers(star: Star) -> DataFrame:
     return rank_by(pin(_spending(star)), "total_spending", "customer_rank")
 
 
+def average_spending(star: Star) -> DataFrame:
+    """The number of buyers and the unrounded mean of what they spent."""
+    mean = F.try_divide(F.sum("total_spending").cast("double"), F.count("total_spending"))
+    return _spending(star).agg(F.count("*").alias("buyers"), mean.alias("average_spending"))
+
+
 def above_average_customers(star: Star) -> DataFrame:
     """The buyers who spent more than the average buyer."""
     return largest_first(above_average(_spending(star), "total_spending"), "total_spending")
@@ -81,15 +87,38 @@ def purchase_frequency(star: Star) -> DataFrame:
 
 def customer_purchase_trend(sales: DataFrame) -> DataFrame:
     """Each customer's months with a purchase, compared with the calendar month before."""
-    monthly = (
-        sales.dropna(subset=["customer_id", "sale_date"])
-        .groupBy("customer_id", month_start("sale_date").alias("sales_month"))
-        .agg(F.count("sale_id").alias("transactions"), money_sum_or_zero("total_amount").alias("revenue"))
-    )
     by_month = Window.partitionBy("customer_id").orderBy("sales_month")
-    month_count = F.year("sales_month") * 12 + F.month("sales_month")
+    month_count = _month_count("sales_month")
     gap = month_count - F.lag(month_count).over(by_month)
     month_before = F.when(gap == 1, F.lag("revenue").over(by_month)).when(gap > 1, 0)
-    return monthly.withColumns(
+    return _customer_months(sales).withColumns(
         {"revenue_change": (F.col("revenue") - month_before).cast(MONEY_TOTAL), "months_since_last": gap}
     )
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """For each month's first-time buyers, how many of them bought, and for how much, in each month since."""
+    cohort = F.min("sales_month").over(Window.partitionBy("customer_id"))
+    months_since = _month_count("sales_month") - _month_count("cohort_month")
+    active = (
+        _customer_months(sales)
+        .withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", months_since.alias("months_since_first"))
+        .agg(F.count("*").alias("active_customers"), money_sum_or_zero("revenue").alias("revenue"))
+    )
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    report = active.withColumn("retention", F.col("active_customers") / cohort_size)
+    return sort_rows(report, "cohort_month", "months_since_first")
+
+
+def _customer_months(sales: DataFrame) -> DataFrame:
+    """One row per customer and month with a purchase, so that a window over a customer stays small."""
+    return (
+        sales.dropna(subset=["customer_id", "sale_date"])
+        .groupBy("customer_id", month_start("sale_date").alias("sales_month"))
+        .agg(F.count("sale_id").alias("transactions"), money_sum_or_zero("total_amount").alias("revenue"))
+    )
+
+
+def _month_count(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)

@@ -48,7 +48,8 @@ def orders_per_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def category_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue per menu category."""
-    report = summarize(key_totals(orders, "food_id", "order_id"), items, "food_id", ["category"], total_revenue=revenue())
+    totals = key_totals(orders, "food_id", "order_id")
+    report = summarize(totals, items, "food_id", ["category"], total_revenue=revenue())
     return largest_first(report, "total_revenue")
 
 
@@ -67,7 +68,6 @@ def orders_since(orders: DataFrame, customers: DataFrame, start: str | date | da
     """The orders placed at or after ``start``, with the customer's name, in time order. A date means its midnight."""
     recent = orders.where(F.col("order_date") >= literal(str(start), orders.schema["order_date"].dataType))
     shown = ["order_date", "status", "total_amount"]
-    named = spread_join(
-        recent.select("customer_id", "order_id", *shown), customers.select("customer_id", customer_name()), "customer_id"
-    )
+    names = customers.select("customer_id", customer_name())
+    named = spread_join(recent.select("customer_id", "order_id", *shown), names, "customer_id")
     return sort_rows(named.select("order_id", "customer_name", *shown), "order_date")

@@ -1,12 +1,14 @@
 """Reports on when sales are made. Periods without sales are absent, and months come in calendar order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_start
-from tillhouse.functions.measures import money_sum, revenue, transactions, units
+from tillhouse.functions.measures import money_sum, money_sum_or_zero, revenue, transactions, units
+from tillhouse.operators.changes import signed
 from tillhouse.operators.ordering import sort_rows
-from tillhouse.operators.star import DATE, Star
+from tillhouse.operators.star import BRANCH, DATE, Star
+from tillhouse.schemas import MONEY_TOTAL
 
 
 def _by_month(report: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ def calendar_revenue(star: Star) -> DataFrame:
 
 def monthly_sales(star: Star) -> DataFrame:
     """Units and revenue per month."""
-    return _by_month(star.summarize(DATE, ["year_no", "month_name"], total_units_sold=units(), monthly_revenue=revenue()))
+    report = star.summarize(DATE, ["year_no", "month_name"], total_units_sold=units(), monthly_revenue=revenue())
+    return _by_month(report)
 
 
 def quarterly_sales(star: Star) -> DataFrame:
@@ -49,3 +52,38 @@ def daily_weekday_trend(star: Star) -> DataFrame:
         DATE, by, daily_transactions=transactions(), total_units_sold=units(), daily_revenue=revenue()
     )
     return sort_rows(report, *by)
+
+
+def restated_revenue(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """What some changes to dated sales do to each month's revenue, split into new sales and corrections."""
+    amount = signed("total_amount")
+    moves = changes.select(
+        "sale_date",
+        F.when(~F.col("is_update"), amount).alias("new_revenue"),
+        F.when(F.col("is_update"), amount).alias("corrections"),
+    )
+    before = sales.select("sale_date", F.col("total_amount").alias("revenue_before"))
+    parts = ["revenue_before", "new_revenue", "corrections"]
+    months = (
+        before.unionByName(moves, allowMissingColumns=True)
+        .groupBy(month_start("sale_date").alias("sales_month"))
+        .agg(*[money_sum_or_zero(part).alias(part) for part in parts])
+    )
+    return sort_rows(months.withColumn("revenue_after", sum(map(F.col, parts)).cast(MONEY_TOTAL)), "sales_month")
+
+
+def regional_growth(star: Star) -> DataFrame:
+    """Each region's revenue per quarter beside the same quarter a year earlier, and the ``growth`` as a share."""
+    daily = star.sales.groupBy(BRANCH.key, DATE.key).agg(F.sum("total_amount").alias("_revenue"))
+    quarters = (
+        Star(daily, star.read)
+        .enrich_weighted({BRANCH: ["region"], DATE: ["year_no", "quarter_name"]})
+        .groupBy("region", "year_no", "quarter_name")
+        .agg(money_sum(F.col("_revenue") * F.col("_weight")).alias("revenue"))
+    )
+    by_year = Window.partitionBy("region", "quarter_name").orderBy("year_no")
+    year_before = F.when(F.lag("year_no").over(by_year) == F.col("year_no") - 1, F.lag("revenue").over(by_year))
+    gain, base = F.col("revenue") - F.col("year_before"), F.abs("year_before")
+    compared = quarters.withColumn("year_before", year_before)
+    compared = compared.withColumn("growth", F.try_divide(gain.cast("double"), base.cast("double")))
+    return sort_rows(compared, "region", "year_no", "quarter_name")

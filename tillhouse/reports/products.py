@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import revenue, units
+from tillhouse.functions.measures import money_sum, revenue, units
+from tillhouse.operators.modelling import one_row_per_member
 from tillhouse.operators.ordering import largest_first, top_k, top_per_group
-from tillhouse.operators.star import PRODUCT, Star
+from tillhouse.operators.star import PRODUCT, Star, key_totals
+from tillhouse.operators.windows import running_total
+from tillhouse.schemas import MONEY_TOTAL
+from tillhouse.session import pin
 
 _WHAT = ["product_id", "product_name"]
 
@@ -60,3 +64,42 @@ def top_product_per_category(star: Star) -> DataFrame:
     """The product name with the greatest revenue in each category."""
     by_name = star.summarize(PRODUCT, ["category", "product_name"], total_revenue=revenue())
     return top_per_group(by_name, ["category"], "total_revenue").drop("place")
+
+
+def price_variance(star: Star) -> DataFrame:
+    """What each category's sales would have brought at list price, what was charged, and the ``discount`` between.
+
+    Only sales with a quantity, an amount and a product that has a price count, each once.
+    """
+    totals = key_totals(star.sales.dropna(subset=["quantity", "total_amount"]), PRODUCT.key)
+    products = one_row_per_member(star.members(PRODUCT).select(PRODUCT.key, "category", "price"), PRODUCT.key)
+    at_list_price = money_sum(F.col("_units") * F.col("price"))
+    report = (
+        totals.join(products.dropna(subset="price"), PRODUCT.key)
+        .groupBy("category")
+        .agg(
+            units().alias("units_sold"),
+            at_list_price.alias("list_revenue"),
+            revenue().alias("revenue"),
+            (at_list_price - revenue()).cast(MONEY_TOTAL).alias("discount"),
+        )
+    )
+    return largest_first(report, "discount")
+
+
+def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """The products that earn something, best first, in the classes of a Pareto analysis.
+
+    Class A are the fewest products that bring ``a_percent`` of that revenue, B those that take it to ``b_percent``,
+    and C the rest. Products are known by id, whether or not the dimension has them.
+    """
+    earners = pin(star.totals(PRODUCT).select(PRODUCT.key, F.col("_revenue").alias("revenue")).where("revenue > 0"))
+    running = running_total(earners.select((-F.col("revenue")).alias("_best_first"), "*"), "revenue", "_running")
+    percent_before, whole = (F.col("_running") - F.col("revenue")) * 100, earners.agg(F.sum("revenue")).scalar()
+    abc_class = F.when(percent_before < whole * a_percent, "A").when(percent_before < whole * b_percent, "B")
+    return running.select(
+        PRODUCT.key,
+        "revenue",
+        F.col("_running").cast(MONEY_TOTAL).alias("running_revenue"),
+        abc_class.otherwise("C").alias("abc_class"),
+    )

@@ -53,7 +53,8 @@ def sales_leaders(star: Star, customers: int = 5, products: int = 5, branches: i
     def board(dimension: Dimension, length: int) -> DataFrame:
         by = [dimension.key, f"{dimension.name}_name"]
         leaders = top_k(star.summarize(dimension, by, quantity_sold=units(), revenue=revenue()), "revenue", length)
-        return leaders.toDF("member_id", "member_name", "quantity_sold", "revenue").withColumn("board", F.lit(dimension.name))
+        members = leaders.toDF("member_id", "member_name", "quantity_sold", "revenue")
+        return members.withColumn("board", F.lit(dimension.name))
 
     boards = stack([board(CUSTOMER, customers), board(PRODUCT, products), board(BRANCH, branches)])
     placed = top_per_group(boards, ["board"], "revenue", max(customers, products, branches))

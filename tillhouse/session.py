@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Folder, escape_glob
+from tillhouse.sources.files import TemporaryFolder, escape_glob
 
 T = TypeVar("T")
 
@@ -58,21 +59,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(label)
+def scratch_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
+    """A new, empty folder in the shared folder."""
+    return TemporaryFolder(spark, shared_folder(spark), prefix)
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, scratch: TemporaryFolder | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives lost executors, and it tells Spark the true size of the rows,
-    so that a later join broadcasts them only if they are small.
+    so that a later join broadcasts them only if they are small. The table lasts as long as the application, or as
+    the ``scratch`` folder if one is given.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "pinned")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    path = f"{scratch.url}/{uuid.uuid4().hex}" if scratch else scratch_folder(spark, "pinned").url
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.parsing import field_text, split_fields, sql_string, typed_value
 from tillhouse.session import pin
 from tillhouse.sources.feeds import CsvFormat, Feed
-from tillhouse.sources.files import escape_glob
+from tillhouse.sources.files import TemporaryFolder, escape_glob
 from tillhouse.sources.stage import feed_paths, first_line_no, upload_name
 
 MALFORMED = "malformed"
@@ -44,13 +44,13 @@ class LandedLines:
     each split then tells what to add to those ids. That is a join with one row per split, in place of a sort.
     """
 
-    def __init__(self, lines: DataFrame, csv_format: CsvFormat):
+    def __init__(self, lines: DataFrame, csv_format: CsvFormat, scratch: TemporaryFolder | None = None):
         self._header_lines = int(csv_format.header)
-        self._lines = pin(lines.withColumn("line_id", F.monotonically_increasing_id()))
+        self._lines = pin(lines.withColumn("line_id", F.monotonically_increasing_id()), scratch)
         splits = self._lines.groupBy(*_SPLIT).agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
         lines_before = F.sum("lines").over(Window.partitionBy("stored_name").orderBy("split_start")) - F.col("lines")
         offset = first_line_no("stored_name") + lines_before - F.col("first_id")
-        self._splits = pin(splits.select(*_SPLIT, upload_name("stored_name"), offset.alias("line_offset")))
+        self._splits = pin(splits.select(*_SPLIT, upload_name("stored_name"), offset.alias("line_offset")), scratch)
 
     def read(self, *except_files: DataFrame) -> DataFrame:
         """The lines with ``file_name``, ``line_no`` and ``is_record``, which is false for headers and empty lines.

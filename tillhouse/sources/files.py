@@ -30,13 +30,6 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a subfolder under a new random name, which goes when the application ends, and return its path."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self.make(name)
-        self._files.deleteOnExit(self._path(name))
-        return f"{self.url}/{name}"
-
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern."""
         matches = self._files.globStatus(self._path_of(f"{escape_glob(self.url)}/{pattern}")) or []
@@ -65,3 +58,20 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+
+
+class TemporaryFolder(Folder):
+    """A subfolder that is made under a new random name. It goes at the end of its block, or of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self.make()
+        self._files.deleteOnExit(self._path(""))
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._path(""), True)
+        self._files.cancelDeleteOnExit(self._path(""))

@@ -5,6 +5,8 @@ A load into table ``t`` also writes each bad record to ``t_rejects`` and, last o
 had written, so no file is lost and none is loaded twice.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
@@ -12,7 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import run_together
+from tillhouse.functions.literals import no_rows
+from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.csv import LandedLines, parse_lines, read_lines
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.stage import feed_paths, list_files
@@ -62,12 +65,14 @@ def load_feed(
     if mode is Mode.CREATE:
         warehouse.table(feed.table).require_unused()
     if mode is not Mode.NEW_FILES or not warehouse.table(feed.files_table).exists():
-        return _load_lines(warehouse, feed, read_lines(spark, paths), on_error, replace=mode is Mode.REPLACE)
+        with _landed(read_lines(spark, paths), feed) as landed:
+            return _store(warehouse, feed, landed, on_error, replace=mode is Mode.REPLACE)
 
     staged, taken = list_files(spark, paths), _taken_files(warehouse, feed)
     # Only the paths of the new files are fetched; Spark needs that list to plan the scan in any case.
     new_paths = [file.file_path for file in staged.join(taken, "file_name", "left_anti").collect()]
-    load = _load_lines(warehouse, feed, read_lines(spark, new_paths), on_error)
+    with _landed(read_lines(spark, new_paths), feed) as landed:
+        load = _store(warehouse, feed, landed, on_error)
     skipped = staged.join(taken, "file_name", "left_semi").select("file_name").distinct()
     skipped = skipped.withColumns({"status": F.lit(SKIPPED), "rows_loaded": F.lit(0)})
     return Load(feed, load.rows, load.files.unionByName(skipped, allowMissingColumns=True))
@@ -78,28 +83,36 @@ def load_micro_batch(warehouse: Warehouse, feed: Feed, lines: DataFrame, label:
     outcomes = warehouse.table(feed.files_table)
     if label not in outcomes.labels():
         taken = [_taken_files(warehouse, feed).where("micro_batch IS NULL")] if outcomes.exists() else []
-        _load_lines(warehouse, feed, lines, OnError.CONTINUE, *taken, micro_batch=label)
+        with _landed(lines, feed) as landed:
+            _store(warehouse, feed, landed, OnError.CONTINUE, except_files=taken, micro_batch=label)
 
 
 def _taken_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.read(feed.files_table).where(F.col("status") != LOAD_FAILED)
 
 
-def _load_lines(
+@contextmanager
+def _landed(lines: DataFrame, feed: Feed) -> Iterator[LandedLines]:
+    """The lines, read and parsed once for all the writes of a load."""
+    with scratch_folder(lines.sparkSession, "landing") as scratch:
+        yield LandedLines(parse_lines(lines, feed), feed.format, scratch)
+
+
+def _store(
     warehouse: Warehouse,
     feed: Feed,
-    lines: DataFrame,
+    landed: LandedLines,
     on_error: OnError,
-    *except_files: DataFrame,
+    *,
     replace: bool = False,
+    except_files: Sequence[DataFrame] = (),
     micro_batch: str | None = None,
 ) -> Load:
-    """Store the rows, the bad records and the outcomes of whole files, which are read and parsed only once."""
+    """Store the accepted rows, the bad records and then the outcome of each file."""
     table, rejects, outcomes = map(warehouse.table, (feed.table, feed.rejects_table, feed.files_table))
     load_no = outcomes.version + 1
     label = f"load-{load_no}"
 
-    landed = LandedLines(parse_lines(lines, feed), feed.format)
     parsed = landed.read(*except_files)
     bad = parsed.where("is_record AND reject_reason IS NOT NULL")
     bad = bad.select(F.lit(load_no).alias("load_no"), *ORIGIN, "reject_reason", "raw_line")
@@ -114,7 +127,7 @@ def _load_lines(
     def store_rows() -> DataFrame:
         # A load that adds nothing leaves the table's version alone, so later steps can tell that it is unchanged.
         is_optional = not replace and table.exists() and label not in table.labels()
-        return good if is_optional and good.isEmpty() else store(table, good, label)
+        return no_rows(warehouse.spark, good.schema) if is_optional and good.isEmpty() else store(table, good, label)
 
     rows, _ = run_together(warehouse.spark, [store_rows, partial(store, rejects, bad, label)])
     files = _file_outcomes(parsed, on_error).withColumns(

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillhouse.session import parallelism, run_together
-from tillhouse.sources.files import Folder, escape_glob
+from tillhouse.operators.joins import spread_join
+from tillhouse.session import parallelism, pin, run_together
+from tillhouse.sources.files import Folder, TemporaryFolder, escape_glob
 
 # Spark hashes a file only by holding all of it in memory, so larger files are read piece by piece.
 MAX_BYTES_HASHED_IN_MEMORY = 64 * 1024 * 1024
@@ -69,6 +70,18 @@ def list_stage(spark: SparkSession, stage: str, max_bytes_in_memory: int = MAX_B
     return small.unionByName(large)
 
 
+def resent_files(listing: DataFrame) -> DataFrame:
+    """The files of a :func:`list_stage` whose content an earlier file of their folder has, with its name.
+
+    Loads know files by name, so each of these would put its records into the table a second time.
+    """
+    content = ["folder", "size_bytes", "md5"]
+    files = pin(listing)
+    originals = files.groupBy(*content).agg(F.min("file_name").alias("original_name"))
+    copies = spread_join(files, originals, content).where(F.col("file_name") != F.col("original_name"))
+    return copies.select("folder", "file_name", "original_name", "size_bytes")
+
+
 def unpack_lines(lines: DataFrame, stage: str, lines_per_part: int | None = LINES_PER_PART) -> None:
     """Turn uploads kept as rows of ``folder, file_name, line_no, line_text`` back into files in the stage.
 
@@ -81,25 +94,25 @@ def unpack_lines(lines: DataFrame, stage: str, lines_per_part: int | None = LINE
         first_line = F.col("line_no") - (F.col("line_no") - 1) % lines_per_part
         target = F.when(first_line > 1, F.concat(target, F.lit(".from-line-"), first_line)).otherwise(target)
 
-    root = Folder(spark, stage)
-    draft = root.make_temporary("_unpacking").removeprefix(f"{root.url}/")
-    (
+    in_order = (
         lines.select(target.alias("target"), "line_no", "line_text")
         .repartition(parallelism(spark), "target")
         .sortWithinPartitions("target", "line_no")
-        .drop("line_no")
-        .write.partitionBy("target")
-        .mode("append")
-        .option("maxRecordsPerFile", 0)
-        .text(f"{root.url}/{draft}", compression="none", lineSep="\r\n")
     )
-    # Spark cannot name the files that it writes, so each is renamed, as its own commit does.
-    names = {part: unquote(part.split("/")[1].partition("=")[2]) for part in root.glob(f"{draft}/target=*/part-*")}
+    writer = in_order.drop("line_no").write.partitionBy("target").mode("append").option("maxRecordsPerFile", 0)
+    with TemporaryFolder(spark, stage, "_unpacking") as draft:
+        writer.text(draft.url, compression="none", lineSep="\r\n")
+        _name_files(spark, Folder(spark, stage), draft.name)
+
+
+def _name_files(spark: SparkSession, stage: Folder, draft: str) -> None:
+    """Spark cannot name the files that it writes, so each is renamed to its target, as Spark's own commit does."""
+    names = {part: unquote(part.split("/")[1].partition("=")[2]) for part in stage.glob(f"{draft}/target=*/part-*")}
     if outside := [name for name in names.values() if ".." in name.split("/")]:
         raise ValueError(f"The uploads {outside} lie outside the stage")
     for folder in {name.rpartition("/")[0] for name in names.values()}:
-        root.make(folder)
-    run_together(spark, [partial(root.move, part, name) for part, name in names.items()])
+        stage.make(folder)
+    run_together(spark, [partial(stage.move, part, name) for part, name in names.items()])
 
 
 def _unescaped(name: str) -> Column:
