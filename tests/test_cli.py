@@ -1,11 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrival, bag, csv_line, frame, sale, upload, write_parquet
+from tests.support import arrival, bag, csv_line, frame, sale, upload, write_parquet, write_tables
 from tillhouse.cli import main
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.schemas import ARRIVALS, SALE_COLUMNS, SALES
-from tillhouse.sources.feeds import SALES_HISTORY
+from tillhouse.sources.feeds import FOOD_CUSTOMERS, FOOD_ORDERS, SALES_HISTORY
 
 
 @pytest.fixture
@@ -22,6 +22,23 @@ def test_queries_are_listed_and_run_by_name(run, sample_dir):
     assert "total_revenue" in run("query", "total_revenue", "--data", sample_dir)
 
 
+def test_a_query_takes_options_and_can_keep_its_tables(run, warehouse, tmp_path):
+    data = ["--data", write_tables(tmp_path / "data", {"sales_history": [sale(1), sale(2)]})]
+    run("query", "delete_where", *data, "--option", "sale_id=2", "--warehouse", warehouse.url)
+    assert bag(LoggedTable(warehouse, "sales").read()) == bag([sale(1)])
+    with pytest.raises(SystemExit, match="no options"):
+        run("query", "total_revenue", *data, "--option", "sale_id=2")
+
+
+def test_the_views_of_a_job_can_be_read_in_a_later_session(run, spark, warehouse, tmp_path):
+    upload(tmp_path / "stage", FOOD_CUSTOMERS, "a.csv", "1,Ann,Ash,,,")
+    upload(tmp_path / "stage", FOOD_ORDERS, "a.csv", "1,1,1,1,,Delivered,5")
+    run("job", "food-orders", "--stage", tmp_path / "stage", "--warehouse", warehouse.url)
+    spark.catalog.dropTempView("customer_sales_report")
+    statement = "SELECT * FROM customer_sales_report"
+    assert "Ann Ash" in run("sql", statement, "--views-of", "food-orders", "--warehouse", warehouse.url)
+
+
 def test_a_feed_is_listed_loaded_and_shown(run, spark, tmp_path):
     stage, warehouse = ["--stage", tmp_path / "stage"], ["--warehouse", tmp_path / "warehouse"]
     upload(tmp_path / "stage", SALES_HISTORY, "a.csv", csv_line(sale(1)))

@@ -1,6 +1,7 @@
 """Loading staged files into tables. The damaged lines are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import DateType
@@ -107,6 +108,16 @@ def test_placeholder_dates_at_both_ends_of_the_calendar_load(warehouse, tmp_path
     assert bag(load_feed(warehouse, str(tmp_path), feed).rows) == bag([(1, date.min), (2, date.max)])
 
 
+def test_a_load_leaves_nothing_in_the_shared_folder_and_keeps_the_stage(spark, warehouse, stage):
+    def files():
+        return {*Path(spark.conf.get("spark.checkpoint.dir")).iterdir(), *stage.rglob("*")}
+
+    before = files()
+    assert load_feed(warehouse, str(stage), FEED).rows.count() == 2
+    assert load_feed(warehouse, str(stage), FEED).rows.count() == 0
+    assert files() == before
+
+
 def test_a_feed_may_lack_files_but_the_stage_must_exist(warehouse, tmp_path):
     assert load_feed(warehouse, str(tmp_path), FEED).rows.count() == 0
     with pytest.raises(FileNotFoundError):

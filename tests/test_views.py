@@ -6,6 +6,7 @@ from tillhouse.operators.changes import as_changes
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.operators.views import MaterializedTotals, create_view
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, SALES
+from tillhouse.sources.warehouse import Warehouse
 
 
 def test_a_view_follows_its_table_without_a_refresh(spark, warehouse):
@@ -36,6 +37,19 @@ def test_refreshed_totals_equal_recomputed_ones(spark, warehouse, max_parts):
     assert bag(totals.read()) == bag([(3, 1, None), (None, 2, money(0))])
 
 
+def test_totals_follow_a_table_over_several_statements_and_count_each_once(spark, warehouse):
+    def follow():
+        totals = MaterializedTotals(Warehouse(spark, warehouse.url).table("totals"), ["customer_id"], ["total_amount"])
+        totals.follow(sales)
+        return bag(totals.read())
+
+    sales = LoggedTable(warehouse, "sales").create(SALES)
+    assert follow() == bag([])
+    sales.insert(frame(spark, [sale(1, 10), sale(2, 20), sale(3, 30, customer=2)], SALES))
+    sales.delete(F.col("sale_id") == 3)
+    assert follow() == follow() == bag([(1, 2, money(30))])
+
+
 def test_a_delete_that_overtakes_its_insert_still_counts(spark, warehouse):
     totals = MaterializedTotals(warehouse.table("totals"), ["customer_id"], ["total_amount"])
     for action, row in [("DELETE", sale(1, 10)), ("INSERT", sale(2, 25)), ("INSERT", sale(1, 10))]:

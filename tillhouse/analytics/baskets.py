@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import spread_join, with_keys
+from tillhouse.operators.joins import spread_join
 from tillhouse.session import parallelism, pin
 
 VISIT = ["customer_id", "branch_id", "date_id"]
@@ -33,8 +33,8 @@ def frequent_product_sets(
     # There are at most ``one_basket_in`` times as many of these as the average visit has rows.
     popular = pin(bought.groupBy("product_id").count().where(F.col("count") >= threshold).drop("count"))
     size = F.array_size("items")
-    baskets = with_keys(bought, popular).groupBy(*VISIT).agg(F.collect_set("product_id").alias("items"))
-    baskets = pin(baskets.where(size > 1))
+    visits = spread_join(bought, popular, "product_id", "left_semi").groupBy(*VISIT)
+    baskets = pin(visits.agg(F.collect_set("product_id").alias("items")).where(size > 1))
 
     count, wide, items = baskets.agg(F.count("*"), F.count_if(size > wide_basket), F.sum(size)).first()
     trees = max(parallelism(sales.sparkSession), math.ceil((items or 0) / ITEMS_PER_TREE))

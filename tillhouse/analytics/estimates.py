@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.star import PRODUCT, Star
+from tillhouse.session import parallelism
 
 # 2^13 registers give a HyperLogLog sketch a standard error of about 1.2%.
 HLL_REGISTER_BITS = 13
@@ -66,7 +67,8 @@ def frequent_products(sales: DataFrame, share: float = 0.005, tolerance: float =
     """Every product with at least ``share`` of all sales, and none with less than ``share - tolerance``.
 
     A frequent-items sketch of ``m`` counters is off by at most ``3.5 / m`` of all rows. It is sized for half the
-    tolerance, and the cut lies halfway between the two shares.
+    tolerance, and the cut lies halfway between the two shares. One task merges the sketches, so their number is
+    tied to the size of the cluster and not to that of the table.
     """
     if not 0 < tolerance < share <= 1:
         raise ValueError("The tolerance must be positive and below the share")
@@ -76,6 +78,7 @@ def frequent_products(sales: DataFrame, share: float = 0.005, tolerance: float =
     )
     return (
         sales.where(F.col("product_id").isNotNull())
+        .coalesce(parallelism(sales.sparkSession))
         .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
         .select(F.inline("leaders").alias("product_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= cut * F.col("total_rows"))

@@ -117,7 +117,7 @@ def _means_by(points: DataFrame, segment: Column, earlier_segment: Column) -> tu
 
 def _farthest_point(points: DataFrame, centres: list[Point]) -> Point | None:
     """Where to restart a segment that has run empty; none if every point lies on a centre."""
-    gap = F.array_min(_distances("_centres", len(centres)))
+    gap = F.array_min(F.array(*_distances("_centres", len(centres))))
     gaps = _with_centres(points, "_centres", centres).select(gap.alias("gap"), F.array(*_AXES).alias("point"))
     farthest = gaps.where(F.col("gap") > _NO_SPREAD**2).orderBy(F.desc("gap"), "point").first()
     return farthest and farthest.point
@@ -132,15 +132,16 @@ def _with_centres(points: DataFrame, column: str, centres: list[Point]) -> DataF
     return points.withColumn(column, F.explode(F.from_json(F.lit(json.dumps([centres])), f"array<{_CENTRES}>")))
 
 
-def _distances(centres: str, count: int) -> Column:
+def _distances(centres: str, count: int) -> list[Column]:
     """The squared distances to the first ``count`` centres in a column; null for those that it lacks."""
-    squares = [
-        " + ".join(f"pow({axis} - get({centres}, {centre})[{place}], 2)" for place, axis in enumerate(_AXES))
-        for centre in range(count)
-    ]
-    return F.array(*map(F.expr, squares))
+
+    def distance(centre: int) -> Column:
+        gaps = [f"({axis} - get(get({centres}, {centre}), {place}))" for place, axis in enumerate(_AXES)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    return [distance(centre) for centre in range(count)]
 
 
 def _nearest(centres: str, count: int) -> Column:
-    distances = _distances(centres, count)
+    distances = F.array(*_distances(centres, count))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

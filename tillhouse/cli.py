@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import re
 from collections.abc import Callable, Sequence
 
@@ -120,12 +121,28 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         for table in (LoggedTable(warehouse, word), warehouse.table(word)):
             if table.exists():
                 table.expose(word)
+    if args.views_of:
+        JOBS[args.views_of].publish_views(warehouse)
     return spark.sql(args.statement)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
-    return named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    options = dict(args.option) | ({"output": args.warehouse} if args.warehouse else {})
+    known = inspect.getfullargspec(query).args[2:]
+    if unknown := sorted(set(options) - set(known)):
+        raise SystemExit(f"{args.name} has no options {unknown}; it has {known}")
+    return query(spark, args.data, **options)
+
+
+def _option(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,8 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     clone.add_argument("clone")
     clone.add_argument("--as-of", type=int, help="the batch after which to clone; by default the last")
     add("snapshot", _snapshot, ["warehouse"]).add_argument("table")
-    add("sql", _sql, ["warehouse"]).add_argument("statement")
-    add("query", _query, ["data"], list(named_queries()))
+    sql = add("sql", _sql, ["warehouse"])
+    sql.add_argument("statement")
+    with_views = [name for name, job in JOBS.items() if hasattr(job, "publish_views")]
+    sql.add_argument("--views-of", choices=with_views, help="the job whose views the query reads")
+    query = add("query", _query, ["data"], list(named_queries()))
+    query.add_argument("--warehouse", metavar="FOLDER", help="a new folder in which to keep the tables that it stores")
+    query.add_argument("--option", type=_option, action="append", default=[], help="a parameter, such as sale_id=7")
     return parser
 
 

@@ -20,7 +20,7 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, output)
     loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE, OnError.CONTINUE)
-    star = Star(warehouse.read("fact_sales"), warehouse.read)
+    star = Star(warehouse.read("fact_sales"), warehouse.read).with_shared_totals(*DIMENSIONS)
     reports = {
         "customer_revenue": lambda: customers.customer_revenue(star),
         "product_sales": lambda: products.product_sales(star),
@@ -35,6 +35,5 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
         "branch_sales": lambda: branches.branch_sales(star),
         "daily_trend": lambda: periods.daily_trend(star),
     }
-    with star.shared_totals(*DIMENSIONS):
-        write_reports(warehouse, reports)
+    write_reports(warehouse, reports)
     return sort_rows(warehouse.read("report_daily_trend"), "calendar_date", "month_name")

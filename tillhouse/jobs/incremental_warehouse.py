@@ -7,7 +7,7 @@ from tillhouse.functions.literals import literal_row
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.jobs.validation import validate_merge
 from tillhouse.operators.changes import audit_trail
-from tillhouse.operators.joins import with_keys
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.operators.merge import merge
 from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
@@ -56,12 +56,12 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
     loads_made = sum(warehouse.table(feed.table).version for feed in FEEDS)
     if loads_made > loads_done:
         _merge_loads(sales)
-        merged = sales.changes().where(F.col("batch_no") > batches_done)
+        merged = sales.changes(after=batches_done)
         star = Star(sales.snapshot(), warehouse.read)
         run_together(
             spark,
             [
-                lambda: _write_reports(warehouse, star),
+                lambda: _write_reports(warehouse, star.with_shared_totals(CUSTOMER, PRODUCT, BRANCH)),
                 lambda: validate_merge(warehouse, star, merged),
                 lambda: _prove_recovery_and_cloning(sales),
             ],
@@ -110,7 +110,7 @@ def _merge_loads(sales: LoggedTable) -> None:
             staged = staging.written(load)
             if place > 0:
                 # A file may come late, so each of its sales takes its last version in all of staging.
-                versions = with_keys(staging.read(), staged.select("sale_id"))
+                versions = spread_join(staging.read(), staged.select("sale_id").distinct(), "sale_id", "left_semi")
                 staged = versions.unionByName(staged.where(F.isnull("sale_id")))
             sales.merge(staged, "sale_id", ORIGIN, label)
     # The sales started as the first load of history. Later ones are rare, and staging must apply to them too.
@@ -148,5 +148,4 @@ def _write_reports(warehouse: Warehouse, star: Star) -> None:
         "top_five_products": lambda: products.best_sellers(star, 5),
         "purchase_frequency": lambda: customers.purchase_frequency(star),
     }
-    with star.shared_totals(CUSTOMER, PRODUCT, BRANCH):
-        write_reports(warehouse, reports)
+    write_reports(warehouse, reports)

@@ -20,7 +20,7 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, output)
     loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
-    star = _star(warehouse)
+    star = _star(warehouse).with_shared_totals(CUSTOMER, PRODUCT, BRANCH)
     reports = {
         "running_revenue": lambda: sales.running_revenue(star.sales),
         "customer_ranking": lambda: customers.rank_customers(star),
@@ -39,8 +39,7 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
         "sales_with_average": lambda: sales.sales_with_average(star.sales),
         "above_average_customers": lambda: customers.above_average_customers(star),
     }
-    with star.shared_totals(CUSTOMER, PRODUCT, BRANCH):
-        write_reports(warehouse, reports)
+    write_reports(warehouse, reports)
     _customer_totals(warehouse).rebuild(star.sales)
     publish_views(warehouse)
     return spark.table("sales_report")

@@ -20,7 +20,7 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, output)
     loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
-    star = Star(warehouse.read("fact_sales"), warehouse.read)
+    star = Star(warehouse.read("fact_sales"), warehouse.read).with_shared_totals(*DIMENSIONS)
     reports = {
         "branch_dashboard": lambda: branches.branch_dashboard(star),
         "overview": lambda: sales.star_overview(star),
@@ -40,6 +40,5 @@ def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
         "membership_summary": lambda: customers.membership_summary(star),
         "product_dashboard": lambda: products.product_dashboard(star),
     }
-    with star.shared_totals(*DIMENSIONS):
-        write_reports(warehouse, reports)
+    write_reports(warehouse, reports)
     return warehouse.read("report_overview")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.operators.copies import repeat_rows
-from tillhouse.operators.joins import keys_fit_broadcast, spread_join, with_keys
+from tillhouse.operators.joins import spread_join
+from tillhouse.operators.sieve import sieve
 from tillhouse.operators.windows import running_total
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.session import pin
@@ -50,22 +51,17 @@ def replay(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A table after some changes.
 
-    Only a row that some change deletes needs its copies counted. If the deletes are few, their hashes are broadcast
-    and all other rows pass without a shuffle. Two rows that share a hash by chance are merely both counted.
+    Only a row that some change deletes needs its copies counted. The others pass without a shuffle.
     """
     columns = rows.columns
     history = _with_hash(as_changes(rows, INSERT).unionByName(changes), columns)
-    deleted = history.where(F.col("change_action") == DELETE).select("_hash")
-    if not keys_fit_broadcast(deleted):
-        return replay(history, columns)
-    safe = history.where(F.col("change_action") == INSERT).join(F.broadcast(deleted), "_hash", "left_anti")
-    counted = replay(history.join(F.broadcast(deleted), "_hash", "left_semi"), columns)
-    return safe.select(*columns).unionByName(counted)
+    contested, safe = sieve(history, history.where(F.col("change_action") == DELETE).select("_hash"))
+    return safe.where(F.col("change_action") == INSERT).select(*columns).unionByName(replay(contested, columns))
 
 
 def holds_all(table: DataFrame, rows: DataFrame) -> bool:
     """Whether a table holds each of ``rows`` at least as often as they do."""
-    alike = with_keys(_with_hash(table, rows.columns), _with_hash(rows, rows.columns).select("_hash"))
+    alike, _ = sieve(_with_hash(table, rows.columns), _with_hash(rows, rows.columns).select("_hash"))
     surplus = balances(as_changes(alike.drop("_hash"), INSERT).unionByName(as_changes(rows, DELETE)), rows.columns)
     return surplus.where(F.col("balance") < 0).isEmpty()
 
@@ -123,10 +119,10 @@ def lost_rows(log: DataFrame, columns: Sequence[str], batch_no: int) -> DataFram
     """The rows that the table held just before a batch and no longer just after it, copy for copy."""
     batch = F.col("batch_no")
     so_far = _with_hash(log.where(batch <= batch_no), columns)
-    deleted = so_far.where((batch == batch_no) & (F.col("change_action") == DELETE)).select("_hash")
+    deleted, _ = sieve(so_far, so_far.where((batch == batch_no) & (F.col("change_action") == DELETE)).select("_hash"))
     held_before = F.greatest(F.sum(F.when(batch < batch_no, change_sign())), F.lit(0))
     held_after = F.greatest(F.sum(change_sign()), F.lit(0))
-    lost = with_keys(so_far, deleted).groupBy(*columns).agg((held_before - held_after).alias("_lost"))
+    lost = deleted.groupBy(*columns).agg((held_before - held_after).alias("_lost"))
     return repeat_rows(lost, "_lost")
 
 

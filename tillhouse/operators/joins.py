@@ -13,7 +13,6 @@ HOT_VALUE_ROWS = 100_000
 # Any value beyond the thousand hottest holds under 0.1% of the rows, and needs no special care.
 MAX_HOT_VALUES = 1_000
 
-_BYTES_PER_KEY = 8
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -27,11 +26,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def keys_fit_broadcast(keys: DataFrame) -> bool:
-    """The same for one column of numbers. Spark's estimate ignores filters, so they are counted if it says no."""
-    return fits_broadcast(keys) or keys.count() * _BYTES_PER_KEY <= broadcast_limit(keys.sparkSession)
-
-
 def hot_values(rows: DataFrame, value: Column) -> list:
     """The values that a sample shows to be held by about ``HOT_VALUE_ROWS`` rows or more, hottest first.
 
@@ -73,11 +67,3 @@ def spread_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of ``keys``, a column of numbers. Few keys are broadcast, so no row is shuffled."""
-    (key,) = keys.columns
-    if keys_fit_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
-    return spread_join(rows, keys.distinct(), key, "left_semi").select(*rows.columns)

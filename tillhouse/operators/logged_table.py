@@ -16,12 +16,13 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tillhouse.functions.literals import literal_row, no_rows, with_schema
 from tillhouse.operators.changes import DELETE, INSERT, NetChanges, apply_changes, as_changes, holds_all, replay
-from tillhouse.operators.joins import hot_values, with_keys
-from tillhouse.operators.merge import changes_to_matches, merge_changes
+from tillhouse.operators.joins import hot_values
+from tillhouse.operators.merge import changes_to_matches
+from tillhouse.operators.sieve import sieve
 from tillhouse.schemas import BIGINT, layout
 from tillhouse.session import pin
 from tillhouse.sources.files import Folder, escape_glob
-from tillhouse.sources.warehouse import TableExistsError, Warehouse
+from tillhouse.sources.warehouse import NoSuchTableError, TableExistsError, Warehouse
 
 # Written once, beside the changes: where the table's first rows come from.
 _ORIGIN = "_ORIGIN.json"
@@ -85,19 +86,23 @@ class LoggedTable:
         """The labels of the statements made so far."""
         return self._log.labels()
 
-    def changes(self) -> DataFrame:
-        """The table's own log: ``batch_no``, the table's columns, ``change_action`` and ``is_update``."""
-        return self._log.read() if self._log.exists() else no_rows(self.warehouse.spark, self._log_schema)
+    def changes(self, after: int = 0, up_to: int | None = None) -> DataFrame:
+        """The log of the table's own statements: ``batch_no``, its columns, ``change_action`` and ``is_update``."""
+        end = self._at_most_last(up_to)
+        batches = enumerate(self._log.paths(), start=self._origin["batch_no"] + 1)
+        return self._scan([path for batch_no, path in batches if after < batch_no <= end], self._log_schema)
 
     def changes_since(self, batch_no: int, key: str) -> NetChanges:
         """The net changes after a batch. Reading them consumes nothing."""
-        return NetChanges(self.changes().where(F.col("batch_no") > batch_no), self.schema.names, key)
+        return NetChanges(self.changes(batch_no), self.schema.names, key)
 
     def read(self, batch_no: int | None = None) -> DataFrame:
         """The table just after a batch, by default the last."""
         end = self._at_most_last(batch_no)
         start = self._nearest_state(end)
-        return start.rows if start.batch_no == end else apply_changes(start.rows, self._changes_after(start, end))
+        if start.batch_no == end:
+            return start.rows
+        return apply_changes(start.rows, self.changes(start.batch_no, end).drop("batch_no"))
 
     def before(self, batch_no: int) -> DataFrame:
         """The table just before a batch."""
@@ -131,27 +136,18 @@ class LoggedTable:
 
         Several merges in a row can share one scan of the table through an :meth:`excerpt` of all their keys.
         """
-        end = self.batch_no
-        start = excerpt or self._nearest_state(end)
-        if start.batch_no == end:
-            return self._record(merge_changes(start.rows, source, key, order), label)
-        history = self._history(start, end)
-        matched = replay(with_keys(history, source.select(key)), self.schema.names)
-        return self._record(changes_to_matches(matched, source, key, order, hot_values(history, F.col(key))), label)
+        matched, stored = self._rows_with(source.select(key), excerpt)
+        return self._record(changes_to_matches(matched, source, key, order, hot_values(stored, F.col(key))), label)
 
     def excerpt(self, keys: DataFrame) -> State:
-        """The current rows that have one of ``keys``."""
-        end = self.batch_no
-        start = self._nearest_state(end)
-        if start.batch_no == end:
-            return State(end, pin(with_keys(start.rows, keys)))
-        return State(end, pin(replay(with_keys(self._history(start, end), keys), self.schema.names)))
+        """The current rows that have one of ``keys``, and perhaps a few more."""
+        return State(self.batch_no, pin(self._rows_with(keys)[0]))
 
     def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
         """:meth:`recover` the rows that one of the table's statements removed, or those that meet ``condition``."""
         if not self._origin["batch_no"] < batch_no <= self.batch_no:
             raise ValueError(f"Batch {batch_no} is not a statement of {self.name}")
-        lost = self.changes().where((F.col("batch_no") == batch_no) & (F.col("change_action") == DELETE))
+        lost = self.changes(batch_no - 1, batch_no).where(F.col("change_action") == DELETE)
         return self.recover(lost if condition is None else lost.where(condition))
 
     def recover(self, lost: DataFrame) -> Batch:
@@ -187,12 +183,13 @@ class LoggedTable:
             return State(at, replay(log.where(F.col("batch_no") <= at), self.schema.names))
         return State(at, self._scan(origin["rows"], self.schema))
 
-    def _changes_after(self, start: State, end: int) -> DataFrame:
-        return self.changes().where(F.col("batch_no").between(start.batch_no + 1, end)).drop("batch_no")
-
-    def _history(self, start: State, end: int) -> DataFrame:
-        """Changes that add up to the table after batch ``end``."""
-        return as_changes(start.rows, INSERT).unionByName(self._changes_after(start, end))
+    def _rows_with(self, keys: DataFrame, start: State | None = None) -> tuple[DataFrame, DataFrame]:
+        """The current rows that may have one of ``keys``, and all the stored rows and changes that they come from."""
+        start = start or self._nearest_state(self.batch_no)
+        if start.batch_no == self.batch_no:
+            return sieve(start.rows, keys)[0], start.rows
+        history = as_changes(start.rows, INSERT).unionByName(self.changes(start.batch_no).drop("batch_no"))
+        return replay(sieve(history, keys)[0], self.schema.names), history
 
     def _at_most_last(self, batch_no: int | None) -> int:
         return self.batch_no if batch_no is None else min(batch_no, self.batch_no)
@@ -209,7 +206,7 @@ class LoggedTable:
     @cached_property
     def _origin(self) -> dict:
         if not self.exists():
-            raise KeyError(f"No table {self.name!r} in {self.warehouse.url}")
+            raise NoSuchTableError(f"No table {self.name!r} in {self.warehouse.url}")
         return json.loads(self._log.folder.read_text(_ORIGIN))
 
     def _start(self, schema: StructType, batch_no: int, **source: object) -> "LoggedTable":

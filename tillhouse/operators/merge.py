@@ -1,4 +1,4 @@
-"""Upserts by a numeric key, either as the merged table or as only the rows that change.
+"""Upserts by key, either as the merged table or as only the rows that change.
 
 Of the source rows with one key, the last by ``order`` counts. It overwrites every target row with that key, nulls
 included, so a key held twice stays twice; if there is none it is added once. A null key matches nothing: such
@@ -7,8 +7,7 @@ target rows stay and all such source rows are added.
 If the target has the ``order`` columns too, a row is overwritten only by a later one. Batches can then be merged
 in any order with the same result.
 
-If the source has few keys, they are broadcast and only the target rows that they match are shuffled. Otherwise the
-target is shuffled once, except for the rows of its hot keys.
+Only the target rows that may have a key of the source are shuffled, and not even those if their key is hot.
 """
 
 from collections.abc import Sequence
@@ -17,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import DELETE, INSERT, as_changes
-from tillhouse.operators.joins import hot_values, keys_fit_broadcast, stack
+from tillhouse.operators.joins import hot_values, stack
+from tillhouse.operators.sieve import sieve
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 def merge(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The whole target after the merge."""
-    candidates, untouched = _candidates_and_rest(target, source, key)
+    candidates, untouched = sieve(target, source.select(key))
     pairs = _old_and_new(candidates, source, key, order, hot_values(target, F.col(key)))
     winner = F.when(_is_newer(target, order), F.col("_new")).otherwise(F.col("_old"))
     return stack([pairs.select(winner.alias("_row")).select("_row.*"), untouched, _without_key(target, source, key)])
@@ -40,7 +40,7 @@ def merge(target: DataFrame, source: DataFrame, key: str, order: Sequence[str])
 
 def merge_changes(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The net changes that the merge makes to the target. A resent row that alters nothing gives none."""
-    candidates, _ = _candidates_and_rest(target, source, key)
+    candidates, _ = sieve(target, source.select(key))
     return changes_to_matches(candidates, source, key, order, hot_values(target, F.col(key)))
 
 
@@ -57,15 +57,6 @@ def changes_to_matches(matched: DataFrame, source: DataFrame, key: str, order: S
     return keyed.unionByName(as_changes(_without_key(matched, source, key), INSERT))
 
 
-def _candidates_and_rest(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The target rows that the source may match, and those that it cannot, told apart without a shuffle."""
-    keys = source.select(key)
-    if not keys_fit_broadcast(keys):
-        return target.where(F.col(key).isNotNull()), target.where(F.col(key).isNull())
-    keys = F.broadcast(keys.dropna())
-    return target.join(keys, key, "left_semi").select(*target.columns), target.join(keys, key, "left_anti")
-
-
 def _old_and_new(target: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
     """A full outer join of the target's rows, as ``_old``, with the latest source row of each key, as ``_new``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
-from tillhouse.operators.joins import spread_join, stack, with_keys
+from tillhouse.operators.joins import spread_join, stack
 from tillhouse.operators.star import BRANCH, CUSTOMER, DIMENSIONS, PRODUCT, Dimension, Star
 from tillhouse.schemas import FACT_GRAIN
 
@@ -72,10 +72,10 @@ def dimension_conflicts(star: Star) -> DataFrame:
     """Each attribute on which the rows of one dimension id disagree, with its number of ``versions``, null included."""
 
     def values(dimension: Dimension) -> DataFrame:
-        members = star.members(dimension).dropna(subset=dimension.key)
-        attributes = [F.col(name).cast("string").alias(name) for name in members.columns if name != dimension.key]
-        who = [F.lit(dimension.table).alias("dimension_name"), F.col(dimension.key).alias("member_id")]
-        repeated = with_keys(members, duplicates(members, [dimension.key]).select(dimension.key))
+        members, key = star.members(dimension), dimension.key
+        attributes = [F.col(name).cast("string").alias(name) for name in members.columns if name != key]
+        who = [F.lit(dimension.table).alias("dimension_name"), F.col(key).alias("member_id")]
+        repeated = spread_join(members, duplicates(members, [key]), key, "left_semi")
         return repeated.select(*who, *attributes).unpivot(["dimension_name", "member_id"], None, "attribute", "value")
 
     per_attribute = stack(map(values, DIMENSIONS)).groupBy("dimension_name", "member_id", "attribute")

@@ -1,15 +1,15 @@
 """The star schema, and the one aggregation that nearly all reports are made of."""
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import partial_totals
 from tillhouse.operators.joins import spread_join
-from tillhouse.session import cached
+from tillhouse.session import pin, run_together
 
 
 @dataclass(frozen=True)
@@ -54,11 +54,16 @@ class Star:
 
     sales: DataFrame
     read: Callable[[str], DataFrame]
+    shared_totals: Mapping[Dimension, DataFrame] = field(default_factory=dict)
 
     def members(self, dimension: Dimension) -> DataFrame:
+        """The rows of a dimension."""
         return self.read(dimension.table)
 
     def totals(self, dimension: Dimension) -> DataFrame:
+        """The :func:`key_totals` of the sales for one dimension."""
+        if dimension in self.shared_totals:
+            return self.shared_totals[dimension]
         return key_totals(self.sales, dimension.key)
 
     def summarize(self, dimension: Dimension, by: Sequence[str], how: str = "inner", **measures: Column) -> DataFrame:
@@ -100,6 +105,7 @@ class Star:
             enriched = enriched.withColumn("_weight", F.col("_weight") * F.col("_repeats")).drop("_repeats")
         return enriched
 
-    def shared_totals(self, *dimensions: Dimension) -> AbstractContextManager:
-        """A block in which all reports on one of ``dimensions`` share a single pass over the sales."""
-        return cached(*map(self.totals, dimensions))
+    def with_shared_totals(self, *dimensions: Dimension) -> "Star":
+        """The same star, in which all reports on one of ``dimensions`` share a single pass over the sales."""
+        pinned = run_together(self.sales.sparkSession, [partial(pin, self.totals(each)) for each in dimensions])
+        return replace(self, shared_totals=dict(zip(dimensions, pinned)))

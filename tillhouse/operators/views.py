@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import INSERT, as_changes, change_sign, signed
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.sources.warehouse import Table
 
 
@@ -42,9 +43,17 @@ class MaterializedTotals:
         self._by, self._sums = list(by), list(sums)
         self._counters = ["row_count", *self._sums, *map(_values_of, self._sums)]
 
-    def rebuild(self, rows: DataFrame) -> None:
+    def rebuild(self, rows: DataFrame, label: str = "") -> None:
         """Store the totals of a whole table in place of any earlier ones."""
-        self._table.replace(self._signed_totals(as_changes(rows, INSERT)))
+        self._table.replace(self._signed_totals(as_changes(rows, INSERT)), label)
+
+    def follow(self, source: LoggedTable) -> None:
+        """Bring the totals up to date with a table: from its rows the first time, and then from its new changes."""
+        batch_no = source.batch_no
+        if taken := [int(label) for label in self._table.labels() if label.isdigit()]:
+            self.refresh(source.changes(taken[-1], batch_no), str(batch_no))
+        else:
+            self.rebuild(source.read(batch_no), str(batch_no))
 
     def refresh(self, changes: DataFrame, label: str = "") -> None:
         """Take changes to the table into the stored totals, unless those with this ``label`` are in already."""

@@ -1,5 +1,6 @@
 """Named queries over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A query that stores something does so in a fresh warehouse in the session's shared folder. Where SQL can state the
-result, the constant ``<NAME>_SQL`` beside the query does, in DuckDB's dialect, and the tests compare the two.
+The data folder is only read. A query that stores tables keeps them in the new warehouse folder ``output``, or else
+in a temporary one. Where SQL can state the result, the constant ``<NAME>_SQL`` beside the query does, in DuckDB's
+dialect, and the tests compare the two.
 """

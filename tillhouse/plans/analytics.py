@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import accounts, baskets, estimates, forecast, segments
-from tillhouse.plans.inputs import new_warehouse, star_of
+from tillhouse.plans.inputs import star_of, warehouse_at
 from tillhouse.sources.tables import read_table
 
 
@@ -67,11 +67,11 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.linked_accounts(read_table(spark, data_dir, "food_customers"))
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer with one of five segments of purchasing behaviour, which are learned and stored."""
     profiles = segments.purchase_profiles(read_table(spark, data_dir, "sales_history"))
     model = segments.learn_segments(profiles)
-    model.save(new_warehouse(spark))
+    model.save(warehouse_at(spark, output))
     return model.assign(profiles)
 
 

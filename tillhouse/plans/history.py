@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.incremental_warehouse import PROBE_SALE
 from tillhouse.operators import changes
 from tillhouse.operators.joins import stack
-from tillhouse.plans.inputs import logged_sales, new_warehouse
+from tillhouse.plans.inputs import logged_sales, warehouse_at
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import read_table
 
@@ -34,10 +34,10 @@ CHANGE_INSERTS_SQL = f"""
 """
 
 
-def change_inserts(spark: SparkSession, data_dir: str, after_batch: int = 1) -> DataFrame:
+def change_inserts(spark: SparkSession, data_dir: str, output: str | None = None, after_batch: int = 1) -> DataFrame:
     """The rows that are new since a batch, new versions included. Their number is stored as ``new_records``."""
     net = changes.NetChanges(_changes_after(after_batch, spark, data_dir), SALE_COLUMNS, "sale_id")
-    new_warehouse(spark).table("report_new_records").create(net.new_records())
+    warehouse_at(spark, output).table("report_new_records").create(net.new_records())
     return net.inserts()
 
 
@@ -63,9 +63,9 @@ RESTORE_ROWS_SQL = f"""
 """
 
 
-def restore_rows(spark: SparkSession, data_dir: str, batch_no: int = 20) -> DataFrame:
+def restore_rows(spark: SparkSession, data_dir: str, output: str | None = None, batch_no: int = 20) -> DataFrame:
     """The current sales table after putting back the rows that a mistaken batch removed."""
-    sales = logged_sales(spark, data_dir)
+    sales = logged_sales(spark, data_dir, output)
     sales.recover(changes.lost_rows(read_table(spark, data_dir, "sales_changes"), SALE_COLUMNS, batch_no))
     return sales.read()
 
@@ -77,9 +77,9 @@ CLONE_TABLE_SQL = f"""
 """
 
 
-def clone_table(spark: SparkSession, data_dir: str, batch_no: int = 15) -> DataFrame:
+def clone_table(spark: SparkSession, data_dir: str, output: str | None = None, batch_no: int = 15) -> DataFrame:
     """The sales table beside a test clone that was taken after a batch and then given a sale of its own."""
-    sales = logged_sales(spark, data_dir)
+    sales = logged_sales(spark, data_dir, output)
     clone = sales.clone("sales_test", batch_no)
     clone.insert_values(PROBE_SALE)
     return stack(table.read().select(F.lit(table.name).alias("table_name"), "*") for table in (sales, clone))
@@ -94,10 +94,10 @@ AUDIT_TRAIL_SQL = """
 """
 
 
-def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_trail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored audit log: how many rows each batch inserted, updated and deleted."""
     counts = changes.audit_trail(read_table(spark, data_dir, "sales_changes"))
-    return new_warehouse(spark).table("audit_log").create(counts).orderBy("batch_no")
+    return warehouse_at(spark, output).table("audit_log").create(counts).orderBy("batch_no")
 
 
 SALE_VERSIONS_SQL = f"""

@@ -27,19 +27,19 @@ def stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return parquet_stream(spark, table_path(data_dir, table), table_schema(table))
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts as long as the application."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse").url)
+def warehouse_at(spark: SparkSession, output: str | None) -> Warehouse:
+    """The warehouse in ``output``, or else an empty one that lasts as long as the application."""
+    return Warehouse(spark, output or scratch_folder(spark, "warehouse").url)
 
 
-def stored_sales(spark: SparkSession, data_dir: str) -> LoggedTable:
+def stored_sales(spark: SparkSession, data_dir: str, output: str | None) -> LoggedTable:
     """A writable sales table that starts as ``sales_history``."""
-    return LoggedTable(new_warehouse(spark), "sales").create(SALES, [table_path(data_dir, "sales_history")])
+    return LoggedTable(warehouse_at(spark, output), "sales").create(SALES, [table_path(data_dir, "sales_history")])
 
 
-def logged_sales(spark: SparkSession, data_dir: str) -> LoggedTable:
+def logged_sales(spark: SparkSession, data_dir: str, output: str | None) -> LoggedTable:
     """A writable sales table whose past is the change log ``sales_changes``."""
-    return LoggedTable(new_warehouse(spark), "sales").continue_log(SALES, table_path(data_dir, "sales_changes"))
+    return LoggedTable(warehouse_at(spark, output), "sales").continue_log(SALES, table_path(data_dir, "sales_changes"))
 
 
 def uploads_of(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.jobs import (
     star_schema,
 )
 from tillhouse.plans.food import FOOD_CUSTOMER_SALES_SQL
-from tillhouse.plans.inputs import new_stage, new_warehouse, uploads_of
+from tillhouse.plans.inputs import new_stage, uploads_of, warehouse_at
 from tillhouse.plans.loading import accepted_records_sql, good_records_sql
 from tillhouse.plans.periods import DAILY_TREND_SQL
 from tillhouse.plans.sales import SALES_DETAIL_SQL
@@ -21,8 +21,8 @@ from tillhouse.plans.statements import merged_sql
 from tillhouse.sources.tables import read_table, table_path
 
 
-def _run(job: ModuleType, spark: SparkSession, data_dir: str) -> DataFrame:
-    return job.run(spark, new_stage(uploads_of(spark, data_dir, job.FEEDS)), new_warehouse(spark).url)
+def _run(job: ModuleType, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    return job.run(spark, new_stage(uploads_of(spark, data_dir, job.FEEDS)), warehouse_at(spark, output).url)
 
 
 def _loaded_sql(job: ModuleType, records_sql=accepted_records_sql) -> str:
@@ -32,17 +32,17 @@ def _loaded_sql(job: ModuleType, records_sql=accepted_records_sql) -> str:
 FOOD_ORDERS_JOB_SQL = f"{_loaded_sql(food_orders)} {FOOD_CUSTOMER_SALES_SQL}"
 
 
-def food_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def food_orders_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the food feeds and write their reports; gives the customer sales view."""
-    return _run(food_orders, spark, data_dir)
+    return _run(food_orders, spark, data_dir, output)
 
 
 RETAIL_REPORTING_JOB_SQL = f"{_loaded_sql(retail_reporting)} {SALES_DETAIL_SQL}"
 
 
-def retail_reporting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_reporting_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the daily retail feeds and write their reports; gives the sales detail view."""
-    return _run(retail_reporting, spark, data_dir)
+    return _run(retail_reporting, spark, data_dir, output)
 
 
 INCREMENTAL_WAREHOUSE_JOB_SQL = f"""
@@ -52,17 +52,17 @@ INCREMENTAL_WAREHOUSE_JOB_SQL = f"""
 """
 
 
-def incremental_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_warehouse_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load history, merge staged sales, validate, rehearse recovery, clone and report; gives the sales table."""
-    return _run(incremental_warehouse, spark, data_dir)
+    return _run(incremental_warehouse, spark, data_dir, output)
 
 
 DIMENSIONAL_MODEL_JOB_SQL = f"{_loaded_sql(dimensional_model, good_records_sql)} {DAILY_TREND_SQL}"
 
 
-def dimensional_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimensional_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the star schema while skipping bad records and write its reports; gives the daily trend."""
-    return _run(dimensional_model, spark, data_dir)
+    return _run(dimensional_model, spark, data_dir, output)
 
 
 STAR_SCHEMA_JOB_SQL = _loaded_sql(star_schema) + " UNION ALL ".join(
@@ -75,12 +75,12 @@ STAR_SCHEMA_JOB_SQL = _loaded_sql(star_schema) + " UNION ALL ".join(
 )
 
 
-def star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_schema_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the star schema and write its fifteen reports; gives an overview along all four dimensions."""
-    return _run(star_schema, spark, data_dir)
+    return _run(star_schema, spark, data_dir, output)
 
 
-def daily_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_load_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Catch the daily load up over all new sales; gives what each run did."""
-    sales = daily_load.open_sales(new_warehouse(spark), table_path(data_dir, "sales_history"))
+    sales = daily_load.open_sales(warehouse_at(spark, output), table_path(data_dir, "sales_history"))
     return daily_load.catch_up(sales, read_table(spark, data_dir, "new_sales"))

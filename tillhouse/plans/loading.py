@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField
 
 from tillhouse.jobs.steps import file_outcomes, load_feeds
 from tillhouse.operators.joins import stack
-from tillhouse.plans.inputs import new_stage, new_warehouse, uploads_of
+from tillhouse.plans.inputs import new_stage, uploads_of, warehouse_at
 from tillhouse.session import run_together
 from tillhouse.sources import feeds
 from tillhouse.sources import stage as staging
@@ -152,10 +152,10 @@ LOAD_CSV_SQL = f"""
 """
 
 
-def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every feed into its typed table, each file wholly or not at all, and give the outcome per file."""
     stage = new_stage(uploads_of(spark, data_dir, ALL_FEEDS))
-    return file_outcomes(load_feeds(new_warehouse(spark), stage, ALL_FEEDS, Mode.NEW_FILES))
+    return file_outcomes(load_feeds(warehouse_at(spark, output), stage, ALL_FEEDS, Mode.NEW_FILES))
 
 
 LOAD_SKIP_ERRORS_SQL = f"""
@@ -167,10 +167,10 @@ LOAD_SKIP_ERRORS_SQL = f"""
 """
 
 
-def load_skip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_skip_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the good records of the fact files, and show them together with the bad ones that were set aside."""
     feed = replace(feeds.FACT_SALES, keep_origin=True)
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse_at(spark, output)
     load_feed(warehouse, new_stage(uploads_of(spark, data_dir, [feed])), feed, on_error=OnError.CONTINUE)
     rejects = warehouse.read(feed.rejects_table).select("file_name", "reject_reason", "raw_line")
     return warehouse.read(feed.table).select("file_name", *feed.columns).unionByName(rejects, allowMissingColumns=True)
@@ -186,11 +186,13 @@ LOAD_NEW_FILES_SQL = f"""
 """
 
 
-def load_new_files(spark: SparkSession, data_dir: str, first_run_day: str = "2026-10-28") -> DataFrame:
+def load_new_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_run_day: str = "2026-10-28"
+) -> DataFrame:
     """Three loads of the new sales: on ``first_run_day``, after the later uploads, and again with nothing new."""
     uploads = uploads_of(spark, data_dir, [feeds.NEW_SALES])
     is_early = F.col("file_name") < first_run_day
-    warehouse, stage = new_warehouse(spark), new_stage(uploads.where(is_early))
+    warehouse, stage = warehouse_at(spark, output), new_stage(uploads.where(is_early))
     runs = [load_feed(warehouse, stage, feeds.NEW_SALES)]
     staging.unpack_lines(uploads.where(~is_early), stage)
     runs += [load_feed(warehouse, stage, feeds.NEW_SALES), load_feed(warehouse, stage, feeds.NEW_SALES)]
@@ -209,10 +211,10 @@ LOAD_FORCE_SQL = f"""
 """
 
 
-def load_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_force(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sales history after loading its files, and then loading them again by force."""
     feed = feeds.SALES_HISTORY
-    warehouse, stage = new_warehouse(spark), new_stage(uploads_of(spark, data_dir, [feed]))
+    warehouse, stage = warehouse_at(spark, output), new_stage(uploads_of(spark, data_dir, [feed]))
     load_feed(warehouse, stage, feed)
     load_feed(warehouse, stage, feed, Mode.FORCE)
     return warehouse.read(feed.table)
@@ -223,10 +225,10 @@ REPLACE_TABLE_SQL = f"""
 """
 
 
-def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The product table after a full refresh from the staged files."""
     feed = feeds.PRODUCTS
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse_at(spark, output)
     warehouse.table(feed.table).adopt(table_path(data_dir, feed.table))
     load_feed(warehouse, new_stage(uploads_of(spark, data_dir, [feed])), feed, Mode.REPLACE)
     return warehouse.read(feed.table)

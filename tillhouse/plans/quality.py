@@ -8,7 +8,7 @@ from tillhouse.jobs.validation import merge_and_validate, merge_valid_arrivals
 from tillhouse.operators import modelling, quality
 from tillhouse.operators.ordering import sort_rows
 from tillhouse.operators.star import CUSTOMER, DIMENSIONS, PRODUCT
-from tillhouse.plans.inputs import new_warehouse, star_of, stored_sales
+from tillhouse.plans.inputs import star_of, stored_sales, warehouse_at
 from tillhouse.plans.statements import MERGE_UPSERT_SQL, merged_sql
 from tillhouse.sources.tables import read_table, table_path, table_schema
 
@@ -116,10 +116,10 @@ POST_MERGE_VALIDATION_SQL = f"""
 """
 
 
-def post_merge_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_merge_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rows, duplicate ids, unknown customers, unknown products and new records after merging the new sales."""
     read = partial(read_table, spark, data_dir)
-    return merge_and_validate(stored_sales(spark, data_dir), read("new_sales"), read)
+    return merge_and_validate(stored_sales(spark, data_dir, output), read("new_sales"), read)
 
 
 _VALID_ARRIVALS = f"""(
@@ -134,9 +134,9 @@ VALIDATED_FACT_MERGE_SQL = f"""
 """
 
 
-def validated_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_fact_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fact table after merging the valid new sales into it and putting the others in quarantine."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse_at(spark, output)
     warehouse.table("fact_sales").adopt(table_path(data_dir, "fact_sales"))
     return merge_valid_arrivals(warehouse, star_of(spark, data_dir, "new_sales"))
 
@@ -166,10 +166,10 @@ BUILD_FACT_SQL = f"""
 """
 
 
-def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dated sales, stored as a fact table keyed by the date dimension."""
     sales, calendar = (read_table(spark, data_dir, name) for name in ("sales_history", "dim_date"))
-    return new_warehouse(spark).table("fact_sales").create(modelling.build_fact(sales, calendar))
+    return warehouse_at(spark, output).table("fact_sales").create(modelling.build_fact(sales, calendar))
 
 
 CONSOLIDATE_GRAIN_SQL = """
@@ -179,10 +179,10 @@ CONSOLIDATE_GRAIN_SQL = """
 """
 
 
-def consolidate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_grain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fact table, stored with one row per customer, product, branch and date."""
     facts = read_table(spark, data_dir, "fact_sales")
-    return new_warehouse(spark).table("fact_sales").create(modelling.consolidate_grain(facts))
+    return warehouse_at(spark, output).table("fact_sales").create(modelling.consolidate_grain(facts))
 
 
 DIMENSION_CONFLICTS_SQL = " UNION ALL ".join(
@@ -211,7 +211,7 @@ CONFORMED_CUSTOMERS_SQL = """
 """
 
 
-def conformed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def conformed_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The customer dimension, stored with exactly one row for every customer that it or the fact table knows."""
     conformed = modelling.conform_dimension(star_of(spark, data_dir, "fact_sales"), CUSTOMER)
-    return new_warehouse(spark).table(CUSTOMER.table).create(conformed)
+    return warehouse_at(spark, output).table(CUSTOMER.table).create(conformed)

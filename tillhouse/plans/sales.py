@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.merge import merge
-from tillhouse.plans.inputs import new_warehouse, star_of
+from tillhouse.plans.inputs import star_of, warehouse_at
 from tillhouse.plans.statements import MERGE_UPSERT_SQL
 from tillhouse.reports import cube, sales
 from tillhouse.schemas import ARRIVAL_ORDER
@@ -116,6 +116,7 @@ SALES_CUBE_SQL = """
 """
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sales stored for every combination of year, region, category and membership."""
-    return new_warehouse(spark).table("sales_cube").create(cube.sales_cube(star_of(spark, data_dir, "fact_sales")))
+    totals = cube.sales_cube(star_of(spark, data_dir, "fact_sales"))
+    return warehouse_at(spark, output).table("sales_cube").create(totals)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.incremental_warehouse import PROBE_SALE
 from tillhouse.operators.merge import merge, merge_changes
 from tillhouse.operators.ordering import largest_first
-from tillhouse.plans.inputs import new_warehouse, stored_sales
+from tillhouse.plans.inputs import stored_sales, warehouse_at
 from tillhouse.reports import periods
 from tillhouse.reports.views import BranchTotals, CustomerTotals, publish_customer_revenue
 from tillhouse.schemas import ARRIVAL_ORDER
@@ -31,9 +31,9 @@ def merged_sql(target: str, source: str, newest_first: str = "arrived_at DESC, a
 MERGE_UPSERT_SQL = f"SELECT * EXCLUDE (arrival_id, arrived_at) FROM ({merged_sql('sales_history', 'new_sales')})"
 
 
-def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sales table, written anew with the new and corrected sales merged in."""
-    sales = new_warehouse(spark).table("sales").adopt(table_path(data_dir, "sales_history"))
+    sales = warehouse_at(spark, output).table("sales").adopt(table_path(data_dir, "sales_history"))
     return sales.replace(merge(sales.read(), read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER))
 
 
@@ -42,9 +42,9 @@ INSERT_SELECT_SQL = """
 """
 
 
-def insert_select(spark: SparkSession, data_dir: str, sale_id: int = 10) -> DataFrame:
+def insert_select(spark: SparkSession, data_dir: str, output: str | None = None, sale_id: int = 10) -> DataFrame:
     """The sales table after appending every arrival of one sale, without a key check."""
-    sales = stored_sales(spark, data_dir)
+    sales = stored_sales(spark, data_dir, output)
     sales.insert(read_table(spark, data_dir, "new_sales").where(F.col("sale_id") == sale_id))
     return sales.read()
 
@@ -52,9 +52,11 @@ def insert_select(spark: SparkSession, data_dir: str, sale_id: int = 10) -> Data
 INSERT_VALUES_SQL = "FROM sales_history UNION ALL SELECT 999, 1, 101, 1, 1, DATE '2026-07-15', 60000::DECIMAL(10, 2)"
 
 
-def insert_values(spark: SparkSession, data_dir: str, values: Mapping[str, object] = PROBE_SALE) -> DataFrame:
+def insert_values(
+    spark: SparkSession, data_dir: str, output: str | None = None, values: Mapping[str, object] = PROBE_SALE
+) -> DataFrame:
     """The sales table after entering one sale by hand, its values converted to the types of their columns."""
-    sales = stored_sales(spark, data_dir)
+    sales = stored_sales(spark, data_dir, output)
     sales.insert_values(values)
     return sales.read()
 
@@ -62,9 +64,9 @@ def insert_values(spark: SparkSession, data_dir: str, values: Mapping[str, objec
 DELETE_WHERE_SQL = "FROM sales_history WHERE sale_id IS DISTINCT FROM 10"
 
 
-def delete_where(spark: SparkSession, data_dir: str, sale_id: int = 10) -> DataFrame:
+def delete_where(spark: SparkSession, data_dir: str, output: str | None = None, sale_id: int = 10) -> DataFrame:
     """The sales table after deleting all rows of one sale, which stay recoverable."""
-    sales = stored_sales(spark, data_dir)
+    sales = stored_sales(spark, data_dir, output)
     sales.delete(F.col("sale_id") == sale_id)
     return sales.read()
 
@@ -115,9 +117,9 @@ CUSTOMER_REVENUE_VIEW_SQL = f"""
 """
 
 
-def customer_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_revenue_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The customer revenue view, defined before the new sales are merged and read by name afterwards."""
-    sales = stored_sales(spark, data_dir)
+    sales = stored_sales(spark, data_dir, output)
     sales.expose("live_sales")
     read_table(spark, data_dir, "dim_customer").createOrReplaceTempView("known_customers")
     publish_customer_revenue(spark, "live_customer_revenue", "live_sales", "known_customers")
@@ -131,9 +133,9 @@ MATERIALIZED_CUSTOMER_TOTALS_SQL = f"""
 """
 
 
-def materialized_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized_customer_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stored spending per customer, refreshed from only the rows that merging the new sales changes."""
-    return _refreshed_by_merge(CustomerTotals, "dim_customer", spark, data_dir)
+    return _refreshed_by_merge(CustomerTotals, "dim_customer", spark, data_dir, output)
 
 
 MATERIALIZED_BRANCH_REVENUE_SQL = f"""
@@ -142,16 +144,17 @@ MATERIALIZED_BRANCH_REVENUE_SQL = f"""
 """
 
 
-def materialized_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized_branch_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stored revenue per branch, refreshed from only the rows that merging the new sales changes."""
-    return _refreshed_by_merge(BranchTotals, "dim_branch", spark, data_dir)
+    return _refreshed_by_merge(BranchTotals, "dim_branch", spark, data_dir, output)
 
 
 def _refreshed_by_merge(
-    view: type[CustomerTotals | BranchTotals], dimension: str, spark: SparkSession, data_dir: str
+    view: type[CustomerTotals | BranchTotals], dimension: str, spark: SparkSession, data_dir: str, output: str | None
 ) -> DataFrame:
-    sales = stored_sales(spark, data_dir)
+    sales = stored_sales(spark, data_dir, output)
     totals = view(sales.warehouse, read_table(spark, data_dir, dimension))
-    totals.rebuild(sales.read())
-    totals.refresh(sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER).changes)
+    totals.follow(sales)
+    sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER)
+    totals.follow(sales)
     return totals.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import next_run_day
 from tillhouse.jobs.daily_load import RUN_HOUR_UTC
 from tillhouse.plans.history import CHANGE_SIGN, state_sql
-from tillhouse.plans.inputs import new_stage, new_warehouse, star_of, stream_of, uploads_of
+from tillhouse.plans.inputs import new_stage, star_of, stream_of, uploads_of, warehouse_at
 from tillhouse.plans.loading import good_records_sql
 from tillhouse.plans.statements import MERGE_UPSERT_SQL
 from tillhouse.schemas import ARRIVALS, SALE_COLUMNS
@@ -22,13 +22,13 @@ from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoa
 DAILY_SALES_LOAD_SQL = MERGE_UPSERT_SQL
 
 
-def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sales table after two runs of the recurring load: one for the backlog and one for the latest day."""
     arrivals = read_table(spark, data_dir, "new_sales")
     run_day = next_run_day(F.col("arrived_at"), RUN_HOUR_UTC)
     is_backlog = run_day < arrivals.agg(F.max(run_day)).scalar()
     inbox = scratch_folder(spark, "inbox").url
-    load = DailySalesLoad(new_warehouse(spark), table_path(data_dir, "sales_history"))
+    load = DailySalesLoad(warehouse_at(spark, output), table_path(data_dir, "sales_history"))
     for delivery in (is_backlog, ~is_backlog):
         arrivals.where(delivery).write.mode("append").parquet(inbox)
         load.run(parquet_stream(spark, inbox, ARRIVALS))
@@ -38,10 +38,10 @@ def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FILE_LOAD_SQL = f"SELECT file_name, {', '.join(SALE_COLUMNS)} FROM {good_records_sql(NEW_SALES)}"
 
 
-def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The staging table after streaming in the good records of the hourly sales files."""
     stage = new_stage(uploads_of(spark, data_dir, [NEW_SALES]))
-    load = FileLoad(new_warehouse(spark), stage, NEW_SALES)
+    load = FileLoad(warehouse_at(spark, output), stage, NEW_SALES)
     return load.run(load.lines()).result().select("file_name", *SALE_COLUMNS)
 
 
@@ -57,18 +57,18 @@ STREAM_ARRIVAL_CHECKS_SQL = """
 """
 
 
-def stream_arrival_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The arriving sales that have no id, or an unknown customer, product or branch."""
-    checks = ArrivalChecks(new_warehouse(spark), star_of(spark, data_dir, "new_sales").read)
+    checks = ArrivalChecks(warehouse_at(spark, output), star_of(spark, data_dir, "new_sales").read)
     return checks.run(stream_of(spark, data_dir, "new_sales")).result()
 
 
 STREAM_SALES_REPLICA_SQL = f"FROM {state_sql()}"
 
 
-def stream_sales_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the sales table, kept from its change stream."""
-    return SalesReplica(new_warehouse(spark)).run(stream_of(spark, data_dir, "sales_changes")).result()
+    return SalesReplica(warehouse_at(spark, output)).run(stream_of(spark, data_dir, "sales_changes")).result()
 
 
 STREAM_BRANCH_REVENUE_SQL = f"""
@@ -80,9 +80,9 @@ STREAM_BRANCH_REVENUE_SQL = f"""
 """
 
 
-def stream_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_branch_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stored revenue per branch, kept from the change stream of the sales table."""
-    view = BranchRevenue(new_warehouse(spark), read_table(spark, data_dir, "dim_branch"))
+    view = BranchRevenue(warehouse_at(spark, output), read_table(spark, data_dir, "dim_branch"))
     return view.run(stream_of(spark, data_dir, "sales_changes")).result()
 
 
@@ -98,9 +98,9 @@ STREAM_DAILY_REVENUE_SQL = """
 """
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live revenue per day and branch of the arriving sales, where a correction replaces its earlier version."""
-    return DailyRevenue(new_warehouse(spark)).run(stream_of(spark, data_dir, "new_sales")).result()
+    return DailyRevenue(warehouse_at(spark, output)).run(stream_of(spark, data_dir, "new_sales")).result()
 
 
 STREAM_HOURLY_ORDERS_SQL = """
@@ -110,6 +110,6 @@ STREAM_HOURLY_ORDERS_SQL = """
 """
 
 
-def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live food orders and revenue per hour and status, ignoring resent rows."""
-    return HourlyOrders(new_warehouse(spark)).run(stream_of(spark, data_dir, "food_orders")).result()
+    return HourlyOrders(warehouse_at(spark, output)).run(stream_of(spark, data_dir, "food_orders")).result()

@@ -17,13 +17,20 @@ from tillhouse.sources.files import TemporaryFolder, escape_glob
 T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
+# No result depends on these, so the library also works in a session that was made elsewhere.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A job has more stages than the hundred whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master and sizing to spark-submit unless they are given."""
-    builder = SparkSession.builder.appName("tillhouse").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tillhouse").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -10,7 +10,7 @@ again, in which case only the later one counts.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,10 @@ class TableExistsError(ValueError):
     """A table was to be created under a name that is taken."""
 
 
+class NoSuchTableError(KeyError):
+    """A table, or a write to it, was to be read that has not been made."""
+
+
 class _Write(NamedTuple):
     version: int
     kind: str
@@ -41,6 +45,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self._spark = spark
+        self._finished: list[_Write] = []
         self._schemas: dict[str, StructType] = {}
         self._views: dict[str, Callable[[], DataFrame]] = {}
 
@@ -108,25 +113,32 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}")
+        version = self.version + 1
         # The random part keeps a second attempt apart from what a failed one has left.
-        path = f"{self.folder.url}/{self.version + 1:06d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder.url}/{version:06d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schemas[path] = rows.schema
+        self._finished.append(_Write(version, kind, label, path))
         for view, current_rows in self._views.items():
             current_rows().createOrReplaceTempView(view)
         return self._scan([path])
 
     def _writes(self) -> list[_Write]:
         """The writes that count, oldest first."""
-        writes = [_Write(0, _FULL, "", self.folder.read_text(_ADOPTED))] if self.folder.exists(_ADOPTED) else []
+        if not self._finished or self.folder.glob(f"{self._finished[-1].version + 1:06d}.*/_SUCCESS"):
+            self._finished = sorted(self._list_finished())
+        return sorted({write.label or write.path: write for write in self._finished}.values())
+
+    def _list_finished(self) -> Iterator[_Write]:
+        if self.folder.exists(_ADOPTED):
+            yield _Write(0, _FULL, "", self.folder.read_text(_ADOPTED))
         for marker in filter(None, map(_FINISHED_WRITE.fullmatch, self.folder.glob("*/_SUCCESS"))):
             name, version, kind, label = marker.groups()
-            writes.append(_Write(int(version), kind, label, f"{self.folder.url}/{name}"))
-        return sorted({write.label or write.path: write for write in sorted(writes)}.values())
+            yield _Write(int(version), kind, label, f"{self.folder.url}/{name}")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            raise KeyError(f"No such rows have been written to {self.folder.url}")
+            raise NoSuchTableError(f"No such rows have been written to {self.folder.url}")
         return self._spark.read.schema(self._schema_of(paths[0])).parquet(*map(escape_glob, paths))
 
     def _schema_of(self, path: str) -> StructType:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.literals import no_rows
 from tillhouse.sources.files import PATTERN_CHARACTERS, Folder, escape_glob
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import NoSuchTableError, Warehouse
 
 # A long backlog is taken in micro-batches of this size, so that a failure repeats only one of them.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -65,17 +65,15 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame) -> Self:
         """Take everything that is waiting and stop. A scheduler can call this."""
         self.start(stream, availableNow=True).awaitTermination()
-        if not Folder(self.warehouse.spark, self._checkpoint).glob("commits/[0-9]*"):
-            # Nothing has ever arrived. An empty batch gives readers their tables all the same.
+        try:
+            self.result()
+        except NoSuchTableError:
+            # Nothing has ever arrived. An empty batch gives readers their table all the same.
             self.take(no_rows(self.warehouse.spark, stream.schema), f"{self.name}-empty")
         return self
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job in the background, for instance with ``processingTime="1 minute"``."""
         writer = stream.writeStream.foreachBatch(lambda batch, number: self.take(batch, f"{self.name}-{number}"))
-        writer = writer.option("checkpointLocation", self._checkpoint)
+        writer = writer.option("checkpointLocation", f"{self.warehouse.url}/_checkpoints/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
-
-    @property
-    def _checkpoint(self) -> str:
-        return f"{self.warehouse.url}/_checkpoints/{self.name}"
