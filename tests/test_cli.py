@@ -39,6 +39,41 @@ def test_the_views_of_a_job_can_be_read_in_a_later_session(run, spark, warehouse
     assert "Ann Ash" in run("sql", statement, "--views-of", "food-orders", "--warehouse", warehouse.url)
 
 
+def test_a_job_takes_single_files_with_fewer_columns_wider_money_and_another_format(run, warehouse, tmp_path):
+    settings = """
+        [dim_customer]
+        folder = "customers.csv"
+        columns = "customer_id bigint, customer_name string"
+        [dim_product]
+        folder = "products.csv"
+        columns = "product_id bigint, product_name varchar(20)"
+        header = false
+        [dim_branch]
+        folder = "branches.csv"
+        columns = "branch_id bigint, branch_name varchar(100), city varchar(50)"
+        delimiter = ";"
+        null_if = ["n/a"]
+        [sales_history]
+        folder = "sales.csv"
+        columns = '''sale_id bigint, customer_id bigint, product_id bigint, branch_id bigint, quantity int,
+                     sale_date date, total_amount decimal(12, 2)'''
+    """
+    files = {
+        "feeds.toml": settings,
+        "customers.csv": "id,name\r\n1,Ann",
+        "products.csv": "101,Lamp",
+        "branches.csv": "id;name;city\r\n1;Main;n/a",
+        "sales.csv": "header\r\n1,1,101,1,2,2026-07-01,1234567890",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+
+    folders = ["--stage", tmp_path, "--warehouse", warehouse.url]
+    assert "Lamp" in run("job", "retail-reporting", *folders, "--feeds", tmp_path / "feeds.toml")
+    assert warehouse.read("dim_branch").collect() == [(1, "Main", None, None, None, None)]
+    assert warehouse.read("report_branch_revenue").collect() == [(1, "Main", None, 1234567890)]
+
+
 def test_a_feed_is_listed_loaded_and_shown(run, spark, tmp_path):
     stage, warehouse = ["--stage", tmp_path / "stage"], ["--warehouse", tmp_path / "warehouse"]
     upload(tmp_path / "stage", SALES_HISTORY, "a.csv", csv_line(sale(1)))

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZTyp
 from tests.support import bag, frame, money, session_settings, upload
 from tillhouse.schemas import BIGINT, MONEY, layout
 from tillhouse.sources.csv import LandedLines, conform, read_csv, read_lines
-from tillhouse.sources.feeds import RETAIL_FORMAT, CsvFormat, Feed
+from tillhouse.sources.feeds import RETAIL_FORMAT, CsvFormat, Feed, configured
 
 PAIR = layout(left=StringType(), right=StringType())
 PLAIN = Feed("pairs", "pairs", PAIR)
@@ -115,5 +115,7 @@ def test_values_fit_only_in_their_one_spelling(spark, data_type, good, bad):
 def test_unusable_formats_are_refused(spark):
     with pytest.raises(ValueError, match="cannot separate"):
         CsvFormat('"')
+    with pytest.raises(ValueError, match="No feed fills"):
+        configured([PLAIN], {"mistyped": {"delimiter": ";"}})
     with pytest.raises(TypeError, match="boolean"):
         conform(frame(spark, [], PAIR), layout(left=BooleanType()))

@@ -3,8 +3,11 @@
 import argparse
 import inspect
 import json
+import logging
 import re
+import tomllib
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +23,7 @@ from tillhouse.jobs import (
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.plans.catalog import named_queries
 from tillhouse.session import build_session
-from tillhouse.sources.feeds import ALL_FEEDS
+from tillhouse.sources.feeds import ALL_FEEDS, configured
 from tillhouse.sources.loader import Mode, OnError, load_feed
 from tillhouse.sources.stage import list_stage
 from tillhouse.sources.warehouse import Warehouse
@@ -52,7 +55,8 @@ STREAMS = {
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a stage into a warehouse and write a set of reports."""
-    return JOBS[args.name].run(spark, args.stage, args.warehouse)
+    job = JOBS[args.name]
+    return job.run(spark, args.stage, args.warehouse, configured(job.FEEDS, args.feeds))
 
 
 def _list_stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -62,14 +66,15 @@ def _list_stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load one feed and show the outcome per file."""
-    warehouse = Warehouse(spark, args.warehouse)
-    load = load_feed(warehouse, args.stage, FEEDS[args.name], Mode(args.mode), OnError(args.on_error))
+    (feed,) = configured([FEEDS[args.name]], args.feeds)
+    load = load_feed(Warehouse(spark, args.warehouse), args.stage, feed, Mode(args.mode), OnError(args.on_error))
     return load.files.orderBy("file_name")
 
 
 def _stream_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream a feed's waiting files into its table, setting bad records aside."""
-    load = FileLoad(Warehouse(spark, args.warehouse), args.stage, FEEDS[args.name])
+    (feed,) = configured([FEEDS[args.name]], args.feeds)
+    load = FileLoad(Warehouse(spark, args.warehouse), args.stage, feed)
     return load.run(load.lines()).result()
 
 
@@ -145,6 +150,10 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _toml(path: str) -> dict:
+    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -161,12 +170,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
         return command
 
-    add("job", _job, ["stage", "warehouse"], list(JOBS))
+    def add_loading(name: str, run: Command, choices: Sequence[str]) -> argparse.ArgumentParser:
+        command = add(name, run, ["stage", "warehouse"], choices)
+        command.add_argument("--feeds", type=_toml, default={}, metavar="FILE", help="how the staged files differ")
+        return command
+
+    add_loading("job", _job, list(JOBS))
     add("list-stage", _list_stage, ["stage"])
-    load = add("load", _load, ["stage", "warehouse"], list(FEEDS))
+    load = add_loading("load", _load, list(FEEDS))
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.NEW_FILES.value)
     load.add_argument("--on-error", choices=[policy.value for policy in OnError], default=OnError.SKIP_FILE.value)
-    add("stream-files", _stream_files, ["stage", "warehouse"], list(FEEDS))
+    add_loading("stream-files", _stream_files, list(FEEDS))
     add("stream", _stream, ["inbox", "warehouse"], list(STREAMS))
     for name, run in (("daily-load", _daily_load), ("catch-up", _catch_up)):
         daily = add(name, run, ["inbox", "warehouse"])
@@ -198,6 +212,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.save:
         result.write.parquet(args.save)

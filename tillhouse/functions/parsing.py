@@ -10,11 +10,21 @@ in one call where ``Column`` objects take hundreds.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType, TimestampNTZType, VarcharType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+    VarcharType,
+)
 
 # The only spelling that each type accepts. Range and calendar checks are left to the cast.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
+    IntegerType: "[+-]?[0-9]+",
     LongType: "[+-]?[0-9]+",
     DecimalType: r"[+-]?[0-9]+(?:\.[0-9]+)?",
     DateType: _DAY,

@@ -1,25 +1,27 @@
 """Load the fact table and its four dimensions, skipping bad records, and write the management reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.operators.ordering import sort_rows
 from tillhouse.operators.star import DIMENSIONS, Star
 from tillhouse.reports import branches, customers, periods, products
-from tillhouse.sources.feeds import STAR_FEEDS
+from tillhouse.sources.feeds import STAR_FEEDS, Feed
 from tillhouse.sources.loader import Mode, OnError
 from tillhouse.sources.warehouse import Warehouse
 
 FEEDS = STAR_FEEDS
 
 
-def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
+def run(spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Rebuild the tables and reports in ``output``, and return the daily sales trend.
 
     Every good record is loaded. Each bad one is kept with its file, line and reason in ``<table>_rejects``.
     """
     warehouse = Warehouse(spark, output)
-    loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE, OnError.CONTINUE)
+    loads = load_feeds(warehouse, stage, feeds, Mode.REPLACE, OnError.CONTINUE)
     star = Star(warehouse.read("fact_sales"), warehouse.read).with_shared_totals(*DIMENSIONS)
     reports = {
         "customer_revenue": lambda: customers.customer_revenue(star),

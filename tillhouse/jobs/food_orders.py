@@ -1,5 +1,7 @@
 """Load the food shop's customers, menu and orders, write its reports and publish the customer sales view."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
@@ -7,7 +9,7 @@ from tillhouse.operators.ordering import largest_first
 from tillhouse.reports import food
 from tillhouse.reports.sales import total_revenue
 from tillhouse.session import cached
-from tillhouse.sources.feeds import FOOD_FEEDS
+from tillhouse.sources.feeds import FOOD_FEEDS, Feed
 from tillhouse.sources.loader import Mode
 from tillhouse.sources.warehouse import Warehouse
 
@@ -15,14 +17,16 @@ FEEDS = FOOD_FEEDS
 ORDERS_SINCE = "2026-07-13"
 
 
-def run(spark: SparkSession, stage: str, output: str, since: str = ORDERS_SINCE) -> DataFrame:
+def run(
+    spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FEEDS, since: str = ORDERS_SINCE
+) -> DataFrame:
     """Rebuild the tables and reports in ``output``, and return the customer sales view, biggest spender first.
 
     A file with a bad record is refused whole and listed in ``report_refused_files``.
     """
     warehouse = Warehouse(spark, output)
-    loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
-    orders, customers, items = (load.rows for load in loads)
+    loads = load_feeds(warehouse, stage, feeds, Mode.REPLACE)
+    orders, customers, items = map(warehouse.read, ("food_orders", "food_customers", "food_items"))
     reports = {
         "refused_files": lambda: files_with_errors(loads),
         "total_revenue": lambda: total_revenue(orders),

@@ -1,5 +1,7 @@
 """Keep the sales table current from newly staged files, with an audit log, validation and a recovery drill."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
 from tillhouse.reports import branches, customers, periods, products
 from tillhouse.reports.sales import running_revenue, sale_lookup
 from tillhouse.reports.views import publish_branch_revenue, publish_customer_revenue
-from tillhouse.schemas import BIGINT, SALES, layout
+from tillhouse.schemas import BIGINT, layout
 from tillhouse.session import run_together
-from tillhouse.sources import feeds
+from tillhouse.sources.feeds import BRANCHES, CUSTOMERS, NEW_SALES, PRODUCTS, SALES_HISTORY, Feed
 from tillhouse.sources.loader import ORIGIN, Mode
 from tillhouse.sources.warehouse import Warehouse
 
-FEEDS = (feeds.SALES_HISTORY, feeds.NEW_SALES, feeds.CUSTOMERS, feeds.PRODUCTS, feeds.BRANCHES)
+FEEDS = (SALES_HISTORY, NEW_SALES, CUSTOMERS, PRODUCTS, BRANCHES)
 
 # The sale that is written to a test clone to show that the clone is writable and the original is not affected.
 PROBE_SALE = {
@@ -37,18 +39,19 @@ PROBE_SALE = {
 _PROGRESS = layout(loads=BIGINT, batch_no=BIGINT)
 
 
-def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
+def run(spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Load the files that no earlier run took, merge them into ``sales`` and return that table.
 
     A run that finds no new rows leaves the tables and reports alone, apart from the list of refused files. A run
     after a stop finishes whatever the stopped one left undone.
     """
     warehouse = Warehouse(spark, output)
-    loads = load_feeds(warehouse, stage, FEEDS, Mode.NEW_FILES)
+    loads = load_feeds(warehouse, stage, feeds, Mode.NEW_FILES)
     write_reports(warehouse, {"refused_files": lambda: files_with_errors(loads)})
     sales = LoggedTable(warehouse, "sales")
     if not sales.exists():
-        sales.create(SALES, warehouse.table(feeds.SALES_HISTORY.table).paths()[:1])
+        history = warehouse.table(SALES_HISTORY.table)
+        sales.create(history.read().schema, history.paths()[:1])
     _finish_drill(sales)
 
     progress = warehouse.table("incremental_progress")
@@ -103,7 +106,7 @@ def publish_views(warehouse: Warehouse) -> None:
 
 def _merge_loads(sales: LoggedTable) -> None:
     """Take each load of staging and of history into the sales, once."""
-    history, staging = (sales.warehouse.table(feed.table) for feed in (feeds.SALES_HISTORY, feeds.NEW_SALES))
+    history, staging = (sales.warehouse.table(feed.table) for feed in (SALES_HISTORY, NEW_SALES))
     done = sales.labels()
     for place, load in enumerate(staging.labels()):
         if (label := f"staging-{load}") not in done:

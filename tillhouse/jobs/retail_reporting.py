@@ -1,25 +1,27 @@
 """Load the four daily retail feeds, write the revenue, ranking and running reports, and publish the sales views."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
 from tillhouse.reports import branches, customers, products, sales
 from tillhouse.reports.views import CustomerTotals
-from tillhouse.sources import feeds
+from tillhouse.sources.feeds import BRANCHES, CUSTOMERS, PRODUCTS, SALES_HISTORY, Feed
 from tillhouse.sources.loader import Mode
 from tillhouse.sources.warehouse import Warehouse
 
-FEEDS = (feeds.SALES_HISTORY, feeds.CUSTOMERS, feeds.PRODUCTS, feeds.BRANCHES)
+FEEDS = (SALES_HISTORY, CUSTOMERS, PRODUCTS, BRANCHES)
 
 
-def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
+def run(spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Rebuild the tables, reports and customer totals in ``output``, and return the sales detail view.
 
     A file with a bad record is refused whole and listed in ``report_refused_files``.
     """
     warehouse = Warehouse(spark, output)
-    loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
+    loads = load_feeds(warehouse, stage, feeds, Mode.REPLACE)
     star = _star(warehouse).with_shared_totals(CUSTOMER, PRODUCT, BRANCH)
     reports = {
         "running_revenue": lambda: sales.running_revenue(star.sales),

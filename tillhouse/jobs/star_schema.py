@@ -1,25 +1,27 @@
 """Rebuild the whole star schema from all staged files, and write its fifteen reports and dashboards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.operators.star import DIMENSIONS, Star
 from tillhouse.reports import branches, customers, periods, products, sales
-from tillhouse.sources.feeds import STAR_FEEDS
+from tillhouse.sources.feeds import STAR_FEEDS, Feed
 from tillhouse.sources.loader import Mode
 from tillhouse.sources.warehouse import Warehouse
 
 FEEDS = STAR_FEEDS
 
 
-def run(spark: SparkSession, stage: str, output: str) -> DataFrame:
+def run(spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Rebuild the tables and reports in ``output``, and return an overview of sales along all four dimensions.
 
     Files that were loaded before are read again. A file with a bad record is refused whole and listed in
     ``report_refused_files``.
     """
     warehouse = Warehouse(spark, output)
-    loads = load_feeds(warehouse, stage, FEEDS, Mode.REPLACE)
+    loads = load_feeds(warehouse, stage, feeds, Mode.REPLACE)
     star = Star(warehouse.read("fact_sales"), warehouse.read).with_shared_totals(*DIMENSIONS)
     reports = {
         "branch_dashboard": lambda: branches.branch_dashboard(star),

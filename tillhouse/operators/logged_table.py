@@ -88,9 +88,8 @@ class LoggedTable:
 
     def changes(self, after: int = 0, up_to: int | None = None) -> DataFrame:
         """The log of the table's own statements: ``batch_no``, its columns, ``change_action`` and ``is_update``."""
-        end = self._at_most_last(up_to)
-        batches = enumerate(self._log.paths(), start=self._origin["batch_no"] + 1)
-        return self._scan([path for batch_no, path in batches if after < batch_no <= end], self._log_schema)
+        start = self._origin["batch_no"]
+        return self._scan(self._log.paths_added(after - start, self._at_most_last(up_to) - start), self._log_schema)
 
     def changes_since(self, batch_no: int, key: str) -> NetChanges:
         """The net changes after a batch. Reading them consumes nothing."""

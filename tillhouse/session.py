@@ -85,15 +85,13 @@ def pin(rows: DataFrame, scratch: TemporaryFolder | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep ``frames`` in the executors' cache for the actions of one block."""
-    for frame in frames:
-        frame.persist()
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` in the executors' cache for the actions of one block. A lost part is computed again."""
+    rows.persist()
     try:
         yield
     finally:
-        for frame in reversed(frames):
-            frame.unpersist()
+        rows.unpersist()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

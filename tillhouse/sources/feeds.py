@@ -1,8 +1,9 @@
 """The CSV feeds: where each is staged, how its files are written and which table it fills."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse import schemas
 
@@ -13,7 +14,7 @@ class CsvFormat:
 
     delimiter: str = ","
     header: bool = True
-    null_if: tuple[str, ...] = ()
+    null_if: Sequence[str] = ()
 
     def __post_init__(self):
         if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
@@ -22,9 +23,10 @@ class CsvFormat:
 
 @dataclass(frozen=True)
 class Feed:
-    """The files of one stage folder. Their fields bind to ``layout`` by position.
+    """The files of one stage folder, or a single staged file. Their fields bind to ``layout`` by position.
 
-    With ``keep_origin`` the table also records the file and the line that each row came from.
+    With ``keep_origin`` the table also records the file and the line that each row came from. The columns that are
+    ``absent`` from the files are null in the table.
     """
 
     folder: str
@@ -32,6 +34,15 @@ class Feed:
     layout: StructType
     format: CsvFormat = CsvFormat()
     keep_origin: bool = False
+    absent: tuple[StructField, ...] = ()
+
+    def delivered_as(self, folder: str | None = None, columns: str | None = None, **csv_format: object) -> "Feed":
+        """The same table, filled from files with another place, other ``columns`` (as DDL) or another format."""
+        layout = StructType.fromDDL(columns) if columns else self.layout
+        usual = schemas.without_length_limits(StructType([*self.layout, *self.absent]))
+        absent = tuple(field for field in usual if field.name not in layout.names)
+        changed = replace(self, folder=folder or self.folder, layout=layout, absent=absent)
+        return replace(changed, format=replace(self.format, **csv_format))
 
     @property
     def columns(self) -> list[str]:
@@ -65,3 +76,10 @@ NEW_SALES = Feed("retail/new_sales", "sales_staging", schemas.SALES, RETAIL_FORM
 FOOD_FEEDS = (FOOD_ORDERS, FOOD_CUSTOMERS, FOOD_ITEMS)
 STAR_FEEDS = (FACT_SALES, CUSTOMERS, PRODUCTS, BRANCHES, CALENDAR)
 ALL_FEEDS = (SALES_HISTORY, NEW_SALES, *FOOD_FEEDS, *STAR_FEEDS)
+
+
+def configured(feeds: Iterable[Feed], settings: Mapping[str, Mapping[str, object]]) -> tuple[Feed, ...]:
+    """The feeds, each :meth:`Feed.delivered_as` the settings under the name of its table say."""
+    if unknown := sorted(set(settings) - {feed.table for feed in ALL_FEEDS}):
+        raise ValueError(f"No feed fills the tables {unknown}")
+    return tuple(feed.delivered_as(**settings.get(feed.table, {})) for feed in feeds)

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.literals import no_rows
+from tillhouse.functions.literals import literal, no_rows
 from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.csv import LandedLines, parse_lines, read_lines
 from tillhouse.sources.feeds import Feed
@@ -120,7 +120,8 @@ def _store(
         raise BadRecordsError(f"{feed.folder}/{first.file_name} has a bad record in line {first.line_no}")
     accepted = landed.read(*except_files, bad) if on_error is OnError.SKIP_FILE else parsed
     good = accepted.where("is_record AND reject_reason IS NULL")
-    good = good.select(*(ORIGIN if feed.keep_origin else []), *feed.columns)
+    nulls = [literal(None, field.dataType).alias(field.name) for field in feed.absent]
+    good = good.select(*(ORIGIN if feed.keep_origin else []), *feed.columns, *nulls)
 
     store = Table.replace if replace else Table.append
 

@@ -8,7 +8,9 @@ Jobs survive a stop by giving their writes a *label*. A rerun skips a write whos
 again, in which case only the later one counts.
 """
 
+import logging
 import re
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -23,6 +25,8 @@ _FULL, _ADDED = "full", "added"
 _ADOPTED = "_ADOPTED"
 _FINISHED_WRITE = re.compile(rf"((\d+)\.({_FULL}|{_ADDED})\.([\w-]*)\.\w+)/_SUCCESS")
 
+_log = logging.getLogger(__name__)
+
 
 class TableExistsError(ValueError):
     """A table was to be created under a name that is taken."""
@@ -62,6 +66,7 @@ class Table:
         return [write.label for write in self._writes() if write.label]
 
     def version_of(self, label: str) -> int:
+        """The version that a labelled write made."""
         return next(write.version for write in self._writes() if write.label == label)
 
     def paths(self, version: int | None = None) -> list[str]:
@@ -72,6 +77,10 @@ class Table:
                 paths = [write.path] if write.kind == _FULL else [*paths, write.path]
         return paths
 
+    def paths_added(self, after: int, up_to: int) -> list[str]:
+        """The folders of the writes between two versions."""
+        return [write.path for write in self._writes() if after < write.version <= up_to]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was in an earlier version."""
         return self._scan(self.paths(version))
@@ -116,7 +125,9 @@ class Table:
         version = self.version + 1
         # The random part keeps a second attempt apart from what a failed one has left.
         path = f"{self.folder.url}/{version:06d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        started = time.monotonic()
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        _log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         self._schemas[path] = rows.schema
         self._finished.append(_Write(version, kind, label, path))
         for view, current_rows in self._views.items():

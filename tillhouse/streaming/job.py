@@ -46,7 +46,8 @@ class StreamJob(ABC):
     """A job that takes a stream into tables of a warehouse, which also holds the stream's checkpoint.
 
     After a stop, Spark delivers the unfinished micro-batch again under the same number. That number labels the
-    job's writes, so those that had finished are not repeated.
+    job's writes, so those that had finished are not repeated. Checkpoint and tables thus belong together: to start
+    over, use a new warehouse.
     """
 
     name: str
