@@ -77,8 +77,10 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request):
-    """Run a test on the paths for small tables and on those for large ones."""
-    if request.param == "large":
+@pytest.fixture(params=["small", "large", "large with few keys"])
+def any_size(spark, request):
+    """Run a test on the paths for small tables, for large ones, and for large ones that a small filter can sieve."""
+    if request.param != "small":
         request.getfixturevalue("as_if_large")
+    if request.param == "large with few keys":
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32")

@@ -110,11 +110,11 @@ def test_a_labelled_statement_is_made_once(spark, sales):
     assert bag(sales.read()) == bag([*HISTORY[1:], sale(None)])
 
 
-def test_an_overwrite_logs_only_what_differs(spark, sales, any_size):
+def test_an_overwrite_logs_only_the_rows_that_differ(spark, sales, any_size):
     wanted = [sale(1, 11), *HISTORY[2:]]
-    changes = sales.overwrite(frame(spark, wanted, SALES), "sale_id").changes.drop("batch_no")
-    update = [(*sale(1), "DELETE", True), (*sale(1, 11), "INSERT", True)]
-    assert bag(changes) == bag([*update, (*sale(2), "DELETE", False)])
+    changes = sales.overwrite(frame(spark, wanted, SALES)).changes.select("change_action", *SALES.names)
+    deletes, inserts = [("DELETE", *row) for row in HISTORY[:4]], [("INSERT", *row) for row in wanted[:3]]
+    assert bag(changes) == bag(deletes + inserts)
     assert bag(sales.read()) == bag(wanted)
 
 

@@ -11,7 +11,9 @@ from pyspark.sql.types import StringType, TimestampNTZType
 from tests.support import bag, frame, money, session_settings
 from tillhouse.operators.copies import repeat_rows
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.merge import merge
 from tillhouse.operators.ordering import sort_rows, top_k, top_per_group
+from tillhouse.operators.star import BRANCH, PRODUCT, Star
 from tillhouse.operators.windows import above_average, number_rows, rank_by, running_total
 from tillhouse.schemas import BIGINT, MONEY, layout
 
@@ -55,6 +57,20 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(hot_rows):
         spread_join(hot_rows, hot_rows, "key", "full")
 
 
+def test_a_member_that_repeats_raises_the_weight_of_its_sales_and_not_their_number(spark, any_size):
+    sales = spark.range(10).selectExpr("id % 2 AS product_id", "0L AS branch_id")
+    members = spark.range(3000).selectExpr("0L AS product_id", "0L AS branch_id", "id % 3 = 0 AS category")
+    weighted = Star(sales, lambda _: members).enrich_weighted({PRODUCT: ["category"], BRANCH: []})
+    assert bag(weighted.select("category", "_weight")) == {(True, 1000 * 3000): 5, (False, 2000 * 3000): 5}
+
+
+def test_a_merge_spreads_the_rows_of_a_hot_key(spark, as_if_large, hot_rows):
+    source = frame(spark, [(1, -1, 7), (2, -2, 4)], layout(arrival=BIGINT, id=BIGINT, key=BIGINT))
+    merged = merge(hot_rows, source, "key", ["arrival"])
+    assert merged.where("id < 0").count() == 1002
+    assert largest_task_share(merged) < 0.1
+
+
 def test_a_sort_spreads_equal_keys_and_puts_nulls_last(hot_rows):
     ordered = sort_rows(hot_rows, "key")
     keys = [row.key for row in ordered.collect()]

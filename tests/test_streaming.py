@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result however the stream is cut, ordered, stopped and restarted."""
 
 import random
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -8,13 +9,14 @@ from tests import awkward
 from tests.support import assert_matches_sql, bag, csv_line, sale, stopping_after_write_to, upload, write_parquet
 from tillhouse.jobs.daily_load import run_history
 from tillhouse.plans import streams
-from tillhouse.schemas import SALES_CHANGES
+from tillhouse.schemas import ARRIVALS, SALES_CHANGES
 from tillhouse.sources.feeds import NEW_SALES
 from tillhouse.sources.loader import load_feed
 from tillhouse.sources.tables import read_table, table_path, table_schema
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.changes import BranchRevenue, SalesReplica
 from tillhouse.streaming.files import FileLoad
+from tillhouse.streaming.intake import HourlyIntake
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
@@ -70,6 +72,24 @@ def test_a_shuffled_stream_with_stops_gives_the_batch_result(spark, awkward_dir,
         assert "stopped" in runs[-1].error_message
 
 
+def test_an_hour_of_intake_is_written_once_when_it_closes(spark, warehouse, tmp_path):
+    # The hours span the night in which the session's zone skips from 02:00 to 03:00.
+    night = datetime(2026, 3, 8)
+
+    def deliver(name: str, *hours: float):
+        rows = [(n, night + timedelta(hours=hour), *sale(n, day=date(2026, 3, 7 + n))) for n, hour in enumerate(hours)]
+        write_parquet(tmp_path / "inbox" / name, rows, ARRIVALS)
+        job = HourlyIntake(Warehouse(spark, warehouse.url), grace_hours=1)
+        return bag(job.run(parquet_stream(spark, str(tmp_path / "inbox"), ARRIVALS)).result())
+
+    assert deliver("a", 2, 3.5) == bag([])
+    assert deliver("b", 3.9, 2.9) == bag([])
+    with stopping_after_write_to("hourly_intake", writes=2):
+        deliver("c", 4)
+    closed = [(night + timedelta(hours=2), 1, 2, 1, 20), (night + timedelta(hours=3), 1, 2, 1, 20)]
+    assert deliver("d", 9) == bag(closed + [(night + timedelta(hours=4), 1, 1, 1, 10)])
+
+
 def test_files_are_streamed_in_once_and_bad_records_set_aside(spark, warehouse, tmp_path):
     stream = FileLoad(warehouse, str(tmp_path), NEW_SALES).lines(files_per_batch=1)
     assert FileLoad(warehouse, str(tmp_path), NEW_SALES).run(stream).result().isEmpty()

@@ -29,6 +29,7 @@ from tillhouse.sources.stage import list_stage
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.changes import BranchRevenue, SalesReplica
 from tillhouse.streaming.files import FileLoad
+from tillhouse.streaming.intake import HourlyIntake
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
@@ -47,6 +48,7 @@ FEEDS = {feed.folder: feed for feed in ALL_FEEDS}
 STREAMS = {
     "arrival-checks": (schemas.ARRIVALS, lambda warehouse: ArrivalChecks(warehouse, warehouse.read)),
     "daily-revenue": (schemas.ARRIVALS, DailyRevenue),
+    "hourly-intake": (schemas.ARRIVALS, HourlyIntake),
     "sales-replica": (schemas.SALES_CHANGES, SalesReplica),
     "branch-revenue": (schemas.SALES_CHANGES, lambda warehouse: BranchRevenue(warehouse, warehouse.read("dim_branch"))),
     "hourly-orders": (schemas.without_length_limits(schemas.FOOD_ORDERS), HourlyOrders),

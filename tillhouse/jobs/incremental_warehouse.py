@@ -119,7 +119,7 @@ def _merge_loads(sales: LoggedTable) -> None:
     # The sales started as the first load of history. Later ones are rare, and staging must apply to them too.
     for load in history.labels()[1:]:
         if (label := f"history-{load}") not in done:
-            sales.overwrite(merge(history.read(), staging.read(), "sale_id", ORIGIN), "sale_id", label)
+            sales.overwrite(merge(history.read(), staging.read(), "sale_id", ORIGIN), label)
 
 
 def _prove_recovery_and_cloning(sales: LoggedTable) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.operators.copies import repeat_rows
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import fits_broadcast, spread_join
 from tillhouse.operators.sieve import sieve
 from tillhouse.operators.windows import running_total
 from tillhouse.schemas import MONEY_TOTAL
@@ -48,21 +48,46 @@ def replay(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return repeat_rows(balances(changes, columns), "balance")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """A table after some changes.
+def apply_log(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """A table after the batches of a log in which, as with SQL statements, a delete takes all copies of its row.
 
-    Only a row that some change deletes needs its copies counted. The others pass without a shuffle.
+    A row then stays unless a later batch deletes it, which a small log settles by a broadcast. Of a large one, only
+    the rows that it may delete are shuffled to have their copies counted.
     """
     columns = rows.columns
-    history = _with_hash(as_changes(rows, INSERT).unionByName(changes), columns)
-    contested, safe = sieve(history, history.where(F.col("change_action") == DELETE).select("_hash"))
-    return safe.where(F.col("change_action") == INSERT).select(*columns).unionByName(replay(contested, columns))
+    is_insert, is_delete = (F.col("change_action") == action for action in (INSERT, DELETE))
+    history = _with_hash(as_changes(rows, INSERT).unionByName(log, allowMissingColumns=True), columns)
+    if not fits_broadcast(log):
+        contested, safe = sieve(history, history.where(is_delete).select("_hash"))
+        return safe.where(is_insert).select(*columns).unionByName(replay(contested, columns))
+
+    row = F.struct(*columns)
+    deletes = history.where(is_delete).groupBy("_hash", *columns).agg(F.max("batch_no").alias("_last"))
+    deletes = deletes.select("_hash", row, "_last").toDF("_deleted_hash", "_deleted_row", "_last")
+    is_earlier = F.coalesce(F.col("batch_no") < F.col("_last"), F.lit(True))
+    # The hash alone is the join's key, which is much faster than whole rows; those are compared only on a match.
+    is_deleted = (F.col("_hash") == F.col("_deleted_hash")) & F.when(row == F.col("_deleted_row"), is_earlier)
+    return history.where(is_insert).join(deletes, is_deleted, "left_anti").select(*columns)
+
+
+def replacement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Changes for :func:`apply_log` that turn one state into another. Rows held equally often are left alone."""
+    action = F.col("change_action")
+    both = as_changes(before, DELETE).unionByName(as_changes(after, INSERT)).groupBy(*before.columns)
+    counts = both.agg(F.count_if(action == DELETE).alias(DELETE), F.count_if(action == INSERT).alias(INSERT))
+    differing = counts.where(F.col(DELETE) != F.col(INSERT)).unpivot(before.columns, None, "change_action", "_copies")
+    return repeat_rows(differing, "_copies").withColumn("is_update", F.lit(False))
+
+
+def rows_like(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """The rows that equal one of ``examples`` in all its columns, and perhaps a few more, without a shuffle."""
+    alike, _ = sieve(_with_hash(rows, examples.columns), _with_hash(examples, examples.columns).select("_hash"))
+    return alike.drop("_hash")
 
 
 def holds_all(table: DataFrame, rows: DataFrame) -> bool:
     """Whether a table holds each of ``rows`` at least as often as they do."""
-    alike, _ = sieve(_with_hash(table, rows.columns), _with_hash(rows, rows.columns).select("_hash"))
-    surplus = balances(as_changes(alike.drop("_hash"), INSERT).unionByName(as_changes(rows, DELETE)), rows.columns)
+    surplus = balances(as_changes(table, INSERT).unionByName(as_changes(rows, DELETE)), rows.columns)
     return surplus.where(F.col("balance") < 0).isEmpty()
 
 
@@ -118,11 +143,11 @@ def count_gained(row_balances: DataFrame) -> DataFrame:
 def lost_rows(log: DataFrame, columns: Sequence[str], batch_no: int) -> DataFrame:
     """The rows that the table held just before a batch and no longer just after it, copy for copy."""
     batch = F.col("batch_no")
-    so_far = _with_hash(log.where(batch <= batch_no), columns)
-    deleted, _ = sieve(so_far, so_far.where((batch == batch_no) & (F.col("change_action") == DELETE)).select("_hash"))
+    deletes = log.where((batch == batch_no) & (F.col("change_action") == DELETE))
+    concerned = rows_like(log.where(batch <= batch_no), deletes.select(*columns))
     held_before = F.greatest(F.sum(F.when(batch < batch_no, change_sign())), F.lit(0))
     held_after = F.greatest(F.sum(change_sign()), F.lit(0))
-    lost = deleted.groupBy(*columns).agg((held_before - held_after).alias("_lost"))
+    lost = concerned.groupBy(*columns).agg((held_before - held_after).alias("_lost"))
     return repeat_rows(lost, "_lost")
 
 

@@ -6,7 +6,7 @@ table. Any state of the table is a query over those two; a saved snapshot shorte
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tillhouse.functions.literals import literal_row, no_rows, with_schema
-from tillhouse.operators.changes import DELETE, INSERT, NetChanges, apply_changes, as_changes, holds_all, replay
+from tillhouse.operators.changes import (
+    DELETE,
+    INSERT,
+    NetChanges,
+    apply_log,
+    as_changes,
+    holds_all,
+    replacement,
+    replay,
+    rows_like,
+)
 from tillhouse.operators.joins import hot_values
-from tillhouse.operators.merge import changes_to_matches
+from tillhouse.operators.merge import changes_to_matches, merge_changes
 from tillhouse.operators.sieve import sieve
 from tillhouse.schemas import BIGINT, layout
 from tillhouse.session import pin
@@ -27,6 +37,12 @@ from tillhouse.sources.warehouse import NoSuchTableError, TableExistsError, Ware
 # Written once, beside the changes: where the table's first rows come from.
 _ORIGIN = "_ORIGIN.json"
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Batch(NamedTuple):
     """One statement: its number and the changes that it stored."""
@@ -97,11 +113,7 @@ class LoggedTable:
 
     def read(self, batch_no: int | None = None) -> DataFrame:
         """The table just after a batch, by default the last."""
-        end = self._at_most_last(batch_no)
-        start = self._nearest_state(end)
-        if start.batch_no == end:
-            return start.rows
-        return apply_changes(start.rows, self.changes(start.batch_no, end).drop("batch_no"))
+        return self._read(self._at_most_last(batch_no))
 
     def before(self, batch_no: int) -> DataFrame:
         """The table just before a batch."""
@@ -123,10 +135,9 @@ class LoggedTable:
         """Remove the rows for which ``condition`` is true. Rows for which it is null stay."""
         return self._record(as_changes(self.read().where(condition), DELETE), label)
 
-    def overwrite(self, rows: DataFrame, key: str, label: str = "") -> Batch:
-        """Make ``rows`` the whole table, logging only what differs."""
-        difference = NetChanges.between(self.read(), with_schema(rows, self.schema), key)
-        return self._record(difference.inserts().unionByName(difference.deletes()), label)
+    def overwrite(self, rows: DataFrame, label: str = "") -> Batch:
+        """Make ``rows`` the whole table, logging only the rows that differ."""
+        return self._record(replacement(self.read(), with_schema(rows, self.schema)), label)
 
     def merge(
         self, source: DataFrame, key: str, order: Sequence[str], label: str = "", excerpt: State | None = None
@@ -135,12 +146,18 @@ class LoggedTable:
 
         Several merges in a row can share one scan of the table through an :meth:`excerpt` of all their keys.
         """
-        matched, stored = self._rows_with(source.select(key), excerpt)
-        return self._record(changes_to_matches(matched, source, key, order, hot_values(stored, F.col(key))), label)
+        start = excerpt or self._nearest_state(self.batch_no)
+        if start.batch_no == self.batch_no:
+            return self._record(merge_changes(start.rows, source, key, order), label)
+        history = self._history(start)
+        matched = replay(sieve(history, source.select(key))[0], self.schema.names)
+        if hot := [value for value in hot_values(history, F.col(key)) if value is not None]:
+            matched = pin(matched)  # setting hot keys apart reads these rows three times
+        return self._record(changes_to_matches(matched, source, key, order, hot), label)
 
     def excerpt(self, keys: DataFrame) -> State:
         """The current rows that have one of ``keys``, and perhaps a few more."""
-        return State(self.batch_no, pin(self._rows_with(keys)[0]))
+        return State(self.batch_no, pin(self._read(self.batch_no, lambda rows: sieve(rows, keys)[0])))
 
     def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
         """:meth:`recover` the rows that one of the table's statements removed, or those that meet ``condition``."""
@@ -152,7 +169,8 @@ class LoggedTable:
     def recover(self, lost: DataFrame) -> Batch:
         """Insert lost rows again as a new batch, keeping all later changes, and check that every copy is back."""
         batch = self.insert(lost)
-        if not holds_all(self.read(), batch.changes.select(*self.schema.names)):
+        restored = batch.changes.select(*self.schema.names)
+        if not holds_all(self._read(batch.number, lambda rows: rows_like(rows, restored)), restored):
             raise RecoveryError(f"Rows of batch {batch.number} are missing from {self.name}")
         return batch
 
@@ -168,27 +186,28 @@ class LoggedTable:
         numbered = with_schema(changes.withColumn("batch_no", F.lit(number)), self._log_schema)
         return Batch(number, self._log.append(numbered, label))
 
-    def _nearest_state(self, end: int) -> State:
+    def _read(self, end: int, narrow: RowFilter = _all_rows) -> DataFrame:
+        """The table after a batch. ``narrow`` is applied to the stored rows, before any changes are worked in."""
+        start = self._nearest_state(end, narrow)
+        return start.rows if start.batch_no == end else apply_log(start.rows, narrow(self.changes(start.batch_no, end)))
+
+    def _nearest_state(self, end: int, narrow: RowFilter = _all_rows) -> State:
         """The last snapshot up to batch ``end``, or else what the table's origin holds."""
         saved = [batch_no for batch_no in map(int, self._snapshots.labels()) if batch_no <= end]
         if saved:
-            return State(max(saved), self._snapshots.written(str(max(saved))))
+            return State(max(saved), narrow(self._snapshots.written(str(max(saved)))))
         origin = self._origin
         at = min(origin["batch_no"], end)
         if "clone_of" in origin:
-            return State(at, LoggedTable(self.warehouse, origin["clone_of"]).read(at))
+            return State(at, LoggedTable(self.warehouse, origin["clone_of"])._read(at, narrow))
         if "log" in origin:
-            log = self._scan(origin["log"], self._log_schema)
-            return State(at, replay(log.where(F.col("batch_no") <= at), self.schema.names))
-        return State(at, self._scan(origin["rows"], self.schema))
+            log = self._scan(origin["log"], self._log_schema).where(F.col("batch_no") <= at)
+            return State(at, replay(narrow(log), self.schema.names))
+        return State(at, narrow(self._scan(origin["rows"], self.schema)))
 
-    def _rows_with(self, keys: DataFrame, start: State | None = None) -> tuple[DataFrame, DataFrame]:
-        """The current rows that may have one of ``keys``, and all the stored rows and changes that they come from."""
-        start = start or self._nearest_state(self.batch_no)
-        if start.batch_no == self.batch_no:
-            return sieve(start.rows, keys)[0], start.rows
-        history = as_changes(start.rows, INSERT).unionByName(self.changes(start.batch_no).drop("batch_no"))
-        return replay(sieve(history, keys)[0], self.schema.names), history
+    def _history(self, start: State) -> DataFrame:
+        """A state's rows as inserts, with all changes since."""
+        return as_changes(start.rows, INSERT).unionByName(self.changes(start.batch_no).drop("batch_no"))
 
     def _at_most_last(self, batch_no: int | None) -> int:
         return self.batch_no if batch_no is None else min(batch_no, self.batch_no)

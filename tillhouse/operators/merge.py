@@ -7,7 +7,7 @@ target rows stay and all such source rows are added.
 If the target has the ``order`` columns too, a row is overwritten only by a later one. Batches can then be merged
 in any order with the same result.
 
-Only the target rows that may have a key of the source are shuffled, and not even those if their key is hot.
+Of a large target, only the rows that may have a key of the source are shuffled, and never those of a hot key.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import DELETE, INSERT, as_changes
 from tillhouse.operators.joins import hot_values, stack
 from tillhouse.operators.sieve import sieve
+from tillhouse.session import broadcast_limit, estimated_bytes, parallelism
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 def merge(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The whole target after the merge."""
-    candidates, untouched = sieve(target, source.select(key))
+    candidates, untouched = _candidates_and_rest(target, source, key)
     pairs = _old_and_new(candidates, source, key, order, hot_values(target, F.col(key)))
     winner = F.when(_is_newer(target, order), F.col("_new")).otherwise(F.col("_old"))
     return stack([pairs.select(winner.alias("_row")).select("_row.*"), untouched, _without_key(target, source, key)])
@@ -40,7 +41,7 @@ def merge(target: DataFrame, source: DataFrame, key: str, order: Sequence[str])
 
 def merge_changes(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The net changes that the merge makes to the target. A resent row that alters nothing gives none."""
-    candidates, _ = sieve(target, source.select(key))
+    candidates, _ = _candidates_and_rest(target, source, key)
     return changes_to_matches(candidates, source, key, order, hot_values(target, F.col(key)))
 
 
@@ -57,6 +58,14 @@ def changes_to_matches(matched: DataFrame, source: DataFrame, key: str, order: S
     return keyed.unionByName(as_changes(_without_key(matched, source, key), INSERT))
 
 
+def _candidates_and_rest(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The target rows to join with the source, and the others. A sieve pays only if each task has much to shuffle."""
+    spark = target.sparkSession
+    if estimated_bytes(target) > parallelism(spark) * broadcast_limit(spark):
+        return sieve(target, source.select(key))
+    return target.where(F.col(key).isNotNull()), target.where(F.col(key).isNull())
+
+
 def _old_and_new(target: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
     """A full outer join of the target's rows, as ``_old``, with the latest source row of each key, as ``_new``.
 

@@ -15,6 +15,7 @@ from tillhouse.sources.feeds import NEW_SALES
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.streaming.changes import BranchRevenue, SalesReplica
 from tillhouse.streaming.files import FileLoad
+from tillhouse.streaming.intake import GRACE_HOURS, HourlyIntake
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
@@ -113,3 +114,17 @@ STREAM_HOURLY_ORDERS_SQL = """
 def stream_hourly_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live food orders and revenue per hour and status, ignoring resent rows."""
     return HourlyOrders(warehouse_at(spark, output)).run(stream_of(spark, data_dir, "food_orders")).result()
+
+
+STREAM_HOURLY_INTAKE_SQL = f"""
+    SELECT date_trunc('hour', arrived_at) AS hour_start, branch_id, count(*) AS arrivals,
+           count(*) FILTER (sale_date < arrived_at::DATE) AS backdated,
+           sum(total_amount)::DECIMAL(20, 2) AS total_amount
+    FROM new_sales
+    WHERE hour_start + INTERVAL {1 + GRACE_HOURS} HOUR <= (SELECT max(arrived_at) FROM new_sales) GROUP BY ALL
+"""
+
+
+def stream_hourly_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What each branch delivered in each closed hour, and how much of it was for earlier days."""
+    return HourlyIntake(warehouse_at(spark, output)).run(stream_of(spark, data_dir, "new_sales")).result()

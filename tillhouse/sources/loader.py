@@ -25,6 +25,8 @@ LOADED, LOAD_FAILED, PARTIALLY_LOADED, SKIPPED = "LOADED", "LOAD_FAILED", "PARTI
 # Where a record came from, which is also the order of upload.
 ORIGIN = ["file_name", "line_no"]
 
+_LOADED_BY = ["load_no", "micro_batch"]
+
 
 class OnError(Enum):
     """What a bad record costs: the whole load, its file, or only itself."""
@@ -71,8 +73,11 @@ def load_feed(
     staged, taken = list_files(spark, paths), _taken_files(warehouse, feed)
     # Only the paths of the new files are fetched; Spark needs that list to plan the scan in any case.
     new_paths = [file.file_path for file in staged.join(taken, "file_name", "left_anti").collect()]
-    with _landed(read_lines(spark, new_paths), feed) as landed:
-        load = _store(warehouse, feed, landed, on_error)
+    if new_paths:
+        with _landed(read_lines(spark, new_paths), feed) as landed:
+            load = _store(warehouse, feed, landed, on_error)
+    else:
+        load = Load(feed, warehouse.read(feed.table).limit(0), taken.drop(*_LOADED_BY).limit(0))
     skipped = staged.join(taken, "file_name", "left_semi").select("file_name").distinct()
     skipped = skipped.withColumns({"status": F.lit(SKIPPED), "rows_loaded": F.lit(0)})
     return Load(feed, load.rows, load.files.unionByName(skipped, allowMissingColumns=True))
@@ -134,7 +139,7 @@ def _store(
     files = _file_outcomes(parsed, on_error).withColumns(
         {"load_no": F.lit(load_no), "micro_batch": F.lit(micro_batch).cast("string")}
     )
-    return Load(feed, rows, store(outcomes, files, micro_batch or label).drop("load_no", "micro_batch"))
+    return Load(feed, rows, store(outcomes, files, micro_batch or label).drop(*_LOADED_BY))
 
 
 def _file_outcomes(parsed: DataFrame, on_error: OnError) -> DataFrame:
