@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from tests import awkward
 from tests.support import session_settings, write_tables
-from tillhouse.operators import joins, windows
+from tillhouse.operators import joins, slots
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -72,7 +72,7 @@ def as_if_large(spark, monkeypatch):
     """Take the paths meant for large tables: no broadcasts, and a handful of rows is enough to be hot."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_VALUE_ROWS", 3)
-    monkeypatch.setattr(windows, "MIN_ROWS_PER_PIECE", 1)
+    monkeypatch.setattr(slots, "MIN_ROWS_PER_PIECE", 1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

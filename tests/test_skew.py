@@ -46,6 +46,10 @@ def test_a_salted_join_equals_the_plain_join(spark, as_if_large, hot_rows, how):
     assert bag(spread_join(hot_rows, lookup, "key", how)) == bag(hot_rows.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, as_if_large, hot_rows):
+    assert spread_join(hot_rows, spark.range(7, 8).selectExpr("int(id) AS key"), "key").count() == 1001
+
+
 def test_a_salted_join_spreads_hot_and_null_keys(spark, as_if_large, hot_rows):
     lookup = spark.range(3000).selectExpr("id AS key", "id AS value")
     assert largest_task_share(hot_rows.join(lookup, "key", "left")) > 1 / 3

@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.session import broadcast_limit, estimated_bytes, parallelism
 
 SAMPLE_FRACTION = 0.001
+# A value is hot if it has this many rows, and would fill half a task if the table were spread evenly.
 HOT_VALUE_ROWS = 100_000
-# Any value beyond the thousand hottest holds under 0.1% of the rows, and needs no special care.
-MAX_HOT_VALUES = 1_000
+# Salts are hashed to tasks, so it takes many small ones to fill the tasks evenly.
+SALTS_PER_TASK = 16
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -26,16 +28,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The values that a sample shows to be held by about ``HOT_VALUE_ROWS`` rows or more, hottest first.
+def hot_values(rows: DataFrame, value: Column) -> dict:
+    """The values that a sample shows to be hot, each with its share of the rows, hottest first.
 
-    A table small enough to broadcast has none, since a single task can take all of it.
+    There are at most two for each task of the cluster. A table small enough to broadcast has none, since a single
+    task can take all of it.
     """
     if fits_broadcast(rows):
-        return []
+        return {}
     counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(value.alias("value")).count()
-    hottest = counts.where(F.col("count") >= HOT_VALUE_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
-    return [row.value for row in hottest.take(MAX_HOT_VALUES)]
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    is_hot = (F.col("count") >= HOT_VALUE_ROWS * SAMPLE_FRACTION) & (share >= 0.5 / parallelism(rows.sparkSession))
+    return dict(sorted(counts.where(is_hot).select("value", share).collect(), key=lambda row: -row[1]))
 
 
 def spread_join(
@@ -48,8 +52,8 @@ def spread_join(
     """``rows.join(lookup, on, how)``, with the hot keys of ``rows`` spread over many tasks.
 
     Spark broadcasts a small ``lookup``, and skew is then harmless. Otherwise a sample finds the hot keys, null
-    included. Their rows are salted and their ``lookup`` rows repeated once per salt. The sample only steers where
-    rows go: the result is exact whatever it finds.
+    included. Each gets salts in proportion to its rows, and its ``lookup`` rows are repeated once per salt. The
+    sample only steers where rows go: the result is exact whatever it finds.
 
     If ``rows`` is costly to compute, ``keys_like`` names a cheaper frame with the same keys to sample.
     """
@@ -58,11 +62,14 @@ def spread_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    hot = hot_values(rows if keys_like is None else keys_like, F.xxhash64(*keys))
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot = hot_values(rows if keys_like is None else keys_like, key_hash)
     if not hot:
         return rows.join(lookup, keys, how)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot), 4 * parallelism(rows.sparkSession)).otherwise(1)
+    all_salts = SALTS_PER_TASK * parallelism(rows.sparkSession)
+    salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(share * all_salts) for share in hot.values()]))
+    salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
     # The input partition also parts identical rows, and unlike a random number it is the same when a task reruns.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -10,7 +10,7 @@ in any order with the same result.
 Of a large target, only the rows that may have a key of the source are shuffled, and never those of a hot key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,9 @@ def merge_changes(target: DataFrame, source: DataFrame, key: str, order: Sequenc
     return changes_to_matches(candidates, source, key, order, hot_values(target, F.col(key)))
 
 
-def changes_to_matches(matched: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
+def changes_to_matches(
+    matched: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: Iterable
+) -> DataFrame:
     """:func:`merge_changes`, given the target's ``hot`` keys and at least its rows that have a key of the source."""
     both_versions = f"stack(2, '{DELETE}', _old, '{INSERT}', _new) AS (change_action, _row)"
     keyed = (
@@ -66,7 +68,7 @@ def _candidates_and_rest(target: DataFrame, source: DataFrame, key: str) -> tupl
     return target.where(F.col(key).isNotNull()), target.where(F.col(key).isNull())
 
 
-def _old_and_new(target: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: list) -> DataFrame:
+def _old_and_new(target: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: Iterable) -> DataFrame:
     """A full outer join of the target's rows, as ``_old``, with the latest source row of each key, as ``_new``.
 
     The target rows of ``hot`` keys are kept out of the shuffle. There is one new row for each key of that short

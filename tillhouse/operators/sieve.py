@@ -27,7 +27,7 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     if words <= 0 or not (fits_broadcast(keys) or keys.count() <= words * MAX_KEYS_PER_WORD):
         return rows.where(has_key), rows.where(~has_key)
 
-    hashed = f"xxhash64(CAST(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
+    hashed = f"xxhash64(try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
     word = f"pmod({hashed}, {words})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58))
     bloom = F.broadcast(

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import partial_totals
 from tillhouse.operators.joins import spread_join
-from tillhouse.session import pin, run_together
+from tillhouse.session import pin
 
 
 @dataclass(frozen=True)
@@ -107,5 +106,8 @@ class Star:
 
     def with_shared_totals(self, *dimensions: Dimension) -> "Star":
         """The same star, in which all reports on one of ``dimensions`` share a single pass over the sales."""
-        pinned = run_together(self.sales.sparkSession, [partial(pin, self.totals(each)) for each in dimensions])
-        return replace(self, shared_totals=dict(zip(dimensions, pinned)))
+        keys = [dimension.key for dimension in dimensions]
+        totals = pin(self.sales.groupingSets([[key] for key in keys], *keys).agg(*partial_totals("sale_id")))
+        measures = totals.columns[len(keys) :]
+        shared = {each: totals.dropna(subset=each.key).select(each.key, *measures) for each in dimensions}
+        return replace(self, shared_totals=shared)

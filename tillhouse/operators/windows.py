@@ -1,43 +1,21 @@
 """Window functions over a whole table, without moving the table into one task.
 
-A window with no ``partitionBy`` runs in a single task. Here a sample of the sort key cuts the table into *slots*:
-the ranges between neighbouring cut points, and the cut points themselves. One aggregation finds how many rows, and
-what sum, lie before each slot. One shuffle then sends each slot to its own partition, where an ordinary window
-continues from that offset. Partitions are in slot order, so the result is sorted as well.
-
-A value that a large share of the rows have in common is bound to become a cut point. Its slot holds only ties and
-is split into *pieces* of the usual size. The sample decides the balance of the work, never the result.
+A window with no ``partitionBy`` runs in a single task. Here the table is cut into :mod:`~tillhouse.operators.slots`,
+and an ordinary window over each continues from what lies before it. The result comes out sorted.
 
 The ordered windows read their input several times, so pass a stored or pinned table.
 """
 
-import json
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType
-
-from tillhouse.operators.copies import repeat_rows
-from tillhouse.schemas import BIGINT, layout
-from tillhouse.session import parallelism
 
-MIN_ROWS_PER_PIECE = 20_000
-SAMPLES_PER_PIECE = 100
-MAX_SAMPLES = 1_000_000
-
-_FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+from tillhouse.operators.slots import Slots
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
     """The rows sorted by all columns from left to right, nulls last, and numbered from 1 in a new first column."""
-    order = [F.col(column) for column in rows.columns]
-    slots = _Slots(rows, order)
-    number = slots.get("rows_before") + slots.rows_in_earlier_pieces() + F.row_number().over(slots.window())
+    slots = Slots(rows, [F.col(column) for column in rows.columns])
+    number = slots.rows_before() + slots.rows_in_earlier_pieces() + F.row_number().over(slots.window())
     return slots.shuffle_identical_ties().select(number.alias(name), *rows.columns)
 
 
@@ -46,18 +24,18 @@ def running_total(rows: DataFrame, measure: str, name: str) -> DataFrame:
 
     Identical rows are added one at a time. The sum is null only until the first value that is not.
     """
-    slots = _Slots(rows, [F.col(column) for column in rows.columns], F.col(measure))
+    slots = Slots(rows, [F.col(column) for column in rows.columns], F.col(measure))
     in_piece = F.sum(measure).over(slots.window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_earlier_pieces = F.when(F.col("_piece") > 0, slots.rows_in_earlier_pieces() * F.col(measure))
-    before = _add(slots.get("sum_before"), in_earlier_pieces.cast(slots.sum_type))
+    in_earlier_pieces = F.nullif(slots.rows_in_earlier_pieces(), F.lit(0)) * F.col(measure)
+    before = _add(slots.sum_before(), in_earlier_pieces.cast(slots.sum_type))
     summed = slots.shuffle_identical_ties().withColumn(name, in_piece)
     return summed.select(*rows.columns, _add(before, F.col(name)).cast(slots.sum_type).alias(name))
 
 
 def rank_by(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """The rows by a numeric ``measure``, descending with nulls last. Ties share a rank and leave a gap after it."""
-    slots = _Slots(rows, [-F.col(measure)])
-    rank = slots.get("rows_before") + F.rank().over(slots.window())
+    slots = Slots(rows, [-F.col(measure)])
+    rank = slots.rows_before() + F.rank().over(slots.window())
     return slots.shuffle_differing_ties().select(*rows.columns, rank.alias(name))
 
 
@@ -73,103 +51,6 @@ def above_average(rows: DataFrame, measure: str) -> DataFrame:
     return rows.where(F.col(measure) * overall["count"] > overall["sum"])
 
 
-class _Slots:
-    """A table cut into slots. Slot ``2i + 1`` is cut point ``i``, and slot ``2i`` is the range just below it."""
-
-    def __init__(self, rows: DataFrame, order: Sequence[Column], measure: Column | None = None):
-        self._order = order
-        self._columns = rows.columns
-        size = rows.count()
-        self._piece_rows = max(MIN_ROWS_PER_PIECE, math.ceil(size / parallelism(rows.sparkSession)))
-        self._rows = _with_slot(rows, order, size, math.ceil(size / self._piece_rows))
-
-        tally = self._rows.groupBy("_slot").agg(F.count("*"), F.sum(F.lit(0) if measure is None else measure))
-        self.sum_type = tally.schema[-1].dataType
-        # At most two rows for each task of the cluster.
-        tallies = sorted(tally.collect()) if size > self._piece_rows else [(0, size, None)]
-
-        self._slots: list[dict | None] = [None] * (tallies[-1][0] + 1)
-        self._partitions, rows_before, sum_before = 0, 0, None
-        for slot, count, total in tallies:
-            pieces = math.ceil(count / self._piece_rows) if slot % 2 else 1
-            self._slots[slot] = {
-                "first_partition": self._partitions,
-                "pieces": pieces,
-                "rows": count,
-                "rows_before": rows_before,
-                "sum_before": sum_before,
-            }
-            self._partitions += pieces
-            rows_before += count
-            if total is not None:
-                sum_before = total + (sum_before or 0)
-
-    def get(self, figure: str) -> Column:
-        """One figure of the slot that a row is in."""
-        small = IntegerType()
-        figures = layout(first_partition=small, pieces=small, rows=BIGINT, rows_before=BIGINT, sum_before=self.sum_type)
-        return F.get(_array_literal(json.dumps(self._slots, default=str), figures), F.col("_slot"))[figure]
-
-    def rows_in_earlier_pieces(self) -> Column:
-        return F.col("_piece").cast("long") * self._piece_rows
-
-    def window(self):
-        return Window.partitionBy("_partition").orderBy(*[key.asc_nulls_last() for key in self._order])
-
-    def shuffle_differing_ties(self) -> DataFrame:
-        """Send each slot to its partitions, dealing tied rows out by their other columns."""
-        piece = F.pmod(F.hash(*self._columns, F.spark_partition_id()), self.get("pieces"))
-        return self._shuffle(self._rows.withColumn("_piece", piece))
-
-    def shuffle_identical_ties(self) -> DataFrame:
-        """Send each slot to its partitions, making the copies of a crowded slot anew in pieces of exact size."""
-        crowded = [slot for slot, figures in enumerate(self._slots) if figures and figures["pieces"] > 1]
-        whole = self._rows.withColumn("_piece", F.lit(0))
-        if not crowded:
-            return self._shuffle(whole)
-        is_crowded = F.col("_slot").isin(crowded)
-        pieces = (
-            self._rows.where(is_crowded)
-            .distinct()
-            .withColumn("_piece", F.explode(F.sequence(F.lit(0), self.get("pieces") - 1)))
-            .withColumn("_copies", F.least(self.get("rows") - self.rows_in_earlier_pieces(), F.lit(self._piece_rows)))
-        )
-        return self._shuffle(whole.where(~is_crowded).unionByName(repeat_rows(pieces, "_copies")))
-
-    def _shuffle(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("_partition", self.get("first_partition") + F.col("_piece"))
-        return placed.repartitionById(self._partitions, "_partition")
-
-
-def _with_slot(rows: DataFrame, order: Sequence[Column], size: int, ranges: int) -> DataFrame:
-    """Add ``_slot``, found by binary search in cut points that part the table into about equal ``ranges``."""
-    if ranges <= 1:
-        return rows.withColumn("_slot", F.lit(0))
-    # Structs compare field by field with nulls first; a flag before each field puts them last.
-    parts = [part for column in order for part in (column.isNull(), column)]
-    keyed = rows.withColumn("_key", F.struct(*[part.alias(f"k{place}") for place, part in enumerate(parts)]))
-    key = F.col("_key")
-
-    wanted = min(ranges * SAMPLES_PER_PIECE, MAX_SAMPLES)
-    sample = keyed.sample(min(1.0, wanted / size), seed=0).select(key).orderBy(key).limit(2 * wanted)
-    keys = [row[0] for row in sample.select(F.to_json(key, _FULL_PRECISION)).collect()]
-    points = list(dict.fromkeys(keys[len(keys) * place // ranges] for place in range(1, ranges)))
-    cuts = _array_literal(f"[{','.join(points)}]", keyed.schema["_key"].dataType)
-
-    # One projection for each step of the search keeps it in generated code, which a loop over an array would not.
-    below = F.col("_below")
-    keyed = keyed.withColumn("_below", F.lit(0))
-    for step in (1 << bit for bit in reversed(range(len(points).bit_length()))):
-        keyed = keyed.withColumn("_below", below + F.when(F.get(cuts, below + (step - 1)) < key, step).otherwise(0))
-    slot = 2 * below + F.get(cuts, below).eqNullSafe(key).cast("int")
-    # Coming from a generator, the slot is not copied, search and all, into the filters that use it.
-    return keyed.select(*rows.columns, F.explode(F.array(slot)).alias("_slot"))
-
-
-def _array_literal(json_array: str, element_type: DataType) -> Column:
-    return F.from_json(F.lit(json_array), ArrayType(element_type), {"mode": "FAILFAST", **_FULL_PRECISION})
-
-
 def _add(left: Column, right: Column) -> Column:
     """Addition that skips a null, as ``sum`` does."""
     return F.coalesce(left + right, left, right)

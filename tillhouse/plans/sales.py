@@ -1,15 +1,13 @@
 """Queries on the sales themselves, and across several dimensions."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.merge import merge
+from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
 from tillhouse.plans.inputs import star_of, warehouse_at
 from tillhouse.plans.statements import MERGE_UPSERT_SQL
 from tillhouse.reports import cube, sales
 from tillhouse.schemas import ARRIVAL_ORDER
-from tillhouse.session import pin
 from tillhouse.sources.tables import read_table
 
 SCAN_TABLE_SQL = "FROM sales_history"
@@ -103,7 +101,7 @@ def sales_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five customers, top five products and top branch once the new sales are merged."""
     star = star_of(spark, data_dir, "sales_history")
     merged = merge(star.sales, star.read("new_sales"), "sale_id", ARRIVAL_ORDER)
-    return sales.sales_leaders(replace(star, sales=pin(merged.drop("sale_date"))))
+    return sales.sales_leaders(Star(merged, star.read).with_shared_totals(CUSTOMER, PRODUCT, BRANCH))
 
 
 SALES_CUBE_SQL = """

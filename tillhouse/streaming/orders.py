@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_start
 from tillhouse.functions.literals import literal
-from tillhouse.operators.changes import INSERT, as_changes
+from tillhouse.operators.changes import INSERT, as_changes, rows_like
 from tillhouse.operators.views import MaterializedTotals
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
@@ -25,7 +25,7 @@ class HourlyOrders(StreamJob):
         if label not in self._counted.labels():
             orders = batch.dropna(subset="order_date").distinct()
             if self._counted.exists():
-                orders = orders.subtract(self._counted_around(batch))
+                orders = orders.subtract(rows_like(self._counted_around(batch), batch))
             self._counted.append(orders, label)
         new = self._counted.written(label).withColumn("hour_start", hour_start(F.col("order_date")))
         self._totals.refresh(as_changes(new, INSERT), label)
