@@ -8,6 +8,7 @@ from tests import awkward
 from tests.support import session_settings, write_tables
 from tillhouse.operators import joins, slots
 from tillhouse.session import build_session
+from tillhouse.sources import csv
 from tillhouse.sources.warehouse import Warehouse
 
 # Every example runs Spark jobs, so there are few of them and a failure is not shrunk.
@@ -73,6 +74,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_VALUE_ROWS", 3)
     monkeypatch.setattr(slots, "MIN_ROWS_PER_PIECE", 1)
+    monkeypatch.setattr(csv, "MAX_BROADCAST_SPLITS", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -3,10 +3,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrival, bag, frame, merged_by_hand, sale, write_parquet
+from tests.support import arrival, bag, frame, merged_by_hand, sale, session_settings, write_parquet
 from tillhouse.operators.changes import audit_trail, holds_all, lost_rows
 from tillhouse.operators.logged_table import LoggedTable
+from tillhouse.operators.merge import merge_changes
+from tillhouse.operators.sieve import matching
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, SALES, SALES_CHANGES
+from tillhouse.sources.buckets import is_bucketed
 from tillhouse.sources.warehouse import TableExistsError, Warehouse
 
 HISTORY = [sale(1), sale(2), sale(2), sale(2), sale(3, None), sale(None)]
@@ -102,6 +105,32 @@ def test_an_imported_log_may_delete_some_copies_and_take_further_statements(spar
     assert bag(sales.before(2)) == bag([sale(1)] * 3)
 
 
+def test_a_merge_too_large_for_a_filter_does_not_shuffle_a_bucketed_snapshot(spark, sales, capsys):
+    snapshot = sales.snapshot(bucket_by="sale_id")
+    assert bag(snapshot) == bag(HISTORY)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+    arrivals = [arrival(1, 0, sale(2, 20)), arrival(2, 0, sale(4)), arrival(3, 1, sale(1, 11))]
+    reopened = LoggedTable(Warehouse(spark, sales.warehouse.url), "sales")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        source = frame(spark, arrivals, ARRIVALS)
+        for step in (
+            merge_changes(reopened.read(), source, "sale_id", ARRIVAL_ORDER),
+            matching(reopened.read(), source.select("sale_id")),
+        ):
+            step.explain()
+            plan = capsys.readouterr().out
+            assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+        for batch in (arrivals[:2], arrivals[2:]):
+            reopened.merge(frame(spark, batch, ARRIVALS), "sale_id", ARRIVAL_ORDER)
+    assert bag(reopened.read()) == bag(merged_by_hand(HISTORY, arrivals))
+
+
+def test_a_hot_key_is_not_put_in_one_bucket(sales, as_if_large):
+    assert bag(sales.snapshot(bucket_by="sale_id")) == bag(HISTORY)
+    assert not is_bucketed(sales.warehouse.spark, *sales.warehouse.table("sales_snapshots").paths())
+
+
 def test_a_labelled_statement_is_made_once(spark, sales):
     first = sales.insert(frame(spark, [sale(None)], SALES), "monday")
     sales.delete(F.col("sale_id") == 1)

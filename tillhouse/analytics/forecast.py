@@ -42,9 +42,11 @@ class Period:
         return len(range((weekday - self.first.weekday()) % 7, self.days, 7))
 
     def tail(self, days: int) -> "Period":
+        """The last so many days."""
         return Period(self.last - timedelta(days - 1), self.last)
 
     def holds(self, day: str) -> Column:
+        """Whether the date in a column lies in the period."""
         return F.col(day).between(self.first, self.last)
 
 

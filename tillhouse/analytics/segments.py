@@ -62,12 +62,14 @@ class SegmentModel:
         return profiles.withColumns({axis: (_log(feature) - mean) * scale for axis, feature, mean, scale in axes})
 
     def save(self, warehouse: Warehouse) -> None:
+        """Store the model as a table of one row."""
         schema = f"means array<double>, scales array<double>, centres {_CENTRES}"
         model = F.from_json(F.lit(json.dumps(asdict(self))), schema)
         warehouse.table(MODEL_TABLE).replace(warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(model))))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "SegmentModel":
+        """The model that was last saved in a warehouse."""
         return cls(**warehouse.read(MODEL_TABLE).first().asDict())
 
 

@@ -118,7 +118,7 @@ def _clone(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a logged table out, so that reading it need not apply its earlier changes."""
-    return LoggedTable(Warehouse(spark, args.warehouse), args.table).snapshot()
+    return LoggedTable(Warehouse(spark, args.warehouse), args.table).snapshot(args.bucket_by)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -197,7 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     clone.add_argument("table")
     clone.add_argument("clone")
     clone.add_argument("--as-of", type=int, help="the batch after which to clone; by default the last")
-    add("snapshot", _snapshot, ["warehouse"]).add_argument("table")
+    snapshot = add("snapshot", _snapshot, ["warehouse"])
+    snapshot.add_argument("table")
+    snapshot.add_argument("--bucket-by", metavar="COLUMN", help="the key of later merges, which then do not shuffle it")
     sql = add("sql", _sql, ["warehouse"])
     sql.add_argument("statement")
     with_views = [name for name, job in JOBS.items() if hasattr(job, "publish_views")]
@@ -209,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and print the first rows of its result or save all of them."""
     args = _parser().parse_args(arguments)
     if args.command == "queries":
         for name, query in named_queries().items():

@@ -37,6 +37,7 @@ RUN_HISTORY = layout(
 
 
 def utc_now() -> datetime:
+    """The present time as the run history keeps it: in UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.operators.copies import repeat_rows
 from tillhouse.operators.joins import fits_broadcast, spread_join
-from tillhouse.operators.sieve import sieve
+from tillhouse.operators.sieve import matching, sieve
 from tillhouse.operators.windows import running_total
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.session import pin
@@ -80,9 +80,9 @@ def replacement(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def rows_like(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """The rows that equal one of ``examples`` in all its columns, and perhaps a few more, without a shuffle."""
-    alike, _ = sieve(_with_hash(rows, examples.columns), _with_hash(examples, examples.columns).select("_hash"))
-    return alike.drop("_hash")
+    """The rows that equal one of ``examples`` in all its columns, and perhaps a few more."""
+    hashes = _with_hash(examples, examples.columns).select("_hash")
+    return matching(_with_hash(rows, examples.columns), hashes).drop("_hash")
 
 
 def holds_all(table: DataFrame, rows: DataFrame) -> bool:

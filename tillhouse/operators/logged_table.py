@@ -7,7 +7,7 @@ table. Any state of the table is a query over those two; a saved snapshot shorte
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ from tillhouse.operators.changes import (
 )
 from tillhouse.operators.joins import hot_values
 from tillhouse.operators.merge import changes_to_matches, merge_changes
-from tillhouse.operators.sieve import sieve
+from tillhouse.operators.sieve import matching
 from tillhouse.schemas import BIGINT, layout
 from tillhouse.session import pin
 from tillhouse.sources.files import Folder, escape_glob
@@ -149,15 +149,16 @@ class LoggedTable:
         start = excerpt or self._nearest_state(self.batch_no)
         if start.batch_no == self.batch_no:
             return self._record(merge_changes(start.rows, source, key, order), label)
-        history = self._history(start)
-        matched = replay(sieve(history, source.select(key))[0], self.schema.names)
-        if hot := [value for value in hot_values(history, F.col(key)) if value is not None]:
+        narrow = partial(matching, keys=source.select(key))
+        rows, changes = as_changes(start.rows, INSERT), self.changes(start.batch_no).drop("batch_no")
+        matched = replay(narrow(rows).unionByName(narrow(changes)), self.schema.names)
+        if hot := [value for value in hot_values(rows.unionByName(changes), F.col(key)) if value is not None]:
             matched = pin(matched)  # setting hot keys apart reads these rows three times
         return self._record(changes_to_matches(matched, source, key, order, hot), label)
 
     def excerpt(self, keys: DataFrame) -> State:
         """The current rows that have one of ``keys``, and perhaps a few more."""
-        return State(self.batch_no, pin(self._read(self.batch_no, lambda rows: sieve(rows, keys)[0])))
+        return State(self.batch_no, pin(self._read(self.batch_no, partial(matching, keys=keys))))
 
     def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
         """:meth:`recover` the rows that one of the table's statements removed, or those that meet ``condition``."""
@@ -170,14 +171,20 @@ class LoggedTable:
         """Insert lost rows again as a new batch, keeping all later changes, and check that every copy is back."""
         batch = self.insert(lost)
         restored = batch.changes.select(*self.schema.names)
-        if not holds_all(self._read(batch.number, lambda rows: rows_like(rows, restored)), restored):
+        if not holds_all(self._read(batch.number, partial(rows_like, examples=restored)), restored):
             raise RecoveryError(f"Rows of batch {batch.number} are missing from {self.name}")
         return batch
 
-    def snapshot(self) -> DataFrame:
-        """Write the current rows to ``<name>_snapshots``, so that reading them is a plain scan, and return them."""
-        label = str(self.batch_no)
-        return self.read() if label in self._snapshots.labels() else self._snapshots.replace(self.read(), label)
+    def snapshot(self, bucket_by: str | None = None) -> DataFrame:
+        """Write the current rows to ``<name>_snapshots``, so that reading them is a plain scan, and return them.
+
+        Bucketing by the merge key costs one shuffle now, and spares later merges theirs however large they are. It
+        is not done if a value of that key is hot, since one task would have to read all its rows.
+        """
+        label, rows = str(self.batch_no), self.read()
+        if bucket_by and not hot_values(rows, F.col(bucket_by)):
+            return self._snapshots.replace(rows, label, bucket_by)
+        return rows if label in self._snapshots.labels() else self._snapshots.replace(rows, label)
 
     def _record(self, changes: DataFrame, label: str) -> Batch:
         if label in self._log.labels():
@@ -205,10 +212,6 @@ class LoggedTable:
             return State(at, replay(narrow(log), self.schema.names))
         return State(at, narrow(self._scan(origin["rows"], self.schema)))
 
-    def _history(self, start: State) -> DataFrame:
-        """A state's rows as inserts, with all changes since."""
-        return as_changes(start.rows, INSERT).unionByName(self.changes(start.batch_no).drop("batch_no"))
-
     def _at_most_last(self, batch_no: int | None) -> int:
         return self.batch_no if batch_no is None else min(batch_no, self.batch_no)
 

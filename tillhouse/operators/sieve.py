@@ -2,12 +2,14 @@
 
 The keys are folded into a Bloom filter: a table of 64-bit words, in one of which each key sets three bits. The
 number of words is fixed by the session's broadcast limit, so the filter can be broadcast however many keys it has.
+
+``keys`` always has one column, named as in ``rows``. Null matches nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.joins import fits_broadcast, spread_join
 from tillhouse.session import broadcast_limit
 
 # A filter this full lets about a third of all other keys through, which is no longer worth a second scan.
@@ -17,21 +19,33 @@ _BYTES_PER_WORD = 16
 
 
 def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of ``keys``, and the rest, which certainly do not. Null matches nothing.
+    """The rows that may have one of ``keys``, and the rest, which certainly do not. Equal keys stay together."""
+    if _filter_takes(keys):
+        return _join_filter(rows, keys, "left_semi"), _join_filter(rows, keys, "left_anti")
+    has_key = F.col(keys.columns[0]).isNotNull()
+    return rows.where(has_key), rows.where(~has_key)
 
-    ``keys`` has one column, named as in ``rows``. Rows with equal keys always land on the same side.
-    """
-    (key,) = keys.columns
-    has_key = F.col(key).isNotNull()
-    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
-    if words <= 0 or not (fits_broadcast(keys) or keys.count() <= words * MAX_KEYS_PER_WORD):
-        return rows.where(has_key), rows.where(~has_key)
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of ``keys``, and those of a few other keys. Too many keys for a filter are joined."""
+    if _filter_takes(keys):
+        return _join_filter(rows, keys, "left_semi")
+    return spread_join(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+
+def _words(keys: DataFrame) -> int:
+    return broadcast_limit(keys.sparkSession) // _BYTES_PER_WORD
+
+
+def _filter_takes(keys: DataFrame) -> bool:
+    return _words(keys) > 0 and (fits_broadcast(keys) or keys.count() <= _words(keys) * MAX_KEYS_PER_WORD)
+
+
+def _join_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    (key,) = keys.columns
     hashed = f"xxhash64(try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
-    word = f"pmod({hashed}, {words})"
+    word = f"pmod({hashed}, {_words(keys)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58))
-    bloom = F.broadcast(
-        keys.where(has_key).groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
-    )
-    may_match = has_key & F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
-    return rows.join(bloom, may_match, "left_semi"), rows.join(bloom, may_match, "left_anti")
+    bloom = keys.dropna().groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
+    may_match = F.expr(f"`{key}` IS NOT NULL AND _word = {word} AND (~_bits & ({bits})) = 0")
+    return rows.join(F.broadcast(bloom), may_match, how)

@@ -87,6 +87,7 @@ def unpack_lines(lines: DataFrame, stage: str, lines_per_part: int | None = LINE
 
     Lines are written unchanged and end in CR LF. A long upload is written in parts by many tasks, unless
     ``lines_per_part`` is None. A file appears under its name only when it is complete, and never replaces another.
+    Parts appear one by one, so let this finish before a batch load of the same feeds starts.
     """
     spark = lines.sparkSession
     target = F.concat_ws("/", "folder", "file_name")

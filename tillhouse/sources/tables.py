@@ -23,10 +23,12 @@ TABLE_NAMES = tuple(_LAYOUTS)
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
 def table_schema(name: str) -> StructType:
+    """The declared columns of a table, as they are stored."""
     return schemas.without_length_limits(_LAYOUTS[name])
 
 

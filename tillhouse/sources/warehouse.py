@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.literals import with_schema
+from tillhouse.sources.buckets import is_bucketed, read_bucketed, write_bucketed
 from tillhouse.sources.files import Folder, escape_glob
 
 _FULL, _ADDED = "full", "added"
 _ADOPTED = "_ADOPTED"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _FINISHED_WRITE = re.compile(rf"((\d+)\.({_FULL}|{_ADDED})\.([\w-]*)\.\w+)/_SUCCESS")
 
 _log = logging.getLogger(__name__)
@@ -100,9 +102,9 @@ class Table:
         self.folder.create_text(_ADOPTED, Folder(self._spark, path).url)
         return self
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", bucket_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, whether or not it exists, and return them as stored."""
-        return self._write(rows, _FULL, label)
+        return self._write(rows, _FULL, label, bucket_by)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return the added rows as stored."""
@@ -111,6 +113,7 @@ class Table:
         return self._write(rows, _ADDED, label)
 
     def require_unused(self) -> None:
+        """Raise if the table exists."""
         if self.exists():
             raise TableExistsError(f"There is a table at {self.folder.url} already")
 
@@ -119,14 +122,17 @@ class Table:
         self._views[view] = rows or self.read
         self._views[view]().createOrReplaceTempView(view)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str, bucket_by: str | None = None) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}")
         version = self.version + 1
         # The random part keeps a second attempt apart from what a failed one has left.
         path = f"{self.folder.url}/{version:06d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         started = time.monotonic()
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        if bucket_by:
+            write_bucketed(rows, path, bucket_by, **_MARK_SUCCESS)
+        else:
+            rows.write.options(**_MARK_SUCCESS).parquet(path)
         _log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         self._schemas[path] = rows.schema
         self._finished.append(_Write(version, kind, label, path))
@@ -150,7 +156,10 @@ class Table:
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             raise NoSuchTableError(f"No such rows have been written to {self.folder.url}")
-        return self._spark.read.schema(self._schema_of(paths[0])).parquet(*map(escape_glob, paths))
+        schema = self._schema_of(paths[0])
+        if len(paths) == 1 and is_bucketed(self._spark, paths[0]):
+            return read_bucketed(self._spark, paths[0], schema)
+        return self._spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
     def _schema_of(self, path: str) -> StructType:
         if path not in self._schemas:
@@ -179,4 +188,5 @@ class Warehouse:
         return self._tables.get(name) or self._tables.setdefault(name, Table(self.spark, f"{self.url}/{name}"))
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         return self.table(name).read()
