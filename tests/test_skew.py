@@ -115,6 +115,15 @@ def test_a_ranking_splits_a_third_of_tied_rows(hot_rows, as_if_large):
     assert largest_task_share(rank_by(hot_rows, "key", "rank")) < 0.25
 
 
+def test_results_are_the_same_when_shuffles_are_lost_and_made_again(spark, as_if_large, hot_rows):
+    salted = spread_join(hot_rows, spark.range(10).selectExpr("id AS key"), "key", "left")
+    results = [salted, number_rows(salted, "n"), rank_by(hot_rows, "key", "rank")]
+    before = list(map(bag, results))
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    shuffles.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert list(map(bag, results)) == before
+
+
 def test_rows_are_numbered_by_text_and_time_too(spark, as_if_large):
     texts = ['a"\\', "～", "\U0001f600", ""]
     rows = [(text, datetime(2026, 3, 8, 2, 30, 0, micro)) for text in texts for micro in range(9)]

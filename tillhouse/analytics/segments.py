@@ -22,7 +22,6 @@ MODEL_TABLE = "customer_segment_model"
 SETTLED_SHARE = 0.02
 
 _AXES = [f"_{feature}" for feature in FEATURES]
-_CENTRES = "array<array<double>>"
 _NO_SPREAD = 1e-12
 
 Point = list[float]
@@ -53,8 +52,7 @@ class SegmentModel:
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Any :func:`purchase_profiles`, with the number of the nearest ``segment``."""
-        points = _with_centres(self.place(profiles), "_centres", self.centres)
-        return points.select(*profiles.columns, _nearest("_centres", len(self.centres)).alias("segment"))
+        return _with_nearest(self.place(profiles), self.centres, "segment").drop(*_AXES)
 
     def place(self, profiles: DataFrame) -> DataFrame:
         """Add each profile's standardised coordinates."""
@@ -63,7 +61,7 @@ class SegmentModel:
 
     def save(self, warehouse: Warehouse) -> None:
         """Store the model as a table of one row."""
-        schema = f"means array<double>, scales array<double>, centres {_CENTRES}"
+        schema = "means array<double>, scales array<double>, centres array<array<double>>"
         model = F.from_json(F.lit(json.dumps(asdict(self))), schema)
         warehouse.table(MODEL_TABLE).replace(warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(model))))
 
@@ -88,17 +86,16 @@ def learn_segments(profiles: DataFrame, segments: int = 5) -> SegmentModel:
     points = model.place(profiles).select("spend", "customer_id", *_AXES)
     with cached(points):
         band = F.floor((F.col("place") - 1) * segments / count)
-        start, _ = _means_by(number_rows(points, "place"), band, band)
+        start, _ = _segment_means(number_rows(points, "place").withColumns({"segment": band, "earlier": band}))
         return replace(model, centres=_settle(points, start, segments, count))
 
 
 def _settle(points: DataFrame, centres: list[Point], segments: int, count: int) -> list[Point]:
     """Move each centre to the mean of its points, until that would change the segment of hardly any point."""
-    nearest, nearest_before = _nearest("_centres", segments), _nearest("_previous", segments)
     previous = None
     while True:
-        placed = _with_centres(_with_centres(points, "_centres", centres), "_previous", previous or centres)
-        means, moved = _means_by(placed, nearest, nearest_before)
+        labelled = _with_nearest(_with_nearest(points, previous or centres, "earlier"), centres, "segment")
+        means, moved = _segment_means(labelled)
         if previous and moved <= SETTLED_SHARE * count:
             return previous
         previous, centres = centres, means
@@ -106,9 +103,8 @@ def _settle(points: DataFrame, centres: list[Point], segments: int, count: int)
             previous, centres = None, [*means, outlier]
 
 
-def _means_by(points: DataFrame, segment: Column, earlier_segment: Column) -> tuple[list[Point], int]:
-    """The mean point of each segment that has any, and how many points are not in their earlier segment."""
-    labelled = points.select(segment.alias("segment"), earlier_segment.alias("earlier"), *_AXES)
+def _segment_means(labelled: DataFrame) -> tuple[list[Point], int]:
+    """The mean point of each ``segment`` that has any, and how many points are not in their ``earlier`` one."""
     groups = labelled.groupBy("segment").agg(
         F.array(*[F.avg(axis) for axis in _AXES]).alias("mean"),
         F.count_if(F.col("segment") != F.col("earlier")).alias("moved"),
@@ -119,8 +115,7 @@ def _means_by(points: DataFrame, segment: Column, earlier_segment: Column) -> tu
 
 def _farthest_point(points: DataFrame, centres: list[Point]) -> Point | None:
     """Where to restart a segment that has run empty; none if every point lies on a centre."""
-    gap = F.array_min(F.array(*_distances("_centres", len(centres))))
-    gaps = _with_centres(points, "_centres", centres).select(gap.alias("gap"), F.array(*_AXES).alias("point"))
+    gaps = _with_distances(points, centres).select(F.array_min("_distances"), F.array(*_AXES)).toDF("gap", "point")
     farthest = gaps.where(F.col("gap") > _NO_SPREAD**2).orderBy(F.desc("gap"), "point").first()
     return farthest and farthest.point
 
@@ -129,21 +124,20 @@ def _log(feature: str) -> Column:
     return F.log1p(F.greatest(F.col(feature).cast("double"), F.lit(0.0)))
 
 
-def _with_centres(points: DataFrame, column: str, centres: list[Point]) -> DataFrame:
-    """Add the centres as data. As plain literals they would make Spark compile new code for every step."""
-    return points.withColumn(column, F.explode(F.from_json(F.lit(json.dumps([centres])), f"array<{_CENTRES}>")))
+def _with_distances(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add ``_distances``: the squared distance to each centre.
 
+    The centres come from a one-row generator. As plain literals they would make Spark compile new code for every step.
+    """
+    coordinates = ", ".join(f"{value!r}D" for centre in centres for value in centre)
+    distances = []
+    for centre in range(len(centres)):
+        gaps = [f"({axis} - get(_centres, {place}))" for place, axis in enumerate(_AXES, centre * len(_AXES))]
+        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    with_centres = points.selectExpr("*", f"explode(array(array({coordinates}))) AS _centres")
+    return with_centres.selectExpr(*points.columns, f"array({', '.join(distances)}) AS _distances")
 
-def _distances(centres: str, count: int) -> list[Column]:
-    """The squared distances to the first ``count`` centres in a column; null for those that it lacks."""
 
-    def distance(centre: int) -> Column:
-        gaps = [f"({axis} - get(get({centres}, {centre}), {place}))" for place, axis in enumerate(_AXES)]
-        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-
-    return [distance(centre) for centre in range(count)]
-
-
-def _nearest(centres: str, count: int) -> Column:
-    distances = F.array(*_distances(centres, count))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_nearest(points: DataFrame, centres: list[Point], name: str) -> DataFrame:
+    nearest = f"int(array_position(_distances, array_min(_distances)) - 1) AS {name}"
+    return _with_distances(points, centres).selectExpr(*points.columns, nearest)

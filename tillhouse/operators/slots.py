@@ -53,7 +53,7 @@ class Slots:
         size = rows.count()
         self._piece_rows = max(MIN_ROWS_PER_PIECE, math.ceil(size / parallelism(rows.sparkSession)))
         ranges = math.ceil(size / self._piece_rows)
-        self._rows = _with_slot(rows, order, size, ranges) if ranges > 1 else rows.withColumn("_slot", F.lit(0))
+        self._rows = _with_slot(rows, order, size, ranges)
 
         tally = self._rows.groupBy("_slot").agg(F.count("*"), F.sum(F.lit(0) if measure is None else measure))
         self.sum_type = tally.schema[-1].dataType
@@ -99,7 +99,8 @@ class Slots:
 
     def _shuffle(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn("_partition", self._of_slot("first_partition") + F.col("_piece"))
-        partitions = max(slot.first_partition + slot.pieces for slot in self._slots.values())
+        # With a single partition Spark would warn of an unpartitioned window, though the table is known to be small.
+        partitions = max(2, *(slot.first_partition + slot.pieces for slot in self._slots.values()))
         return (
             placed.repartitionById(partitions, "_partition")
             .withColumn("_rows_before", self._of_slot("rows_before", BIGINT))
@@ -132,6 +133,8 @@ def _lay_out(tallies: Sequence[tuple], piece_rows: int) -> dict[int, _Slot]:
 
 def _with_slot(rows: DataFrame, order: Sequence[Column], size: int, ranges: int) -> DataFrame:
     """Add ``_slot``, found by binary search in cut points that part the table into about equal ``ranges``."""
+    if ranges <= 1:
+        return rows.withColumn("_slot", _once(F.lit(0)))
     # Structs compare field by field with nulls first; a flag before each field puts them last.
     parts = [part for column in order for part in (column.isNull(), column)]
     keyed = rows.withColumn("_key", F.struct(*[part.alias(f"k{place}") for place, part in enumerate(parts)]))
