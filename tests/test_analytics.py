@@ -90,10 +90,24 @@ def test_product_sets_equal_counting_every_subset(spark, one_basket_in, threshol
     assert bag(found) == sets_by_brute_force(baskets, [], threshold)
 
 
-def test_baskets_with_thousands_of_frequent_products_are_counted_in_full(spark):
+def test_several_wide_baskets_are_counted_beside_the_mined_ones(spark):
+    chance = random.Random(6)
+    baskets = [chance.sample(range(12), size) for size in [10, 11, 12] + [chance.randint(1, 7) for _ in range(300)]]
+    found = frequent_product_sets(baskets_as_sales(spark, baskets), min_baskets=21, wide_basket=9)
+    assert bag(found) == sets_by_brute_force(baskets, [], 21)
+
+
+def test_many_wide_baskets_do_not_make_every_subset_of_the_others_a_candidate(spark):
+    baskets = [range(50), range(50, 100), range(100, 140), [1, 2], [1, 2]] + [[product] for product in range(140)] * 2
+    assert frequent_product_sets(baskets_as_sales(spark, baskets), wide_basket=45).collect() == [("1,2", 2, 3)]
+
+
+@pytest.mark.parametrize("wide_basket", [3_500, 10_000])
+def test_baskets_with_thousands_of_frequent_products_are_counted_in_full(spark, wide_basket):
     narrow = [[product] for product in range(4000)] * 2 + [[1, 2, 3], [1, 2, 3], [5, 6], [7, 3999], [7, 3999]]
     wide = [range(4000), range(3000)]
-    assert bag(frequent_product_sets(baskets_as_sales(spark, narrow + wide))) == sets_by_brute_force(narrow, wide, 3)
+    found = frequent_product_sets(baskets_as_sales(spark, narrow + wide), wide_basket=wide_basket)
+    assert bag(found) == sets_by_brute_force(narrow, wide, 3)
 
 
 def test_accounts_are_linked_through_a_long_chain_and_a_hub(spark):

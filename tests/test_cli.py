@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import arrival, bag, csv_line, frame, sale, upload, write_parquet, write_tables
 from tillhouse.cli import main
@@ -94,11 +93,12 @@ def test_the_daily_load_runs_and_its_earlier_state_can_be_shown(run, spark, tmp_
         assert bag(spark.read.parquet(str(tmp_path / str(batch_no))).select(*SALE_COLUMNS)) == bag([expected])
 
 
-def test_a_logged_table_is_cloned_restored_and_queried(run, spark, warehouse):
+def test_a_logged_table_is_changed_cloned_restored_and_queried(run, spark, warehouse):
     where = ["--warehouse", warehouse.url]
-    sales = LoggedTable(warehouse, "sales").create(SALES)
-    sales.insert(frame(spark, [sale(1, 11), sale(2, 22)], SALES))
-    sales.delete(F.col("sale_id") == 1)
+    LoggedTable(warehouse, "sales").create(SALES).insert(frame(spark, [sale(1, 11)], SALES))
+    assert "11.00" in run("delete", "sales", "sale_id = 1", *where)
+    run("insert", "sales", "sale_id=2", "sale_date=2026-07-15", "total_amount=22", *where)
+    assert "2026-07-15" in run("new-rows", "sales", "--since", 1, *where)
     run("clone", "sales", "sales_test", *where)
     run("restore", "sales", 2, *where)
     run("snapshot", "sales", *where)

@@ -4,7 +4,7 @@ MLlib's parallel FP-growth finds the sets without listing the pairs in a basket.
 are dropped first, which bounds every basket however many rows its visit has.
 
 FP-growth's trees are as deep as the widest basket, and a walk-in account can make a day's trade of a branch look
-like a single visit. Such baskets are kept out of the trees. If ``w`` are kept out, a set that is in ``n`` baskets is
+like a single visit. If there are only ``w`` such baskets, they are kept out: a set that is in ``n`` baskets is
 in at least ``n - w`` of the others. Mining those at that lower threshold misses nothing, and a join then adds the
 counts of the wide baskets.
 """
@@ -19,7 +19,9 @@ from tillhouse.operators.joins import spread_join
 from tillhouse.session import parallelism, pin
 
 VISIT = ["customer_id", "branch_id", "date_id"]
-WIDE_BASKET = 1_000
+WIDE_BASKET = 10_000
+# Lowering the threshold by more than this share would let a flood of chance sets through.
+MAX_LOWERING = 0.1
 # A task holds its FP-growth tree in memory, so the number of tasks grows with the data.
 ITEMS_PER_TREE = 2_000_000
 
@@ -38,7 +40,7 @@ def frequent_product_sets(
 
     count, wide, items = baskets.agg(F.count("*"), F.count_if(size > wide_basket), F.sum(size)).first()
     trees = max(parallelism(sales.sparkSession), math.ceil((items or 0) / ITEMS_PER_TREE))
-    if 0 < wide < threshold:
+    if 0 < wide <= min(math.ceil(threshold * MAX_LOWERING), threshold - 1):
         found = _mine(baskets.where(size <= wide_basket), count - wide, threshold - wide, trees)
         found = _add_counts(pin(found), baskets.where(size > wide_basket))
     else:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.jobs import (
@@ -106,19 +107,38 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return logged.read(args.as_of) if logged.exists() else warehouse.table(args.table).read(args.as_of)
 
 
+def _logged(spark: SparkSession, args: argparse.Namespace) -> LoggedTable:
+    return LoggedTable(Warehouse(spark, args.warehouse), args.table)
+
+
+def _insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add one row to a logged table, and show it with its batch number."""
+    return _logged(spark, args).insert_values(dict(value.split("=", 1) for value in args.values)).changes
+
+
+def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Delete the rows of a logged table that meet a SQL condition, and show them with their batch number."""
+    return _logged(spark, args).delete(F.expr(args.condition)).changes
+
+
+def _new_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the rows that a logged table has gained since a batch, new versions of updated rows included."""
+    return _logged(spark, args).changes_since(args.since, args.key).inserts()
+
+
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Put back the rows that one batch removed from a logged table, and show them."""
-    return LoggedTable(Warehouse(spark, args.warehouse), args.table).restore(args.batch).changes
+    return _logged(spark, args).restore(args.batch).changes
 
 
 def _clone(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Make a writable clone of a logged table without copying its rows, and show it."""
-    return LoggedTable(Warehouse(spark, args.warehouse), args.table).clone(args.clone, args.as_of).read()
+    return _logged(spark, args).clone(args.clone, args.as_of).read()
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a logged table out, so that reading it need not apply its earlier changes."""
-    return LoggedTable(Warehouse(spark, args.warehouse), args.table).snapshot(args.bucket_by)
+    return _logged(spark, args).snapshot(args.bucket_by)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -177,29 +197,37 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--feeds", type=_toml, default={}, metavar="FILE", help="how the staged files differ")
         return command
 
-    add_loading("job", _job, list(JOBS))
+    def add_on_table(name: str, run: Command) -> argparse.ArgumentParser:
+        command = add(name, run, ["warehouse"])
+        command.add_argument("table")
+        return command
+
     add("list-stage", _list_stage, ["stage"])
+    add_loading("job", _job, list(JOBS))
     load = add_loading("load", _load, list(FEEDS))
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.NEW_FILES.value)
     load.add_argument("--on-error", choices=[policy.value for policy in OnError], default=OnError.SKIP_FILE.value)
+
     add_loading("stream-files", _stream_files, list(FEEDS))
     add("stream", _stream, ["inbox", "warehouse"], list(STREAMS))
     for name, run in (("daily-load", _daily_load), ("catch-up", _catch_up)):
         daily = add(name, run, ["inbox", "warehouse"])
         daily.add_argument("--history", metavar="FOLDER", help="the Parquet files that the sales table starts as")
-    show = add("show", _show, ["warehouse"])
-    show.add_argument("table")
+
+    show = add_on_table("show", _show)
     show.add_argument("--as-of", type=int, help="a batch of a logged table, or a version of any other")
-    restore = add("restore", _restore, ["warehouse"])
-    restore.add_argument("table")
-    restore.add_argument("batch", type=int)
-    clone = add("clone", _clone, ["warehouse"])
-    clone.add_argument("table")
+    new_rows = add_on_table("new-rows", _new_rows)
+    new_rows.add_argument("--since", type=int, default=0, metavar="BATCH")
+    new_rows.add_argument("--key", default="sale_id", help="the column by which an update is recognised")
+    add_on_table("insert", _insert).add_argument("values", nargs="+", metavar="COLUMN=VALUE")
+    add_on_table("delete", _delete).add_argument("condition")
+    add_on_table("restore", _restore).add_argument("batch", type=int)
+    clone = add_on_table("clone", _clone)
     clone.add_argument("clone")
     clone.add_argument("--as-of", type=int, help="the batch after which to clone; by default the last")
-    snapshot = add("snapshot", _snapshot, ["warehouse"])
-    snapshot.add_argument("table")
+    snapshot = add_on_table("snapshot", _snapshot)
     snapshot.add_argument("--bucket-by", metavar="COLUMN", help="the key of later merges, which then do not shuffle it")
+
     sql = add("sql", _sql, ["warehouse"])
     sql.add_argument("statement")
     with_views = [name for name, job in JOBS.items() if hasattr(job, "publish_views")]
