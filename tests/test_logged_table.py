@@ -54,6 +54,12 @@ def test_a_restore_brings_back_every_copy_and_keeps_later_changes(spark, sales,
     assert bag(sales.read()) == bag([*HISTORY[1:], sale(2)])
 
 
+def test_restoring_a_batch_again_doubles_nothing(sales):
+    mistake = sales.delete(F.col("sale_id") == 2)
+    assert sales.restore(mistake.number).number == sales.restore(mistake.number).number
+    assert bag(sales.read()) == bag(HISTORY)
+
+
 def test_a_restore_can_be_limited_to_some_rows(sales):
     sales.restore(sales.delete(F.lit(True)).number, F.col("sale_id") == 3)
     assert bag(sales.read()) == bag([sale(3, None)])

@@ -62,12 +62,12 @@ def apply_log(rows: DataFrame, log: DataFrame) -> DataFrame:
         return safe.where(is_insert).select(*columns).unionByName(replay(contested, columns))
 
     row = F.struct(*columns)
-    deletes = history.where(is_delete).groupBy("_hash", *columns).agg(F.max("batch_no").alias("_last"))
-    deletes = deletes.select("_hash", row, "_last").toDF("_deleted_hash", "_deleted_row", "_last")
+    deletes = log.where(is_delete).groupBy(*columns).agg(F.max("batch_no").alias("_last"))
+    deletes = _with_hash(deletes, columns).select("_hash", row, "_last").toDF("_deleted_hash", "_deleted_row", "_last")
     is_earlier = F.coalesce(F.col("batch_no") < F.col("_last"), F.lit(True))
     # The hash alone is the join's key, which is much faster than whole rows; those are compared only on a match.
     is_deleted = (F.col("_hash") == F.col("_deleted_hash")) & F.when(row == F.col("_deleted_row"), is_earlier)
-    return history.where(is_insert).join(deletes, is_deleted, "left_anti").select(*columns)
+    return history.where(is_insert).join(F.broadcast(deletes), is_deleted, "left_anti").select(*columns)
 
 
 def replacement(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -161,15 +161,18 @@ class LoggedTable:
         return State(self.batch_no, pin(self._read(self.batch_no, partial(matching, keys=keys))))
 
     def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
-        """:meth:`recover` the rows that one of the table's statements removed, or those that meet ``condition``."""
+        """:meth:`recover` the rows that one of the table's statements removed, or those that meet ``condition``.
+
+        A whole batch is restored once, however often this is called.
+        """
         if not self._origin["batch_no"] < batch_no <= self.batch_no:
             raise ValueError(f"Batch {batch_no} is not a statement of {self.name}")
         lost = self.changes(batch_no - 1, batch_no).where(F.col("change_action") == DELETE)
-        return self.recover(lost if condition is None else lost.where(condition))
+        return self.recover(lost, f"restore-{batch_no}") if condition is None else self.recover(lost.where(condition))
 
-    def recover(self, lost: DataFrame) -> Batch:
+    def recover(self, lost: DataFrame, label: str = "") -> Batch:
         """Insert lost rows again as a new batch, keeping all later changes, and check that every copy is back."""
-        batch = self.insert(lost)
+        batch = self.insert(lost, label)
         restored = batch.changes.select(*self.schema.names)
         if not holds_all(self._read(batch.number, partial(rows_like, examples=restored)), restored):
             raise RecoveryError(f"Rows of batch {batch.number} are missing from {self.name}")

@@ -51,7 +51,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def list_stage(spark: SparkSession, stage: str, max_bytes_in_memory: int = MAX_BYTES_HASHED_IN_MEMORY) -> DataFrame:
-    """The folder, name, size and MD5 checksum of every staged file that is not empty."""
+    """The folder, name, size and MD5 checksum of every staged file that is not empty. Parts are listed one by one."""
     root = Folder(spark, stage).url
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(root))
     identity = [
