@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import spread_join
 from tillhouse.session import pin
 
@@ -32,35 +33,3 @@ def _links(accounts: DataFrame) -> DataFrame:
     holders = contacts.groupBy("kind", "contact").agg(F.min("high").alias("low"), F.max("high").alias("last"))
     shared = pin(holders.where(F.col("low") < F.col("last")).drop("last"))
     return spread_join(contacts, shared, ["kind", "contact"]).where(F.col("high") > F.col("low")).select("high", "low")
-
-
-def smallest_connected(links: DataFrame) -> DataFrame:
-    """From links ``(high, low)`` with ``high > low``, one link from each node to the smallest node it can reach.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Each pass about halves the length of a chain, and links never grow in number. A node's
-    neighbours are reduced to their minimum and never gathered, so a hub is no burden.
-    """
-    links = pin(links)
-    while True:
-        passed = pin(_shorten(links))
-        links = passed.drop("moved")
-        if passed.where("moved").isEmpty():
-            return links
-
-
-def _shorten(links: DataFrame) -> DataFrame:
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
-
-    def least_neighbour(edges: DataFrame, node: str) -> DataFrame:
-        return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
-
-    large_star = spread_join(links, least_neighbour(links, "low"), "low", "left").select(
-        high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
-    )
-    small_star = spread_join(large_star, least_neighbour(large_star, "high"), "high", keys_like=links).select(
-        F.when(low == least, high).otherwise(low).alias("high"),
-        least.alias("low"),
-        (F.col("moved") | (low != least)).alias("moved"),
-    )
-    return small_star.groupBy("high", "low").agg(F.max("moved").alias("moved"))
