@@ -52,9 +52,9 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``limit`` bytes or elements of one column."""
+    """The same rows in batches that hold about ``limit`` bytes or elements of one column, or of its first field."""
     for batch in batches:
-        values = batch[column]
+        values = batch[column].field(0) if pa.types.is_struct(batch[column].type) else batch[column]
         sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
         for rows in stretches(sizes.fill_null(0).to_numpy() + 128, limit):
             yield batch[rows]

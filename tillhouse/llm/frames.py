@@ -13,6 +13,8 @@ from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sieve import sieve
 from tillhouse.session import estimated_bytes
 
+Compute = Callable[[pa.Array], Sequence]
+
 # What tells documents apart even where ids repeat or are null. See :func:`identity`.
 IDENTITY = ["doc_rank", "text_hash"]
 # Parquet options for tables whose rows are large and dense: small row groups, so that readers hold little at a time.
@@ -32,11 +34,21 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where the body uses it for each element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def whole_text() -> Column:
     """A document's text, empty if it is null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and a ``text`` that is never null."""
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
 def identity() -> list[Column]:
     """The columns of :data:`IDENTITY`: the id with null as the greatest, and a hash of the text. Neither is null."""
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
@@ -50,10 +62,10 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else docs
 
 
-def add_columns(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
+def add_columns(rows: DataFrame, source: Column, compute: Compute, added: str, drop: Sequence[str] = ()) -> DataFrame:
     """Add the columns that ``added`` declares. ``compute`` makes them from slices of ``source`` of bounded size."""
     new = StructType.fromDDL(added)
-    kept = [field for field in rows.schema if field.name.lower() not in new.names]
+    kept = [field for field in rows.schema if field.name.lower() not in [*new.names, *drop]]
     types = to_arrow_schema(new).types
     # Columns travel under their numbers, so that any names will do.
     names = [f"_{number}" for number in range(len(kept) + len(new))]
@@ -70,6 +82,11 @@ def add_columns(rows: DataFrame, source: Column, compute: Callable[[pa.Array], S
     return given.mapInArrow(extend, schema).toDF(*[field.name for field in [*kept, *new]])
 
 
+def from_texts(docs: DataFrame, compute: Compute, added: str) -> DataFrame:
+    """Like :func:`add_columns`, but in place of ``text``, which then need not travel back from Python."""
+    return add_columns(docs, whole_text(), compute, added, drop=["text"])
+
+
 def single_out(docs: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that a stored table may name, and the rest, which then need no shuffle.
 

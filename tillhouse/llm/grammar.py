@@ -10,7 +10,9 @@ from tillhouse.llm.arrays import offsets_of, ranges, run_offsets
 # A rule takes three numbers to store, so it pays from its fourth use on.
 MIN_USES = 4
 # One pass replaces all pairs that are at least this frequent, relative to the most frequent.
-PASS_SHARE = 1 / 6
+PASS_SHARE = 1 / 12
+# Passes end once the pairs that are worth a rule make up less than this share of the sequence.
+MIN_GAIN = 0.03
 
 _MAGIC = b"RPG1"
 _HEADER = "<BQ"
@@ -32,7 +34,7 @@ class Grammar(NamedTuple):
 
     @classmethod
     def compress(cls, tokens: np.ndarray) -> "Grammar":
-        """Replace the most frequent pairs by new symbols, again and again, until no pair is worth a rule."""
+        """Replace the most frequent pairs by new symbols, again and again, until few pairs are worth a rule."""
         occurs = np.bincount(tokens) > 0
         alphabet = np.flatnonzero(occurs)
         sequence = (np.cumsum(occurs) - 1).astype(np.uint32)[tokens]
@@ -107,7 +109,10 @@ def _places_to_replace(sequence: np.ndarray, symbols: int) -> np.ndarray:
     keys.sort()
     runs = run_offsets(keys >> place_bits)
     counts = np.diff(runs)
-    frequent = np.flatnonzero(counts >= max(MIN_USES, counts.max() * PASS_SHARE))
+    frequent = np.flatnonzero(counts >= MIN_USES)
+    if counts[frequent].sum() < MIN_GAIN * len(sequence):
+        return np.empty(0, np.int64)
+    frequent = frequent[counts[frequent] >= counts.max() * PASS_SHARE]
     frequent = frequent[np.argsort(counts[frequent], kind="stable")]
     places = keys[ranges(runs[frequent], counts[frequent])] & ((1 << place_bits) - 1)
     ranks = np.repeat(np.arange(1, len(frequent) + 1, dtype=np.int32), counts[frequent])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Ragged, offsets_of, slices, stretches, strings
-from tillhouse.llm.frames import BLOB_OPTIONS, whole_text
+from tillhouse.llm.frames import BLOB_OPTIONS, ids_and_texts
 from tillhouse.llm.grammar import Grammar
 from tillhouse.llm.tokens import TOKEN, ids_column, ids_type, read_vocabulary
 from tillhouse.operators.windows import running_total
@@ -30,7 +30,7 @@ SHARD_TOKENS = 1 << 18
 # Each distinct word of this much text is encoded once.
 WORD_LIST_BYTES = 16 << 20
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
 _SHARD = (
     "first_doc_id long, last_doc_id long, start_in_part long, n_tokens long, "
     "doc_ids array<long>, doc_tokens array<long>, grammar binary"
@@ -58,7 +58,7 @@ class TokenStore:
             return _shards(batches, Tokenizer.from_str(definition.value), end_id, shard_tokens)
 
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        texts = ids_and_texts(docs)
         # The input partition parts the copies of a row that is repeated very often.
         ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
         shards = ranged.sortWithinPartitions(*order).mapInArrow(write_part, _SHARD)
@@ -162,9 +162,10 @@ def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[Ragged, Ragged
     ids, lengths = [], []
     for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
         some = strings(words.dictionary[first : first + _WORDS_PER_CALL])
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        encoded = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in some])
         ids.append(np.array(encoded.ids, TOKEN))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        lengths.append(np.diff(np.searchsorted([start for start, _ in encoded.offsets], word_starts)))
     pieces = Ragged(words.indices.to_numpy(), offsets_of(pc.list_value_length(split).to_numpy()))
     return pieces, Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
