@@ -1,10 +1,20 @@
 """Each corpus operator with its production settings, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
+from tillhouse.llm.decontamination import contamination
+from tillhouse.llm.language_id import train_language_identifier
+from tillhouse.llm.licences import scan_licences
+from tillhouse.llm.near_dedup import near_duplicates
+from tillhouse.llm.positional_index import PositionalIndex
+from tillhouse.llm.pseudo_likelihood import train_masked_model
+from tillhouse.llm.quality import assess_quality
+from tillhouse.llm.similarity import Similarity
+from tillhouse.llm.substring_dedup import repeated_passages
 from tillhouse.llm.token_store import TokenStore
+from tillhouse.llm.toxicity import train_toxicity_model
 from tillhouse.session import scratch_folder
 from tillhouse.sources.tables import table_path
 
@@ -28,6 +38,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by pairs of words, and whether it is the one to keep."""
+    return near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=2))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as a compressed token stream, and read back each document's place, length and checksum."""
     store = TokenStore(spark, output or scratch_folder(spark, "tokens").url)
@@ -35,5 +50,60 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that have occurred before, and where those stood."""
+    return repeated_passages(_texts(spark, data_dir))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the corpus, and report how many words of each document quote the benchmark, and from which items."""
+    index = PositionalIndex(spark, output or f"{scratch_folder(spark, 'index').url}/segments")
+    report = contamination(index.build(_texts(spark, data_dir)), read_corpus_table(spark, data_dir, "benchmark"))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from four fifths of the labels."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, what they allow, and the sentences that show it."""
+    lists = [F.array_join(name, ",").alias(name) for name in ("licences", "sentence_ids")]
+    return scan_licences(_texts(spark, data_dir)).select("doc_id", "use", *lists)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a model learned from three quarters of the documents."""
+    held_out = _in_fold(2, of=4)
+    model = train_language_identifier(read_corpus_table(spark, data_dir).where(~held_out))
+    return model.predict(_texts(spark, data_dir)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and resembles its language and source."""
+    return assess_quality(read_corpus_table(spark, data_dir))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and perplexity under a model trained on the corpus itself."""
+    docs = _texts(spark, data_dir)
+    return train_masked_model(docs).score(docs)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row is in one fold by the checksum of its id. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
