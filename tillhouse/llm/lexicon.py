@@ -20,15 +20,16 @@ _BLANK, _NOTHING = ord(" "), 0
 class Folding:
     """Reduces text to plain lower-case words with one blank around each.
 
-    Accents and invisible characters go, look-alike letters become Latin, and ``l`` becomes ``i``, since ``1`` is
-    written for both. Digits and signs inside a word become the letters that they stand for; numbers stay.
+    Invisible characters and stray marks go, look-alike letters become Latin, and ``l`` becomes ``i``, since ``1`` is
+    written for both. Digits and signs inside a word become the letters that they stand for. Numbers stay, and so do
+    accents, which in many languages are all that tells a harmless word from a rude one.
     """
 
     def __init__(self):
         self._folded = np.full(0x110000, -1, np.int32)
 
     def __call__(self, text: str) -> str:
-        points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<i4")
+        points = np.frombuffer(unicodedata.normalize("NFC", f" {text} ").encode("utf-32-le"), "<i4")
         folded = self._folded.take(points)
         if folded.min() < 0:
             for point in np.unique(points[folded < 0]):
@@ -44,7 +45,7 @@ class Folding:
 def _fold_character(character: str) -> int:
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return _NOTHING
-    base = character if "가" <= character <= "힣" else unicodedata.normalize("NFKD", character).lower()[0]
+    base = unicodedata.normalize("NFKC", character).lower()[0]
     if character in "@$!" or (unicodedata.category(character)[0] in "LMN" and not base.isspace()):
         return ord(HOMOGLYPHS.get(base, base).replace("l", "i"))
     return _BLANK

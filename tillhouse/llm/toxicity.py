@@ -2,12 +2,12 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import slices, strings
@@ -24,7 +24,7 @@ MAX_LABELLED = 50_000
 MAX_TERMS = 5_000
 STEM_LENGTHS = (4, 5, 6)
 # The least share of a term's uses that must be in toxic documents.
-MIN_PRECISION = 0.8
+MIN_PRECISION = 0.6
 # A term stays in the lexicon only if it is among the strongest this many of some toxic document.
 TERMS_PER_DOCUMENT = 3
 # Added to every length, so that one word does not decide a very short text alone.
@@ -63,11 +63,11 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     known_terms: Mapping[str, float] | None = None,
-    exceptions: Iterable[str] = EXCEPTIONS,
+    exceptions: Sequence[str] = EXCEPTIONS,
     max_labelled: int = MAX_LABELLED,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` words and stems beside the ``known_terms``, and calibrate their score.
+    """Learn up to ``max_terms`` words and stems beside the ``known_terms``, as many exceptions, and the score's curve.
 
     ``labels`` has ``doc_id`` and ``toxic``. At most ``max_labelled`` ids are used, chosen by their hash. Null ids
     and labels are skipped, a repeated id counts once, and it is toxic if any of its labels says so. Without
@@ -78,9 +78,10 @@ def train_toxicity_model(
     labelled = ids_and_texts(docs).join(F.broadcast(chosen.limit(max_labelled)), "doc_id").dropDuplicates(["doc_id"])
     with scratch_folder(docs.sparkSession, "toxicity") as scratch:
         sample = pin(labelled, scratch)
-        candidates = pin(_telling_terms(pin(_word_counts(sample), scratch), max_terms), scratch)
-        needed = _needed_terms(sample.where("toxic"), candidates, exceptions)
-        return _calibrated(ToxicityModel(Lexicon(needed | dict(known_terms or {}), exceptions)), sample)
+        words = pin(_word_counts(sample), scratch)
+        terms = _needed_terms(sample.where("toxic"), pin(_telling_terms(words, max_terms), scratch), exceptions)
+        lexicon = Lexicon(terms | dict(known_terms or {}), [*exceptions, *_innocent_words(words, terms, max_terms)])
+        return _calibrated(ToxicityModel(lexicon), sample)
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -100,12 +101,16 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _stems() -> Column:
+    stems = [F.expr(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)") for size in STEM_LENGTHS]
+    return F.array_compact(F.array(*stems))
+
+
 def _telling_terms(words: DataFrame, max_terms: int) -> DataFrame:
     """The words and stems that toxic documents use more than chance explains, given how many were tried."""
     toxic, clean, tried = words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     base = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2)
-    stems = ", ".join(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)" for size in STEM_LENGTHS)
-    terms = words.selectExpr(f"explode(array_compact(array(word, {stems}))) AS term", "toxic", "clean")
+    terms = words.select(F.explode(F.array_append(_stems(), F.col("word"))).alias("term"), "toxic", "clean")
     return (
         terms.groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -121,7 +126,7 @@ def _telling_terms(words: DataFrame, max_terms: int) -> DataFrame:
     )
 
 
-def _needed_terms(toxic_docs: DataFrame, candidates: DataFrame, exceptions: Iterable[str]) -> dict[str, float]:
+def _needed_terms(toxic_docs: DataFrame, candidates: DataFrame, exceptions: Sequence[str]) -> dict[str, float]:
     """Weed out the bystanders, such as the rare words of a toxic text that has been copied many times."""
     weights = dict(candidates.select("term", "weight").collect())
     found = ToxicityModel(Lexicon(weights, exceptions)).score(toxic_docs)
@@ -131,6 +136,13 @@ def _needed_terms(toxic_docs: DataFrame, candidates: DataFrame, exceptions: Iter
     return dict(needed.select("term", "weight").distinct().collect())
 
 
+def _innocent_words(words: DataFrame, terms: Iterable[str], max_words: int) -> list[str]:
+    """The words that start with one of the stems, but that mostly clean documents use."""
+    stems = F.split(F.lit(" ".join(terms)), " ")
+    innocent = words.where((F.col("clean") > F.col("toxic") + 1) & F.arrays_overlap(_stems(), stems))
+    return [row.word for row in innocent.orderBy(F.desc("clean"), "word").limit(max_words).collect()]
+
+
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Fit the curve to a histogram of the sample by damped Newton steps, with the model's own curve as a prior."""
     step = F.round(F.sqrt(F.least("rate", F.lit(1.0))) * _RATE_STEPS)
