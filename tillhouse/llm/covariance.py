@@ -21,8 +21,8 @@ from tillhouse.session import pin, scratch_folder
 
 SUPPORT = 0.6
 MAX_STEPS = 12
-# Steps end when no group's log-determinant falls by more than this.
-TOLERANCE = 0.01
+# Steps end when no group's log-determinant falls by more than this, which is under 1% along each axis.
+TOLERANCE = 0.1
 
 # Features are rounded to this many parts of a unit, and a band of squared distances is this many parts of an e-fold.
 _FEATURE_STEPS, _DISTANCE_STEPS = 32, 64

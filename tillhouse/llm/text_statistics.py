@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import let, whole_text
 
 REPEAT_WINDOW = 8
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_marks", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -39,19 +40,19 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
         }
-        return F.struct(*[figure.cast("long").alias(name) for name, figure in figures.items()])
+        return F.struct(*[figures[name].cast("long").alias(name) for name in STATISTICS])
 
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     figures = let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
-    names = docs.select(figures).schema[0].dataType.names
     # As a generator the figures are computed once, however many later expressions use them.
-    return docs.drop(*names).select("*", F.inline(F.array(figures)))
+    return docs.drop(*STATISTICS).select("*", F.inline(F.array(figures)))
 
 
 def _repeat_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    all_windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    def window_at(start: Column) -> Column:
+        # Not by ``slice``, which inside a lambda copies the whole array each time.
+        return F.concat_ws(" ", F.array(*[F.get(words, start + step) for step in range(REPEAT_WINDOW)]))
 
     def covered(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
@@ -59,6 +60,7 @@ def _repeat_words(words: Column) -> Column:
         has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeat, let(repeated_starts, _words_in_windows)).otherwise(0)
 
+    all_windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
     return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, covered)).otherwise(0)
 
 
