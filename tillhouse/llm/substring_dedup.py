@@ -17,11 +17,11 @@ from tillhouse.llm.frames import IDENTITY, add_columns, identity, ids_and_texts,
 from tillhouse.operators.joins import spread_join
 from tillhouse.session import pin
 
-# Chunks of seven words on average.
-REACH = 3
-# The chunks at both ends of a passage also hold other words, about fifteen of its own in all. So this catches
-# passages of fifty words, and spares shared phrases and single lines.
-MIN_WORDS = 20
+# Chunks of five words on average.
+REACH = 2
+# The chunks at both ends of a passage also hold other words, and so hide about eight of its own. This length
+# catches passages of fifty words, and spares shared phrases and a line or two of boilerplate.
+MIN_WORDS = 26
 
 _SPANS = "array<struct<start: long, stop: long>>"
 
