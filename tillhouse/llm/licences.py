@@ -20,7 +20,7 @@ UNKNOWN = "Unknown"
 # Comment signs at the start of the line go with it.
 _WRAP = r"\r?\n[ \t]*+(?:[#*;%]++|//++|--)?+[ \t]*+"
 _SOFT_BREAK = rf"{_WRAP}(?=[a-z0-9(\"])|(?<=,|\b(?:the|of|to|a|under|by|GNU|General|Public|Free|Software)){_WRAP}"
-_SENTENCE_END = r"[.!?:](?<!\b[vV]\.)\s|\n"
+_SENTENCE_END = r"(?i)[.!?:](?<!\bv\.|identifier:|licen[cs]e:)\s|\n"
 
 
 def scan_licences(
