@@ -34,17 +34,17 @@ class RobustEstimator:
     def __init__(self, features: Sequence[str], support: float = SUPPORT, max_steps: int = MAX_STEPS):
         self._features, self._support, self._max_steps = list(features), support, max_steps
         self._pairs = list(combinations_with_replacement(range(len(features)), 2))
-        # The central share of a normal sample has less spread than the whole, by this factor.
-        self._consistency = support / chi_square_cdf(chi_square_quantile(support, len(features)), len(features) + 2)
 
     def fit(self, rows: DataFrame) -> DataFrame:
-        """For each ``group`` its ``centre``, the upper triangle of its ``precision`` matrix and ``log_determinant``."""
+        """For each ``group`` its ``centre``, its ``precision`` matrix (the upper triangle) and ``log_determinant``."""
         with scratch_folder(rows.sparkSession, "estimates") as scratch:
-            estimates = pin(self._starts(rows), scratch)
+            # A first step on fewer rows learns the local shape, so that no cluster of outliers is drawn in.
+            local = self._concentrate(rows, pin(self._starts(rows), scratch), self._support / 2)
+            estimates = pin(local.drop("gain").withColumn("log_determinant", F.lit(math.inf)), scratch)
             for _ in range(0 if estimates.isEmpty() else self._max_steps):
                 progress = Observation()
-                stepped = self._concentrate(rows, estimates).observe(progress, F.max("gain").alias("gain"))
-                estimates = pin(stepped, scratch).drop("gain")
+                stepped = self._concentrate(rows, estimates, self._support)
+                estimates = pin(stepped.observe(progress, F.max("gain").alias("gain")), scratch).drop("gain")
                 if progress.get["gain"] < TOLERANCE:
                     break
             best = F.min(F.struct("log_determinant", "start", "centre", "precision")).alias("best")
@@ -74,7 +74,7 @@ class RobustEstimator:
         centres = reached.groupBy("group", "start").agg(F.expr(f"array({', '.join(centre)}) AS centre"))
         return centres.withColumns(sphere)
 
-    def _concentrate(self, rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    def _concentrate(self, rows: DataFrame, estimates: DataFrame, support: float) -> DataFrame:
         """Estimate anew from the nearest rows: the support, and the rest of the band in which it ends."""
         x, size = self._rounded(), len(self._features)
         moments = {"n": "1"} | {f"s{i}": x[i] for i in range(size)}
@@ -86,15 +86,17 @@ class RobustEstimator:
 
         whole = Window.partitionBy(*estimate)
         nearer = F.sum("n").over(whole.orderBy("band")) - F.col("n")
-        inner = bands.withColumn("inner", nearer < self._support * F.sum("n").over(whole)).where(F.col("inner"))
+        inner = bands.withColumn("inner", nearer < support * F.sum("n").over(whole)).where(F.col("inner"))
         sums = inner.groupBy(*estimate).agg(*[F.expr(f"sum({name}) AS {name}") for name in moments])
-        scale = self._consistency / _FEATURE_STEPS**2
+        # The central share of a normal sample has less spread than the whole, by a known factor.
+        scale = support / chi_square_cdf(chi_square_quantile(support, size), size + 2) / _FEATURE_STEPS**2
+        entries = {(i, j): f"{scale}D * (s{i}_{j} / n - s{i} / n * (s{j} / n))" for i, j in self._pairs}
         scatter = sums.selectExpr(
             "group",
             "start",
             "log_determinant AS before",
             f"array({', '.join(f's{i} / n / {_FEATURE_STEPS}' for i in range(size))}) AS centre",
-            *[f"{scale}D * (s{i}_{j} / n - s{i} / n * (s{j} / n)) + {int(i == j)} AS a{i}_{j}" for i, j in self._pairs],
+            *[f"{entry} + {int(i == j)} AS a{i}_{j}" for (i, j), entry in entries.items()],
         )
         return self._inverted(scatter).withColumn("gain", F.expr("before - log_determinant")).drop("before")
 
