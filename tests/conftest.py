@@ -8,7 +8,6 @@ from tests import awkward
 from tests.support import session_settings, write_tables
 from tillhouse.operators import joins, slots
 from tillhouse.session import build_session
-from tillhouse.sources import csv
 from tillhouse.sources.warehouse import Warehouse
 
 # Every example runs Spark jobs, so there are few of them and a failure is not shrunk.
@@ -30,6 +29,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # On tiny tables the optimising compiler costs far more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -74,7 +75,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_VALUE_ROWS", 3)
     monkeypatch.setattr(slots, "MIN_ROWS_PER_PIECE", 1)
-    monkeypatch.setattr(csv, "MAX_BROADCAST_SPLITS", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -115,6 +115,19 @@ def stopping_after_write_to(table_name: str, writes: int = 1):
         yield
 
 
+def rows_read(spark, action) -> int:
+    """The rows that Spark's tasks read from files during an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(range(context.dagScheduler().nextStageId()))
+
+    before = stages()
+    action()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages() - before)
+
+
 @contextmanager
 def session_settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

@@ -4,10 +4,15 @@ from itertools import count
 import pytest
 
 from tests import awkward
-from tests.support import arrival, bag, frame, merged_by_hand, sale, write_parquet
+from tests.support import arrival, bag, frame, merged_by_hand, rows_read, sale, stopping_after_write_to, write_parquet
 from tillhouse.jobs import daily_load
+from tillhouse.jobs.runs import utc_now
+from tillhouse.operators import logged_table
+from tillhouse.operators.arrivals import ArrivalLedger
 from tillhouse.plans.jobs import daily_load_history
 from tillhouse.schemas import ARRIVALS, SALE_COLUMNS, SALES
+from tillhouse.streaming.job import parquet_stream
+from tillhouse.streaming.sales import DailySalesLoad
 
 HISTORY = [sale(1), sale(2)]
 ARRIVING = [
@@ -41,10 +46,10 @@ def test_the_history_equals_counting_each_day_by_hand(spark, awkward_dir):
         expected.insert(0, ("DAILY_SALES_LOAD_TASK", "SUCCEEDED", run, None, *counts))
         held |= ids
 
-    started = daily_load.utc_now()
+    started = utc_now()
     history = daily_load_history(spark, awkward_dir)
     assert history.drop("completed_time").collect() == expected
-    assert all(started <= run.completed_time <= daily_load.utc_now() for run in history.collect())
+    assert all(started <= run.completed_time <= utc_now() for run in history.collect())
 
 
 @pytest.mark.parametrize(("step", "merged"), [("merge_arrivals", 1), ("record_run", 3)])
@@ -74,3 +79,60 @@ def test_a_failed_run_is_recorded_and_the_next_call_starts_with_it(spark, sales,
 def test_a_run_whose_day_is_not_over_is_left_for_later(spark, sales):
     history = daily_load.catch_up(sales, frame(spark, ARRIVING, ARRIVALS), until=datetime(2026, 7, 2, 0, 59))
     assert outcomes(history) == [(1, "SUCCEEDED")]
+
+
+def test_catching_up_many_days_leaves_the_table_of_merging_them_one_by_one(spark, awkward_dir, warehouse, as_if_large):
+    daily_load_history(spark, awkward_dir, warehouse.url)
+    tables = awkward.tables()
+    merged = merged_by_hand(tables["sales_history"], tables["new_sales"])
+    assert bag(daily_load.open_sales(warehouse).read()) == bag(merged)
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_the_stream_and_the_catch_up_merge_each_arrival_once_between_them(spark, sales, tmp_path, stream_first):
+    def stream(arrivals):
+        write_parquet(tmp_path / "inbox" / f"{len(arrivals)}.parquet", arrivals, ARRIVALS)
+        DailySalesLoad(sales.warehouse).run(parquet_stream(spark, str(tmp_path / "inbox"), ARRIVALS))
+
+    def catch_up(arrivals):
+        daily_load.catch_up(sales, frame(spark, arrivals, ARRIVALS))
+
+    first, second = (stream, catch_up) if stream_first else (catch_up, stream)
+    with stopping_after_write_to("sales_arrivals"):
+        first(ARRIVING[2:4])
+    second(ARRIVING)
+    assert bag(sales.read()) == bag(merged_by_hand(HISTORY, ARRIVING))
+    assert bag(sales.warehouse.read("sales_arrivals").drop("is_superseded")) == bag(ARRIVING)
+
+
+def test_an_unchanged_resend_logs_nothing_and_still_beats_an_older_arrival(spark, sales):
+    ledger = ArrivalLedger(sales)
+    assert ledger.merge(frame(spark, [arrival(2, 5, sale(1))], ARRIVALS), "resend").changes.isEmpty()
+    assert ledger.merge(frame(spark, [arrival(1, 4, sale(1, 99))], ARRIVALS), "straggler").changes.isEmpty()
+
+
+@pytest.fixture
+def many_files(warehouse, tmp_path):
+    """10,000 sales in ten files."""
+    for part in range(10):
+        write_parquet(tmp_path / "many" / f"{part}.parquet", [sale(1000 * part + n) for n in range(1000)], SALES)
+    return daily_load.open_sales(warehouse, str(tmp_path / "many"))
+
+
+def test_a_small_run_skips_most_files_and_many_runs_share_one_scan(spark, many_files):
+    few = frame(spark, [arrival(1, 0, sale(5, 11)), arrival(2, 0, sale(20_000))], ARRIVALS)
+    assert 1000 <= rows_read(spark, lambda: ArrivalLedger(many_files).merge(few, "few")) < 1100
+
+    days = frame(spark, [arrival(10 + n, 24 * (n % 4), sale(1000 * n, 12)) for n in range(10)], ARRIVALS)
+    assert 10_000 <= rows_read(spark, lambda: daily_load.catch_up(many_files, days)) < 11_000
+
+
+def test_a_late_run_reads_no_more_than_an_early_one(spark, many_files, monkeypatch):
+    monkeypatch.setattr(logged_table, "BATCHES_BETWEEN_SNAPSHOTS", 2)
+
+    def run(day: int) -> int:
+        rows = frame(spark, [arrival(day * 10**6 + n, day, sale(n, day)) for n in range(0, 10_000, 3)], ARRIVALS)
+        return rows_read(spark, lambda: ArrivalLedger(many_files).merge(rows, f"day-{day}"))
+
+    costs = [run(day) for day in range(1, 6)]
+    assert costs[4] < 1.1 * costs[0]

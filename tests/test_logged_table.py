@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import arrival, bag, frame, merged_by_hand, sale, session_settings, write_parquet
 from tillhouse.operators.changes import audit_trail, holds_all, lost_rows
-from tillhouse.operators.logged_table import LoggedTable
+from tillhouse.operators.logged_table import LoggedTable, RecoveryError
 from tillhouse.operators.merge import merge_changes
 from tillhouse.operators.sieve import matching
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, SALES, SALES_CHANGES
@@ -166,3 +166,36 @@ def test_only_a_statement_of_the_table_can_be_restored(sales):
 def test_literal_values_must_name_columns(sales):
     with pytest.raises(ValueError, match="sale_no"):
         sales.insert_values({"sale_no": 1})
+
+
+@pytest.mark.parametrize("values", [{"quantity": 1.9}, {"sale_date": "2026"}, {"sale_date": "2026-07-01 junk"}])
+def test_a_literal_that_a_load_would_refuse_is_an_error(sales, values):
+    with pytest.raises(ValueError, match="do not fit"):
+        sales.insert_values({"sale_id": 1, **values})
+    assert sales.batch_no == 0
+
+
+def test_deleting_some_copies_of_a_row_leaves_the_others(spark, sales, any_size):
+    sales.insert(frame(spark, [sale(9)] * 100, SALES))
+    gone = sales.delete(F.expr("sale_id = 9 AND rand(1) < 0.1")).changes.count()
+    assert 0 < gone < 100 and bag(sales.read()) == bag(HISTORY + [sale(9)] * (100 - gone))
+    assert sales.count() == len(HISTORY) + 100 - gone
+
+
+def test_a_recovery_that_leaves_out_a_copy_is_an_error(sales, monkeypatch):
+    mistake, insert = sales.delete(F.col("sale_id") == 2), sales.insert
+    monkeypatch.setattr(sales, "insert", lambda rows, label: insert(rows.limit(2), label))
+    with pytest.raises(RecoveryError):
+        sales.restore(mistake.number)
+
+
+def test_only_a_clone_can_be_made_again_and_its_own_clones_keep_their_rows(sales):
+    first = sales.clone("test")
+    first.delete(F.col("sale_id") == 2)
+    child = first.clone("child")
+    sales.delete(F.col("sale_id") == 1)
+    sales.clone("test", replace=True)
+    assert bag(LoggedTable(sales.warehouse, "test").read()) == bag(HISTORY[1:])
+    assert bag(child.read()) == bag([HISTORY[0], *HISTORY[4:]])
+    with pytest.raises(TableExistsError):
+        child.clone("sales", replace=True)

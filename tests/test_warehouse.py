@@ -1,13 +1,15 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import write_parquet
 from tillhouse.schemas import BIGINT, layout
-from tillhouse.sources.warehouse import Table, TableExistsError, Warehouse
+from tillhouse.sources.warehouse import MissingWriteError, Table, TableExistsError, Warehouse
 
 IDS = layout(id=BIGINT)
 
@@ -89,3 +91,15 @@ def test_adopted_files_are_neither_copied_nor_changed(spark, warehouse, tmp_path
     assert ids(numbers.read()) == [0, 7]
     numbers.replace(spark.range(1))
     assert source.read_bytes() == content
+
+
+def test_a_table_that_lacks_one_of_its_writes_cannot_be_read(spark, warehouse, tmp_path):
+    numbers = warehouse.table("numbers")
+    numbers.append(spark.range(1))
+    numbers.append(spark.range(2))
+    numbers.replace(spark.range(3))
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=shutil.ignore_patterns("000001.*"))
+    copy = Warehouse(spark, str(tmp_path / "copy")).table("numbers")
+    assert copy.read().count() == 3
+    with pytest.raises(MissingWriteError):
+        copy.read(2)

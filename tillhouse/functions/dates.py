@@ -20,8 +20,6 @@ MONTH_NAMES = [
     "December",
 ]
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def month_start(day: Column | str) -> Column:
     """The first day of the month, as a date."""
@@ -48,16 +46,6 @@ def hour_start(moment: Column) -> Column:
     return at_hour(moment.cast("date"), F.hour(moment))
 
 
-def as_utc_instant(wall_time: str) -> Column:
-    """A column of zoneless UTC timestamps as instants, which watermarks need."""
-    return F.timestamp_seconds((F.col(wall_time) - F.expr(_EPOCH)).cast("decimal(18, 6)"))
-
-
-def as_utc_wall_time(instant: str) -> Column:
-    """A column of instants as zoneless UTC timestamps."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
-
-
 def next_run_day(moment: Column, hour: int) -> Column:
     """The day of the first daily run at ``hour`` that comes strictly after ``moment``."""
     return F.date_add(moment.cast("date"), (F.hour(moment) >= hour).cast("int"))

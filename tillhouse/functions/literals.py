@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tillhouse.functions.parsing import has_spelling, sql_string, typed_value
+
 
 def literal(value: object, data_type: DataType) -> Column:
     """The value converted to a column's type, such as text to a date or a whole number to money.
@@ -29,6 +31,16 @@ def literal_row(spark: SparkSession, schema: StructType, values: Mapping[str, ob
     return with_schema(nulls.withColumns({name: F.lit(value) for name, value in values.items()}), schema)
 
 
+def checked_row(spark: SparkSession, schema: StructType, values: Mapping[str, object]) -> DataFrame:
+    """:func:`literal_row`, but a value that a load would refuse, such as a quantity of 1.9, is an error."""
+    given = [field for field in schema if values.get(field.name) is not None and has_spelling(field.dataType)]
+    typed = [typed_value(sql_string(str(values[field.name])), field.dataType) for field in given]
+    fits = spark.range(1, numPartitions=1).selectExpr(*[f"{value} IS NOT NULL" for value in typed]).first()
+    if misfits := [f"{field.name} = {values[field.name]!r}" for field, fit in zip(given, fits) if not fit]:
+        raise ValueError(f"These values do not fit their columns: {', '.join(misfits)}")
+    return literal_row(spark, schema, values)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return literal_row(spark, schema, {}).limit(0)

@@ -63,6 +63,11 @@ def field_text(field: str, null_if: Sequence[str]) -> str:
     END"""
 
 
+def has_spelling(data_type: DataType) -> bool:
+    """Whether :func:`typed_value` knows the type."""
+    return isinstance(data_type, VarcharType | StringType) or type(data_type) in _SPELLINGS
+
+
 def typed_value(text: str, data_type: DataType) -> str:
     """The text as a value of the declared type, or null if it does not fit."""
     if isinstance(data_type, VarcharType):

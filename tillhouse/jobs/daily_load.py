@@ -1,116 +1,96 @@
-"""The daily merge of arrived sales into the stored sales table, and the history of its runs.
+"""The daily merge of arrived sales into the stored sales table.
 
 :func:`catch_up` works through a table of arrivals one scheduled run at a time.
-:class:`tillhouse.streaming.sales.DailySalesLoad` does the same merge on a stream.
+:class:`tillhouse.streaming.sales.DailySalesLoad` does the same merge on a stream. Both go by the table's
+:class:`~tillhouse.operators.arrivals.ArrivalLedger`, so they can take turns without missing or repeating an arrival.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import UTC, datetime, time, timedelta
+from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
 
 from tillhouse.functions.dates import next_run_day
-from tillhouse.functions.literals import literal, literal_row, no_rows
-from tillhouse.operators.logged_table import LoggedTable, State
-from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, BIGINT, layout
-from tillhouse.session import run_together
+from tillhouse.jobs.runs import RUN, SUCCEEDED, failure_recorded, record_run, recorded_labels, runs_of, utc_now
+from tillhouse.operators.arrivals import ArrivalLedger
+from tillhouse.operators.logged_table import LoggedTable
+from tillhouse.operators.merge import stepwise_changes
+from tillhouse.schemas import ARRIVAL_ORDER, SALES
+from tillhouse.session import pin, scratch_folder
+from tillhouse.sources.files import TemporaryFolder
 from tillhouse.sources.warehouse import Warehouse
 
 TASK_NAME = "DAILY_SALES_LOAD_TASK"
 RUN_HOUR_UTC = 1
-SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 
-RUN_HISTORY = layout(
-    name=StringType(),
-    state=StringType(),
-    scheduled_time=TimestampNTZType(),
-    completed_time=TimestampNTZType(),
-    error_message=StringType(),
-    rows_read=BIGINT,
-    ids_matched=BIGINT,
-    rows_inserted=BIGINT,
-)
-
-
-def utc_now() -> datetime:
-    """The present time as the run history keeps it: in UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+_RUN_LABEL = "daily-run_"
 
 
 def open_sales(warehouse: Warehouse, history_path: str | None = None) -> LoggedTable:
-    """The stored sales table, which on first use starts as the Parquet files at ``history_path``.
-
-    Each row keeps the arrival that last wrote it, null for history, so an old arrival never overwrites a newer one.
-    """
+    """The stored sales table, which on first use starts as the Parquet files at ``history_path``."""
     sales = LoggedTable(warehouse, "sales")
-    return sales if sales.exists() else sales.create(ARRIVALS, [history_path] if history_path else [])
-
+    return sales if sales.exists() else sales.create(SALES, [history_path] if history_path else [])
 
-def merge_arrivals(sales: LoggedTable, arrivals: DataFrame, label: str, excerpt: State | None = None) -> Counter:
-    """Merge arrivals into the sales once. Count them, the ids among them that the table had, and the rows it gained."""
 
-    def merge_and_count_inserts() -> int:
-        changes = sales.merge(arrivals, "sale_id", ARRIVAL_ORDER, label, excerpt).changes
-        return changes.where(~F.col("is_update")).count()
+def run_history(warehouse: Warehouse) -> DataFrame:
+    """The recorded runs of the daily load, newest first."""
+    return runs_of(warehouse, TASK_NAME).select(*RUN.names, "rows_read", "ids_matched", "rows_inserted")
 
-    tally = arrivals.selectExpr("count(*)", "count(DISTINCT sale_id) + count_if(sale_id IS NULL)")
-    inserted, (rows_read, upserts) = run_together(sales.warehouse.spark, [merge_and_count_inserts, tally.first])
-    return Counter(rows_read=rows_read, ids_matched=upserts - inserted, rows_inserted=inserted)
 
+def catch_up(sales: LoggedTable, arrivals: DataFrame, until: datetime | None = None) -> DataFrame:
+    """Make a daily run for every day with arrivals that are not merged yet, oldest first, and return the run history.
 
-def record_run(warehouse: Warehouse, scheduled: datetime, state: str, **details: object) -> None:
-    """Append a run that has just ended to the table ``run_history``."""
-    run = {"name": TASK_NAME, "state": state, "scheduled_time": str(scheduled), "completed_time": str(utc_now())}
-    warehouse.table("run_history").append(literal_row(warehouse.spark, RUN_HISTORY, run | details))
+    An arrival belongs to the first 01:00 UTC strictly after it; one that comes late gives its day a further run. A
+    run that fails is recorded and ends the catch-up. The next one starts with that run, and does not repeat its
+    merge if that was stored. While sales are still arriving, pass the present time as ``until``, so that a run whose
+    day is not over yet is left for later.
 
+    The changes of all days are worked out together, from one scan of the table and one of the arrivals.
+    """
+    warehouse, ledger = sales.warehouse, ArrivalLedger(sales)
+    _finish_stopped_runs(ledger)
+    with scratch_folder(warehouse.spark, "catch-up") as scratch:
+        with failure_recorded(warehouse, TASK_NAME, utc_now()):
+            ledger.settle()
+            days, waiting, changes = _plan_runs(ledger, arrivals, scratch)
+        for day in (day for day in days if until is None or _scheduled(day) <= until):
+            with failure_recorded(warehouse, TASK_NAME, _scheduled(day)):
+                label, of_day = f"{_RUN_LABEL}{day}_{sales.batch_no + 1}", F.col("run_day") == day
+                merge_arrivals(ledger, waiting.where(of_day).drop("run_day"), changes.where(of_day), label)
+                record_run(warehouse, TASK_NAME, _scheduled(day), SUCCEEDED, label, **ledger.counts(label))
+    sales.snapshot_if_due("sale_id")
+    return run_history(warehouse)
 
-@contextmanager
-def failure_recorded(warehouse: Warehouse, scheduled: datetime, counts: Counter | None = None) -> Iterator[None]:
-    """If the block raises, record a failed run with its error and its ``counts`` so far, and pass the error on."""
-    try:
-        yield
-    except Exception as error:
-        record_run(warehouse, scheduled, FAILED, error_message=f"{type(error).__name__}: {error}", **(counts or {}))
-        raise
 
+def merge_arrivals(ledger: ArrivalLedger, unseen: DataFrame, changes: DataFrame, label: str) -> None:
+    """Store one run's arrivals, and the changes that they make."""
+    ledger.enter(unseen, label)
+    ledger.sales.record(changes, label)
 
-def run_history(warehouse: Warehouse, name: str = TASK_NAME) -> DataFrame:
-    """The recorded runs of a task, newest first."""
-    table = warehouse.table("run_history")
-    runs = table.read() if table.exists() else no_rows(warehouse.spark, RUN_HISTORY)
-    return runs.where(F.col("name") == name).orderBy(F.desc("scheduled_time"), F.desc("completed_time"))
 
+def _finish_stopped_runs(ledger: ArrivalLedger) -> None:
+    warehouse = ledger.sales.warehouse
+    recorded = set(recorded_labels(warehouse))
+    for label in ledger.labels():
+        if label.startswith(_RUN_LABEL) and label not in recorded:
+            scheduled = _scheduled(date.fromisoformat(label.split("_")[1]))
+            with failure_recorded(warehouse, TASK_NAME, scheduled):
+                ledger.settle()
+                record_run(warehouse, TASK_NAME, scheduled, SUCCEEDED, label, **ledger.counts(label))
 
-def catch_up(sales: LoggedTable, arrivals: DataFrame, until: datetime | None = None) -> DataFrame:
-    """Make every daily run that has arrivals and has not succeeded yet, oldest first, and return the run history.
 
-    An arrival belongs to the first 01:00 UTC strictly after it. A run that fails is recorded and ends the catch-up.
-    The next one starts with that run, and does not repeat its merge if that was stored. While sales are still
-    arriving, pass the present time as ``until``, so that a run whose day is not over yet is left for later.
-    """
-    warehouse = sales.warehouse
-    arrived = F.col("arrived_at")
-    last_success = run_history(warehouse).where(F.col("state") == SUCCEEDED).first()
-    waiting = arrivals.where(arrived >= _moment(last_success.scheduled_time)) if last_success else arrivals
-    # One row for each day that is waiting.
-    days = waiting.select(next_run_day(arrived, RUN_HOUR_UTC)).distinct().collect()
-    schedule = sorted(datetime.combine(day, time(RUN_HOUR_UTC)) for (day,) in days)
-    due = [scheduled for scheduled in schedule if until is None or scheduled <= until]
-
-    excerpt = None
-    for scheduled in due:
-        with failure_recorded(warehouse, scheduled):
-            if len(due) > 1 and excerpt is None:
-                excerpt = sales.excerpt(waiting.select("sale_id"))
-            of_day = waiting.where((arrived >= _moment(scheduled - timedelta(days=1))) & (arrived < _moment(scheduled)))
-            counts = merge_arrivals(sales, of_day, f"run-{scheduled.date()}", excerpt)
-            record_run(warehouse, scheduled, SUCCEEDED, **counts)
-    return run_history(warehouse)
+def _plan_runs(
+    ledger: ArrivalLedger, arrivals: DataFrame, scratch: TemporaryFolder
+) -> tuple[list[date], DataFrame, DataFrame]:
+    """The days that need a run, with their arrivals and their changes, both stored by ``run_day``."""
+    dated = ledger.unseen(arrivals).withColumn("run_day", next_run_day(F.col("arrived_at"), RUN_HOUR_UTC))
+    waiting = pin(dated, scratch, partition_by="run_day")
+    counting = waiting.where("NOT is_superseded")
+    matched = pin(ledger.sales.rows_with(counting.select("sale_id")), scratch)
+    changes = stepwise_changes(matched, counting, "sale_id", ARRIVAL_ORDER, "run_day")
+    days = sorted(day for (day,) in waiting.select("run_day").distinct().collect())
+    return days, waiting, pin(changes, scratch, partition_by="run_day")
 
 
-def _moment(value: datetime) -> Column:
-    return literal(str(value), TimestampNTZType())
+def _scheduled(day: date) -> datetime:
+    return datetime.combine(day, time(RUN_HOUR_UTC))

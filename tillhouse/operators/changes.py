@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.operators.copies import repeat_rows
-from tillhouse.operators.joins import fits_broadcast, spread_join
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sieve import matching, sieve
 from tillhouse.operators.windows import running_total
 from tillhouse.schemas import MONEY_TOTAL
@@ -48,30 +48,28 @@ def replay(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return repeat_rows(balances(changes, columns), "balance")
 
 
+def replay_continued(first: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The table that ``later`` changes make of the :func:`replay` of the ``first``, in a single aggregation."""
+    signs = [change_sign(), F.lit(0)]
+    both = first.select(*columns, *signs).union(later.select(*columns, *signs[::-1])).toDF(*columns, "_first", "_later")
+    copies = F.greatest(F.sum("_first"), F.lit(0)) + F.sum("_later")
+    return repeat_rows(both.groupBy(*columns).agg(copies.alias("_copies")), "_copies")
+
+
 def apply_log(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """A table after the batches of a log in which, as with SQL statements, a delete takes all copies of its row.
+    """A table after the changes of a log, each of which adds or removes one copy of its row.
 
-    A row then stays unless a later batch deletes it, which a small log settles by a broadcast. Of a large one, only
-    the rows that it may delete are shuffled to have their copies counted.
+    Only the rows that the log may delete are shuffled to have their copies counted.
     """
     columns = rows.columns
     is_insert, is_delete = (F.col("change_action") == action for action in (INSERT, DELETE))
     history = _with_hash(as_changes(rows, INSERT).unionByName(log, allowMissingColumns=True), columns)
-    if not fits_broadcast(log):
-        contested, safe = sieve(history, history.where(is_delete).select("_hash"))
-        return safe.where(is_insert).select(*columns).unionByName(replay(contested, columns))
-
-    row = F.struct(*columns)
-    deletes = log.where(is_delete).groupBy(*columns).agg(F.max("batch_no").alias("_last"))
-    deletes = _with_hash(deletes, columns).select("_hash", row, "_last").toDF("_deleted_hash", "_deleted_row", "_last")
-    is_earlier = F.coalesce(F.col("batch_no") < F.col("_last"), F.lit(True))
-    # The hash alone is the join's key, which is much faster than whole rows; those are compared only on a match.
-    is_deleted = (F.col("_hash") == F.col("_deleted_hash")) & F.when(row == F.col("_deleted_row"), is_earlier)
-    return history.where(is_insert).join(F.broadcast(deletes), is_deleted, "left_anti").select(*columns)
+    contested, safe = sieve(history, _with_hash(log.where(is_delete), columns).select("_hash"))
+    return safe.where(is_insert).select(*columns).unionByName(replay(contested, columns))
 
 
 def replacement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Changes for :func:`apply_log` that turn one state into another. Rows held equally often are left alone."""
+    """Changes that turn one state into another. Rows held equally often are left alone."""
     action = F.col("change_action")
     both = as_changes(before, DELETE).unionByName(as_changes(after, INSERT)).groupBy(*before.columns)
     counts = both.agg(F.count_if(action == DELETE).alias(DELETE), F.count_if(action == INSERT).alias(INSERT))
@@ -143,11 +141,9 @@ def count_gained(row_balances: DataFrame) -> DataFrame:
 def lost_rows(log: DataFrame, columns: Sequence[str], batch_no: int) -> DataFrame:
     """The rows that the table held just before a batch and no longer just after it, copy for copy."""
     batch = F.col("batch_no")
-    deletes = log.where((batch == batch_no) & (F.col("change_action") == DELETE))
-    concerned = rows_like(log.where(batch <= batch_no), deletes.select(*columns))
     held_before = F.greatest(F.sum(F.when(batch < batch_no, change_sign())), F.lit(0))
     held_after = F.greatest(F.sum(change_sign()), F.lit(0))
-    lost = concerned.groupBy(*columns).agg((held_before - held_after).alias("_lost"))
+    lost = log.where(batch <= batch_no).groupBy(*columns).agg((held_before - held_after).alias("_lost"))
     return repeat_rows(lost, "_lost")
 
 

@@ -7,32 +7,39 @@ table. Any state of the table is a query over those two; a saved snapshot shorte
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from tillhouse.functions.literals import literal_row, no_rows, with_schema
+from tillhouse.functions.literals import checked_row, no_rows, with_schema
 from tillhouse.operators.changes import (
     DELETE,
     INSERT,
     NetChanges,
     apply_log,
     as_changes,
+    change_sign,
     holds_all,
     replacement,
     replay,
-    rows_like,
+    replay_continued,
 )
 from tillhouse.operators.joins import hot_values
-from tillhouse.operators.merge import changes_to_matches, merge_changes
-from tillhouse.operators.sieve import matching
+from tillhouse.operators.merge import changes_to_matches
+from tillhouse.operators.ordering import sort_rows
+from tillhouse.operators.sieve import in_key_ranges, matching
 from tillhouse.schemas import BIGINT, layout
-from tillhouse.session import pin
+from tillhouse.session import estimated_bytes, pin, scratch_folder
 from tillhouse.sources.files import Folder, escape_glob
-from tillhouse.sources.warehouse import NoSuchTableError, TableExistsError, Warehouse
+from tillhouse.sources.warehouse import NoSuchTableError, Table, TableExistsError, Warehouse
+
+# A snapshot is due once the log since the last has this many batches and this share of that snapshot's size. So
+# snapshots cost a fixed multiple of the changes, and a read never has much more than the table to scan.
+BATCHES_BETWEEN_SNAPSHOTS = 8
+MAX_LOG_SHARE = 0.2
 
 # Written once, beside the changes: where the table's first rows come from.
 _ORIGIN = "_ORIGIN.json"
@@ -65,9 +72,12 @@ class RecoveryError(RuntimeError):
 class LoggedTable:
     """The table ``name`` of a warehouse. A statement with a ``label`` is made once, however often it is called."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, edition: int | None = None):
         self.warehouse, self.name = warehouse, name
-        self._log, self._snapshots = warehouse.table(f"{name}_changes"), warehouse.table(f"{name}_snapshots")
+        # A clone that is made again starts a new edition in a subfolder, and leaves the earlier ones to their readers.
+        editions = warehouse.table(f"{name}_changes").folder.glob(f"_edition-*/{_ORIGIN}")
+        self._edition = len(editions) if edition is None else edition
+        self._log, self._snapshots = self._part("changes"), self._part("snapshots")
 
     def exists(self) -> bool:
         return self._log.folder.exists(_ORIGIN)
@@ -81,13 +91,16 @@ class LoggedTable:
         last = self._scan([path], layout(batch_no=BIGINT)).agg(F.max("batch_no")).first()[0]
         return self._start(schema, last or 0, log=[Folder(self.warehouse.spark, path).url])
 
-    def clone(self, name: str, batch_no: int | None = None) -> "LoggedTable":
+    def clone(self, name: str, batch_no: int | None = None, replace: bool = False) -> "LoggedTable":
         """A writable copy of the table as it was just after a batch, by default the last.
 
         No row is copied. The clone starts from a query of that state and logs its own changes apart, so later
-        statements on one side never reach the other.
+        statements on one side never reach the other. It may ``replace`` an earlier clone, but no other table.
         """
-        return LoggedTable(self.warehouse, name)._start(self.schema, self._at_most_last(batch_no), clone_of=self.name)
+        clone = LoggedTable(self.warehouse, name)
+        if replace and clone.exists() and "clone_of" in clone._origin:
+            clone = LoggedTable(self.warehouse, name, clone._edition + 1)
+        return clone._start(self.schema, self._at_most_last(batch_no), clone_of=self.name, edition=self._edition)
 
     @property
     def schema(self) -> StructType:
@@ -98,10 +111,18 @@ class LoggedTable:
         """The number of the last statement."""
         return self._origin["batch_no"] + self._log.version
 
+    def started_with(self, path: str) -> bool:
+        """Whether the files at ``path`` are among those that the table was created from."""
+        return Folder(self.warehouse.spark, path).url in self._origin.get("rows", [])
+
     def labels(self) -> list[str]:
         """The labels of the statements made so far."""
         return self._log.labels()
 
+    def batch(self, label: str) -> Batch:
+        """The statement that was made under a label."""
+        return Batch(self._origin["batch_no"] + self._log.version_of(label), self._log.written(label))
+
     def changes(self, after: int = 0, up_to: int | None = None) -> DataFrame:
         """The log of the table's own statements: ``batch_no``, its columns, ``change_action`` and ``is_update``."""
         start = self._origin["batch_no"]
@@ -123,42 +144,55 @@ class LoggedTable:
         """Give the table a name in Spark SQL that follows this session's statements."""
         self._log.expose(view, self.read)
 
+    def signed_rows(self) -> DataFrame:
+        """Rows with a ``sign`` of 1 or -1 that add up to the table. Sums and counts need no more, and no join."""
+        start = self._nearest_state(self.batch_no)
+        changes = self.changes(start.batch_no).select(*self.schema.names, change_sign())
+        return start.rows.withColumn("sign", F.lit(1)).union(changes)
+
+    def expose_signed_rows(self) -> str:
+        """A name in Spark SQL for :meth:`signed_rows` that follows this session's statements."""
+        return self._log.expose(rows=self.signed_rows)
+
+    def count(self) -> int:
+        return self.signed_rows().agg(F.sum("sign")).first()[0] or 0
+
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of ``keys``, and perhaps a few more, from one scan of their ranges."""
+        in_ranges = in_key_ranges(keys)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return matching(rows.where(in_ranges), keys)
+
+        start = self._nearest_state(self.batch_no, narrow)
+        if start.batch_no == self.batch_no:
+            return start.rows
+        changes = narrow(self.changes(start.batch_no)).drop("batch_no")
+        return replay(as_changes(start.rows, INSERT).unionByName(changes), self.schema.names)
+
     def insert(self, rows: DataFrame, label: str = "") -> Batch:
         """Add rows without any key check."""
-        return self._record(as_changes(rows, INSERT), label)
+        return self.record(as_changes(rows, INSERT), label)
 
     def insert_values(self, values: Mapping[str, object], label: str = "") -> Batch:
-        """Add one row of literal values, converted to the types of their columns."""
-        return self.insert(literal_row(self.warehouse.spark, self.schema, values), label)
+        """Add one row of literal values, each of which must fit its column as in a loaded file."""
+        return self.insert(checked_row(self.warehouse.spark, self.schema, values), label)
 
     def delete(self, condition: Column, label: str = "") -> Batch:
         """Remove the rows for which ``condition`` is true. Rows for which it is null stay."""
-        return self._record(as_changes(self.read().where(condition), DELETE), label)
+        return self.record(as_changes(self.read().where(condition), DELETE), label)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> Batch:
         """Make ``rows`` the whole table, logging only the rows that differ."""
-        return self._record(replacement(self.read(), with_schema(rows, self.schema)), label)
+        return self.record(replacement(self.read(), with_schema(rows, self.schema)), label)
 
-    def merge(
-        self, source: DataFrame, key: str, order: Sequence[str], label: str = "", excerpt: State | None = None
-    ) -> Batch:
-        """Upsert ``source`` by the rules of :mod:`tillhouse.operators.merge`.
-
-        Several merges in a row can share one scan of the table through an :meth:`excerpt` of all their keys.
-        """
-        start = excerpt or self._nearest_state(self.batch_no)
-        if start.batch_no == self.batch_no:
-            return self._record(merge_changes(start.rows, source, key, order), label)
-        narrow = partial(matching, keys=source.select(key))
-        rows, changes = as_changes(start.rows, INSERT), self.changes(start.batch_no).drop("batch_no")
-        matched = replay(narrow(rows).unionByName(narrow(changes)), self.schema.names)
-        if hot := [value for value in hot_values(rows.unionByName(changes), F.col(key)) if value is not None]:
-            matched = pin(matched)  # setting hot keys apart reads these rows three times
-        return self._record(changes_to_matches(matched, source, key, order, hot), label)
-
-    def excerpt(self, keys: DataFrame) -> State:
-        """The current rows that have one of ``keys``, and perhaps a few more."""
-        return State(self.batch_no, pin(self._read(self.batch_no, partial(matching, keys=keys))))
+    def merge(self, source: DataFrame, key: str, order: Sequence[str], label: str = "") -> Batch:
+        """Upsert ``source`` by the rules of :mod:`tillhouse.operators.merge`. Only its keys' rows are read."""
+        if label in self.labels():
+            return self.batch(label)
+        with scratch_folder(self.warehouse.spark, "matches") as scratch:
+            matched = pin(self.rows_with(source.select(key)), scratch)
+            return self.record(changes_to_matches(matched, source, key, order, hot_values(matched, F.col(key))), label)
 
     def restore(self, batch_no: int, condition: Column | None = None) -> Batch:
         """:meth:`recover` the rows that one of the table's statements removed, or those that meet ``condition``.
@@ -172,26 +206,38 @@ class LoggedTable:
 
     def recover(self, lost: DataFrame, label: str = "") -> Batch:
         """Insert lost rows again as a new batch, keeping all later changes, and check that every copy is back."""
-        batch = self.insert(lost, label)
-        restored = batch.changes.select(*self.schema.names)
-        if not holds_all(self._read(batch.number, partial(rows_like, examples=restored)), restored):
-            raise RecoveryError(f"Rows of batch {batch.number} are missing from {self.name}")
+        with scratch_folder(self.warehouse.spark, "lost") as scratch:
+            lost = pin(with_schema(lost, self.schema), scratch)
+            batch = self.insert(lost, label)
+            gained = replay(self.changes(batch.number - 1, batch.number), self.schema.names)
+            if not holds_all(gained, lost):
+                raise RecoveryError(f"Batch {batch.number} has not brought all lost rows back to {self.name}")
         return batch
 
-    def snapshot(self, bucket_by: str | None = None) -> DataFrame:
+    def snapshot(self, bucket_by: str | None = None, sort_by: str | None = None) -> DataFrame:
         """Write the current rows to ``<name>_snapshots``, so that reading them is a plain scan, and return them.
 
-        Bucketing by the merge key costs one shuffle now, and spares later merges theirs however large they are. It
-        is not done if a value of that key is hot, since one task would have to read all its rows.
+        Sorting by the merge key lets small merges skip most files. Bucketing by it spares merges their shuffle
+        however large they are; it is not done if a value is hot, since one task would have to read all its rows.
         """
         label, rows = str(self.batch_no), self.read()
         if bucket_by and not hot_values(rows, F.col(bucket_by)):
             return self._snapshots.replace(rows, label, bucket_by)
-        return rows if label in self._snapshots.labels() else self._snapshots.replace(rows, label)
-
-    def _record(self, changes: DataFrame, label: str) -> Batch:
-        if label in self._log.labels():
-            return Batch(self._origin["batch_no"] + self._log.version_of(label), self._log.written(label))
+        if label in self._snapshots.labels():
+            return rows
+        return self._snapshots.replace(sort_rows(rows, sort_by) if sort_by else rows, label)
+
+    def snapshot_if_due(self, sort_by: str) -> None:
+        """Take a sorted :meth:`snapshot` if the log has grown long. Recurring jobs call this after their merges."""
+        saved = max(map(int, self._snapshots.labels()), default=self._origin["batch_no"])
+        if self.batch_no - saved >= BATCHES_BETWEEN_SNAPSHOTS:
+            if estimated_bytes(self.changes(saved)) > MAX_LOG_SHARE * estimated_bytes(self.read(saved)):
+                self.snapshot(sort_by=sort_by)
+
+    def record(self, changes: DataFrame, label: str = "") -> Batch:
+        """Make row changes, worked out from the table as it is now, its next batch."""
+        if label in self.labels():
+            return self.batch(label)
         number = self.batch_no + 1
         numbered = with_schema(changes.withColumn("batch_no", F.lit(number)), self._log_schema)
         return Batch(number, self._log.append(numbered, label))
@@ -199,7 +245,12 @@ class LoggedTable:
     def _read(self, end: int, narrow: RowFilter = _all_rows) -> DataFrame:
         """The table after a batch. ``narrow`` is applied to the stored rows, before any changes are worked in."""
         start = self._nearest_state(end, narrow)
-        return start.rows if start.batch_no == end else apply_log(start.rows, narrow(self.changes(start.batch_no, end)))
+        if start.batch_no == end:
+            return start.rows
+        changes = narrow(self.changes(start.batch_no, end))
+        if "log" in self._origin and str(start.batch_no) not in self._snapshots.labels():
+            return replay_continued(narrow(self._imported_log(start.batch_no)), changes, self.schema.names)
+        return apply_log(start.rows, changes)
 
     def _nearest_state(self, end: int, narrow: RowFilter = _all_rows) -> State:
         """The last snapshot up to batch ``end``, or else what the table's origin holds."""
@@ -209,12 +260,18 @@ class LoggedTable:
         origin = self._origin
         at = min(origin["batch_no"], end)
         if "clone_of" in origin:
-            return State(at, LoggedTable(self.warehouse, origin["clone_of"])._read(at, narrow))
+            original = LoggedTable(self.warehouse, origin["clone_of"], origin.get("edition", 0))
+            return State(at, original._read(at, narrow))
         if "log" in origin:
-            log = self._scan(origin["log"], self._log_schema).where(F.col("batch_no") <= at)
-            return State(at, replay(narrow(log), self.schema.names))
+            return State(at, replay(narrow(self._imported_log(at)), self.schema.names))
         return State(at, narrow(self._scan(origin["rows"], self.schema)))
 
+    def _imported_log(self, end: int) -> DataFrame:
+        return self._scan(self._origin["log"], self._log_schema).where(F.col("batch_no") <= end)
+
+    def _part(self, kind: str) -> Table:
+        return self.warehouse.table(f"{self.name}_{kind}" + (f"/_edition-{self._edition}" if self._edition else ""))
+
     def _at_most_last(self, batch_no: int | None) -> int:
         return self.batch_no if batch_no is None else min(batch_no, self.batch_no)
 

@@ -16,17 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import DELETE, INSERT, as_changes
-from tillhouse.operators.joins import hot_values, stack
+from tillhouse.operators.copies import repeat_rows
+from tillhouse.operators.joins import hot_values, spread_join, stack
 from tillhouse.operators.sieve import sieve
 from tillhouse.session import broadcast_limit, estimated_bytes, parallelism
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The last row of each non-null key. Each task drops superseded rows before the shuffle."""
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The last row of each non-null key ``within`` each group. Each task drops superseded rows before the shuffle."""
     if not order:
         raise ValueError("Name the columns that tell which of several rows with one key is the last")
-    tiebreak = [name for name in rows.columns if name != key and name not in order]
-    newest_first = Window.partitionBy(key).orderBy(*[F.desc_nulls_last(name) for name in (*order, *tiebreak)])
+    tiebreak = [name for name in rows.columns if name not in (key, *order, *within)]
+    newest_first = Window.partitionBy(key, *within).orderBy(*[F.desc_nulls_last(name) for name in (*order, *tiebreak)])
     numbered = rows.where(F.col(key).isNotNull()).withColumn("_place", F.row_number().over(newest_first))
     return numbered.where(F.col("_place") == 1).drop("_place")
 
@@ -49,15 +50,36 @@ def changes_to_matches(
     matched: DataFrame, source: DataFrame, key: str, order: Sequence[str], hot: Iterable
 ) -> DataFrame:
     """:func:`merge_changes`, given the target's ``hot`` keys and at least its rows that have a key of the source."""
+    keyed = _changes_of(_old_and_new(matched, source, key, order, hot).where(_is_newer(matched, order)))
+    return keyed.unionByName(as_changes(_without_key(matched, source, key), INSERT))
+
+
+def stepwise_changes(matched: DataFrame, source: DataFrame, key: str, order: Sequence[str], step: str) -> DataFrame:
+    """The changes of one merge for each value of the source's column ``step``, in rising order, with that column.
+
+    ``matched`` has at least the target's rows with a key of the source. Only a key's first step meets those; each
+    later one overwrites the version of the step before. So the work does not grow with the number of steps.
+    """
+    row = F.struct(*matched.columns)
+    versions = latest_per_key(source, key, order, [step]).select(key, step, row.alias("_new"))
+    versions = versions.withColumn("_old", F.lag("_new").over(Window.partitionBy(key).orderBy(step)))
+    versions = versions.join(matched.groupBy(key).agg(F.count("*").alias("_held")), key, "left")
+    meets_target = F.col("_old").isNull() & F.col("_held").isNotNull()
+    first = spread_join(matched.select(key, row.alias("_old")), versions.where(meets_target).drop("_old", "_held"), key)
+    others = repeat_rows(versions.where(~meets_target).fillna({"_held": 1}), "_held")
+    keyless = source.where(F.col(key).isNull()).select(*matched.columns, step)
+    return _changes_of(first.unionByName(others), step).unionByName(as_changes(keyless, INSERT))
+
+
+def _changes_of(pairs: DataFrame, *kept: str) -> DataFrame:
+    """Row changes from pairs of an ``_old`` row, which may be null, and the ``_new`` one that takes its place."""
     both_versions = f"stack(2, '{DELETE}', _old, '{INSERT}', _new) AS (change_action, _row)"
-    keyed = (
-        _old_and_new(matched, source, key, order, hot)
-        .where(_is_newer(matched, order) & F.expr("_old IS DISTINCT FROM _new"))
-        .selectExpr("_old IS NOT NULL AS is_update", both_versions)
+    return (
+        pairs.where("_old IS DISTINCT FROM _new")
+        .selectExpr("_old IS NOT NULL AS is_update", both_versions, *kept)
         .where("_row IS NOT NULL")
-        .select("_row.*", "change_action", "is_update")
+        .select("_row.*", "change_action", "is_update", *kept)
     )
-    return keyed.unionByName(as_changes(_without_key(matched, source, key), INSERT))
 
 
 def _candidates_and_rest(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -6,14 +6,19 @@ number of words is fixed by the session's broadcast limit, so the filter can be
 ``keys`` always has one column, named as in ``rows``. Null matches nothing.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.joins import fits_broadcast, spread_join
 from tillhouse.session import broadcast_limit
 
 # A filter this full lets about a third of all other keys through, which is no longer worth a second scan.
 MAX_KEYS_PER_WORD = 24
+MAX_KEY_RANGES = 32
 
 _BYTES_PER_WORD = 16
 
@@ -33,6 +38,18 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return spread_join(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
+def in_key_ranges(keys: DataFrame) -> Column:
+    """A condition that all of some integer ``keys`` meet, and that lets a Parquet scan skip the pages without them."""
+    (field,) = keys.schema
+    key = F.col(field.name)
+    if not isinstance(field.dataType, IntegralType):
+        return key.isNotNull()
+    span = keys.agg(F.struct(F.min(key).alias("low"), F.max(key).alias("high"))).scalar()
+    stretch = F.width_bucket(key, span["low"], span["high"] + 1.0, F.lit(MAX_KEY_RANGES))
+    ranges = keys.dropna().withColumn("_stretch", stretch).groupBy("_stretch").agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, [key.between(low, high) for _, low, high in ranges], F.lit(False))
+
+
 def _words(keys: DataFrame) -> int:
     return broadcast_limit(keys.sparkSession) // _BYTES_PER_WORD
 

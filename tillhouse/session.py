@@ -71,16 +71,21 @@ def scratch_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark), prefix)
 
 
-def pin(rows: DataFrame, scratch: TemporaryFolder | None = None, options: dict[str, str] | None = None) -> DataFrame:
+def pin(
+    rows: DataFrame,
+    scratch: TemporaryFolder | None = None,
+    options: dict[str, str] | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives lost executors, and it tells Spark the true size of the rows,
     so that a later join broadcasts them only if they are small. The table lasts as long as the application, or as
-    the ``scratch`` folder if one is given. ``options`` go to the Parquet writer.
+    the ``scratch`` folder if one is given. ``options`` and ``partition_by`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{scratch.url}/{uuid.uuid4().hex}" if scratch else scratch_folder(spark, "pinned").url
-    rows.write.options(**options or {}).mode("append").parquet(path)
+    rows.write.options(**options or {}).mode("append").parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -18,8 +18,6 @@ from tillhouse.sources.files import TemporaryFolder, escape_glob
 from tillhouse.sources.stage import feed_paths, first_line_no, upload_name
 
 MALFORMED = "malformed"
-# About 100 MB, and enough for 100 TB in large files. With more splits than this, the lines are shuffled to them.
-MAX_BROADCAST_SPLITS = 1_000_000
 
 # A split is the stretch of one stored file that one task reads.
 _SPLIT = ["stored_name", "split_start"]
@@ -54,7 +52,6 @@ class LandedLines:
         lines_before = F.sum("lines").over(Window.partitionBy("stored_name").orderBy("split_start")) - F.col("lines")
         offset = first_line_no("stored_name") + lines_before - F.col("first_id")
         self._splits = pin(splits.select(*_SPLIT, upload_name("stored_name"), offset.alias("line_offset")), scratch)
-        self._has_few_splits = fits_broadcast(self._splits) or self._splits.count() <= MAX_BROADCAST_SPLITS
 
     def read(self, *except_files: DataFrame) -> DataFrame:
         """The lines with ``file_name``, ``line_no`` and ``is_record``, which is false for headers and empty lines.
@@ -64,7 +61,7 @@ class LandedLines:
         splits = self._splits
         for files in except_files:
             splits = splits.join(files.select("file_name").distinct(), "file_name", "left_anti")
-        return self._lines.join(F.broadcast(splits) if self._has_few_splits else splits, _SPLIT).selectExpr(
+        return self._lines.join(F.broadcast(splits) if fits_broadcast(self._splits) else splits, _SPLIT).selectExpr(
             "* EXCEPT (stored_name, split_start, is_empty, line_id, line_offset)",
             "line_id + line_offset AS line_no",
             f"NOT is_empty AND line_id + line_offset > {self._header_lines} AS is_record",

@@ -12,8 +12,10 @@ import logging
 import re
 import time
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +30,8 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _FINISHED_WRITE = re.compile(rf"((\d+)\.({_FULL}|{_ADDED})\.([\w-]*)\.\w+)/_SUCCESS")
 
 _log = logging.getLogger(__name__)
+# For each session, its views of tables: by name, the table's folder and how to read the view's rows.
+_exposed: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable[[], DataFrame]]]] = WeakKeyDictionary()
 
 
 class TableExistsError(ValueError):
@@ -38,6 +42,10 @@ class NoSuchTableError(KeyError):
     """A table, or a write to it, was to be read that has not been made."""
 
 
+class MissingWriteError(OSError):
+    """A folder that holds some of a table's rows has been removed."""
+
+
 class _Write(NamedTuple):
     version: int
     kind: str
@@ -53,7 +61,6 @@ class Table:
         self._spark = spark
         self._finished: list[_Write] = []
         self._schemas: dict[str, StructType] = {}
-        self._views: dict[str, Callable[[], DataFrame]] = {}
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -73,15 +80,16 @@ class Table:
 
     def paths(self, version: int | None = None) -> list[str]:
         """The folders that hold the table's rows, now or in an earlier version. Any Parquet reader can take them."""
-        paths: list[str] = []
-        for write in self._writes():
-            if version is None or write.version <= version:
-                paths = [write.path] if write.kind == _FULL else [*paths, write.path]
-        return paths
+        writes = [write for write in self._writes() if version is None or write.version <= version]
+        start = max((write.version for write in writes if write.kind == _FULL), default=1)
+        return self.paths_added(start - 1, writes[-1].version) if writes else []
 
     def paths_added(self, after: int, up_to: int) -> list[str]:
-        """The folders of the writes between two versions."""
-        return [write.path for write in self._writes() if after < write.version <= up_to]
+        """The folders of the writes between two versions. It is an error if one of them is gone."""
+        writes = self._writes()
+        if gone := sorted(set(range(max(after, 0) + 1, up_to + 1)) - {write.version for write in self._finished}):
+            raise MissingWriteError(f"The writes {gone} to {self.folder.url} are needed but have been removed")
+        return [write.path for write in writes if after < write.version <= up_to]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was in an earlier version."""
@@ -117,10 +125,16 @@ class Table:
         if self.exists():
             raise TableExistsError(f"There is a table at {self.folder.url} already")
 
-    def expose(self, view: str, rows: Callable[[], DataFrame] | None = None) -> None:
-        """Give the table, or what ``rows`` makes of it, a name in Spark SQL that follows this object's writes."""
-        self._views[view] = rows or self.read
-        self._views[view]().createOrReplaceTempView(view)
+    def expose(self, view: str | None = None, rows: Callable[[], DataFrame] | None = None) -> str:
+        """Give the table, or what ``rows`` makes of it, a name in Spark SQL that follows this session's writes.
+
+        The name is returned. By default it is one that the tables of other warehouses do not share.
+        """
+        url, rows = self.folder.url, rows or self.read
+        view = view or re.sub(r"\W", "_", f"{url.rpartition('/')[2]}_{zlib.crc32(url.encode()):08x}")
+        _exposed.setdefault(self._spark, {})[view] = url, rows
+        rows().createOrReplaceTempView(view)
+        return view
 
     def _write(self, rows: DataFrame, kind: str, label: str, bucket_by: str | None = None) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", label):
@@ -136,8 +150,9 @@ class Table:
         _log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
         self._schemas[path] = rows.schema
         self._finished.append(_Write(version, kind, label, path))
-        for view, current_rows in self._views.items():
-            current_rows().createOrReplaceTempView(view)
+        for view, (url, current_rows) in list(_exposed.get(self._spark, {}).items()):
+            if url == self.folder.url:
+                current_rows().createOrReplaceTempView(view)
         return self._scan([path])
 
     def _writes(self) -> list[_Write]:

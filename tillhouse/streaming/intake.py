@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import as_utc_instant, as_utc_wall_time
-from tillhouse.functions.measures import money_sum
+from tillhouse.functions.dates import hour_start
+from tillhouse.operators.changes import INSERT, as_changes
+from tillhouse.operators.views import MaterializedTotals
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
@@ -12,35 +13,25 @@ GRACE_HOURS = 2
 
 
 class HourlyIntake(StreamJob):
-    """Append what each branch delivered in an hour to ``hourly_intake``, once that hour is closed.
+    """Keep what each branch delivered in each hour of receipt. Every arrival counts, however late it is read.
 
-    ``arrived_at`` is the time of receipt, so unlike a sale's date it lags only by the wait in the inbox. An hour is
-    closed when arrivals from ``grace_hours`` after its end have been seen, and rows that come later still are not
-    counted. Spark's state holds only the open hours.
+    An hour ``is_closed`` once arrivals from ``grace_hours`` after its end have been seen. That only tells a reader
+    that its figures are unlikely to grow.
     """
 
     name = "hourly_intake"
 
     def __init__(self, warehouse: Warehouse, grace_hours: int = GRACE_HOURS):
         super().__init__(warehouse)
-        self._hours, self._grace_hours = warehouse.table(self.name), grace_hours
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        hours = (
-            stream.withColumn("received", as_utc_instant("arrived_at"))
-            .withWatermark("received", f"{self._grace_hours} hours")
-            .groupBy(F.window("received", "1 hour"), "branch_id")
-            .agg(
-                F.count("*").alias("arrivals"),
-                F.count_if(F.col("sale_date") < F.to_date("arrived_at")).alias("backdated"),
-                money_sum("total_amount").alias("total_amount"),
-            )
-        )
-        return hours.select(as_utc_wall_time("window.start").alias("hour_start"), "*").drop("window")
+        by, sums = ["hour_start", "branch_id"], ["backdated", "total_amount"]
+        self._totals, self._grace_hours = MaterializedTotals(warehouse.table(self.name), by, sums), grace_hours
 
     def take(self, batch: DataFrame, label: str) -> None:
-        # A stateful batch has to be computed even when it is a repeat. Its second write replaces the first.
-        self._hours.append(batch, label)
+        backdated = F.when(F.col("sale_date") < F.to_date("arrived_at"), 1).otherwise(0)
+        arrivals = batch.withColumns({"hour_start": hour_start(F.col("arrived_at")), "backdated": backdated})
+        self._totals.refresh(as_changes(arrivals, INSERT), label)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        hours = self._totals.read().withColumnRenamed("row_count", "arrivals")
+        closes = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1 + self._grace_hours))
+        return hours.withColumn("is_closed", closes <= hours.agg(F.max("hour_start")).scalar())

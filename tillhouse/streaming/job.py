@@ -1,6 +1,6 @@
 """What all streaming jobs share: file sources, and micro-batches that reach the warehouse exactly once.
 
-For most of the jobs no row is ever too late, so no watermark could bound a state store. They keep their state in
+No row is ever too late for these jobs, so no watermark could bound a state store. They keep their state in
 warehouse tables instead, where it is columnar, can be queried, and is combined before it is shuffled.
 """
 
@@ -55,10 +55,6 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming operators, if any, that come before :meth:`take`."""
-        return stream
-
     @abstractmethod
     def take(self, batch: DataFrame, label: str) -> None:
         """Write one micro-batch to the job's tables, so that it counts once however often its ``label`` comes."""
@@ -74,14 +70,11 @@ class StreamJob(ABC):
             self.result()
         except NoSuchTableError:
             # Nothing has ever arrived. An empty batch gives readers their table all the same.
-            self.take(no_rows(self.warehouse.spark, self.prepare(stream).schema), f"{self.name}-empty")
+            self.take(no_rows(self.warehouse.spark, stream.schema), f"{self.name}-empty")
         return self
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job in the background, for instance with ``processingTime="1 minute"``."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, number: self.take(batch, f"{self.name}-{number}"))
-            .option("checkpointLocation", f"{self.warehouse.url}/_checkpoints/{self.name}")
-        )
+        writer = stream.writeStream.foreachBatch(lambda batch, number: self.take(batch, f"{self.name}-{number}"))
+        writer = writer.option("checkpointLocation", f"{self.warehouse.url}/_checkpoints/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -7,12 +7,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.daily_load import SUCCEEDED, failure_recorded, merge_arrivals, open_sales, record_run, utc_now
+from tillhouse.jobs.daily_load import TASK_NAME, open_sales
+from tillhouse.jobs.runs import SUCCEEDED, failure_recorded, record_run, utc_now
+from tillhouse.operators.arrivals import ArrivalLedger
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.operators.quality import ARRIVAL_FLAGS, flag_arrivals
 from tillhouse.operators.star import Star
 from tillhouse.operators.views import MaterializedTotals
-from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, SALE_COLUMNS
+from tillhouse.schemas import SALES
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
@@ -30,16 +32,18 @@ class DailySalesLoad(StreamJob):
     def run(self, stream: DataFrame) -> Self:
         started = utc_now()
         self._counts = Counter(rows_read=0, ids_matched=0, rows_inserted=0)
-        with failure_recorded(self.warehouse, started, self._counts):
+        with failure_recorded(self.warehouse, TASK_NAME, started, self._counts):
             super().run(stream)
-        record_run(self.warehouse, started, SUCCEEDED, **self._counts)
+        record_run(self.warehouse, TASK_NAME, started, SUCCEEDED, **self._counts)
         return self
 
     def take(self, batch: DataFrame, label: str) -> None:
-        self._counts.update(merge_arrivals(self._sales, batch, label))
+        ledger = ArrivalLedger(self._sales)
+        ledger.merge(batch, label)
+        self._counts.update(ledger.counts(label))
 
     def result(self) -> DataFrame:
-        return self._sales.read().select(*SALE_COLUMNS)
+        return self._sales.read()
 
 
 class ArrivalChecks(StreamJob):
@@ -78,8 +82,8 @@ class DailyRevenue(StreamJob):
 
     def take(self, batch: DataFrame, label: str) -> None:
         if not self._latest.exists():
-            self._latest.create(ARRIVALS)
-        self._totals.refresh(self._latest.merge(batch, "sale_id", ARRIVAL_ORDER, label).changes, label)
+            self._latest.create(SALES)
+        self._totals.refresh(ArrivalLedger(self._latest).merge(batch, label).changes, label)
 
     def result(self) -> DataFrame:
         return self._totals.read().toDF("sale_date", "branch_id", "sale_count", "units_sold", "revenue")
