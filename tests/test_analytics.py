@@ -110,6 +110,13 @@ def test_baskets_with_thousands_of_frequent_products_are_counted_in_full(spark,
     assert bag(found) == sets_by_brute_force(narrow, wide, 3)
 
 
+def test_visits_that_hold_every_product_add_only_to_the_sets_of_the_others(spark):
+    pairs = spark.range(20_000).selectExpr("id DIV 2 AS customer_id", "id AS product_id")
+    everything = spark.range(40_000).selectExpr("-1 - id DIV 20000", "id % 20000")
+    found = frequent_product_sets(pairs.union(everything).selectExpr("*", "1L AS branch_id", "1L AS date_id"))
+    assert bag(found) == bag((f"{2 * n},{2 * n + 1}", 2, 3) for n in range(10_000))
+
+
 def test_accounts_are_linked_through_a_long_chain_and_a_hub(spark):
     # The contacts are made up for the test.
     chain = random.Random(2).sample(range(1, 201), 200)

@@ -1,70 +1,97 @@
 """Market baskets: the sets of products that customers often buy in one visit.
 
-MLlib's parallel FP-growth finds the sets without listing the pairs in a basket. Products too rare to be in any set
-are dropped first, which bounds every basket however many rows its visit has.
+Sets grow level by level over rows of visit and product, so no basket is gathered whole or searched by recursion, and
+a walk-in account may make a day's trade of a branch look like a single visit.
 
-FP-growth's trees are as deep as the widest basket, and a walk-in account can make a day's trade of a branch look
-like a single visit. If there are only ``w`` such baskets, they are kept out: a set that is in ``n`` baskets is
-in at least ``n - w`` of the others. Mining those at that lower threshold misses nothing, and a join then adds the
-counts of the wide baskets.
+Only the pairs could cost the square of a basket's width. But a pair that is in ``n`` baskets is still in ``n - s``
+when each product's ``s`` widest baskets are set aside. So pairs are formed without those, and the ones that come
+close enough to the threshold are then looked up in them.
 """
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import spread_join
-from tillhouse.session import parallelism, pin
+from tillhouse.operators.joins import spread_join, stack
+from tillhouse.session import parallelism, pin, scratch_folder
 
 VISIT = ["customer_id", "branch_id", "date_id"]
-WIDE_BASKET = 10_000
-# Lowering the threshold by more than this share would let a flood of chance sets through.
-MAX_LOWERING = 0.1
-# A task holds its FP-growth tree in memory, so the number of tasks grows with the data.
-ITEMS_PER_TREE = 2_000_000
+# A wider basket is cut into pieces of about this many products, and each two pieces are paired by another task.
+WIDE_BASKET = 500
 
 
 def frequent_product_sets(
     sales: DataFrame, min_baskets: int = 3, one_basket_in: int = 50_000, wide_basket: int = WIDE_BASKET
 ) -> DataFrame:
     """Every set of two or more products that is in ``min_baskets`` baskets and in one of ``one_basket_in``."""
-    bought = sales.select(*VISIT, "product_id").dropna()
+    bought = sales.select(*VISIT, F.col("product_id").alias("product")).dropna()
     threshold = max(min_baskets, math.ceil(bought.select(*VISIT).distinct().count() / one_basket_in), 1)
-    # There are at most ``one_basket_in`` times as many of these as the average visit has rows.
-    popular = pin(bought.groupBy("product_id").count().where(F.col("count") >= threshold).drop("count"))
-    size = F.array_size("items")
-    visits = spread_join(bought, popular, "product_id", "left_semi").groupBy(*VISIT)
-    baskets = pin(visits.agg(F.collect_set("product_id").alias("items")).where(size > 1))
-
-    count, wide, items = baskets.agg(F.count("*"), F.count_if(size > wide_basket), F.sum(size)).first()
-    trees = max(parallelism(sales.sparkSession), math.ceil((items or 0) / ITEMS_PER_TREE))
-    if 0 < wide <= min(math.ceil(threshold * MAX_LOWERING), threshold - 1):
-        found = _mine(baskets.where(size <= wide_basket), count - wide, threshold - wide, trees)
-        found = _add_counts(pin(found), baskets.where(size > wide_basket))
-    else:
-        found = _mine(baskets, count, threshold, trees)
-
-    return found.where(F.col("freq") >= threshold).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
-        size.alias("set_size"),
-        F.col("freq").alias("baskets"),
+    with scratch_folder(sales.sparkSession, "baskets") as scratch:
+        popular = pin(bought.groupBy("product").count().where(F.col("count") >= threshold), scratch)
+        # With the rarest product of a set first, a set has few ways to grow.
+        item = F.struct("count", "product").alias("item")
+        rows = pin(spread_join(bought, popular, "product").select(*VISIT, item).distinct(), scratch)
+        pairs = pin(_frequent_pairs(rows, threshold, wide_basket), scratch)
+
+        levels = [pin(pairs.selectExpr("array(item, next) AS items", "baskets"))]
+        single = F.array("item").alias("items")
+        holders = _grown(rows.select(*VISIT, single), pairs.select(single, "next"), rows)
+        while not (steps := pin(_ways_to_grow(levels[-1], pairs), scratch)).isEmpty():
+            holders = pin(_grown(holders, steps, rows), scratch)
+            counted = holders.groupBy("items").agg(F.count("*").alias("baskets"))
+            levels.append(pin(counted.where(F.col("baskets") >= threshold)))
+
+    return stack(levels).select(
+        F.array_join(F.sort_array("items.product").cast("array<string>"), ",").alias("product_ids"),
+        F.array_size("items").alias("set_size"),
+        "baskets",
+    )
+
+
+def _frequent_pairs(rows: DataFrame, threshold: int, wide_basket: int) -> DataFrame:
+    """``item``, a greater item ``next``, and the ``baskets`` that hold both."""
+    spared = min(threshold - 1, math.ceil(math.sqrt(threshold)))
+    widths = rows.groupBy(*VISIT).agg(F.count("*").alias("width")).where("width > 1")
+    rows = spread_join(rows, widths, VISIT)
+    widest_first = Window.partitionBy("item").orderBy(F.desc("width"), *VISIT)
+    aside = rows.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") <= spared)
+    aside = aside.select(*VISIT, "item")
+
+    counted = _count_pairs(rows.join(aside, [*VISIT, "item"], "left_anti"), wide_basket)
+    close = counted.where(F.col("baskets") >= threshold - spared)
+    sides = close.selectExpr("pair", "stack(2, pair[0], pair[1], pair[1], pair[0]) AS (item, other)")
+    wanted = spread_join(sides, aside, "item", keys_like=rows).selectExpr("pair", *VISIT, "other AS item")
+    found = wanted.join(rows, [*VISIT, "item"], "left_semi").drop("item").distinct()
+    totals = close.union(found.select("pair", F.lit(1))).groupBy("pair").agg(F.sum("baskets").alias("baskets"))
+    return totals.where(F.col("baskets") >= threshold).selectExpr("pair[0] AS item", "pair[1] AS next", "baskets")
+
+
+def _count_pairs(rows: DataFrame, wide_basket: int) -> DataFrame:
+    """Each ``pair`` of items that share a basket, with their ``baskets``. Tasks count them before the shuffle."""
+    pieces = F.ceil(F.col("width") / wide_basket)
+    cut = rows.groupBy(*VISIT, pieces.alias("pieces"), F.pmod(F.xxhash64("item"), pieces).alias("piece"))
+    tiles = (
+        cut.agg(F.collect_list("item").alias("items"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumn("tile", F.sort_array(F.array("piece", "other")))
+        .repartition(parallelism(rows.sparkSession), *VISIT, "tile")
+        .groupBy(*VISIT, "tile")
+        .agg(F.collect_list("items").alias("sides"))
     )
+    pairs = tiles.selectExpr("size(sides) = 2 AS is_mixed", "element_at(sides, -1) AS others", "explode(sides[0]) AS a")
+    pairs = pairs.selectExpr("is_mixed", "a", "explode(others) AS b").where("is_mixed OR a < b")
+    return pairs.groupBy(F.array(F.least("a", "b"), F.greatest("a", "b")).alias("pair")).agg(F.expr("count(*) baskets"))
 
 
-def _mine(baskets: DataFrame, count: int, threshold: int, trees: int) -> DataFrame:
-    """The sets of two or more ``items`` that are in ``threshold`` of ``count`` baskets, with their ``freq``."""
-    # FP-growth takes a share and rounds it up to baskets; half a basket less keeps float error out of that.
-    share = min(1.0, (threshold - 0.5) / max(count, 1))
-    miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=trees)
-    return miner.fit(baskets.select("items")).freqItemsets.where(F.array_size("items") > 1)
+def _ways_to_grow(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each set with each ``next`` item that makes a frequent pair with both its last item and its first."""
+    after_last = spread_join(sets.selectExpr("items", "element_at(items, -1) AS item"), pairs, "item")
+    with_first = after_last.selectExpr("items", "next", "items[0] AS item")
+    return with_first.join(pairs, ["item", "next"], "left_semi").select("items", "next")
 
 
-def _add_counts(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Raise the ``freq`` of each set by the number of ``baskets`` that hold all its items."""
-    wanted = sets.select("items", F.explode("items").alias("item"))
-    held = baskets.select(*VISIT, F.explode("items").alias("item"))
-    holding = spread_join(wanted, held, "item").groupBy("items", *VISIT).count()
-    complete = holding.where(F.col("count") == F.array_size("items")).select("items", F.lit(1).alias("freq"))
-    return sets.unionByName(complete).groupBy("items").agg(F.sum("freq").alias("freq"))
+def _grown(holders: DataFrame, steps: DataFrame, rows: DataFrame) -> DataFrame:
+    """From the visits that hold a set of ``items``, those that also hold its ``next`` item, with the longer set."""
+    tried = spread_join(holders, steps, "items").withColumnRenamed("next", "item")
+    return tried.join(rows, [*VISIT, "item"], "left_semi").selectExpr(*VISIT, "array_append(items, item) AS items")
