@@ -1,10 +1,16 @@
+import gzip
 import hashlib
 
 import pytest
 
-from tests.support import bag, frame
+from tests.support import bag, csv_line, frame, sale, session_settings
 from tillhouse.schemas import STAGE_LINES
-from tillhouse.sources.stage import list_stage, unpack_lines
+from tillhouse.sources.feeds import NEW_SALES
+from tillhouse.sources.files import Folder
+from tillhouse.sources.loader import load_feed
+from tillhouse.sources.stage import list_stage, resent_files, unpack_lines
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.files import FileLoad
 
 LINES = [("a/b", "x y+%41.csv", 2, " café "), ("a/b", "x y+%41.csv", 1, ""), ("c", "z.csv", 1, '"' * 5000)]
 CONTENTS = {("a/b", "x y+%41.csv"): "\r\n café \r\n".encode(), ("c", "z.csv"): b'"' * 5000 + b"\r\n"}
@@ -37,3 +43,55 @@ def test_an_upload_cannot_leave_the_stage(spark, tmp_path):
     with pytest.raises(ValueError, match="outside the stage"):
         unpack_lines(frame(spark, [("..", "z.csv", 1, "text")], STAGE_LINES), str(tmp_path / "stage"))
     assert not (tmp_path / "z.csv").exists()
+
+
+def lines_of(name: str, sales: int) -> list[tuple]:
+    texts = ["header", *(csv_line(sale(number)) for number in range(sales))]
+    return [(NEW_SALES.folder, name, number, text) for number, text in enumerate(texts, start=1)]
+
+
+@pytest.mark.parametrize("lines_per_part", [100, 2])
+def test_any_name_and_length_lists_and_loads_as_that_one_file(spark, warehouse, tmp_path, lines_per_part):
+    names = ["2026-10-28T01:00.csv", "_2026.csv", "2026.csv.gz", "2026.csv.from-line-5", "~a~5", "é/ *+%.csv", ".", ""]
+    stage, lines = str(tmp_path / "stage"), [line for name in names for line in lines_of(name, 4)]
+    unpack_lines(frame(spark, lines, STAGE_LINES), stage, lines_per_part)
+
+    content = "".join(f"{line[-1]}\r\n" for line in lines_of("", 4)).encode()
+    listing = [(NEW_SALES.folder, name, len(content), hashlib.md5(content).hexdigest()) for name in names]
+    assert bag(list_stage(spark, stage)) == bag(listing)
+    records = bag((name, number + 2, *sale(number)) for name in names for number in range(4))
+    assert bag(load_feed(warehouse, stage, NEW_SALES).rows) == records
+    streamed = FileLoad(Warehouse(spark, str(tmp_path / "streamed")), stage, NEW_SALES)
+    assert bag(streamed.run(streamed.lines()).result()) == records
+
+
+def test_a_stop_while_unpacking_shows_no_part_of_the_upload(spark, warehouse, tmp_path, monkeypatch):
+    stage, lines = str(tmp_path / "stage"), frame(spark, lines_of("long", 5) + lines_of("short", 1), STAGE_LINES)
+    move = Folder.move
+
+    def failing_on_the_last_part(folder, name, new_name):
+        if new_name.endswith("~5"):
+            raise OSError("stopped")
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move", failing_on_the_last_part)
+        unpack_lines(lines, stage, lines_per_part=2)
+    assert bag(load_feed(warehouse, stage, NEW_SALES).rows.select("file_name")) == {("short",): 1}
+    unpack_lines(lines, stage, lines_per_part=2, resume=True)
+    assert bag(load_feed(warehouse, stage, NEW_SALES).rows.select("file_name")) == {("long",): 5}
+
+
+def test_any_bytes_have_their_checksum_when_many_tasks_read_them(spark, tmp_path):
+    files = {"marked": b"\xef\xbb\xbfa\r\nb", "binary": bytes(range(256)) * 40 + b"\n\n", "a.gz": gzip.compress(b"a")}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        listing = bag(list_stage(spark, str(tmp_path), max_bytes_in_memory=0))
+    assert listing == bag(("", name, len(content), hashlib.md5(content).hexdigest()) for name, content in files.items())
+
+
+def test_a_file_is_resent_if_an_earlier_one_of_its_folder_has_its_lines_in_order(spark):
+    files = {("a", "1"): "xy", ("a", "2"): "yx", ("a", "3"): "xy", ("a", "4"): "xyy", ("b", "5"): "xy"}
+    lines = [(*file, number, text) for file, texts in files.items() for number, text in enumerate(texts, start=1)]
+    assert resent_files(frame(spark, lines, STAGE_LINES)).collect() == [("a", "3", "1", 6)]

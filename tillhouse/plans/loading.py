@@ -81,7 +81,7 @@ LIST_STAGE_SQL = """
 
 def list_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in the stage with its size and checksum."""
-    return staging.list_stage(spark, new_stage(read_table(spark, data_dir, "stage_lines"), lines_per_part=None))
+    return staging.list_stage(spark, new_stage(read_table(spark, data_dir, "stage_lines")))
 
 
 RESENT_FILES_SQL = f"""
@@ -92,7 +92,7 @@ RESENT_FILES_SQL = f"""
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files that repeat an earlier file under a new name, and so would be loaded twice."""
-    return staging.resent_files(list_stage(spark, data_dir))
+    return staging.resent_files(read_table(spark, data_dir, "stage_lines"))
 
 
 CSV_DIALECT_SQL = f"""

@@ -74,8 +74,7 @@ def load_feed(
     # Only the paths of the new files are fetched; Spark needs that list to plan the scan in any case.
     new_paths = [file.file_path for file in staged.join(taken, "file_name", "left_anti").collect()]
     if new_paths:
-        with _landed(read_lines(spark, new_paths), feed) as landed:
-            load = _store(warehouse, feed, landed, on_error)
+        load = load_files(warehouse, new_paths, feed, on_error)
     else:
         load = Load(feed, warehouse.read(feed.table).limit(0), taken.drop(*_LOADED_BY).limit(0))
     skipped = staged.join(taken, "file_name", "left_semi").select("file_name").distinct()
@@ -83,6 +82,19 @@ def load_feed(
     return Load(feed, load.rows, load.files.unionByName(skipped, allowMissingColumns=True))
 
 
+def load_files(warehouse: Warehouse, paths: Sequence[str], feed: Feed, on_error: OnError = OnError.SKIP_FILE) -> Load:
+    """Append just these files of a feed to its table."""
+    with _landed(read_lines(warehouse.spark, paths), feed) as landed:
+        return _store(warehouse, feed, landed, on_error)
+
+
+def untried_files(warehouse: Warehouse, stage: str, feed: Feed) -> DataFrame:
+    """``file_name`` and ``file_path`` of the staged files that no load has either taken or refused."""
+    staged = list_files(warehouse.spark, feed_paths(warehouse.spark, stage, feed.folder))
+    outcomes = warehouse.table(feed.files_table)
+    return staged.join(outcomes.read(), "file_name", "left_anti") if outcomes.exists() else staged
+
+
 def load_micro_batch(warehouse: Warehouse, feed: Feed, lines: DataFrame, label: str) -> None:
     """Load the good records among the lines of a micro-batch once, leaving out files that a batch load took."""
     outcomes = warehouse.table(feed.files_table)

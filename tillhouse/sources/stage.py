@@ -1,47 +1,67 @@
 """The stage: a folder of uploaded files, with one subfolder per feed.
 
-A very long upload may be stored in parts. ``sales.csv.from-line-1001`` continues ``sales.csv`` at that line, and
-loads treat the parts as the one file.
+Spark cannot read every name: it hides ``_a.csv``, trips over ``01:00.csv`` and unzips ``a.csv.gz``. So
+:func:`unpack_lines` stores such an upload as ``~<percent-encoded name>~``, and listings and loads decode that.
+
+A very long upload is stored as a folder ``~<name>~parts``, which appears with all its parts at once. The part
+``~<name>~1001`` in it starts at that line. Listings and loads treat the parts as the one file.
 """
 
-import hashlib
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote_plus
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillhouse.operators.joins import spread_join
 from tillhouse.session import parallelism, pin, run_together
+from tillhouse.sources.checksums import digest_lines
 from tillhouse.sources.files import Folder, TemporaryFolder, escape_glob
 
 # Spark hashes a file only by holding all of it in memory, so larger files are read piece by piece.
 MAX_BYTES_HASHED_IN_MEMORY = 64 * 1024 * 1024
 LINES_PER_PART = 250_000
 
-_PART_SUFFIX = r"\.from-line-([0-9]+)$"
+_UPLOAD = ["folder", "file_name"]
+_ENCODED = r"^~([^~]*)~([0-9]*)$"
+_PARTS = "parts"
+_COMPRESSED = r"(?i).*\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|xz|lzo)$"
+# Printable ASCII without the characters and the endings that mean something to Hadoop, Spark or this module.
+_PLAIN_NAME = re.compile(r"(?![_.~])(?!.*[:/\\=])[ -~]+(?<!\._COPYING_)")
 
 
 def upload_name(stored_name: str) -> Column:
     """``file_name``: the upload that a file belongs to, from a column with its name as a scan reports it."""
-    return F.regexp_replace(_unescaped(stored_name), _PART_SUFFIX, "").alias("file_name")
+    return _decoded(_unescaped(stored_name)).alias("file_name")
 
 
 def first_line_no(stored_name: str) -> Column:
     """The line of its upload that a file starts with."""
-    return F.coalesce(F.regexp_extract(stored_name, _PART_SUFFIX, 1).try_cast("long"), F.lit(1))
+    return F.coalesce(_part_no(stored_name), F.lit(1))
+
+
+def place_of(stored_name: str) -> str:
+    """Where a file lies in its feed's folder."""
+    encoded = re.match(_ENCODED, stored_name)
+    return f"~{encoded[1]}~{_PARTS}/{stored_name}" if encoded and encoded[2] else stored_name
 
 
 def feed_paths(spark: SparkSession, stage: str, folder: str) -> list[str]:
-    """What to read for one feed: its folder, or nothing if it has not had an upload yet."""
+    """What to read for one feed: its folder and those of its long uploads, or nothing if it has had no upload."""
     root = Folder(spark, stage)
     if not root.exists():
         raise FileNotFoundError(f"There is no stage at {root.url}")
-    return [f"{root.url}/{folder}"] if root.exists(folder) else []
+    found = [folder, *root.glob(f"{escape_glob(folder)}/~*~{_PARTS}")] if root.exists(folder) else []
+    return [f"{root.url}/{path}" for path in found]
+
+
+def uploads_pattern(folder: Folder) -> str:
+    """A pattern for :func:`feed_paths`, present and future, for a stream to watch."""
+    parent, _, name = escape_glob(folder.url).rpartition("/")
+    return f"{parent}/{{{name},{name}/~*~{_PARTS}}}"
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -51,81 +71,114 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def list_stage(spark: SparkSession, stage: str, max_bytes_in_memory: int = MAX_BYTES_HASHED_IN_MEMORY) -> DataFrame:
-    """The folder, name, size and MD5 checksum of every staged file that is not empty. Parts are listed one by one."""
+    """The folder, name, size and MD5 checksum of every upload that is not empty.
+
+    A compressed file cannot be read piece by piece without being unpacked, so it is always hashed in memory.
+    """
     root = Folder(spark, stage).url
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(root))
-    identity = [
-        F.regexp_extract(F.substr("path", F.lit(len(root) + 2)), "^(.*)/", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-    ]
-    small = files.where(F.col("length") <= max_bytes_in_memory).select(*identity, F.md5("content").alias("md5"))
-    large = (
-        files.where(F.col("length") > max_bytes_in_memory)
-        .select(*identity, F.col("_metadata.file_path").alias("url"))
-        .repartition(parallelism(spark), "url")
-        .withColumn("md5", _streamed_md5("url"))
-        .drop("url")
-    )
-    return small.unionByName(large)
+    below_root = F.substr(_unescaped("_metadata.file_path"), F.lit(len(root) + 2))
+    folder = F.regexp_replace(below_root, f"(^|/)(~[^~]*~{_PARTS}/)?[^/]*$", "")
+    folder = F.array_join(F.transform(F.split(folder, "/"), _decoded), "/")
+    identity = [folder.alias("folder"), upload_name("_metadata.file_name")]
+    size, part = F.col("_metadata.file_size"), _part_no("_metadata.file_name")
+    is_small = part.isNull() & ((size <= max_bytes_in_memory) | F.col("_metadata.file_name").rlike(_COMPRESSED))
 
+    def files(kind: str) -> DataFrame:
+        return spark.read.format(kind).options(recursiveFileLookup=True, lineSep="\n").load(escape_glob(root))
 
-def resent_files(listing: DataFrame) -> DataFrame:
-    """The files of a :func:`list_stage` whose content an earlier file of their folder has, with its name.
+    small = files("binaryFile").where(is_small).select(*identity, size.alias("size_bytes"), F.md5("content"))
+    place = {"part": first_line_no("_metadata.file_name"), "split": F.col("_metadata.file_block_start")}
+    place = [column.alias(name) for name, column in (place | {"part_bytes": size}).items()]
+    return digest_lines(files("text").where(~is_small).select(*identity, *place, "value")).union(small)
 
-    Loads know files by name, so each of these would put its records into the table a second time.
-    """
-    content = ["folder", "size_bytes", "md5"]
-    files = pin(listing)
-    originals = files.groupBy(*content).agg(F.min("file_name").alias("original_name"))
-    copies = spread_join(files, originals, content).where(F.col("file_name") != F.col("original_name"))
-    return copies.select("folder", "file_name", "original_name", "size_bytes")
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The uploads, given as lines, whose content an earlier upload of their folder has, with its name.
 
-def unpack_lines(lines: DataFrame, stage: str, lines_per_part: int | None = LINES_PER_PART) -> None:
+    Loads know files by name, so each of these would put its records into the table a second time. Hashes of the
+    numbered lines are combined in any order, so a long file is no burden, and matches are confirmed line by line.
+    """
+    line = ["line_no", "line_text"]
+    content = {
+        "size_bytes": F.sum(F.octet_length("line_text") + 2),
+        "lines": F.count("*"),
+        "hashes": F.array(F.bit_xor(F.xxhash64(*line)), F.bit_xor(F.xxhash64(*line[::-1]))),
+    }
+    files = pin(lines.groupBy(*_UPLOAD).agg(*[figure.alias(name) for name, figure in content.items()]))
+    originals = files.groupBy("folder", *content).agg(F.min("file_name").alias("original_name"))
+    suspects = pin(spread_join(files, originals, ["folder", *content]).where("file_name != original_name"))
+
+    claimed = spread_join(lines, suspects.select(*_UPLOAD, "original_name"), _UPLOAD)
+    sources = lines.withColumnRenamed("file_name", "original_name")
+    sources = spread_join(sources, suspects.select("folder", "original_name").distinct(), ["folder", "original_name"])
+    differing = claimed.join(sources, ["folder", "original_name", *line], "left_anti").select(*_UPLOAD).distinct()
+    return suspects.join(differing, _UPLOAD, "left_anti").select(*_UPLOAD, "original_name", "size_bytes")
+
+
+def unpack_lines(lines: DataFrame, stage: str, lines_per_part: int = LINES_PER_PART, resume: bool = False) -> None:
     """Turn uploads kept as rows of ``folder, file_name, line_no, line_text`` back into files in the stage.
 
-    Lines are written unchanged and end in CR LF. A long upload is written in parts by many tasks, unless
-    ``lines_per_part`` is None. A file appears under its name only when it is complete, and never replaces another.
-    Parts appear one by one, so let this finish before a batch load of the same feeds starts.
+    Lines are written unchanged and end in CR LF, those of a long upload by many tasks. An upload appears only when
+    it is complete, and never replaces another: a name that is taken is an error, unless the call is to ``resume``
+    one that was stopped.
     """
     spark = lines.sparkSession
-    target = F.concat_ws("/", "folder", "file_name")
-    if lines_per_part:
-        first_line = F.col("line_no") - (F.col("line_no") - 1) % lines_per_part
-        target = F.when(first_line > 1, F.concat(target, F.lit(".from-line-"), first_line)).otherwise(target)
-
+    key = F.concat_ws("_", F.xxhash64(*_UPLOAD), F.xxhash64(*_UPLOAD[::-1])).alias("upload")
+    first_line = (F.col("line_no") - (F.col("line_no") - 1) % lines_per_part).alias("first_line")
     in_order = (
-        lines.select(target.alias("target"), "line_no", "line_text")
-        .repartition(parallelism(spark), "target")
-        .sortWithinPartitions("target", "line_no")
+        lines.select(*_UPLOAD, first_line, "line_no", "line_text")
+        .repartition(parallelism(spark), *_UPLOAD, "first_line")
+        .select(key, "first_line", "line_no", "line_text")
+        .sortWithinPartitions("upload", "first_line", "line_no")
     )
-    writer = in_order.drop("line_no").write.partitionBy("target").mode("append").option("maxRecordsPerFile", 0)
+    writer = in_order.drop("line_no").write.partitionBy("upload", "first_line").option("maxRecordsPerFile", 0)
     with TemporaryFolder(spark, stage, "_unpacking") as draft:
-        writer.text(draft.url, compression="none", lineSep="\r\n")
-        _name_files(spark, Folder(spark, stage), draft.name)
+        write = partial(writer.mode("append").text, draft.url, compression="none", lineSep="\r\n")
+        _, uploads = run_together(spark, [write, lines.select(*_UPLOAD).distinct().select(key, *_UPLOAD).collect])
+        if outside := sorted({folder for _, folder, _ in uploads if ".." in folder.split("/")}):
+            raise ValueError(f"The folders {outside} lie outside the stage")
+        root, parts = Folder(spark, stage), defaultdict(dict)
+        for path in root.glob(f"{draft.name}/upload=*/first_line=*/part-*"):
+            upload, first = (step.partition("=")[2] for step in path.split("/")[1:3])
+            parts[upload][first] = path
+        run_together(spark, [partial(_publish, root, parts[upload], *names, resume) for upload, *names in uploads])
 
 
-def _name_files(spark: SparkSession, stage: Folder, draft: str) -> None:
-    """Spark cannot name the files that it writes, so each is renamed to its target, as Spark's own commit does."""
-    names = {part: unquote(part.split("/")[1].partition("=")[2]) for part in stage.glob(f"{draft}/target=*/part-*")}
-    if outside := [name for name in names.values() if ".." in name.split("/")]:
-        raise ValueError(f"The uploads {outside} lie outside the stage")
-    for folder in {name.rpartition("/")[0] for name in names.values()}:
-        stage.make(folder)
-    run_together(spark, [partial(stage.move, part, name) for part, name in names.items()])
+def _publish(stage: Folder, parts: dict[str, str], folder: str, name: str, resume: bool) -> None:
+    """Give the written ``parts`` of an upload their name by one rename, as Spark's own commit does."""
+    folder = "/".join(map(_stored_name, folder.split("/")))
+    whole, in_parts = f"{folder}/{_stored_name(name)}", f"{folder}/{_encoded(name)}{_PARTS}"
+    if stage.exists(whole) or stage.exists(in_parts):
+        if resume:
+            return
+        raise FileExistsError(f"{stage.url}/{folder} has an upload {name!r} already")
+    stage.make(folder)
+    first, *later = parts.values()
+    if later:
+        gathered = first.rpartition("/")[0]
+        for first_line, path in parts.items():
+            stage.move(path, f"{gathered}/{_encoded(name)}{first_line}")
+        stage.move(gathered, in_parts)
+    else:
+        stage.move(first, whole)
+
+
+def _stored_name(name: str) -> str:
+    return name if _PLAIN_NAME.fullmatch(name) and not re.match(_COMPRESSED, name) else _encoded(name)
+
+
+def _encoded(name: str) -> str:
+    return f"~{quote_plus(name).replace('~', '%7E')}~"
+
+
+def _decoded(name: Column) -> Column:
+    return F.coalesce(F.when(name.rlike(_ENCODED), F.try_url_decode(F.regexp_extract(name, _ENCODED, 1))), name)
+
+
+def _part_no(stored_name: str) -> Column:
+    return F.regexp_extract(stored_name, _ENCODED, 2).try_cast("long")
 
 
 def _unescaped(name: str) -> Column:
     """A name from a scan's metadata without its URL escapes, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-@F.arrow_udf(StringType())
-def _streamed_md5(urls: pa.Array) -> pa.Array:
-    digests = []
-    for url in urls.to_pylist():
-        file_system, path = FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
-        with file_system.open_input_stream(path, compression=None) as stream:
-            digests.append(hashlib.file_digest(stream, "md5").hexdigest())
-    return pa.array(digests, pa.string())

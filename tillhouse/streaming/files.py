@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.sources.csv import locate_lines, read_lines
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.files import Folder, escape_glob
+from tillhouse.sources.files import Folder
 from tillhouse.sources.loader import load_micro_batch
+from tillhouse.sources.stage import place_of, uploads_pattern
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob, file_stream, has_pattern_like_names
 
@@ -23,13 +24,14 @@ class FileLoad(StreamJob):
     def lines(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream to run this job on. The feed's folder is made if it has had no upload yet."""
         self._uploads.make()
-        return locate_lines(file_stream(self.warehouse.spark, files_per_batch).text(escape_glob(self._uploads.url)))
+        return locate_lines(file_stream(self.warehouse.spark, files_per_batch).text(uploads_pattern(self._uploads)))
 
     def take(self, batch: DataFrame, label: str) -> None:
         if has_pattern_like_names(self._uploads):
             # Uploads are named by people and may come at any time, so each batch is checked. One row per file.
             names = batch.select("stored_name").distinct().collect()
-            batch = read_lines(self.warehouse.spark, [f"{self._uploads.url}/{unquote(name)}" for (name,) in names])
+            paths = [f"{self._uploads.url}/{place_of(unquote(name))}" for (name,) in names]
+            batch = read_lines(self.warehouse.spark, paths)
         load_micro_batch(self.warehouse, self._feed, batch, label)
 
     def result(self) -> DataFrame:
