@@ -73,7 +73,9 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "food_customers": rows(30, range(1, 25), TEXTS, TEXTS, emails, phones, few),
         "food_items": rows(15, known, TEXTS, AMOUNTS, few, few),
     }
-    return made | {"stage_lines": _stage_lines(chance, made | {"sales_staging": arriving})}
+    made["stage_lines"] = _stage_lines(chance, made | {"sales_staging": arriving})
+    moves = with_hot_row(rows(90, range(1, 14), DAYS[1:], TEXTS, few[:1], few[:1], few[:2]))
+    return made | {"customer_changes": [(number, *row) for number, row in enumerate(moves)]}
 
 
 def _stage_lines(chance: random.Random, made: dict[str, list[tuple]]) -> list[tuple]:

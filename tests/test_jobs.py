@@ -3,14 +3,28 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, csv_line, money, sale, stopping_after_write_to, upload
-from tillhouse.jobs import dimensional_model, food_orders, incremental_warehouse, retail_reporting, star_schema
+from tillhouse.jobs import (
+    dimensional_model,
+    food_orders,
+    incremental_warehouse,
+    late_dimensions,
+    retail_reporting,
+    scheduled_load,
+    star_schema,
+)
+from tillhouse.jobs.runs import runs_of
 from tillhouse.jobs.validation import merge_valid_arrivals
+from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.plans.inputs import star_of
 from tillhouse.sources import feeds
+from tillhouse.sources.loader import load_feed
 from tillhouse.sources.tables import table_path
+from tillhouse.sources.warehouse import Warehouse
 
+DAY = date(2026, 7, 1)
 HISTORY = [sale(1, 100, customer=1), sale(2, 50, customer=2), sale(3, 30, customer=9), sale(3, 30, customer=9)]
 
 
@@ -53,34 +67,91 @@ def test_food_orders(spark, stage, warehouse):
         "orders_since": [(2, "Bo ", datetime(2026, 7, 13), "Preparing", 10)],
     }
 
+    upload(stage, feeds.FOOD_ORDERS, "b.csv", "3,1,1,1,2026-07-14 00:00:00,Delivered,7")
+    load_feed(Warehouse(spark, warehouse.url), str(stage), feeds.FOOD_ORDERS)
+    assert bag(spark.table("customer_sales_report")) == bag([(1, "Ann Ash", 12), (2, "Bo ", 10)])
+
 
 def test_retail_reporting(spark, stage, warehouse):
     detail = retail_reporting.run(spark, str(stage), warehouse.url)
     names = detail.select("sale_id", "customer_name", "product_name")
     assert bag(names) == bag([(1, "Ann", "Lamp"), (2, "Bo", "Lamp")])
     assert bag(spark.table("top_customers")) == bag([(1, "Ann", 100), (2, "Bo", 50)])
-    written = reports(warehouse)
-    assert written.pop("refused_files") == [] and all(written.values()) and len(written) == 15
-    assert written["total_revenue"] == [(210,)]
-    assert written["customer_ranking"] == [(1, "Ann", 100, 1), (2, "Bo", 50, 2)]
-    assert written["above_average_customers"] == [(1, "Ann", 100)]
-    assert [row[-1] for row in written["running_revenue"]] == [100, 150, 180, 210]
+    assert bag(spark.table("sales_report")) == bag(detail)
+    assert reports(warehouse) == {
+        "refused_files": [],
+        "total_revenue": [(210,)],
+        "running_revenue": [(1, DAY, 100, 100), (2, DAY, 50, 150), (3, DAY, 30, 180), (3, DAY, 30, 210)],
+        "sales_with_average": [(1, DAY, 100, 52.5), (2, DAY, 50, 52.5), (3, DAY, 30, 52.5), (3, DAY, 30, 52.5)],
+        "customer_ranking": [(1, "Ann", 100, 1), (2, "Bo", 50, 2)],
+        "customer_spend": [(1, "Ann", 100), (2, "Bo", 50)],
+        "top_customer": [(1, "Ann", 100)],
+        "top_three_customers": [(1, "Ann", 100), (2, "Bo", 50)],
+        "above_average_customers": [(1, "Ann", 100)],
+        "branch_ranking": [(1, "Main", 210, 1)],
+        "branch_revenue": [(1, "Main", "North", 210)],
+        "top_branch": [(1, "Main", 210)],
+        "product_revenue": [(101, "Lamp", 210)],
+        "category_revenue": [("Lighting", 210)],
+        "top_three_products": [(101, "Lamp", 4, 210)],
+        "top_product_per_category": [("Lighting", "Lamp", 210)],
+    }
+
+    upload(stage, feeds.CUSTOMERS, "b.csv", "9,Ed,,,")
+    load_feed(Warehouse(spark, warehouse.url), str(stage), feeds.CUSTOMERS)
+    assert bag(spark.table("sales_report").select("customer_name")) == {("Ann",): 1, ("Bo",): 1, ("Ed",): 2}
+    assert (9, "Ed", 60) in bag(spark.table("top_customers"))
 
 
 def test_the_dimensional_model_keeps_the_good_records_of_a_damaged_file(spark, stage, warehouse):
     assert dimensional_model.run(spark, str(stage), warehouse.url).collect() == [(date(2026, 7, 1), "July", 3, 4, 75)]
     assert warehouse.read("fact_sales_rejects").collect() == [(1, "damaged.csv", 3, "quantity", "4,1,101,1,1,one,20")]
-    written = reports(warehouse)
-    assert all(written.values()) and len(written) == 12
-    assert written["calendar_revenue"] == [(2026, "Q3", "July", 75)]
+    assert reports(warehouse) == {
+        "damaged_files": [("retail/fact_sales", "damaged.csv", "PARTIALLY_LOADED", 2, 1, 1, 3)],
+        "customer_revenue": [(1, "Ann", "Gold", 60), (2, "Bo", "Silver", 15)],
+        "top_customer_name": [("Ann", 60)],
+        "top_ten_customers": [(1, "Ann", "Oakton", "Gold", 60), (2, "Bo", "Elmby", "Silver", 15)],
+        "product_sales": [(101, "Lamp", "Lighting", "Glow", 3, 60), (102, "Rake", "Garden", "Dig", 1, 15)],
+        "top_ten_products": [(101, "Lamp", "Lighting", 3, 60), (102, "Rake", "Garden", 1, 15)],
+        "category_summary": [("Garden", 1, 1, 15), ("Lighting", 1, 3, 60)],
+        "branch_revenue": [(1, "Main", "North", 75)],
+        "branch_sales": [(1, "Main", "Oakton", "North", 4, 75)],
+        "state_revenue": [("North", 1, 4, 75)],
+        "calendar_revenue": [(2026, "Q3", "July", 75)],
+        "daily_trend": [(DAY, "July", 3, 4, 75)],
+    }
 
 
 def test_the_star_schema_refuses_a_damaged_file_and_a_rerun_changes_nothing(spark, stage, warehouse):
     overview = bag(star_schema.run(spark, str(stage), warehouse.url))
     written = reports(warehouse)
     assert ("region", "Upland", 1, 3, money(55)) in overview
-    assert written["refused_files"] == [("retail/fact_sales", "damaged.csv", "LOAD_FAILED", 2, 0, 1, 3)]
-    assert all(written.values()) and len(written) == 17
+    assert written == {
+        "refused_files": [("retail/fact_sales", "damaged.csv", "LOAD_FAILED", 2, 0, 1, 3)],
+        "overview": [
+            ("calendar_date", "2026-07-01", 1, 3, 55),
+            ("category", "Garden", 1, 1, 15),
+            ("category", "Lighting", 1, 2, 40),
+            ("membership", "Gold", 1, 2, 40),
+            ("membership", "Silver", 1, 1, 15),
+            ("region", "Upland", 1, 3, 55),
+        ],
+        "customer_sales": [(1, "Ann", "Gold", 2, 40), (2, "Bo", "Silver", 1, 15)],
+        "top_ten_customers": [(1, "Ann", "Oakton", "Gold", 40), (2, "Bo", "Elmby", "Silver", 15)],
+        "membership_summary": [("Gold", 1, 1, 2, 40, 40), ("Silver", 1, 1, 1, 15, 15)],
+        "product_sales": [(101, "Lamp", "Lighting", "Glow", 2, 40), (102, "Rake", "Garden", "Dig", 1, 15)],
+        "top_ten_products": [(101, "Lamp", "Lighting", 2, 40), (102, "Rake", "Garden", 1, 15)],
+        "product_dashboard": [("Garden", "Dig", "Rake", 15, 1, 15), ("Lighting", "Glow", "Lamp", 20, 2, 40)],
+        "category_summary": [("Garden", 1, 1, 15), ("Lighting", 1, 2, 40)],
+        "branch_sales": [(1, "Main", "Oakton", "North", 3, 55)],
+        "top_ten_branches": [(1, "Main", "Oakton", "North", "Di", 55)],
+        "branch_dashboard": [("Upland", "North", "Oakton", "Main", "Di", 2, 3, 55)],
+        "state_revenue": [("North", 1, 3, 55)],
+        "regional_sales": [("Upland", 1, 3, 55)],
+        "monthly_sales": [(2026, "July", 3, 55)],
+        "quarterly_sales": [(2026, "Q3", 3, 55)],
+        "daily_weekday_trend": [(DAY, "Wednesday", "No", 2, 3, 55)],
+    }
 
     assert bag(star_schema.run(spark, str(stage), warehouse.url)) == overview
     assert reports(warehouse) == written
@@ -126,6 +197,68 @@ def test_the_incremental_warehouse_goes_on_after_a_stop_in_load_merge_or_drill(s
     assert dict(warehouse.read("report_validation").collect())["new_records"] == 4
 
 
+def test_late_history_keeps_what_users_have_changed_and_copies_no_table(spark, stage, warehouse):
+    with stopping_after_write_to("sales_staging_files"):
+        incremental_warehouse.run(spark, str(stage), warehouse.url)
+    incremental_warehouse.run(spark, str(stage), warehouse.url)
+    sales = LoggedTable(warehouse, "sales")
+    sales.delete(F.col("sale_id") == 1)
+    sales.insert_values(dict(zip(sales.schema.names, sale(50, 9))))
+    upload(stage, feeds.SALES_HISTORY, "b.csv", *map(csv_line, [sale(6, 6), sale(2, 1), sale(4, 1), sale(4, 2)]))
+
+    expected = [*[sale(2, 55, 2), sale(4, 5)] * 2, *HISTORY[2:], sale(None, 7), sale(6, 6), sale(50, 9)]
+    assert bag(incremental_warehouse.run(spark, str(stage), warehouse.url)) == bag(expected)
+    assert spark.table("sales_test").count() == len(expected) + 1
+    assert not warehouse.table("sales_snapshots").exists()
+    runs = runs_of(warehouse, incremental_warehouse.TASK_NAME).select("state", "rows_inserted", "rows_updated")
+    assert runs.collect() == [("SUCCEEDED", 4, 0), ("SUCCEEDED", 2, 1), ("FAILED", None, None)]
+    refreshed = {
+        "branch_revenue": [(1, "Main", "North", 202)],
+        "top_branch": [(1, "Main", 202)],
+        "customer_revenue": [(1, "Ann", "Gold", 32), (2, "Bo", "Silver", 110)],
+        "customer_ranking": [(1, "Ann", 32, 2), (2, "Bo", 110, 1)],
+        "top_five_customers": [(1, "Ann", 32), (2, "Bo", 110)],
+        "purchase_frequency": [(1, "Ann", 4), (2, "Bo", 2), (3, "Cy", 0)],
+        "product_sales": [(101, "Lamp", "Lighting", "Glow", 9, 202)],
+        "top_five_products": [(101, "Lamp", 9, 202)],
+        "revenue_by_month": [(DAY, 202)],
+    }
+    assert {name: rows for name, rows in reports(warehouse).items() if name in refreshed} == refreshed
+
+
+def test_the_scheduled_load_goes_on_after_a_stop_at_any_step(spark, stage, warehouse):
+    def run():
+        return scheduled_load.run(spark, str(stage), warehouse.url).collect()
+
+    upload(stage, feeds.NEW_SALES, "2026-07-01 a.csv", *map(csv_line, [sale(3, 31), HISTORY[0], sale(None, 2)]))
+    upload(stage, feeds.NEW_SALES, "2026-07-02 damaged.csv", csv_line(sale(1, 0)), "oops")
+    for table in ("sales_staging", "sales_staging_files", "sales_changes", "branch_totals"):
+        with stopping_after_write_to(table):
+            run()
+    expected = [("2026-07-01", 1, 0, 1, 2, 214, 4), ("2026-07-02", 0, 1, 0, 0, 214, 5), ("m.csv", 1, 0, 2, 1, 231, 5)]
+    assert run() == run() == [(day, "SUCCEEDED", *figures) for day, *figures in expected]
+    assert LoggedTable(warehouse, "sales_test").read().count() == 5
+    assert bag(runs_of(warehouse, scheduled_load.TASK_NAME).select("state")) == {("SUCCEEDED",): 3, ("FAILED",): 4}
+    assert [row[1] for row in reports(warehouse)["refused_files"]] == ["2026-07-02 damaged.csv"]
+
+
+def test_a_sale_is_held_until_its_members_arrive_and_posted_once_across_stops(spark, stage, warehouse):
+    def run():
+        sales = late_dimensions.run(spark, str(stage), warehouse.url)
+        return bag(sales.select("sale_id", "received_run", "posted_run"))
+
+    upload(stage, feeds.FACT_SALES, "b.csv", "5,7,101,1,1,1,1", "6,7,,1,1,1,1")
+    posted = [(1, 1, 1), (2, 1, 1), (3, 1, 1)]
+    assert run() == bag([*posted, (5, 1, None), (6, 1, None)])
+    upload(stage, feeds.CUSTOMERS, "b.csv", "7,Ed,,,", "7,Eddy,,,")
+    upload(stage, feeds.FACT_SALES, "c.csv", "7,1,101,1,1,1,1")
+    for table in ("fact_sales", "held_sales"):
+        with stopping_after_write_to(table):
+            run()
+    assert run() == run() == bag([*posted, (5, 1, 2), (6, 1, None), (7, 2, 2)])
+    assert warehouse.read("held_sales").first().lacking == ["product_id"]
+
+
 def test_the_example_in_the_readme_runs(spark, stage, warehouse, pytestconfig):
     example = (pytestconfig.rootpath / "README.md").read_text().split("```python")[1].split("```")[0]
     names = {"spark": spark, "stage": str(stage), "output": warehouse.url}

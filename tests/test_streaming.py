@@ -20,6 +20,7 @@ from tillhouse.streaming.intake import HourlyIntake
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
+from tillhouse.streaming.tiers import TierRevenue
 
 
 @pytest.mark.parametrize(
@@ -28,6 +29,7 @@ from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoa
         ("daily load", "new_sales", ["sales_changes"], streams.DAILY_SALES_LOAD_SQL),
         ("arrival checks", "new_sales", ["arrival_findings"], streams.STREAM_ARRIVAL_CHECKS_SQL),
         ("daily revenue", "new_sales", ["latest_arrivals_changes", "daily_revenue"], streams.STREAM_DAILY_REVENUE_SQL),
+        ("hourly intake", "new_sales", ["hourly_intake"], streams.STREAM_HOURLY_INTAKE_SQL),
         ("replica", "sales_changes", ["sales_replica"], streams.STREAM_SALES_REPLICA_SQL),
         ("branch revenue", "sales_changes", ["branch_totals"], streams.STREAM_BRANCH_REVENUE_SQL),
         ("hourly orders", "food_orders", ["counted_orders", "hourly_orders"], streams.STREAM_HOURLY_ORDERS_SQL),
@@ -44,6 +46,7 @@ def test_a_shuffled_stream_with_stops_gives_the_batch_result(spark, awkward_dir,
             "daily load": lambda: DailySalesLoad(warehouse, table_path(awkward_dir, "sales_history")),
             "arrival checks": lambda: ArrivalChecks(warehouse, read),
             "daily revenue": lambda: DailyRevenue(warehouse),
+            "hourly intake": lambda: HourlyIntake(warehouse),
             "replica": lambda: SalesReplica(warehouse),
             "branch revenue": lambda: BranchRevenue(warehouse, read("dim_branch")),
             "hourly orders": lambda: HourlyOrders(warehouse),
@@ -72,7 +75,7 @@ def test_a_shuffled_stream_with_stops_gives_the_batch_result(spark, awkward_dir,
         assert "stopped" in runs[-1].error_message
 
 
-def test_an_hour_of_intake_is_written_once_when_it_closes(spark, warehouse, tmp_path):
+def test_an_hour_of_intake_closes_but_still_counts_stragglers(spark, warehouse, tmp_path):
     # The hours span the night in which the session's zone skips from 02:00 to 03:00.
     night = datetime(2026, 3, 8)
 
@@ -82,12 +85,26 @@ def test_an_hour_of_intake_is_written_once_when_it_closes(spark, warehouse, tmp_
         job = HourlyIntake(Warehouse(spark, warehouse.url), grace_hours=1)
         return bag(job.run(parquet_stream(spark, str(tmp_path / "inbox"), ARRIVALS)).result())
 
-    assert deliver("a", 2, 3.5) == bag([])
-    assert deliver("b", 3.9, 2.9) == bag([])
-    with stopping_after_write_to("hourly_intake", writes=2):
-        deliver("c", 4)
-    closed = [(night + timedelta(hours=2), 1, 2, 1, 20), (night + timedelta(hours=3), 1, 2, 1, 20)]
-    assert deliver("d", 9) == bag(closed + [(night + timedelta(hours=4), 1, 1, 1, 10)])
+    two, three, four = (night + timedelta(hours=hour) for hour in (2, 3, 4))
+    assert deliver("a", 2, 3.9) == bag([(two, 1, 1, 1, 10, False), (three, 1, 1, 0, 10, False)])
+    assert (two, 1, 1, 1, 10, True) in deliver("b", 4)
+    assert deliver("c", 2.9) == bag([(two, 1, 2, 2, 20, True), (three, 1, 1, 0, 10, False), (four, 1, 1, 1, 10, False)])
+
+
+def test_tier_revenue_is_the_same_however_its_two_streams_are_interleaved(spark, awkward_dir, tmp_path):
+    tables = {name: awkward.tables()[name] for name in ("sales_changes", "customer_changes")}
+
+    def run(**halves: int):
+        for name, half in halves.items():
+            write_parquet(tmp_path / name / f"{half}.parquet", tables[name][half::2], table_schema(name))
+        events = TierRevenue.events(*[parquet_stream(spark, tmp_path / name, table_schema(name)) for name in tables])
+        return TierRevenue(Warehouse(spark, str(tmp_path / "warehouse"))).run(events).result()
+
+    with stopping_after_write_to("customer_standings_changes"):
+        run(sales_changes=1, customer_changes=1)
+    with stopping_after_write_to("tier_revenue", writes=2):
+        run(sales_changes=0)
+    assert_matches_sql(run(customer_changes=0).toArrow(), awkward_dir, streams.STREAM_TIER_REVENUE_SQL)
 
 
 def test_files_are_streamed_in_once_and_bad_records_set_aside(spark, warehouse, tmp_path):

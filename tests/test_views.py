@@ -5,7 +5,9 @@ from tests.support import arrival, bag, frame, money, sale
 from tillhouse.operators.changes import as_changes
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.operators.views import MaterializedTotals, create_view
+from tillhouse.reports.views import CustomerTotals
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS, SALES
+from tillhouse.sources.tables import table_schema
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -55,3 +57,17 @@ def test_a_delete_that_overtakes_its_insert_still_counts(spark, warehouse):
     for action, row in [("DELETE", sale(1, 10)), ("INSERT", sale(2, 25)), ("INSERT", sale(1, 10))]:
         totals.refresh(as_changes(frame(spark, [row], SALES), action))
     assert bag(totals.read()) == bag([(1, 1, money(25))])
+
+
+def test_totals_stay_true_when_a_member_is_renamed_or_arrives_late(spark, warehouse):
+    def refreshed(*customers):
+        totals = CustomerTotals(warehouse, frame(spark, customers, table_schema("dim_customer")))
+        totals.follow(sales)
+        return bag(totals.read())
+
+    sales = LoggedTable(warehouse, "sales").create(SALES)
+    sales.insert(frame(spark, [sale(1, 100, customer=1), sale(2, 50, customer=2), sale(3, 1, customer=3)], SALES))
+    assert refreshed((1, "Ann"), (3, "Cy")) == bag([(1, "Ann", 100), (3, "Cy", 1)])
+    sales.delete(F.col("sale_id") == 1)
+    sales.insert(frame(spark, [sale(4, 7, customer=2)], SALES))
+    assert refreshed((1, "Anna"), (2, "Bo"), (3, "Cyd")) == bag([(2, "Bo", 57), (3, "Cyd", 1)])

@@ -18,9 +18,12 @@ from tillhouse.jobs import (
     dimensional_model,
     food_orders,
     incremental_warehouse,
+    late_dimensions,
     retail_reporting,
+    scheduled_load,
     star_schema,
 )
+from tillhouse.jobs.runs import utc_now
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.plans.catalog import named_queries
 from tillhouse.session import build_session
@@ -34,6 +37,7 @@ from tillhouse.streaming.intake import HourlyIntake
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
+from tillhouse.streaming.tiers import TierRevenue
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -43,6 +47,8 @@ JOBS = {
     "incremental-warehouse": incremental_warehouse,
     "dimensional-model": dimensional_model,
     "star-schema": star_schema,
+    "scheduled-load": scheduled_load,
+    "late-dimensions": late_dimensions,
 }
 FEEDS = {feed.folder: feed for feed in ALL_FEEDS}
 # Each stream's schema, and how to set its job up in a warehouse. Jobs that need dimensions find them there.
@@ -87,6 +93,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(Warehouse(spark, args.warehouse)).run(parquet_stream(spark, args.inbox, schema)).result()
 
 
+def _stream_tiers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep revenue per membership tier current from two inboxes, of sales changes and of customer changes."""
+    sales = parquet_stream(spark, args.sales, schemas.SALES_CHANGES)
+    customers = parquet_stream(spark, args.customers, schemas.CUSTOMER_CHANGES)
+    return TierRevenue(Warehouse(spark, args.warehouse)).run(TierRevenue.events(sales, customers)).result()
+
+
 def _daily_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the sales that are waiting in an inbox, and show the run history."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -97,7 +110,7 @@ def _daily_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Make each daily 01:00 UTC run that is due and has not succeeded, and show the run history."""
     sales = daily_load.open_sales(Warehouse(spark, args.warehouse), args.history)
-    return daily_load.catch_up(sales, spark.read.schema(schemas.ARRIVALS).parquet(args.inbox), daily_load.utc_now())
+    return daily_load.catch_up(sales, spark.read.schema(schemas.ARRIVALS).parquet(args.inbox), utc_now())
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,12 +146,12 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _clone(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Make a writable clone of a logged table without copying its rows, and show it."""
-    return _logged(spark, args).clone(args.clone, args.as_of).read()
+    return _logged(spark, args).clone(args.clone, args.as_of, args.replace).read()
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a logged table out, so that reading it need not apply its earlier changes."""
-    return _logged(spark, args).snapshot(args.bucket_by)
+    return _logged(spark, args).snapshot(args.bucket_by, args.sort_by)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -210,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_loading("stream-files", _stream_files, list(FEEDS))
     add("stream", _stream, ["inbox", "warehouse"], list(STREAMS))
+    add("stream-tiers", _stream_tiers, ["sales", "customers", "warehouse"])
     for name, run in (("daily-load", _daily_load), ("catch-up", _catch_up)):
         daily = add(name, run, ["inbox", "warehouse"])
         daily.add_argument("--history", metavar="FOLDER", help="the Parquet files that the sales table starts as")
@@ -225,8 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     clone = add_on_table("clone", _clone)
     clone.add_argument("clone")
     clone.add_argument("--as-of", type=int, help="the batch after which to clone; by default the last")
+    clone.add_argument("--replace", action="store_true", help="start an existing clone of that name afresh")
     snapshot = add_on_table("snapshot", _snapshot)
     snapshot.add_argument("--bucket-by", metavar="COLUMN", help="the key of later merges, which then do not shuffle it")
+    snapshot.add_argument("--sort-by", metavar="COLUMN", help="the key of later merges, which then skip most files")
 
     sql = add("sql", _sql, ["warehouse"])
     sql.add_argument("statement")

@@ -8,6 +8,7 @@ from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.operators.ordering import largest_first
 from tillhouse.reports import food
 from tillhouse.reports.sales import total_revenue
+from tillhouse.reports.views import publish_customer_sales
 from tillhouse.session import cached
 from tillhouse.sources.feeds import FOOD_FEEDS, Feed
 from tillhouse.sources.loader import Mode
@@ -45,6 +46,5 @@ def run(
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Make ``customer_sales_report`` available to SQL in the warehouse's session."""
-    report = food.customer_sales(warehouse.read("food_orders"), warehouse.read("food_customers"))
-    report.createOrReplaceTempView("customer_sales_report")
+    """Make ``customer_sales_report`` available to SQL in the warehouse's session. It follows later loads."""
+    publish_customer_sales(warehouse)

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import literal_row
+from tillhouse.jobs.runs import SUCCEEDED, failure_recorded, record_run, utc_now
+from tillhouse.jobs.staged_sales import TEST_CLONE, add_late_history, merge_staged, open_loaded_sales, staging_label
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.jobs.validation import validate_merge
 from tillhouse.operators.changes import audit_trail
-from tillhouse.operators.joins import spread_join
 from tillhouse.operators.logged_table import LoggedTable
-from tillhouse.operators.merge import merge
 from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
+from tillhouse.operators.views import MaterializedTotals
 from tillhouse.reports import branches, customers, periods, products
 from tillhouse.reports.sales import running_revenue, sale_lookup
-from tillhouse.reports.views import publish_branch_revenue, publish_customer_revenue
+from tillhouse.reports.views import publish_branch_revenue, publish_customer_revenue, star_with_stored_totals
 from tillhouse.schemas import BIGINT, layout
-from tillhouse.session import run_together
+from tillhouse.session import cached, run_together
 from tillhouse.sources.feeds import BRANCHES, CUSTOMERS, NEW_SALES, PRODUCTS, SALES_HISTORY, Feed
-from tillhouse.sources.loader import ORIGIN, Mode
+from tillhouse.sources.loader import Mode
 from tillhouse.sources.warehouse import Warehouse
 
+TASK_NAME = "INCREMENTAL_WAREHOUSE_TASK"
 FEEDS = (SALES_HISTORY, NEW_SALES, CUSTOMERS, PRODUCTS, BRANCHES)
 
 # The sale that is written to a test clone to show that the clone is writable and the original is not affected.
@@ -42,48 +44,29 @@ _PROGRESS = layout(loads=BIGINT, batch_no=BIGINT)
 def run(spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Load the files that no earlier run took, merge them into ``sales`` and return that table.
 
-    A run that finds no new rows leaves the tables and reports alone, apart from the list of refused files. A run
-    after a stop finishes whatever the stopped one left undone.
+    Only the rows that change are written, and the reports that add sales up are refreshed from those. A run that
+    finds no new rows leaves the tables and reports alone, apart from the list of refused files. A run after a stop
+    finishes whatever the stopped one left undone. Every run, failed or not, is in ``run_history``.
     """
     warehouse = Warehouse(spark, output)
-    loads = load_feeds(warehouse, stage, feeds, Mode.NEW_FILES)
-    write_reports(warehouse, {"refused_files": lambda: files_with_errors(loads)})
-    sales = LoggedTable(warehouse, "sales")
-    if not sales.exists():
-        history = warehouse.table(SALES_HISTORY.table)
-        sales.create(history.read().schema, history.paths()[:1])
-    _finish_drill(sales)
-
-    progress = warehouse.table("incremental_progress")
-    loads_done, batches_done = progress.read().first() if progress.exists() else (0, 0)
-    loads_made = sum(warehouse.table(feed.table).version for feed in FEEDS)
-    if loads_made > loads_done:
-        _merge_loads(sales)
-        merged = sales.changes(after=batches_done)
-        star = Star(sales.snapshot(), warehouse.read)
-        run_together(
-            spark,
-            [
-                lambda: _write_reports(warehouse, star.with_shared_totals(CUSTOMER, PRODUCT, BRANCH)),
-                lambda: validate_merge(warehouse, star, merged),
-                lambda: _prove_recovery_and_cloning(sales),
-            ],
-        )
-        progress.replace(literal_row(spark, _PROGRESS, {"loads": loads_made, "batch_no": sales.batch_no}))
+    with failure_recorded(warehouse, TASK_NAME, started := utc_now()):
+        loads = load_feeds(warehouse, stage, feeds, Mode.NEW_FILES)
+        write_reports(warehouse, {"refused_files": lambda: files_with_errors(loads)})
+        figures = _take_loads(open_loaded_sales(warehouse))
+        record_run(warehouse, TASK_NAME, started, SUCCEEDED, **figures)
     publish_views(warehouse)
     return spark.table("sales")
 
 
-def rehearse_recovery(sales: LoggedTable) -> None:
-    """Delete the sale with the greatest id and recover it, so that a broken history shows before it is needed."""
-    newest = sales.read().agg(F.max("sale_id")).first()[0]
-    sales.delete(F.col("sale_id") == newest, label=f"drill-{sales.batch_no + 1}")
+def rehearse_recovery(sales: LoggedTable, sale_id: int | None) -> None:
+    """Delete a sale and recover it, so that a broken history shows before it is needed."""
+    sales.delete(F.col("sale_id") == sale_id, label=f"drill-{sales.batch_no + 1}")
     _finish_drill(sales)
 
 
 def make_test_clone(sales: LoggedTable) -> LoggedTable:
-    """Clone the sales for testers and write ``PROBE_SALE`` to the clone, checking that only the clone has it."""
-    clone = sales.clone(_test_clone_name(sales))
+    """Clone the sales anew for testers and write ``PROBE_SALE`` to the clone, checking that only the clone has it."""
+    clone = sales.clone(TEST_CLONE, replace=True)
     clone.insert_values(PROBE_SALE)
     lookups = [sale_lookup(table.read(), PROBE_SALE["sale_id"]).count for table in (sales, clone)]
     in_original, in_clone = run_together(sales.warehouse.spark, lookups)
@@ -96,36 +79,40 @@ def publish_views(warehouse: Warehouse) -> None:
     """Make ``sales``, its clone ``sales_test``, ``customer_revenue`` and ``branch_revenue`` available to SQL."""
     sales = LoggedTable(warehouse, "sales")
     sales.expose("sales")
-    for dimension in (CUSTOMER, BRANCH):
-        warehouse.table(dimension.table).expose(dimension.table)
-    publish_customer_revenue(warehouse.spark)
-    publish_branch_revenue(warehouse.spark)
-    if (clone := LoggedTable(warehouse, _test_clone_name(sales))).exists():
-        clone.expose("sales_test")
-
-
-def _merge_loads(sales: LoggedTable) -> None:
-    """Take each load of staging and of history into the sales, once."""
-    history, staging = (sales.warehouse.table(feed.table) for feed in (SALES_HISTORY, NEW_SALES))
-    done = sales.labels()
-    for place, load in enumerate(staging.labels()):
-        if (label := f"staging-{load}") not in done:
-            staged = staging.written(load)
-            if place > 0:
-                # A file may come late, so each of its sales takes its last version in all of staging.
-                versions = spread_join(staging.read(), staged.select("sale_id").distinct(), "sale_id", "left_semi")
-                staged = versions.unionByName(staged.where(F.isnull("sale_id")))
-            sales.merge(staged, "sale_id", ORIGIN, label)
-    # The sales started as the first load of history. Later ones are rare, and staging must apply to them too.
-    for load in history.labels()[1:]:
-        if (label := f"history-{load}") not in done:
-            sales.overwrite(merge(history.read(), staging.read(), "sale_id", ORIGIN), label)
-
-
-def _prove_recovery_and_cloning(sales: LoggedTable) -> None:
-    rehearse_recovery(sales)
+    publish_customer_revenue(sales)
+    publish_branch_revenue(sales)
+    if (clone := LoggedTable(warehouse, TEST_CLONE)).exists():
+        clone.expose(TEST_CLONE)
+
+
+def _take_loads(sales: LoggedTable) -> dict[str, int]:
+    """Merge, check and report whatever has been loaded since the last complete run, and count the rows changed."""
+    warehouse = sales.warehouse
+    _finish_drill(sales)
+    progress = warehouse.table("incremental_progress")
+    loads_done, batches_done = progress.read().first() if progress.exists() else (0, 0)
+    loads_made = sum(warehouse.table(feed.table).version for feed in FEEDS)
+    if loads_made == loads_done:
+        return {"rows_inserted": 0, "rows_updated": 0}
+
+    done = set(sales.labels())
+    for load in warehouse.table(NEW_SALES.table).labels():
+        if staging_label(load) not in done:
+            merge_staged(sales, load)
+    add_late_history(sales)
+    sales.snapshot_if_due("sale_id")
+    merged, star = sales.changes(after=batches_done), star_with_stored_totals(sales, CUSTOMER, PRODUCT, BRANCH)
+    # The running total and the checks need every row, and share one reading of them.
+    with cached(star.sales):
+        newest = star.sales.agg(F.max("sale_id")).first()[0]
+        steps = [lambda: _write_reports(sales, star), lambda: validate_merge(warehouse, star, merged)]
+        run_together(warehouse.spark, steps)
+    rehearse_recovery(sales, newest)
     make_test_clone(sales)
-    write_reports(sales.warehouse, {"audit_trail": lambda: audit_trail(sales.changes())})
+    write_reports(warehouse, {"audit_trail": lambda: audit_trail(sales.changes())})
+    progress.replace(literal_row(warehouse.spark, _PROGRESS, {"loads": loads_made, "batch_no": sales.batch_no}))
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_inserted", "rows_updated")]
+    return audit_trail(merged).agg(*counts).first().asDict()
 
 
 def _finish_drill(sales: LoggedTable) -> None:
@@ -134,21 +121,19 @@ def _finish_drill(sales: LoggedTable) -> None:
         sales.restore(sales.batch_no)
 
 
-def _test_clone_name(sales: LoggedTable) -> str:
-    return f"sales_test_{sales.batch_no}"
-
-
-def _write_reports(warehouse: Warehouse, star: Star) -> None:
+def _write_reports(sales: LoggedTable, star: Star) -> None:
+    per_day = MaterializedTotals(sales.warehouse.table("day_totals"), ["sale_date"], ["total_amount"])
+    per_day.follow(sales)
     reports = {
         "running_revenue": lambda: running_revenue(star.sales),
         "customer_ranking": lambda: customers.rank_customers(star),
         "customer_revenue": lambda: customers.customer_revenue(star),
         "branch_revenue": lambda: branches.branch_revenue(star),
         "product_sales": lambda: products.product_sales(star),
-        "revenue_by_month": lambda: periods.revenue_by_month(star.sales),
+        "revenue_by_month": lambda: periods.revenue_by_month(per_day.read()),
         "top_five_customers": lambda: customers.top_spenders(star, 5),
         "top_branch": lambda: branches.top_branch(star),
         "top_five_products": lambda: products.best_sellers(star, 5),
         "purchase_frequency": lambda: customers.purchase_frequency(star),
     }
-    write_reports(warehouse, reports)
+    write_reports(sales.warehouse, reports)

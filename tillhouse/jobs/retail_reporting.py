@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.steps import files_with_errors, load_feeds, write_reports
 from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Star
 from tillhouse.reports import branches, customers, products, sales
-from tillhouse.reports.views import CustomerTotals
+from tillhouse.reports.views import CustomerTotals, publish_sales_detail
 from tillhouse.sources.feeds import BRANCHES, CUSTOMERS, PRODUCTS, SALES_HISTORY, Feed
 from tillhouse.sources.loader import Mode
 from tillhouse.sources.warehouse import Warehouse
@@ -16,13 +16,13 @@ FEEDS = (SALES_HISTORY, CUSTOMERS, PRODUCTS, BRANCHES)
 
 
 def run(spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Rebuild the tables, reports and customer totals in ``output``, and return the sales detail view.
+    """Rebuild the tables, reports and customer totals in ``output``, and return the rows of the sales detail view.
 
     A file with a bad record is refused whole and listed in ``report_refused_files``.
     """
     warehouse = Warehouse(spark, output)
     loads = load_feeds(warehouse, stage, feeds, Mode.REPLACE)
-    star = _star(warehouse).with_shared_totals(CUSTOMER, PRODUCT, BRANCH)
+    star = Star(warehouse.read("sales_history"), warehouse.read).with_shared_totals(CUSTOMER, PRODUCT, BRANCH)
     reports = {
         "running_revenue": lambda: sales.running_revenue(star.sales),
         "customer_ranking": lambda: customers.rank_customers(star),
@@ -44,17 +44,16 @@ def run(spark: SparkSession, stage: str, output: str, feeds: Sequence[Feed] = FE
     write_reports(warehouse, reports)
     _customer_totals(warehouse).rebuild(star.sales)
     publish_views(warehouse)
-    return spark.table("sales_report")
+    return sales.sales_detail(star)
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Make ``sales_report`` and the stored ``top_customers`` available to SQL in the warehouse's session."""
-    sales.sales_detail(_star(warehouse)).createOrReplaceTempView("sales_report")
-    _customer_totals(warehouse).read().createOrReplaceTempView("top_customers")
+    """Make ``sales_report`` and the stored ``top_customers`` available to SQL in the warehouse's session.
 
-
-def _star(warehouse: Warehouse) -> Star:
-    return Star(warehouse.read("sales_history"), warehouse.read)
+    The first follows later loads into any of its tables. The second follows the customers, and the sales at each run.
+    """
+    publish_sales_detail(warehouse)
+    warehouse.table(CUSTOMER.table).expose("top_customers", lambda: _customer_totals(warehouse).read())
 
 
 def _customer_totals(warehouse: Warehouse) -> CustomerTotals:

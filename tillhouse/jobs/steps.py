@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import stack
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import Feed
-from tillhouse.sources.loader import Load, Mode, OnError, load_feed
+from tillhouse.sources.loader import Load, Mode, OnError, load_feed, load_files, untried_files
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -20,6 +20,20 @@ def load_feeds(
     return run_together(warehouse.spark, [partial(load_feed, warehouse, stage, feed, mode, on_error) for feed in feeds])
 
 
+def load_untried(
+    warehouse: Warehouse, stage: str, feeds: Iterable[Feed], on_error: OnError = OnError.SKIP_FILE
+) -> None:
+    """Append the files that no load has seen to the tables of several feeds, which all exist afterwards."""
+
+    def load(feed: Feed) -> None:
+        if not warehouse.table(feed.files_table).exists():
+            load_feed(warehouse, stage, feed, on_error=on_error)
+        elif paths := [file.file_path for file in untried_files(warehouse, stage, feed).collect()]:
+            load_files(warehouse, paths, feed, on_error)
+
+    run_together(warehouse.spark, [partial(load, feed) for feed in feeds])
+
+
 def file_outcomes(loads: Iterable[Load]) -> DataFrame:
     """What became of every file of several loads, with its ``folder``."""
     return stack(load.files.select(F.lit(load.feed.folder).alias("folder"), "*") for load in loads)

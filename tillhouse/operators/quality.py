@@ -32,12 +32,18 @@ def orphans(star: Star, dimension: Dimension) -> DataFrame:
 
 def flag_arrivals(star: Star) -> DataFrame:
     """Every sale with the ``ARRIVAL_FLAGS``, which are true for the checks that it fails and never null."""
-    flagged = star.sales.withColumn("missing_sale_id", F.col("sale_id").isNull())
-    for dimension in (CUSTOMER, PRODUCT, BRANCH):
+    flagged = flag_unknown(star, (CUSTOMER, PRODUCT, BRANCH)).withColumn("missing_sale_id", F.isnull("sale_id"))
+    return flagged.select(*star.sales.columns, *ARRIVAL_FLAGS)
+
+
+def flag_unknown(star: Star, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Every sale, once, with ``unknown_<dimension>`` for whether its key is null or not in that dimension."""
+    flagged = star.sales
+    for dimension in dimensions:
         flag = f"unknown_{dimension.name}"
         known = _known_keys(star, dimension).withColumn(flag, F.lit(False))
         flagged = spread_join(flagged, known, dimension.key, "left", keys_like=star.sales).fillna({flag: True})
-    return flagged.select(*star.sales.columns, *ARRIVAL_FLAGS)
+    return flagged
 
 
 def check_constraints(star: Star) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import INSERT, as_changes, change_sign, signed
-from tillhouse.operators.joins import spread_join
 from tillhouse.operators.logged_table import LoggedTable
 from tillhouse.sources.warehouse import Table
 
@@ -24,8 +23,8 @@ class MaterializedTotals:
     """A stored ``GROUP BY`` of a table, with ``row_count`` and the sums of some columns, kept current from changes.
 
     Inserts add to a group and deletes take away, so a refresh never reads the table itself, and changes may come
-    in any order: a delete that overtakes its insert waits as a negative count. With ``members``, a dimension table
-    whose first column is its key, groups may use its attributes.
+    in any order: a delete that overtakes its insert waits as a negative count. Of the columns in ``counts``, the
+    values that are not null are counted, as ``<column>_values``.
 
     Each refresh is stored beside the earlier ones until there are ``max_parts``, which are then added up. The
     default suits small totals; totals about as large as the table should allow more parts.
@@ -36,12 +35,13 @@ class MaterializedTotals:
         table: Table,
         by: Sequence[str],
         sums: Sequence[str] = (),
-        members: DataFrame | None = None,
+        counts: Sequence[str] = (),
         max_parts: int = 1,
     ):
-        self._table, self._members, self._max_parts = table, members, max_parts
-        self._by, self._sums = list(by), list(sums)
-        self._counters = ["row_count", *self._sums, *map(_values_of, self._sums)]
+        self._table, self._max_parts = table, max_parts
+        self._by, self._sums, self._counts = list(by), list(sums), list(counts)
+        self._counted = list(dict.fromkeys([*sums, *counts]))
+        self._counters = ["row_count", *self._sums, *map(_values_of, self._counted)]
 
     def rebuild(self, rows: DataFrame, label: str = "") -> None:
         """Store the totals of a whole table in place of any earlier ones."""
@@ -71,18 +71,14 @@ class MaterializedTotals:
         if len(self._table.paths()) > 1:
             totals = self._add_up(totals)
         sums = [F.when(F.col(_values_of(name)) > 0, F.col(name)).alias(name) for name in self._sums]
-        return totals.where(F.col("row_count") > 0).select(*self._by, "row_count", *sums)
+        return totals.where("row_count > 0").select(*self._by, "row_count", *sums, *map(_values_of, self._counts))
 
     def _signed_totals(self, changes: DataFrame) -> DataFrame:
         sign = change_sign()
-        counters = [F.sum(sign).alias("row_count")]
-        for name in self._sums:
-            counters.append(F.sum(signed(name)).alias(name))
-            counters.append(F.sum(F.when(F.col(name).isNotNull(), sign)).alias(_values_of(name)))
-        if self._members is None:
-            return self._without_empty_groups(changes.groupBy(*self._by).agg(*counters))
-        key = self._members.columns[0]
-        return self._add_up(spread_join(self._members, changes.groupBy(key).agg(*counters), key))
+        sums = [F.sum(signed(name)).alias(name) for name in self._sums]
+        counts = [F.sum(F.when(F.col(name).isNotNull(), sign)).alias(_values_of(name)) for name in self._counted]
+        totals = changes.groupBy(*self._by).agg(F.sum(sign).alias("row_count"), *sums, *counts)
+        return self._without_empty_groups(totals)
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
         sums = [F.sum(name).cast(parts.schema[name].dataType).alias(name) for name in self._counters]

@@ -1,4 +1,4 @@
-"""Queries on the change log of the sales table: new rows, earlier states, recovery, clones and audit."""
+"""Queries on how sales and customers have changed: new rows, earlier states, recovery, clones and audit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.incremental_warehouse import PROBE_SALE
 from tillhouse.operators import changes
 from tillhouse.operators.joins import stack
+from tillhouse.operators.versions import customer_versions, sales_by_version
 from tillhouse.plans.inputs import logged_sales, warehouse_at
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import read_table
@@ -128,3 +129,33 @@ TABLE_GROWTH_SQL = f"""
 def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch did to the rows and revenue of the sales table, which shows a mistaken delete at a glance."""
     return changes.table_growth(read_table(spark, data_dir, "sales_changes"))
+
+
+CUSTOMER_HISTORY_SQL = """
+    WITH daily AS (
+        FROM customer_changes WHERE customer_id IS NOT NULL AND effective_date IS NOT NULL
+        QUALIFY change_id = max(change_id) OVER (PARTITION BY customer_id, effective_date)
+    ), starts AS (
+        FROM daily QUALIFY [city, state, membership] IS DISTINCT FROM
+            lag([city, state, membership]) OVER (PARTITION BY customer_id ORDER BY effective_date)
+    ), versions AS (
+        SELECT customer_id, effective_date AS valid_from,
+               lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date) AS valid_to,
+               city, state, membership
+        FROM starts
+    ), sales AS (
+        SELECT *, true AS is_sale FROM sales_history UNION ALL BY NAME SELECT NULL::BOOLEAN AS is_sale
+    )
+    SELECT versions.*, count(is_sale) AS sale_count, sum(quantity)::BIGINT AS units_sold,
+           sum(total_amount)::DECIMAL(20, 2) AS revenue
+    FROM versions FULL JOIN sales ON versions.customer_id = sales.customer_id
+        AND sale_date >= valid_from AND sale_date < coalesce(valid_to, 'infinity')
+    GROUP BY ALL
+"""
+
+
+def customer_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each customer's tiers and addresses with their dates, stored as ``customer_versions``, and the sales of each."""
+    versions = customer_versions(read_table(spark, data_dir, "customer_changes"))
+    stored = warehouse_at(spark, output).table("customer_versions").replace(versions)
+    return sales_by_version(stored, read_table(spark, data_dir, "sales_history"))

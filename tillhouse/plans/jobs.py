@@ -3,21 +3,31 @@
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import money_sum
 from tillhouse.jobs import (
     daily_load,
     dimensional_model,
     food_orders,
     incremental_warehouse,
+    late_dimensions,
     retail_reporting,
+    scheduled_load,
     star_schema,
 )
+from tillhouse.jobs.steps import load_untried
+from tillhouse.operators.joins import stack
 from tillhouse.plans.food import FOOD_CUSTOMER_SALES_SQL
 from tillhouse.plans.inputs import new_stage, uploads_of, warehouse_at
-from tillhouse.plans.loading import accepted_records_sql, good_records_sql
+from tillhouse.plans.loading import LOAD_CSV_SQL, accepted_records_sql, good_records_sql
 from tillhouse.plans.periods import DAILY_TREND_SQL
 from tillhouse.plans.sales import SALES_DETAIL_SQL
 from tillhouse.plans.statements import merged_sql
+from tillhouse.reports.views import publish_customer_sales, publish_sales_detail
+from tillhouse.session import scratch_folder
+from tillhouse.sources.feeds import FOOD_CUSTOMERS, FOOD_ORDERS
+from tillhouse.sources.stage import unpack_lines
 from tillhouse.sources.tables import read_table, table_path
 
 
@@ -84,3 +94,116 @@ def daily_load_history(spark: SparkSession, data_dir: str, output: str | None =
     """Catch the daily load up over all new sales; gives what each run did."""
     sales = daily_load.open_sales(warehouse_at(spark, output), table_path(data_dir, "sales_history"))
     return daily_load.catch_up(sales, read_table(spark, data_dir, "new_sales"))
+
+
+_SALE_VALUES = "(customer_id, product_id, branch_id, quantity, sale_date, total_amount)"
+SCHEDULED_LOAD_JOB_SQL = f"""
+    {_loaded_sql(scheduled_load)}, days AS (
+        SELECT left(file_name, 10) AS upload_day, count(*) FILTER (status = 'LOADED') AS files_loaded,
+               count(*) FILTER (status <> 'LOADED') AS files_refused
+        FROM ({LOAD_CSV_SQL}) WHERE folder = 'retail/new_sales' GROUP BY ALL
+    ), versions AS (
+        SELECT *, left(file_name, 10) AS since FROM sales_staging
+        QUALIFY sale_id IS NULL
+            OR row_number() OVER (PARTITION BY sale_id, since ORDER BY file_name DESC, line_no DESC) = 1
+    ), added AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no FROM (
+            SELECT *, NULL::VARCHAR AS since FROM sales_history
+            UNION ALL BY NAME
+            FROM versions ANTI JOIN sales_history USING (sale_id)
+            QUALIFY sale_id IS NULL OR since = min(since) OVER (PARTITION BY sale_id)
+        )
+    ), states AS (
+        SELECT *, lead(since) OVER life AS until, row_number() OVER life = 1 AS is_added,
+               {_SALE_VALUES} IS DISTINCT FROM lag({_SALE_VALUES}) OVER life AS is_changed
+        FROM (
+            FROM added UNION ALL BY NAME
+            SELECT versions.*, row_no FROM added JOIN versions USING (sale_id)
+            WHERE added.since IS NULL OR versions.since > added.since
+        )
+        WINDOW life AS (PARTITION BY row_no ORDER BY since NULLS FIRST)
+    )
+    SELECT upload_day, 'SUCCEEDED' AS state, files_loaded, files_refused,
+           (SELECT count(*) FROM states WHERE since = upload_day AND is_added) AS rows_inserted,
+           (SELECT count(*) FROM states WHERE since = upload_day AND is_changed AND NOT is_added) AS rows_updated,
+           coalesce((
+               SELECT sum(total_amount) FROM states JOIN dim_branch USING (branch_id)
+               WHERE (since > upload_day) IS NOT TRUE AND (until <= upload_day) IS NOT TRUE
+           ), 0)::DECIMAL(20, 2) AS total_revenue,
+           (SELECT count(*) FROM added WHERE (since >= upload_day) IS NOT TRUE) AS clone_rows
+    FROM days ORDER BY upload_day
+"""
+
+
+def scheduled_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the daily task over the staged sales files, one upload day at a time; gives what each run did."""
+    return _run(scheduled_load, spark, data_dir, output)
+
+
+_DELIVERY_DAYS = ("2026-09-15", "2026-10-15")
+_DELIVERY = " + ".join(["1", *(f"CAST(file_name >= '{day}' AS INT)" for day in _DELIVERY_DAYS)])
+_DELIVERED_MEMBERS = " ".join(
+    f"LEFT JOIN (SELECT {name}_id, min({_DELIVERY}) AS {name}_run FROM dim_{name} GROUP BY ALL) USING ({name}_id)"
+    for name in ("customer", "product", "branch", "date")
+)
+LATE_DIMENSION_JOB_SQL = f"""
+    {_loaded_sql(late_dimensions, good_records_sql)}
+    SELECT sale_id, customer_id, product_id, branch_id, date_id, quantity, total_amount, {_DELIVERY} AS received_run,
+           CASE WHEN customer_run + product_run + branch_run + date_run IS NOT NULL
+                THEN greatest(received_run, customer_run, product_run, branch_run, date_run) END AS posted_run
+    FROM fact_sales {_DELIVERED_MEMBERS}
+"""
+
+
+def late_dimension_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Grow the star schema in three deliveries; gives every sale with the runs that received and posted it."""
+    uploads, warehouse = uploads_of(spark, data_dir, late_dimensions.FEEDS), warehouse_at(spark, output)
+    stage = scratch_folder(spark, "stage").url
+    for delivery in range(1, len(_DELIVERY_DAYS) + 2):
+        unpack_lines(uploads.where(F.expr(_DELIVERY) == delivery), stage)
+        sales = late_dimensions.run(spark, stage, warehouse.url)
+    return sales
+
+
+_VIEW_FEEDS = (FOOD_ORDERS, FOOD_CUSTOMERS, *retail_reporting.FEEDS)
+_VIEW_AMOUNTS = {"customer_sales_report": "total_amount_spent", "sales_report": "total_amount"}
+_VIEW_LOAD = "if(file_name < if(folder LIKE 'food/%', '2026-07-18', '2026-09-25'), 1, 2)"
+_VIEW_TABLES = {
+    n: ", ".join(f"{f.table} AS (FROM {accepted_records_sql(f)} WHERE {_VIEW_LOAD} <= {n})" for f in _VIEW_FEEDS)
+    for n in (1, 2)
+}
+VIEWS_ACROSS_LOADS_SQL = " UNION ALL ".join(
+    f"""(
+        WITH {tables}
+        SELECT {run_no} AS run_no, '{view}' AS view_name, customer_name, count(*) AS view_rows,
+               sum({_VIEW_AMOUNTS[view]})::DECIMAL(20, 2) AS revenue
+        FROM ({sql}) GROUP BY customer_name
+    )"""
+    for run_no, tables in _VIEW_TABLES.items()
+    for view, sql in zip(_VIEW_AMOUNTS, (FOOD_CUSTOMER_SALES_SQL, SALES_DETAIL_SQL))
+)
+
+
+def views_across_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The customer sales and sales detail views, defined once and summed up by name after each of two loads."""
+    uploads, warehouse = uploads_of(spark, data_dir, _VIEW_FEEDS), warehouse_at(spark, output)
+    stage = scratch_folder(spark, "stage").url
+
+    def load(run_no: int) -> None:
+        unpack_lines(uploads.where(F.expr(_VIEW_LOAD) == run_no), stage)
+        load_untried(warehouse, stage, _VIEW_FEEDS)
+
+    def read_views(run_no: int) -> DataFrame:
+        return stack(
+            spark.table(f"live_{view}")
+            .groupBy(F.lit(run_no).alias("run_no"), F.lit(view).alias("view_name"), "customer_name")
+            .agg(F.count("*").alias("view_rows"), money_sum(amount).alias("revenue"))
+            for view, amount in _VIEW_AMOUNTS.items()
+        )
+
+    load(1)
+    publish_customer_sales(warehouse, "live_customer_sales_report")
+    publish_sales_detail(warehouse, "live_sales_report")
+    first = read_views(1)
+    load(2)
+    return first.unionByName(read_views(2))

@@ -120,9 +120,8 @@ CUSTOMER_REVENUE_VIEW_SQL = f"""
 def customer_revenue_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The customer revenue view, defined before the new sales are merged and read by name afterwards."""
     sales = stored_sales(spark, data_dir, output)
-    sales.expose("live_sales")
-    read_table(spark, data_dir, "dim_customer").createOrReplaceTempView("known_customers")
-    publish_customer_revenue(spark, "live_customer_revenue", "live_sales", "known_customers")
+    sales.warehouse.table("dim_customer").adopt(table_path(data_dir, "dim_customer"))
+    publish_customer_revenue(sales, "live_customer_revenue")
     sales.merge(read_table(spark, data_dir, "new_sales"), "sale_id", ARRIVAL_ORDER)
     return largest_first(spark.table("live_customer_revenue"), "total_revenue")
 

@@ -19,6 +19,7 @@ from tillhouse.streaming.intake import GRACE_HOURS, HourlyIntake
 from tillhouse.streaming.job import parquet_stream
 from tillhouse.streaming.orders import HourlyOrders
 from tillhouse.streaming.sales import ArrivalChecks, DailyRevenue, DailySalesLoad
+from tillhouse.streaming.tiers import TierRevenue
 
 DAILY_SALES_LOAD_SQL = MERGE_UPSERT_SQL
 
@@ -119,12 +120,33 @@ def stream_hourly_orders(spark: SparkSession, data_dir: str, output: str | None
 STREAM_HOURLY_INTAKE_SQL = f"""
     SELECT date_trunc('hour', arrived_at) AS hour_start, branch_id, count(*) AS arrivals,
            count(*) FILTER (sale_date < arrived_at::DATE) AS backdated,
-           sum(total_amount)::DECIMAL(20, 2) AS total_amount
-    FROM new_sales
-    WHERE hour_start + INTERVAL {1 + GRACE_HOURS} HOUR <= (SELECT max(arrived_at) FROM new_sales) GROUP BY ALL
+           sum(total_amount)::DECIMAL(20, 2) AS total_amount,
+           hour_start + INTERVAL {1 + GRACE_HOURS} HOUR <= (SELECT max(arrived_at) FROM new_sales) AS is_closed
+    FROM new_sales GROUP BY hour_start, branch_id
 """
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What each branch delivered in each closed hour, and how much of it was for earlier days."""
+    """What each branch delivered in each hour, and how much of it was for earlier days."""
     return HourlyIntake(warehouse_at(spark, output)).run(stream_of(spark, data_dir, "new_sales")).result()
+
+
+STREAM_TIER_REVENUE_SQL = f"""
+    WITH tiers AS (
+        FROM customer_changes WHERE effective_date IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY effective_date DESC, change_id DESC) = 1
+    ), counting AS (
+        SELECT customer_id, total_amount, {CHANGE_SIGN} AS sign FROM sales_changes
+        QUALIFY sum(sign) OVER (PARTITION BY customer_id) > 0
+    )
+    SELECT membership, count(DISTINCT customer_id) AS total_customers, sum(sign)::BIGINT AS sale_count,
+           if(sum(sign) FILTER (total_amount IS NOT NULL) > 0, sum(sign * total_amount), NULL)::DECIMAL(20, 2)
+           AS total_revenue
+    FROM counting JOIN tiers USING (customer_id) GROUP BY membership
+"""
+
+
+def stream_tier_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stored revenue per membership tier, in which all of a customer's sales follow them to their latest tier."""
+    events = TierRevenue.events(*[stream_of(spark, data_dir, table) for table in ("sales_changes", "customer_changes")])
+    return TierRevenue(warehouse_at(spark, output)).run(events).result()

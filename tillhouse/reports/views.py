@@ -1,55 +1,119 @@
-"""The revenue views that analysts query by name, and the stored totals behind the dashboards."""
+"""The views that analysts query by name, and the stored totals behind the dashboards.
 
-from pyspark.sql import DataFrame, SparkSession
+Stored totals are kept per key and meet their dimension only when they are read. So they stay true when a member is
+renamed, or arrives after its sales.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import revenue
+from tillhouse.operators.logged_table import LoggedTable
+from tillhouse.operators.star import BRANCH, CUSTOMER, PRODUCT, Dimension, Star, summarize
 from tillhouse.operators.views import MaterializedTotals, create_view
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
-# The sales are added up per key before the join, so a hot customer or branch is joined as one row.
+# Sales and orders are added up per key before the join, so a hot customer or branch is joined as one row.
 _REVENUE_VIEW = """
-    SELECT {key}, {attributes}, CAST(SUM(revenue) AS DECIMAL(20, 2)) AS total_revenue
-    FROM (SELECT {key}, SUM(total_amount) AS revenue FROM {sales} GROUP BY {key})
+    SELECT {key}, {attributes}, CAST(SUM(IF(amounts > 0, revenue, NULL)) AS DECIMAL(20, 2)) AS total_revenue
+    FROM (
+        SELECT {key}, SUM(sign * total_amount) AS revenue, SUM(sign) FILTER (WHERE total_amount IS NOT NULL) AS amounts
+        FROM {sales} GROUP BY {key} HAVING SUM(sign) > 0
+    )
     JOIN {members} USING ({key})
     GROUP BY ALL
 """
+_CUSTOMER_SALES_VIEW = """
+    SELECT customer_id, first_name || ' ' || last_name AS customer_name,
+           CAST(SUM(spent) AS DECIMAL(20, 2)) AS total_amount_spent
+    FROM (SELECT customer_id, SUM(total_amount) AS spent FROM {food_orders} GROUP BY customer_id)
+    JOIN {food_customers} USING (customer_id)
+    GROUP BY customer_id, first_name, last_name
+"""
+# These are plain inner joins, whose hot keys adaptive execution splits.
+_SALES_DETAIL_VIEW = """
+    SELECT sale_id, customer_name, product_name, category, branch_name, quantity, sale_date, total_amount
+    FROM {sales_history}
+    JOIN {dim_branch} USING (branch_id)
+    JOIN {dim_product} USING (product_id)
+    JOIN {dim_customer} USING (customer_id)
+"""
+
+
+def publish_customer_sales(warehouse: Warehouse, name: str = "customer_sales_report") -> None:
+    """Define a view of what each food customer has spent, which follows later loads."""
+    tables = _exposed(warehouse, "food_orders", "food_customers")
+    create_view(warehouse.spark, name, _CUSTOMER_SALES_VIEW.format(**tables))
+
+
+def publish_sales_detail(warehouse: Warehouse, name: str = "sales_report") -> None:
+    """Define a view of each sale with the names of its customer, product and branch, which follows later loads."""
+    tables = _exposed(warehouse, "sales_history", CUSTOMER.table, PRODUCT.table, BRANCH.table)
+    create_view(warehouse.spark, name, _SALES_DETAIL_VIEW.format(**tables))
+
 
+def publish_customer_revenue(sales: LoggedTable, name: str = "customer_revenue") -> None:
+    """Define a view of revenue per customer, which follows the sales and the dimension of their warehouse."""
+    _publish_revenue(sales, name, CUSTOMER, "customer_name, membership")
 
-def publish_customer_revenue(
-    spark: SparkSession, name: str = "customer_revenue", sales: str = "sales", customers: str = "dim_customer"
-) -> None:
-    """Define a view of revenue per customer over two tables that the session knows by name."""
-    shown = "customer_name, membership"
-    create_view(spark, name, _REVENUE_VIEW.format(key="customer_id", attributes=shown, sales=sales, members=customers))
 
+def publish_branch_revenue(sales: LoggedTable, name: str = "branch_revenue") -> None:
+    """Define a view of revenue per branch, which follows the sales and the dimension of their warehouse."""
+    _publish_revenue(sales, name, BRANCH, "branch_name, state")
 
-def publish_branch_revenue(
-    spark: SparkSession, name: str = "branch_revenue", sales: str = "sales", branches: str = "dim_branch"
-) -> None:
-    """Define a view of revenue per branch over two tables that the session knows by name."""
-    shown = "branch_name, state"
-    create_view(spark, name, _REVENUE_VIEW.format(key="branch_id", attributes=shown, sales=sales, members=branches))
 
+def _publish_revenue(sales: LoggedTable, name: str, dimension: Dimension, attributes: str) -> None:
+    tables = {"sales": sales.expose_signed_rows(), "members": sales.warehouse.table(dimension.table).expose()}
+    create_view(sales.warehouse.spark, name, _REVENUE_VIEW.format(key=dimension.key, attributes=attributes, **tables))
 
-class CustomerTotals(MaterializedTotals):
-    """What each buyer has spent, stored as ``customer_totals`` and refreshed from changes to the sales."""
 
-    BY = ("customer_id", "customer_name")
+def _exposed(warehouse: Warehouse, *tables: str) -> dict[str, str]:
+    return {table: warehouse.table(table).expose() for table in tables}
+
+
+class KeyTotals(MaterializedTotals):
+    """The sales of each key of a dimension, stored as ``<dimension>_totals`` and refreshed from their changes."""
+
+    def __init__(self, warehouse: Warehouse, dimension: Dimension):
+        table = warehouse.table(f"{dimension.name}_totals")
+        super().__init__(table, [dimension.key], ["total_amount", "quantity"], ["sale_id", "total_amount"])
+        self.dimension = dimension
+
+    def per_key(self) -> DataFrame:
+        """The totals in the form of :func:`~tillhouse.operators.star.key_totals`."""
+        totals = MaterializedTotals.read(self).drop("row_count").dropna(subset=self.dimension.key)
+        return totals.toDF(self.dimension.key, "_revenue", "_units", "_transactions", "_amounts")
+
+
+class CustomerTotals(KeyTotals):
+    """What each buyer has spent, under the names that ``customers`` gives them."""
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame):
-        super().__init__(warehouse.table("customer_totals"), self.BY, ["total_amount"], customers.select(*self.BY))
+        super().__init__(warehouse, CUSTOMER)
+        self._customers = customers
 
     def read(self) -> DataFrame:
-        return super().read().select(*self.BY, F.col("total_amount").alias("total_spending"))
-
+        by = ["customer_id", "customer_name"]
+        return summarize(self.per_key(), self._customers, CUSTOMER.key, by, total_spending=revenue())
 
-class BranchTotals(MaterializedTotals):
-    """Each branch's revenue, stored as ``branch_totals`` and refreshed from changes to the sales."""
 
-    BY = ("branch_id", "branch_name", "state")
+class BranchTotals(KeyTotals):
+    """Each branch's revenue, under the names and states that ``branches`` gives them."""
 
     def __init__(self, warehouse: Warehouse, branches: DataFrame):
-        super().__init__(warehouse.table("branch_totals"), self.BY, ["total_amount"], branches.select(*self.BY))
+        super().__init__(warehouse, BRANCH)
+        self._branches = branches
 
     def read(self) -> DataFrame:
-        return super().read().select(*self.BY, F.col("total_amount").alias("total_revenue"))
+        by = ["branch_id", "branch_name", "state"]
+        return summarize(self.per_key(), self._branches, BRANCH.key, by, total_revenue=revenue())
+
+
+def star_with_stored_totals(sales: LoggedTable, *dimensions: Dimension) -> Star:
+    """The sales as a star whose reports on ``dimensions`` read totals that have been refreshed from its changes."""
+    stored = [KeyTotals(sales.warehouse, dimension) for dimension in dimensions]
+    run_together(sales.warehouse.spark, [partial(totals.follow, sales) for totals in stored])
+    return Star(sales.read(), sales.warehouse.read, {totals.dimension: totals.per_key() for totals in stored})

@@ -87,6 +87,15 @@ SALES_CHANGES = StructType(
     [*layout(change_id=BIGINT, batch_no=BIGINT, change_action=StringType(), is_update=BooleanType()), *SALES]
 )
 
+CUSTOMER_CHANGES = layout(
+    change_id=BIGINT,
+    customer_id=BIGINT,
+    effective_date=DateType(),
+    customer_name=StringType(),
+    city=StringType(),
+    state=StringType(),
+    membership=StringType(),
+)
 FOOD_CUSTOMERS = layout(
     customer_id=BIGINT,
     first_name=VarcharType(50),

@@ -14,6 +14,7 @@ _LAYOUTS = {
     "sales_history": schemas.SALES,
     "new_sales": schemas.ARRIVALS,
     "sales_changes": schemas.SALES_CHANGES,
+    "customer_changes": schemas.CUSTOMER_CHANGES,
     "food_orders": schemas.FOOD_ORDERS,
     "food_customers": schemas.FOOD_CUSTOMERS,
     "food_items": schemas.FOOD_ITEMS,
