@@ -56,7 +56,8 @@ class Postings:
                 found = self._next(phrases[phrase, place], earliest) <= earliest + slop
                 phrase, anchor = phrase[found], anchor[found]
             if slop:
-                first, last = self._tighten(phrases[phrase], anchor, by_rarity[phrase, 0])
+                spans = self._tighten(phrases[phrase], anchor, by_rarity[phrase, 0])
+                phrase, first, last = np.unique(np.stack([phrase, *spans]), axis=1)
             else:
                 first = anchor - by_rarity[phrase, 0]
                 last = first + phrases.shape[1] - 1
