@@ -9,7 +9,8 @@ import ahocorasick
 import numpy as np
 
 # Cyrillic and Greek letters, and the Latin letters that they look like.
-HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁ" + "αβεικνορτυχ", "abekmhopctyxsijd" + "abeikvoptux"))
+HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁ", "abekmhopctyxsijd"))
+HOMOGLYPHS |= dict(zip("αβεικνορτυχ", "abeikvoptux"))
 # Digits and signs, and the letters that they are written for.
 SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 

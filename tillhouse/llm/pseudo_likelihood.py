@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ _COUNTING_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Token 0 stands for all of the ``rare_words`` other words, and token ``i`` for ``words[i - 1]``."""
+    """A trained model. Token ``i`` stands for ``words[i - 1]``, and token 0 for all ``rare_words`` others."""
 
     words: pa.Array
     counts: np.ndarray
@@ -58,7 +59,7 @@ class MaskedModel:
         scored = from_texts(spread(docs), score_texts, "n_tokens long, log_likelihood double")
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
-    def trained_on(self, texts: DataFrame, mask_share: float = MASK_SHARE, rate: float = LEARNING_RATE) -> "MaskedModel":
+    def trained_on(self, texts: DataFrame, mask_share: float = MASK_SHARE) -> "MaskedModel":
         """Let each partition train a copy of the network, and average the copies by the tokens that they saw."""
         shared, shape = self._broadcast(texts), self.shape
 
@@ -70,7 +71,7 @@ class MaskedModel:
                 # Seeded by the data, so that a task that is run again masks the same tokens.
                 random = np.random.default_rng(zlib.crc32(tokens.values))
                 masked = random.choice(len(tokens.values), math.ceil(mask_share * len(tokens.values)), replace=False)
-                network.train(tokens, masked, rate)
+                network.train(tokens, masked, LEARNING_RATE)
                 seen += len(masked)
             return np.append(network.parameters - parameters, np.float32(1)) * seen
 
@@ -78,7 +79,7 @@ class MaskedModel:
         shared.destroy()
         return replace(self, parameters=self.parameters + total[:-1] / max(total[-1], 1))
 
-    def _broadcast(self, docs: DataFrame):
+    def _broadcast(self, docs: DataFrame) -> Broadcast:
         return docs.sparkSession.sparkContext.broadcast((self.words, self.counts, self.parameters))
 
 

@@ -14,7 +14,7 @@ from tillhouse.llm.covariance import SUPPORT, RobustEstimator, chi_square_quanti
 from tillhouse.llm.frames import IDENTITY, identity, spread, without
 from tillhouse.llm.text_statistics import with_statistics
 from tillhouse.operators.joins import spread_join
-from tillhouse.session import pin
+from tillhouse.session import pin, scratch_folder
 
 # Shares are damped for short texts and put on the arcsine scale, which evens out their variance. Each is divided by
 # the difference that never matters, such as one e-mail address in a page or one repeated line in twenty.
@@ -61,10 +61,12 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    rows = pin(_described(docs, rules))
-    groups = _groups(rows.where("NOT base_failed"), rules.min_group)
-    grouped = spread_join(rows, groups, "origin", "left").withColumn("group", F.expr("if(base_failed, NULL, group)"))
-    vectors = pin(grouped.selectExpr("*", *[f"{formula} AS {name}" for name, formula in FEATURES.items()]))
+    with scratch_folder(docs.sparkSession, "statistics") as scratch:
+        rows = pin(_described(docs, rules), scratch)
+        sizes = pin(rows.where("NOT base_failed").groupBy("language", "origin").count(), scratch)
+        grouped = spread_join(rows, pin(_groups(sizes, rules.min_group), scratch), "origin", "left")
+        formulas = FEATURES | {"group": "if(base_failed, NULL, group)"}
+        vectors = pin(grouped.withColumns({name: F.expr(formula) for name, formula in formulas.items()}))
 
     estimator = RobustEstimator(FEATURES, rules.support)
     estimates = estimator.fit(vectors.where("group IS NOT NULL").select("group", *FEATURES))
@@ -84,10 +86,9 @@ def _described(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
 
-def _groups(rows: DataFrame, min_group: int) -> DataFrame:
+def _groups(sizes: DataFrame, min_group: int) -> DataFrame:
     """The ``group`` whose estimate judges each ``origin``: itself, the pool of its language, or none."""
-    sizes = pin(rows.groupBy("language", "origin").count())
     small = sizes.where(F.col("count") < min_group)
     pools = small.groupBy("language").agg(F.sum("count").alias("pooled")).where(F.col("pooled") >= min_group)
     own = sizes.where(F.col("count") >= min_group).selectExpr("origin", "origin AS group")
-    return pin(own.union(spread_join(small, pools, "language").select("origin", "language")))
+    return own.union(spread_join(small, pools, "language").select("origin", "language"))

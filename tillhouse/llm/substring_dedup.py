@@ -15,7 +15,7 @@ from tillhouse.llm.arrays import GOLDEN, Ragged, offsets_of, owners_of, run_offs
 from tillhouse.llm.chunking import chunk
 from tillhouse.llm.frames import IDENTITY, add_columns, identity, ids_and_texts, single_out, spread
 from tillhouse.operators.joins import spread_join
-from tillhouse.session import pin
+from tillhouse.session import pin, scratch_folder
 
 # Chunks of five words on average.
 REACH = 2
@@ -24,6 +24,7 @@ REACH = 2
 MIN_WORDS = 26
 
 _SPANS = "array<struct<start: long, stop: long>>"
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20)}
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, reach: int = REACH) -> DataFrame:
@@ -67,14 +68,15 @@ def chunk_digests(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 def _known_chunks(docs: DataFrame, min_words: int, reach: int) -> DataFrame:
     """The documents with enough repeats to lose a passage, with their digests that are ``known`` from earlier ones."""
-    chunks = pin(chunk_digests(docs, reach), options={"parquet.block.size": str(32 << 20)})
-    digests = chunks.groupBy("digest").agg(F.min("doc_rank").alias("owner"), F.count("*").alias("uses"))
-    is_known = F.col("owner") < F.col("doc_rank")
-    repeats = spread_join(chunks, digests.where("uses > 1"), "digest").where(is_known | F.col("again"))
-    per_document = repeats.groupBy(*IDENTITY).agg(
-        F.collect_set(F.when(is_known, F.col("digest"))).alias("known"), F.sum("words").alias("words")
-    )
-    return pin(per_document.where(F.col("words") >= min_words).drop("words"))
+    with scratch_folder(docs.sparkSession, "chunks") as scratch:
+        chunks = pin(chunk_digests(docs, reach), scratch, _SMALL_ROW_GROUPS)
+        digests = chunks.groupBy("digest").agg(F.min("doc_rank").alias("owner"), F.count("*").alias("uses"))
+        is_known = F.col("owner") < F.col("doc_rank")
+        repeats = spread_join(chunks, digests.where("uses > 1"), "digest").where(is_known | F.col("again"))
+        per_document = repeats.groupBy(*IDENTITY).agg(
+            F.collect_set(F.when(is_known, F.col("digest"))).alias("known"), F.sum("words").alias("words")
+        )
+        return pin(per_document.where(F.col("words") >= min_words).drop("words"))
 
 
 def _cut(docs: DataFrame, min_words: int, reach: int) -> DataFrame:
