@@ -7,7 +7,6 @@ renamed, or arrives after its sales.
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.logged_table import LoggedTable
