@@ -135,4 +135,5 @@ def test_a_late_run_reads_no_more_than_an_early_one(spark, many_files, monkeypat
         return rows_read(spark, lambda: ArrivalLedger(many_files).merge(rows, f"day-{day}"))
 
     costs = [run(day) for day in range(1, 6)]
-    assert costs[4] < 1.1 * costs[0]
+    # At most every second run also pays for a snapshot.
+    assert min(costs[3:]) < 1.1 * costs[0], costs

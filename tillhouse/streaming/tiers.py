@@ -59,6 +59,7 @@ class TierRevenue(StreamJob):
                 self._standings.record(replacement(before, _combined(before.unionByName(news))), label)
         counting = self._standings.batch(label).changes.where("effective_date IS NOT NULL AND sales > 0")
         self._totals.refresh(counting, label)
+        self._standings.snapshot_if_due("customer_id")
 
     def result(self) -> DataFrame:
         revenue = F.when(F.col("amounts") > 0, F.col("revenue")).cast(MONEY_TOTAL)
