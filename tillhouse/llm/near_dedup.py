@@ -12,12 +12,13 @@ No bucket is capped or gathered in one task, and pairs never become rows. The on
 is that of step 4, strays times bucket size, which exactness requires.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
@@ -26,9 +27,13 @@ from tillhouse.llm.setsketch import REGISTER
 from tillhouse.llm.similarity import Similarity
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import spread_join, stack
-from tillhouse.session import parallelism, pin
+from tillhouse.session import parallelism, pin, scratch_folder
+from tillhouse.sources.files import TemporaryFolder
 
-CELL_SHINGLES = 150_000
+Store = Callable[[DataFrame], DataFrame]
+
+# A task holds one or two cells, of about 3 MB each.
+CELL_SHINGLES = 400_000
 
 # A node's registers and buckets take about as much memory as this many shingles.
 _NODE_WEIGHT = 100
@@ -42,22 +47,21 @@ def near_duplicates(
     A null or blank text has no shingles and is linked with nothing. ``kept`` says that the two ids are equal, so a
     row without an id is kept only if its whole group has none, and the copies of a repeated row all get one verdict.
     """
-    rows, families = _families(docs, similarity, cell_shingles)
-    joined = spread_join(rows.select("doc_id", "n_shingles", "digest"), families, "digest", "left")
     component = F.coalesce("keeper.doc_id", "doc_id")
-    kept = F.col("doc_id").eqNullSafe(component)
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    verdict = [component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")]
+    with scratch_folder(docs.sparkSession, "sketches") as scratch:
+        return pin(_with_keepers(docs, similarity, cell_shingles, scratch).select("doc_id", "n_shingles", *verdict))
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), cell_shingles: int = CELL_SHINGLES
 ) -> DataFrame:
     """Keep exactly one row of each group, that with the smallest id, even if it is repeated. Blank texts all stay."""
-    rows, families = _families(docs, similarity, cell_shingles)
     stays = (F.col("doc_rank") == F.col("keeper.doc_rank")) & (F.col("text_hash") == F.col("keeper.text_hash"))
-    members = spread_join(rows.select(*IDENTITY, "digest"), families, "digest")
-    verdicts = members.groupBy(*IDENTITY, stays.alias("stays")).count()
-    surplus = pin(verdicts.where(~F.col("stays") | (F.col("count") > 1)))
+    with scratch_folder(docs.sparkSession, "sketches") as scratch:
+        members = _with_keepers(docs, similarity, cell_shingles, scratch).where("keeper IS NOT NULL")
+        verdicts = members.groupBy(*IDENTITY, stays.alias("stays")).count()
+        surplus = pin(verdicts.where("NOT stays OR count > 1"))
 
     suspects, others = single_out(docs, surplus)
     parts = [others, spread_join(suspects, surplus, IDENTITY, "left_anti")]
@@ -77,62 +81,63 @@ def sketches(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFram
     return from_texts(spread(docs), sketch_texts, "n_shingles long, digest binary, registers binary")
 
 
-def _families(docs: DataFrame, similarity: Similarity, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The sketched rows, and for the ``digest`` of each that is not alone the ``keeper`` of its group."""
+def _with_keepers(docs: DataFrame, similarity: Similarity, cell_shingles: int, scratch: TemporaryFolder) -> DataFrame:
+    """The sketched rows, each with the ``keeper`` of its group, which is null for a row that is alone."""
+    store = partial(pin, scratch=scratch, options=BLOB_OPTIONS)
     texts = ids_and_texts(docs)
-    rows = pin(sketches(texts.select("*", *identity()), similarity), options=BLOB_OPTIONS)
+    rows = store(sketches(texts.select("*", *identity()), similarity))
     sets = (
         rows.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "registers")
         .agg(F.min(F.struct(*IDENTITY, "doc_id")).alias("first"), F.count("*").alias("copies"))
     )
-    nodes = pin(sets.withColumn("node", F.monotonically_increasing_id()), options=BLOB_OPTIONS)
+    nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    components = _components(texts, nodes, similarity, cell_shingles)
-    roots = components.select("component", F.col("component").alias("node")).distinct()
-    labelled = nodes.join(components.unionByName(roots), "node", "left").where("component IS NOT NULL OR copies > 1")
-    grouped = pin(labelled.select("digest", "first", F.coalesce("component", "node").alias("component")))
+    stars = _stars(texts, nodes, similarity, cell_shingles, store)
+    components = stars.select("component", F.explode(F.array("node", "component")).alias("node")).distinct()
+    labelled = nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
+    grouped = store(labelled.select("digest", "first", F.coalesce("component", "node").alias("component")))
     keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
-    return rows, spread_join(grouped, keepers, "component").select("digest", "keeper")
+    return spread_join(rows, spread_join(grouped, keepers, "component").select("digest", "keeper"), "digest", "left")
 
 
-def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
+def _stars(texts: DataFrame, nodes: DataFrame, similarity: Similarity, cell_shingles: int, store: Store) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for all nodes but those smallest ones."""
-    members = _shared_buckets(nodes, similarity)
-    homes = pin(_in_cells(pin(_leaders(members)), ["leader"], cell_shingles))
-    contents = _full_sets(texts, nodes.join(homes, "node", "left_semi"), similarity)
+    members = store(_shared_buckets(nodes, similarity))
+    candidates = store(_with_leaders(nodes, members))
+    contents = store(_with_full_sets(candidates, texts, similarity, cell_shingles))
 
-    seats = homes.select(F.explode(F.array("node", "leader")).alias("node"), "cell").distinct()
+    seats = contents.select(F.explode(F.array("node", "leader")).alias("node"), "cell").distinct()
     seats = seats.withColumns({"other_cell": F.col("cell"), "component": F.col("node")})
     stars = smallest_connected(_links(seats, contents, similarity)).toDF("node", "component")
 
-    placed = homes.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = _unsettled(members.join(placed.drop("weight"), "node"))
+    placed = contents.drop("registers", "shingles").join(stars, "node", "left")
+    unsettled = store(_unsettled(members, placed.withColumn("component", F.coalesce("component", "node"))))
     if unsettled.isEmpty():
         return stars
-    links = _links(_seats_for_strays(unsettled, cell_shingles), contents, similarity)
-    return smallest_connected(links.union(stars)).toDF("node", "component")
+    further = smallest_connected(_links(_seats_for_strays(unsettled, cell_shingles, store), contents, similarity))
+    moved = spread_join(stars, further.toDF("component", "low"), "component", "left")
+    return moved.select("node", F.coalesce("low", "component").alias("component")).union(further)
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each ``node`` in each ``bucket`` of two or more, with the node's ``weight`` and ``centrality``."""
+    """A row for each ``node`` in each ``bucket`` of two or more, with their ``count``."""
     width = similarity.band_registers * REGISTER.itemsize
-    bands = nodes.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
-        f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket", "node"
-    )
-    shared = pin(bands.groupBy("bucket").count().where("count > 1"))
-    members = pin(spread_join(bands, shared, "bucket"))
-    # The nearer a text is to what its family has in common, the fuller are its buckets.
-    standings = members.groupBy("node").agg(F.sum("count").alias("centrality"))
-    weights = nodes.select("node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
-    return pin(members.drop("count").join(standings.join(weights, "node"), "node"))
+    keys = [f"xxhash64({band}, substring(registers, {band * width + 1}, {width}))" for band in range(similarity.bands)]
+    bands = nodes.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "node")
+    return spread_join(bands, bands.groupBy("bucket").count().where("count > 1"), "bucket")
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """Each node with its ``leader``, the most central node of its buckets."""
-    best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
-    followers = spread_join(members, best, "bucket").groupBy("node", "weight")
-    return followers.agg(F.max("best")["node"].alias("leader"))
+def _with_leaders(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with ``weight``, ``centrality`` and ``leader``, their most central neighbour."""
+    # The nearer a text is to what its family has in common, the fuller are its buckets.
+    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+    ranked = members.select("bucket", "node", centrality)
+    best = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
+    followers = spread_join(members, best, "bucket").groupBy("node")
+    followers = followers.agg(F.sum("count").alias("centrality"), F.max("best")["node"].alias("leader"))
+    weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
+    return nodes.select("node", "registers", "first.doc_rank", "first.text_hash", weight).join(followers, "node")
 
 
 def _in_cells(nodes: DataFrame, family: Sequence[str], cell_shingles: int) -> DataFrame:
@@ -143,35 +148,34 @@ def _in_cells(nodes: DataFrame, family: Sequence[str], cell_shingles: int) -> Da
     return sized.withColumn("cell", F.pmod(F.hash(*family) + piece, nodes.agg(filled).scalar())).drop("pieces")
 
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``registers`` and ``shingles`` of some nodes. Their texts are read again, which beats storing all sets."""
-    wanted = pin(nodes.select("node", "registers", "first.doc_rank", "first.text_hash"), options=BLOB_OPTIONS)
-    suspects, _ = single_out(texts, wanted)
-    found = suspects.select(*IDENTITY, "row.text").dropDuplicates(IDENTITY).join(wanted, IDENTITY)
-    sets = from_texts(found.drop(*IDENTITY), lambda some: [similarity.shingle_sets(some).as_bytes()], "shingles binary")
-    return pin(sets, options=BLOB_OPTIONS)
+def _with_full_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
+    """Add ``cell`` and ``shingles``. The texts are read again for that, which beats storing the sets of all."""
+    suspects, _ = single_out(texts, candidates)
+    found = suspects.select(*IDENTITY, "row.text").dropDuplicates(IDENTITY)
+    placed = _in_cells(candidates, ["leader"], cell_shingles).join(found, IDENTITY).drop(*IDENTITY)
+    return from_texts(placed, lambda some: [similarity.shingle_sets(some).as_bytes()], "shingles binary")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """The members of the buckets that may hide a link. A ``stray`` is outside the bucket's main component."""
-    members = pin(members)
-    buckets = members.groupBy("bucket").agg(
+    placed = members.join(nodes, "node")
+    buckets = placed.groupBy("bucket").agg(
         F.max(F.struct("centrality", "component"))["component"].alias("main"),
         ((F.min("component") < F.max("component")) & (F.min("cell") < F.max("cell"))).alias("open"),
     )
-    found = spread_join(members, buckets.where("open"), "bucket")
-    return pin(found.selectExpr("bucket", "node", "weight", "leader", "component", "component != main AS stray"))
+    found = spread_join(placed, buckets.where("open"), "bucket", keys_like=members)
+    return found.selectExpr("bucket", "node", "weight", "leader", "component", "component != main AS stray")
 
 
-def _seats_for_strays(members: DataFrame, cell_shingles: int) -> DataFrame:
+def _seats_for_strays(members: DataFrame, cell_shingles: int, store: Store) -> DataFrame:
     """Seat each stray opposite all cells of its bucket, and the other members opposite those that hold a stray."""
     # Strays get cells of their own, so that the many settled members of a large family travel to only a few tiles.
     nodes = members.groupBy("node", "weight", "leader").agg(F.max("stray").alias("stray"))
-    cells = _in_cells(pin(nodes), ["leader", "stray"], cell_shingles).select("node", "cell")
-    placed = pin(members.join(cells, "node"))
+    cells = _in_cells(store(nodes), ["leader", "stray"], cell_shingles).select("node", "cell")
+    placed = members.join(cells, "node")
     meets = F.explode(F.when(F.col("stray"), F.lit([True, False])).otherwise(F.lit([True])))
     opposite = placed.select("bucket", F.col("cell").alias("other_cell"), meets.alias("stray")).distinct()
-    seats = spread_join(placed, opposite, ["bucket", "stray"])
+    seats = spread_join(placed, opposite, ["bucket", "stray"], keys_like=members)
     return seats.select("node", "component", "cell", "other_cell").distinct()
 
 
@@ -185,5 +189,6 @@ def _links(seats: DataFrame, contents: DataFrame, similarity: Similarity) -> Dat
         return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["high", "low"])
 
     tile = {"low_cell": F.least("cell", "other_cell"), "high_cell": F.greatest("cell", "other_cell")}
-    seated = seats.join(contents, "node").withColumns(tile).repartition(parallelism(seats.sparkSession), *tile)
-    return seated.groupBy(*tile).applyInArrow(link_tile, "high long, low long")
+    seated = seats.withColumns(tile).join(contents.select("node", "registers", "shingles"), "node")
+    tiles = seated.repartition(parallelism(seats.sparkSession), *tile).groupBy(*tile)
+    return tiles.applyInArrow(link_tile, "high long, low long")
