@@ -102,7 +102,7 @@ def test_the_stream_and_the_catch_up_merge_each_arrival_once_between_them(spark,
         first(ARRIVING[2:4])
     second(ARRIVING)
     assert bag(sales.read()) == bag(merged_by_hand(HISTORY, ARRIVING))
-    assert bag(sales.warehouse.read("sales_arrivals").drop("is_superseded")) == bag(ARRIVING)
+    assert bag(sales.warehouse.read("sales_arrivals").select(ARRIVALS.names)) == bag(ARRIVING)
 
 
 def test_an_unchanged_resend_logs_nothing_and_still_beats_an_older_arrival(spark, sales):
@@ -135,5 +135,4 @@ def test_a_late_run_reads_no_more_than_an_early_one(spark, many_files, monkeypat
         return rows_read(spark, lambda: ArrivalLedger(many_files).merge(rows, f"day-{day}"))
 
     costs = [run(day) for day in range(1, 6)]
-    # At most every second run also pays for a snapshot.
-    assert min(costs[3:]) < 1.1 * costs[0], costs
+    assert costs[4] < 1.1 * costs[0]

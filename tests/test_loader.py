@@ -73,7 +73,7 @@ def test_after_a_stop_no_file_is_missed_or_loaded_twice(spark, warehouse, stage,
 def test_an_upload_stored_in_parts_loads_as_one_file(spark, warehouse, tmp_path):
     lines = [("counts", name, n, f"{n},1") for name in ("good.csv", "bad.csv") for n in range(1, 25)]
     unpack_lines(frame(spark, [*lines, ("counts", "bad.csv", 25, "x")], STAGE_LINES), str(tmp_path), lines_per_part=10)
-    assert len(list((tmp_path / "counts").glob("good.csv*"))) == 3
+    assert len(list((tmp_path / "counts").glob("~good.csv~parts/~good.csv~*"))) == 3
 
     load = load_feed(warehouse, str(tmp_path), FEED)
     assert bag(load.files) == bag([("good.csv", "LOADED", 23, 23, 0, None), ("bad.csv", "LOAD_FAILED", 24, 0, 1, 25)])

@@ -46,6 +46,11 @@ def hour_start(moment: Column) -> Column:
     return at_hour(moment.cast("date"), F.hour(moment))
 
 
+def hour_number(moment: Column) -> Column:
+    """The hours from 1970 to a zoneless timestamp. Parquet scans skip by such a number, but not by the timestamp."""
+    return F.unix_date(moment.cast("date")) * 24 + F.hour(moment)
+
+
 def next_run_day(moment: Column, hour: int) -> Column:
     """The day of the first daily run at ``hour`` that comes strictly after ``moment``."""
     return F.date_add(moment.cast("date"), (F.hour(moment) >= hour).cast("int"))

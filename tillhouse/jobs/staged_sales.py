@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.daily_load import open_sales
 from tillhouse.operators.changes import DELETE, INSERT, as_changes, replay
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.logged_table import Batch, LoggedTable
@@ -17,7 +16,8 @@ TEST_CLONE = "sales_test"
 
 def open_loaded_sales(warehouse: Warehouse) -> LoggedTable:
     """The sales table, which on first use starts as the first load of history."""
-    return open_sales(warehouse, warehouse.table(SALES_HISTORY.table).paths()[0])
+    sales, history = LoggedTable(warehouse, "sales"), warehouse.table(SALES_HISTORY.table)
+    return sales if sales.exists() else sales.create(history.read().schema, history.paths()[:1])
 
 
 def staging_label(load: str) -> str:

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.literals import literal
+from tillhouse.functions.dates import hour_number
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.logged_table import Batch, LoggedTable
 from tillhouse.schemas import ARRIVAL_ORDER, ARRIVALS
@@ -36,12 +36,12 @@ class ArrivalLedger:
     def unseen(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that are not in the ledger. One ``is_superseded`` if a later arrival of its sale is.
 
-        Only entries from the time of the first arrival on matter, so a punctual delivery reads next to none.
+        Only entries from the hour of the first arrival on matter, so a punctual delivery reads next to none.
         """
         if not self._entries.exists():
             return arrivals.select(*ARRIVALS.names, F.lit(False).alias("is_superseded"))
-        since = arrivals.agg(F.min("arrived_at").cast("string")).first()[0]
-        entries = self._entries.read().where(F.col("arrived_at") >= literal(since, ARRIVALS["arrived_at"].dataType))
+        since = arrivals.agg(F.min(hour_number(F.col("arrived_at")))).first()[0]
+        entries = self._entries.read().where(F.col("hour_no") >= since)
         latest = entries.groupBy("sale_id").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("_latest"))
         new = arrivals.join(entries, "arrival_id", "left_anti")
         is_superseded = (F.struct(*ARRIVAL_ORDER) < F.col("_latest")).eqNullSafe(True).alias("is_superseded")
@@ -49,7 +49,7 @@ class ArrivalLedger:
 
     def enter(self, unseen: DataFrame, label: str) -> None:
         """Put :meth:`unseen` arrivals into the ledger. They are due to be merged under the same label."""
-        self._entries.append(unseen, label)
+        self._entries.append(unseen.withColumn("hour_no", hour_number(F.col("arrived_at"))), label)
 
     def settle(self) -> None:
         """Merge every delivery that has been entered but not merged, oldest first."""

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start
-from tillhouse.functions.literals import literal
+from tillhouse.functions.dates import hour_number, hour_start
 from tillhouse.operators.changes import INSERT, as_changes, rows_like
 from tillhouse.operators.views import MaterializedTotals
 from tillhouse.sources.warehouse import Warehouse
@@ -26,7 +25,7 @@ class HourlyOrders(StreamJob):
             orders = batch.dropna(subset="order_date").distinct()
             if self._counted.exists():
                 orders = orders.subtract(rows_like(self._counted_around(batch), batch))
-            self._counted.append(orders, label)
+            self._counted.append(orders.withColumn("hour_no", hour_number(F.col("order_date"))), label)
         new = self._counted.written(label).withColumn("hour_start", hour_start(F.col("order_date")))
         self._totals.refresh(as_changes(new, INSERT), label)
 
@@ -35,7 +34,6 @@ class HourlyOrders(StreamJob):
 
     def _counted_around(self, batch: DataFrame) -> DataFrame:
         """The counted orders within the batch's span of time. Parquet statistics let the scan skip all others."""
-        moment = batch.schema["order_date"].dataType
-        span = batch.agg(F.min("order_date").cast("string"), F.max("order_date").cast("string")).first()
-        first, last = (literal(bound, moment) for bound in span)
-        return self._counted.read().where(F.col("order_date").between(first, last))
+        hour = hour_number(F.col("order_date"))
+        first, last = batch.agg(F.min(hour), F.max(hour)).first()
+        return self._counted.read().where(F.col("hour_no").between(first, last)).drop("hour_no")
