@@ -10,10 +10,11 @@ from tillhouse.llm.arrays import offsets_of, ranges, run_offsets
 # A rule takes three numbers to store, so it pays from its fourth use on.
 MIN_USES = 4
 # One pass replaces all pairs that are at least this frequent, relative to the most frequent.
-PASS_SHARE = 1 / 12
-# Passes end once the pairs that are worth a rule make up less than this share of the sequence.
+PASS_SHARE = 1 / 32
+# Passes end with one that was open to every pair worth a rule, yet replaced less than this share of the sequence.
 MIN_GAIN = 0.03
 
+_HASH_BITS, _MULTIPLIER = 18, np.uint32(0x9E3779B1)
 _MAGIC = b"RPG1"
 _HEADER = "<BQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -39,7 +40,10 @@ class Grammar(NamedTuple):
         alphabet = np.flatnonzero(occurs)
         sequence = (np.cumsum(occurs) - 1).astype(np.uint32)[tokens]
         left, right, lengths = sequence[:0], sequence[:0], np.ones(len(alphabet), np.int64)
-        while len(places := _places_to_replace(sequence, len(lengths))):
+        goes_on = True
+        while goes_on:
+            places, least_uses = _places_to_replace(sequence, len(lengths))
+            goes_on = len(places) > (MIN_GAIN * len(sequence) if least_uses == MIN_USES else 0)
             pairs = sequence[places].astype(np.int64) << 32 | sequence[places + 1]
             runs = run_offsets(pairs)
             first, second = sequence[places[runs[:-1]]], sequence[places[runs[:-1]] + 1]
@@ -93,26 +97,28 @@ class Grammar(NamedTuple):
         return cls(*fields)
 
 
-def _places_to_replace(sequence: np.ndarray, symbols: int) -> np.ndarray:
-    """Where the pairs of the next pass start, pair by pair. Of two that overlap, the more frequent is taken."""
+def _places_to_replace(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, int]:
+    """Where the pairs of the next pass start, pair by pair, and how frequent they had to be.
+
+    Of two pairs that overlap, the more frequent is taken.
+    """
     place_bits, symbol_bits = len(sequence).bit_length(), symbols.bit_length()
     if len(sequence) < 2 * MIN_USES or place_bits + 2 * symbol_bits > 63:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), MIN_USES
+    # A pair is no more frequent than its hash, which rules most pairs out before they are sorted.
+    hashes = ((sequence[:-1] * _MULTIPLIER + sequence[1:]) * _MULTIPLIER >> (32 - _HASH_BITS)).astype(np.intp)
+    hash_counts = np.bincount(hashes)
+    least_uses = max(MIN_USES, int(hash_counts.max() * PASS_SHARE))
+    may_be_frequent = (hash_counts >= least_uses).take(hashes)
+    may_be_frequent[_overlapping_twins(sequence)] = False
+    places = np.flatnonzero(may_be_frequent)
+
     # Sorting pair and place as one number both counts the pairs and lists their places.
-    keys = sequence[:-1].astype(np.int64)
-    keys <<= symbol_bits
-    keys |= sequence[1:]
-    keys <<= place_bits
-    keys |= np.arange(len(keys))
-    if len(overlapping := _overlapping_twins(sequence)):
-        keys[overlapping] = ~overlapping << place_bits
+    keys = (sequence.take(places).astype(np.int64) << symbol_bits | sequence[1:].take(places)) << place_bits | places
     keys.sort()
     runs = run_offsets(keys >> place_bits)
     counts = np.diff(runs)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    if counts[frequent].sum() < MIN_GAIN * len(sequence):
-        return np.empty(0, np.int64)
-    frequent = frequent[counts[frequent] >= counts.max() * PASS_SHARE]
+    frequent = np.flatnonzero(counts >= least_uses)
     frequent = frequent[np.argsort(counts[frequent], kind="stable")]
     places = keys[ranges(runs[frequent], counts[frequent])] & ((1 << place_bits) - 1)
     ranks = np.repeat(np.arange(1, len(frequent) + 1, dtype=np.int32), counts[frequent])
@@ -121,7 +127,7 @@ def _places_to_replace(sequence: np.ndarray, symbols: int) -> np.ndarray:
     rank_at[places] = ranks
     free = (ranks > rank_at[places - 1]) & (ranks > rank_at[places + 1])
     places, ranks = places[free], ranks[free]
-    return places[np.bincount(ranks)[ranks] >= MIN_USES]
+    return places[np.bincount(ranks)[ranks] >= MIN_USES], least_uses
 
 
 def _overlapping_twins(sequence: np.ndarray) -> np.ndarray:

@@ -16,21 +16,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import Ragged, offsets_of, slices, stretches, strings
+from tillhouse.llm.arrays import Ragged, offsets_of, slices, stretches
 from tillhouse.llm.frames import BLOB_OPTIONS, ids_and_texts
 from tillhouse.llm.grammar import Grammar
-from tillhouse.llm.tokens import TOKEN, ids_column, ids_type, read_vocabulary
+from tillhouse.llm.tokens import ids_column, ids_type, read_vocabulary
+from tillhouse.llm.word_encoder import WordEncoder
 from tillhouse.operators.windows import running_total
 from tillhouse.sources.files import escape_glob
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARD_TOKENS = 1 << 18
-# Each distinct word of this much text is encoded once.
-WORD_LIST_BYTES = 16 << 20
 
-_WORDS_PER_CALL = 512
+_ENCODING_BYTES = 20 << 20
 _SHARD = (
     "first_doc_id long, last_doc_id long, start_in_part long, n_tokens long, "
     "doc_ids array<long>, doc_tokens array<long>, grammar binary"
@@ -52,10 +50,13 @@ class TokenStore:
         of their texts, and those without an id last. A document longer than ``shard_tokens`` is a shard of its own.
         Other columns are ignored, and an existing store is never overwritten.
         """
-        definition = self._spark.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+        shared = self._spark.sparkContext.broadcast({"definition": read_vocabulary(tokenizer_file)})
 
         def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _shards(batches, Tokenizer.from_str(definition.value), end_id, shard_tokens)
+            # A worker process keeps a broadcast from task to task, and with it the encoder and its words.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = WordEncoder(shared.value["definition"])
+            return _shards(batches, shared.value["encoder"], end_id, shard_tokens)
 
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
         texts = ids_and_texts(docs)
@@ -63,6 +64,7 @@ class TokenStore:
         ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
         shards = ranged.sortWithinPartitions(*order).mapInArrow(write_part, _SHARD)
         shards.withColumn("part", F.spark_partition_id()).write.options(**BLOB_OPTIONS).parquet(f"{self._path}/shards")
+        shared.destroy()
 
         sizes = self._table("shards", f"{_SHARD}, part int").groupBy("part").agg(F.sum("n_tokens").alias("size"))
         starts = running_total(sizes, "size", "end").select("part", (F.col("end") - F.col("size")).alias("part_start"))
@@ -119,14 +121,11 @@ def _grammar_of(shard: pa.RecordBatch) -> Grammar:
 
 
 def _shards(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, shard_tokens: int
+    batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = _encode_words if _ignores_spacing(tokenizer) else _encode_texts
     start = 0
-    for batch in slices(batches, "text", WORD_LIST_BYTES):
-        pieces, piece_ids = encode(tokenizer, batch["text"])
+    for batch in slices(batches, "text", _ENCODING_BYTES):
+        pieces, piece_ids = encoder.encode(batch["text"])
         sizes = Ragged(piece_ids.lengths.astype(np.int32)[pieces.values], pieces.offsets).sums()
         for rows in stretches(sizes + 1, shard_tokens):
             ids = piece_ids.take(pieces.values[pieces.offsets[rows.start] : pieces.offsets[rows.stop]]).values
@@ -144,33 +143,3 @@ def _shards(
                 }
             )
             start += len(ids)
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words for this tokenizer, so that a word has the same ids anywhere."""
-    words = ["One", "word's", "ids,", "2", "x", "!", "?", "end"]
-    text = "".join(word + gap for word, gap in zip(words, [" ", "\n", "\t", "\r", "\v", "\f", "  \n", " "]))
-    apart = [number for word in words for number in tokenizer.encode(word, add_special_tokens=False).ids]
-    has_spaced_token = any(len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values())
-    return tokenizer.encode(text, add_special_tokens=False).ids == apart and not has_spaced_token
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text as the numbers of its words, and the ids of each distinct word."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    ids, lengths = [], []
-    for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = strings(words.dictionary[first : first + _WORDS_PER_CALL])
-        encoded = tokenizer.encode(" ".join(some), add_special_tokens=False)
-        word_starts = offsets_of([len(word) + 1 for word in some])
-        ids.append(np.array(encoded.ids, TOKEN))
-        lengths.append(np.diff(np.searchsorted([start for start, _ in encoded.offsets], word_starts)))
-    pieces = Ragged(words.indices.to_numpy(), offsets_of(pc.list_value_length(split).to_numpy()))
-    return pieces, Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Like :func:`_encode_words`, with each text as a single piece."""
-    ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN) for text in strings(texts)]
-    return Ragged(np.arange(len(ids)), np.arange(len(ids) + 1)), Ragged.stack(ids)
