@@ -3,7 +3,7 @@
 import base64
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, strings
-from tillhouse.llm.frames import add_columns, spread, whole_text
+from tillhouse.llm.frames import add_columns, from_texts, spread, whole_text
 from tillhouse.llm.tokens import TOKEN, ids_column, ids_type, read_vocabulary
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -74,12 +74,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataF
     A null or empty text has no tokens. The name of a special token is ordinary text. A long text is encoded piece
     by piece, to the same ids. Rows are independent, so null and repeated ids pass through.
     """
-
-    def encode_texts(texts: pa.Array) -> list:
-        ids = Ragged.stack([codec.encode(text) for text in strings(texts)])
-        return [ids.lengths, ids_column(ids, packed)]
-
-    return add_columns(spread(docs), whole_text(), encode_texts, f"n_tokens long, token_ids {ids_type(packed)}")
+    return add_columns(spread(docs), whole_text(), partial(_encoded, codec, packed), _encoded_columns(packed))
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -88,8 +83,27 @@ def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     They are not made a string, because a stretch of tokens may start or end inside a character. Null ids give no
     bytes, and an id outside the vocabulary is an error.
     """
+    return add_columns(rows, F.col("token_ids"), lambda ids: [_decoded(codec, ids)], "decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
+    """Replace ``text`` by the columns of :func:`encode` and :func:`decode`, with one Python worker for both steps."""
+
+    def there_and_back(texts: pa.Array) -> list:
+        n_tokens, ids = _encoded(codec, packed, texts)
+        return [n_tokens, ids, _decoded(codec, ids)]
+
+    return from_texts(spread(docs), there_and_back, f"{_encoded_columns(packed)}, decoded binary")
+
+
+def _encoded_columns(packed: bool) -> str:
+    return f"n_tokens long, token_ids {ids_type(packed)}"
+
+
+def _encoded(codec: BytePairCodec, packed: bool, texts: pa.Array) -> list:
+    ids = Ragged.stack([codec.encode(text) for text in strings(texts)])
+    return [ids.lengths, ids_column(ids, packed)]
 
-    def decode_ids(ids: pa.Array) -> list:
-        return [[codec.decode(row) for row in Ragged.of(ids, TOKEN).rows()]]
 
-    return add_columns(rows, F.col("token_ids"), decode_ids, "decoded binary")
+def _decoded(codec: BytePairCodec, ids: pa.Array) -> list[bytes]:
+    return [codec.decode(row) for row in Ragged.of(ids, TOKEN).rows()]

@@ -28,9 +28,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
-    codec = bpe.BytePairCodec(spark)
-    encoded = bpe.encode(_texts(spark, data_dir), codec, packed=True).drop("text")
-    return bpe.decode(encoded, codec).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), bpe.BytePairCodec(spark), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
