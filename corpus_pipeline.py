@@ -45,10 +45,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``n_tokens`` and ``token_ids``. ``round_trip`` says that they decode to it again."""
-    codec = bpe.BytePairCodec(spark)
-    decoded = bpe.decode(bpe.encode(docs, codec), codec)
-    return decoded.withColumn("round_trip", F.col("decoded") == whole_text().cast("binary")).drop("text", "decoded")
+    """Replace each text by its ``text_md5``, ``n_tokens`` and ``token_ids``, and say whether those ``round_trip``."""
+    coded = bpe.encode_and_decode(docs.withColumn("text_md5", F.md5(whole_text())), bpe.BytePairCodec(spark))
+    return coded.withColumn("round_trip", F.md5("decoded") == F.col("text_md5")).drop("decoded")
 
 
 STAGES = [
