@@ -1,5 +1,8 @@
 """Counts that describe the form of a text, in built-in Spark expressions. None needs a shuffle."""
 
+import string
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ REPEAT_WINDOW = 8
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_marks", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_SYMBOLS, _MARKS = "#*$%&|<>", "!?"
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -24,44 +28,55 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         The words inside windows of eight that occur twice or more, the first occurrence included.
     """
     text = whole_text()
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.regexp_replace(text, f"[^{_SYMBOLS}{_MARKS}{string.ascii_uppercase}]+", "").alias("signs"),
+    )
+    # As a generator the figures are computed once, however many later expressions use them.
+    return docs.drop(*STATISTICS).select("*", F.inline(F.transform(F.array(parts), _counts)))
+
+
+def _counts(parts: Column) -> Column:
+    words, lines, signs = parts["words"], parts["lines"], parts["signs"]
 
     def count_of(characters: str) -> Column:
-        """Of single-byte characters."""
-        return F.octet_length(text) - F.octet_length(F.regexp_replace(text, characters, ""))
-
-    def counts(words: Column, lines: Column) -> Column:
-        figures = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": count_of("[#*$%&|<>]+"),
-            "n_marks": count_of("[!?]+"),
-            "n_capitals": count_of("[A-Z]+"),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeat_words(words),
-        }
-        return F.struct(*[figures[name].cast("long").alias(name) for name in STATISTICS])
-
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    figures = let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
-    # As a generator the figures are computed once, however many later expressions use them.
-    return docs.drop(*STATISTICS).select("*", F.inline(F.array(figures)))
+        return F.length(F.regexp_replace(signs, f"[^{characters}]+", ""))
+
+    figures = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": count_of(_SYMBOLS),
+        "n_marks": count_of(_MARKS),
+        "n_capitals": count_of(string.ascii_uppercase),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": F.when(_may_repeat_a_window(words), _repeat_words(words)).otherwise(0),
+    }
+    return F.struct(*[figures[name].cast("long").alias(name) for name in STATISTICS])
+
+
+def _may_repeat_a_window(words: Column) -> Column:
+    """A cheap test that clears most texts: whether two windows have the same hash. Each step doubles their width."""
+
+    def joined(hashes: Column, width: int) -> Column:
+        def with_next(parts: Column) -> Column:
+            return F.zip_with(parts, F.slice(parts, width + 1, F.size(parts)), lambda a, b: F.xxhash64(a, b))
+
+        return let(hashes, with_next)
+
+    windows = reduce(joined, [2**step for step in range(REPEAT_WINDOW.bit_length() - 1)], words)
+    return (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(windows)) < F.size(words))
 
 
 def _repeat_words(words: Column) -> Column:
     def window_at(start: Column) -> Column:
         # Not by ``slice``, which inside a lambda copies the whole array each time.
-        return F.concat_ws(" ", F.array(*[F.get(words, start + step) for step in range(REPEAT_WINDOW)]))
-
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        repeated_starts = let(F.sort_array(numbered), _starts_of_equal_neighbours)
-        has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, let(repeated_starts, _words_in_windows)).otherwise(0)
+        window = F.array_join(F.array(*[F.get(words, start + step) for step in range(REPEAT_WINDOW)]), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    all_windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
+    return let(let(F.sort_array(windows), _starts_of_equal_neighbours), _words_in_windows)
 
 
 def _starts_of_equal_neighbours(ordered: Column) -> Column:
