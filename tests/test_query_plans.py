@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.support import rows_read
+from tillhouse.operators.star import DIMENSIONS
 from tillhouse.plans import branches, customers, food, products, quality, sales, statements
+from tillhouse.plans.inputs import star_of
 
 
 def plan_of(rows, capsys) -> str:
@@ -59,3 +62,13 @@ def test_large_tables_are_never_broadcast_crossed_or_put_in_one_task(spark, awkw
 
 def test_a_running_total_takes_one_shuffle(spark, sample_dir, as_if_large, capsys):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(sales.running_total(spark, sample_dir), capsys))) == 1
+
+
+@pytest.mark.parametrize(("query", "scans"), [(quality.check_constraints, 3), (quality.revenue_reconciliation, 1)])
+def test_all_foreign_keys_share_one_scan_of_the_sales(spark, sample_dir, capsys, query, scans):
+    assert plan_of(query(spark, sample_dir), capsys).count("fact_sales.parquet") == scans
+
+
+def test_one_pass_over_the_sales_finds_the_hot_keys_of_all_dimensions(spark, sample_dir, as_if_large):
+    star = star_of(spark, sample_dir, "fact_sales")
+    assert rows_read(spark, lambda: star.enrich(dict.fromkeys(DIMENSIONS, []))) == star.sales.count()

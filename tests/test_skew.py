@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, TimestampNTZType
 
 from tests.support import bag, frame, money, session_settings
 from tillhouse.operators.copies import repeat_rows
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import spread_join, spread_joins
 from tillhouse.operators.merge import merge
 from tillhouse.operators.ordering import sort_rows, top_k, top_per_group
 from tillhouse.operators.star import BRANCH, PRODUCT, Star
@@ -56,6 +56,15 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, as_if_large, hot_rows):
     assert largest_task_share(spread_join(hot_rows, lookup, "key", "left")) < 0.3
 
 
+@pytest.mark.parametrize("keys", [("key", "other"), ("other", "key")])
+def test_joins_that_share_a_sample_each_spread_their_own_hot_keys(spark, as_if_large, hot_rows, keys):
+    rows = hot_rows.selectExpr("*", "if(id % 2 = 0, 11, id) AS other")
+    lookups = {key: spark.range(3000).selectExpr(f"id AS {key}", f"-id AS of_{key}") for key in keys}
+    joined = spread_joins(rows, lookups, "left")
+    assert bag(joined) == bag(rows.join(lookups[keys[0]], keys[0], "left").join(lookups[keys[1]], keys[1], "left"))
+    assert largest_task_share(joined) < 0.3
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(hot_rows):
     with pytest.raises(ValueError, match="join type"):
         spread_join(hot_rows, hot_rows, "key", "full")

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +34,7 @@ def hot_values(rows: DataFrame, value: Column) -> dict:
     There are at most two for each task of the cluster. A table small enough to broadcast has none, since a single
     task can take all of it.
     """
-    if fits_broadcast(rows):
-        return {}
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(value.alias("value")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    is_hot = (F.col("count") >= HOT_VALUE_ROWS * SAMPLE_FRACTION) & (share >= 0.5 / parallelism(rows.sparkSession))
-    return dict(sorted(counts.where(is_hot).select("value", share).collect(), key=lambda row: -row[1]))
+    return _hot_values_of_each(rows, [value])[0]
 
 
 def spread_join(
@@ -57,17 +52,48 @@ def spread_join(
 
     If ``rows`` is costly to compute, ``keys_like`` names a cheaper frame with the same keys to sample.
     """
+    keys = [on] if isinstance(on, str) else list(on)
+    sampled = rows if keys_like is None else keys_like
+    hot = {} if fits_broadcast(lookup) else hot_values(sampled, _key_hash(rows, keys))
+    return _salted_join(rows, lookup, keys, how, hot)
+
+
+def spread_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """:func:`spread_join` with each lookup, on the key that names it. One pass over ``rows`` samples all the keys."""
+    large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot = dict(zip(large, _hot_values_of_each(rows, [_key_hash(rows, [key]) for key in large])))
+    for key, lookup in lookups.items():
+        rows = _salted_join(rows, lookup, [key], how, hot.get(key, {}))
+    return rows
+
+
+def _hot_values_of_each(rows: DataFrame, values: Sequence[Column]) -> list[dict]:
+    """The :func:`hot_values` of several columns of one type, from a single sample."""
+    hot = [{} for _ in values]
+    if not values or fits_broadcast(rows):
+        return hot
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.posexplode(F.array(*values)).alias("place", "value"))
+    counts = sample.groupBy("place", "value").count()
+    share = F.col("count") * len(values) / counts.agg(F.sum("count")).scalar()
+    is_hot = (F.col("count") >= HOT_VALUE_ROWS * SAMPLE_FRACTION) & (share >= 0.5 / parallelism(rows.sparkSession))
+    found = counts.where(is_hot).select("place", "value", share.alias("share")).collect()
+    for row in sorted(found, key=lambda row: -row.share):
+        hot[row.place][row.value] = row.share
+    return hot
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: Mapping[int, float]) -> DataFrame:
+    """The join, given the share of the rows that each hot :func:`_key_hash` has."""
     if how not in _JOIN_TYPES:
         raise ValueError(f"The join type must be one of {_JOIN_TYPES}")
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return rows.join(lookup, keys, how)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = hot_values(rows if keys_like is None else keys_like, key_hash)
     if not hot:
         return rows.join(lookup, keys, how)
 
-    all_salts = SALTS_PER_TASK * parallelism(rows.sparkSession)
+    key_hash, all_salts = _key_hash(rows, keys), SALTS_PER_TASK * parallelism(rows.sparkSession)
     salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(share * all_salts) for share in hot.values()]))
     salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
     # The input partition also parts identical rows, and unlike a random number it is the same when a task reruns.

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
-from tillhouse.operators.joins import spread_join, stack
+from tillhouse.operators.joins import spread_join, spread_joins, stack
 from tillhouse.operators.star import BRANCH, CUSTOMER, DIMENSIONS, PRODUCT, Dimension, Star
 from tillhouse.schemas import FACT_GRAIN
 
@@ -38,21 +38,21 @@ def flag_arrivals(star: Star) -> DataFrame:
 
 def flag_unknown(star: Star, dimensions: Sequence[Dimension]) -> DataFrame:
     """Every sale, once, with ``unknown_<dimension>`` for whether its key is null or not in that dimension."""
-    flagged = star.sales
-    for dimension in dimensions:
-        flag = f"unknown_{dimension.name}"
-        known = _known_keys(star, dimension).withColumn(flag, F.lit(False))
-        flagged = spread_join(flagged, known, dimension.key, "left", keys_like=star.sales).fillna({flag: True})
-    return flagged
+    flags = {dimension: f"unknown_{dimension.name}" for dimension in dimensions}
+    known = {each.key: _known_keys(star, each).withColumn(flag, F.lit(False)) for each, flag in flags.items()}
+    return spread_joins(star.sales, known, "left").fillna(True, list(flags.values()))
 
 
 def check_constraints(star: Star) -> DataFrame:
     """Rows checked, rows with a null key and violations, for each primary key, each foreign key and the grain."""
-    checks = {f"pk_{d.name}": _check_unique(star.members(d), [d.key]) for d in DIMENSIONS}
-    checks["pk_sale"] = _check_unique(star.sales, ["sale_id"])
-    checks |= {f"fk_{d.name}": _check_foreign_key(star, d) for d in DIMENSIONS}
-    checks["grain"] = _check_unique(star.sales, FACT_GRAIN)
-    return stack(counts.select(F.lit(name).alias("check_name"), "*") for name, counts in checks.items())
+    return stack(
+        [
+            *(_check_unique(f"pk_{d.name}", star.members(d), [d.key]) for d in DIMENSIONS),
+            _check_unique("pk_sale", star.sales, ["sale_id"]),
+            _check_foreign_keys(star),
+            _check_unique("grain", star.sales, FACT_GRAIN),
+        ]
+    )
 
 
 def reconcile_revenue(star: Star) -> DataFrame:
@@ -61,16 +61,12 @@ def reconcile_revenue(star: Star) -> DataFrame:
     A report drops the sales whose member is unknown, and counts a sale once for each row of its member:
     ``report_revenue = fact_revenue - dropped_revenue + repeated_revenue``.
     """
-    amount, members = F.col("_amount"), F.col("_members")
-    return stack(
-        _per_key_with_members(star, dimension, F.sum("total_amount").alias("_amount")).agg(
-            F.lit(dimension.table).alias("dimension_name"),
-            money_sum_or_zero(amount).alias("fact_revenue"),
-            money_sum_or_zero(F.when(members.isNull(), amount)).alias("dropped_revenue"),
-            money_sum_or_zero(amount * (members - 1)).alias("repeated_revenue"),
-            money_sum_or_zero(amount * members).alias("report_revenue"),
-        )
-        for dimension in DIMENSIONS
+    amount, members = F.col("_measure"), F.col("_members")
+    return _keys_by_dimension(star, F.col("total_amount"), "dimension_name", [d.table for d in DIMENSIONS]).agg(
+        money_sum_or_zero(amount).alias("fact_revenue"),
+        money_sum_or_zero(F.when(members.isNull(), amount)).alias("dropped_revenue"),
+        money_sum_or_zero(amount * (members - 1)).alias("repeated_revenue"),
+        money_sum_or_zero(amount * members).alias("report_revenue"),
     )
 
 
@@ -92,28 +88,46 @@ def _known_keys(star: Star, dimension: Dimension) -> DataFrame:
     return star.members(dimension).select(dimension.key).distinct()
 
 
-def _check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _check_unique(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     complete = F.call_function("count", *keys)
     return rows.agg(
+        F.lit(name).alias("check_name"),
         F.count("*").alias("rows_checked"),
         (F.count("*") - complete).alias("null_rows"),
         (complete - F.count_distinct(*keys)).alias("violations"),
     )
 
 
-def _check_foreign_key(star: Star, dimension: Dimension) -> DataFrame:
+def _check_foreign_keys(star: Star) -> DataFrame:
     def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+        return F.coalesce(F.sum(F.when(condition, F.col("_measure"))), F.lit(0))
 
-    is_null = F.col(dimension.key).isNull()
-    return _per_key_with_members(star, dimension, F.count("*").alias("_rows")).agg(
+    is_null = F.col("_key").isNull()
+    return _keys_by_dimension(star, F.lit(1), "check_name", [f"fk_{d.name}" for d in DIMENSIONS]).agg(
         rows_where(F.lit(True)).alias("rows_checked"),
         rows_where(is_null).alias("null_rows"),
         rows_where(~is_null & F.col("_members").isNull()).alias("violations"),
     )
 
 
-def _per_key_with_members(star: Star, dimension: Dimension, measure: Column) -> DataFrame:
-    """A measure of the sales per foreign key, with ``_members``: its rows in the dimension, null if none."""
-    members = star.members(dimension).groupBy(dimension.key).agg(F.count("*").alias("_members"))
-    return star.sales.groupBy(dimension.key).agg(measure).join(members, dimension.key, "left")
+def _keys_by_dimension(star: Star, measure: Column, name: str, labels: Sequence[str]) -> GroupedData:
+    """A group for each dimension, with its label in the column ``name``, from one pass over the sales and no join.
+
+    A group has a row for each ``_key``: the sum of the sales' ``_measure``, and ``_members``, its rows in the
+    dimension. Either is null if there are none.
+    """
+    keys = F.posexplode(F.array(*[dimension.key for dimension in DIMENSIONS])).alias("_dimension", "_key")
+    members = stack(
+        star.members(dimension).selectExpr(f"{number} AS _dimension", f"{dimension.key} AS _key", "1 AS _members")
+        for number, dimension in enumerate(DIMENSIONS)
+    )
+    # A blank row each, so that empty tables still have their groups.
+    blanks = star.sales.sparkSession.range(len(DIMENSIONS), numPartitions=1).selectExpr("int(id) AS _dimension")
+    return (
+        star.sales.select(keys, measure.alias("_measure"))
+        .unionByName(members.dropna(subset="_key"), allowMissingColumns=True)
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("_dimension", "_key")
+        .agg(F.sum("_measure").alias("_measure"), F.sum("_members").alias("_members"))
+        .groupBy(F.get(F.lit(labels), "_dimension").alias(name))
+    )

@@ -1,5 +1,6 @@
 """The star schema, and the one aggregation that nearly all reports are made of."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import partial_totals
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import spread_join, spread_joins
 from tillhouse.session import pin
 
 
@@ -89,20 +90,18 @@ class Star:
 
     def enrich(self, attributes: dict[Dimension, Sequence[str]]) -> DataFrame:
         """Each sale with attributes of its members. Sales with an unknown member drop out."""
-        enriched = self.sales
-        for dimension, names in attributes.items():
-            members = self.members(dimension).select(dimension.key, *names)
-            enriched = spread_join(enriched, members, dimension.key, keys_like=self.sales)
-        return enriched
+        members = {each.key: self.members(each).select(each.key, *names) for each, names in attributes.items()}
+        return spread_joins(self.sales, members)
 
     def enrich_weighted(self, attributes: dict[Dimension, Sequence[str]]) -> DataFrame:
         """:meth:`enrich` for aggregates: members that repeat raise a sale's ``_weight`` and do not repeat the sale."""
-        enriched = self.sales.withColumn("_weight", F.lit(1))
-        for dimension, names in attributes.items():
-            members = self.members(dimension).groupBy(dimension.key, *names).agg(F.count("*").alias("_repeats"))
-            enriched = spread_join(enriched, members, dimension.key, keys_like=self.sales)
-            enriched = enriched.withColumn("_weight", F.col("_weight") * F.col("_repeats")).drop("_repeats")
-        return enriched
+        repeats = {each: f"_{each.name}_repeats" for each in attributes}
+        members = {
+            each.key: self.members(each).groupBy(each.key, *names).agg(F.count("*").alias(repeats[each]))
+            for each, names in attributes.items()
+        }
+        weight = math.prod(map(F.col, repeats.values()), start=F.lit(1))
+        return spread_joins(self.sales, members).withColumn("_weight", weight).drop(*repeats.values())
 
     def with_shared_totals(self, *dimensions: Dimension) -> "Star":
         """The same star, in which all reports on one of ``dimensions`` share a single pass over the sales."""
