@@ -54,6 +54,18 @@ def test_learned_order_is_far_likelier_than_shuffled_words_or_gibberish(spark):
     assert 100 * ordered.perplexity < min(shuffled.perplexity, gibberish.perplexity)
 
 
+def test_rare_words_share_their_class_by_their_counts(spark, any_size):
+    counts = {"often": 12, "seldom": 3, "once": 1, "long" * 20: 4}
+    corpus = ["the " * 50, *[f"{word} " * count for word, count in counts.items()]]
+    model = train_masked_model(documents(spark, corpus), vocabulary=1, turns=1)
+    network = WindowNetwork(model.counts, model.shape, model.parameters)
+    of_tokens = network.log_probabilities(Ragged.stack([np.array([1, 0, 0, 1, 0])])).values.sum()
+    shares = {word: count / 20 for word, count in counts.items()} | {"unseen": 1 / 21}
+    rows = sorted(model.score(documents(spark, [f"the {word} {word} the once" for word in shares] * 2)).collect())
+    expected = [of_tokens + 2 * math.log(share) + math.log(shares["once"]) for share in shares.values()]
+    assert [row.log_likelihood for row in rows] == pytest.approx(expected * 2, abs=1e-4)
+
+
 def test_odd_rows_are_each_scored(odd_docs):
     rows = train_masked_model(odd_docs).score(odd_docs).collect()
     found = bag((row.doc_id, row.n_tokens > 0, row.log_likelihood < 0, row.perplexity is not None) for row in rows)

@@ -2,6 +2,9 @@
 
 Every token is predicted from its neighbours on both sides by a :mod:`~tillhouse.llm.window_network` that has been
 trained on the whole corpus. Tokens are runs of letters and digits and runs of punctuation, with A-Z in lower case.
+
+The network predicts the frequent words themselves and the others as one class. A word of that class has the
+probability ``P(class | neighbours) * count(word) / count(class)``, by a distributed table of all words' counts.
 """
 
 import math
@@ -16,11 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import WITH_PUNCTUATION, Ragged, Words, slices
-from tillhouse.llm.frames import from_texts, spread, whole_text
+from tillhouse.llm.arrays import WITH_PUNCTUATION, Ragged, Words, owners_of, slices
+from tillhouse.llm.frames import from_texts, quoted, spread, whole_text
 from tillhouse.llm.training import sum_over_tasks
 from tillhouse.llm.window_network import Shape, WindowNetwork
-from tillhouse.session import pin, scratch_folder
+from tillhouse.operators.joins import spread_join
+from tillhouse.session import pin
 
 VOCABULARY = 8_191
 MASK_SHARE = 0.15
@@ -29,34 +33,42 @@ LEARNING_RATE = 0.1
 
 _LONGEST_WORD = 64
 _COUNTING_BYTES = 4 << 20
+_NETWORK_SCORES = "n_tokens long, log_likelihood double, rare array<struct<word: binary, uses: long>>"
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Token ``i`` stands for ``words[i - 1]``, and token 0 for all ``rare_words`` others."""
+    """A trained model. Token ``i`` stands for ``words[i - 1]``, and token 0 for the class of the other, rare words.
+
+    ``counts`` are those of the tokens, and ``all_words`` is the stored table of :func:`word_counts`.
+    """
 
     words: pa.Array
     counts: np.ndarray
-    rare_words: int
+    all_words: DataFrame
     shape: Shape
     parameters: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``log_likelihood`` (in nats) and ``perplexity``, which is low for prose.
 
-        The rare words share the probability of their token evenly, so gibberish does not look likely. A null or
-        blank text has no tokens, a log-likelihood of 0 and no perplexity. Only the text is an input, so null and
-        repeated ids pass through.
+        The rare words share the probability of their class by their counts, and a word that the corpus lacks is
+        scored as if it were added once. A null or blank text has no tokens, a log-likelihood of 0 and no
+        perplexity. Only the text is an input, so null and repeated ids pass through.
         """
-        shared, shape, rarity = self._broadcast(docs), self.shape, math.log(self.rare_words + 1)
-
-        def score_texts(texts: pa.Array) -> list:
-            words, counts, parameters = shared.value
-            tokens = _tokens(texts, words)
-            found = WindowNetwork(counts, shape, parameters).log_probabilities(tokens)
-            return [tokens.lengths, Ragged(found.values - rarity * (tokens.values == 0), found.offsets).sums()]
-
-        scored = from_texts(spread(docs), score_texts, "n_tokens long, log_likelihood double")
+        kept = [name for name in docs.columns if name.lower() not in ("text", "n_tokens", "log_likelihood")]
+        # Columns travel under their numbers, so that any names will do.
+        numbers = [f"_{number}" for number in range(len(kept))]
+        texts = docs.select(*map(quoted, kept), "text").toDF(*numbers, "text")
+        # Stored, so that the network runs once and both readers see the same row numbers.
+        numbered = self._network_scores(texts).withColumn("row", F.monotonically_increasing_id())
+        rows = pin(numbered, options=_SMALL_ROW_GROUPS)
+        scored = (
+            rows.join(self._shares_of_class(rows), "row", "left")
+            .select(*numbers, "n_tokens", F.col("log_likelihood") + F.coalesce("log_share", F.lit(0.0)))
+            .toDF(*kept, "n_tokens", "log_likelihood")
+        )
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
     def trained_on(self, texts: DataFrame, mask_share: float = MASK_SHARE) -> "MaskedModel":
@@ -67,7 +79,7 @@ class MaskedModel:
             words, counts, parameters = shared.value
             network, seen = WindowNetwork(counts, shape, parameters), 0
             for batch in slices(batches, "text"):
-                tokens = _tokens(batch["text"], words)
+                tokens = _tokens(Words(batch["text"], WITH_PUNCTUATION), words)
                 # Seeded by the data, so that a task that is run again masks the same tokens.
                 random = np.random.default_rng(zlib.crc32(tokens.values))
                 masked = random.choice(len(tokens.values), math.ceil(mask_share * len(tokens.values)), replace=False)
@@ -79,6 +91,26 @@ class MaskedModel:
         shared.destroy()
         return replace(self, parameters=self.parameters + total[:-1] / max(total[-1], 1))
 
+    def _network_scores(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``n_tokens``, their ``log_likelihood``, and the ``rare`` words behind token 0."""
+        shared, shape = self._broadcast(docs), self.shape
+
+        def score_texts(texts: pa.Array) -> list:
+            vocabulary, counts, parameters = shared.value
+            words = Words(texts, WITH_PUNCTUATION)
+            tokens = _tokens(words, vocabulary)
+            found = WindowNetwork(counts, shape, parameters).log_probabilities(tokens)
+            return [tokens.lengths, found.sums(), _rare_words(words, tokens)]
+
+        return from_texts(spread(docs), score_texts, _NETWORK_SCORES)
+
+    def _shares_of_class(self, rows: DataFrame) -> DataFrame:
+        """For each ``row`` with rare words, the ``log_share``: their summed log-probabilities within their class."""
+        uses, in_class = rows.select("row", F.inline("rare")), int(self.counts[0])
+        share = F.coalesce(F.try_divide("count", F.lit(in_class)), F.lit(1 / (in_class + 1)))
+        counted = spread_join(uses, self.all_words, "word", "left")
+        return counted.groupBy("row").agg(F.sum(F.col("uses") * F.log(share)).alias("log_share"))
+
     def _broadcast(self, docs: DataFrame) -> Broadcast:
         return docs.sparkSession.sparkContext.broadcast((self.words, self.counts, self.parameters))
 
@@ -93,20 +125,20 @@ def train_masked_model(
 ) -> MaskedModel:
     """Count the words of all documents, and learn to predict ``mask_share`` of the tokens of all of them.
 
-    The ``vocabulary`` most frequent words get a token of their own; a tie goes to the word that sorts first. Each
-    epoch deals the documents into ``turns``, after each of which the tasks' networks are averaged. Repeated rows
-    count each time. An empty corpus gives a model to which every word is rare.
+    The ``vocabulary`` most frequent words get a token of their own; a tie goes to the word that sorts first. All
+    others keep their counts in a stored table. Each epoch deals the documents into ``turns``, after each of which
+    the tasks' networks are averaged. Repeated rows count each time. An empty corpus gives a model to which every
+    word is rare.
     """
     texts = spread(docs.select(whole_text().alias("text")))
-    with scratch_folder(docs.sparkSession, "words") as scratch:
-        counted = pin(word_counts(texts), scratch)
-        distinct, total = counted.agg(F.count("*"), F.sum("count")).first()
-        usable = counted.where(F.length("word") <= _LONGEST_WORD)
-        frequent = usable.orderBy(F.desc("count"), "word").limit(vocabulary).toArrow()
+    counted = pin(word_counts(texts))
+    (total,) = counted.agg(F.sum("count")).first()
+    usable = counted.where(F.length("word") <= _LONGEST_WORD)
+    frequent = usable.orderBy(F.desc("count"), "word").limit(vocabulary).toArrow()
     counts = frequent["count"].to_numpy()
     counts = np.append((total or 0) - counts.sum(), counts)
     words, untrained = frequent["word"].combine_chunks(), WindowNetwork(counts, shape).parameters
-    model = MaskedModel(words, counts, distinct - len(words), shape, untrained)
+    model = MaskedModel(words, counts, counted, shape, untrained)
     for turn in range(epochs * turns):
         dealt = F.pmod(F.xxhash64("text", F.lit(turn // turns)), F.lit(turns))
         model = model.trained_on(texts.where(dealt == turn % turns), mask_share)
@@ -124,6 +156,15 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _tokens(texts: pa.Array, vocabulary: pa.Array) -> Ragged:
-    words = Words(texts, WITH_PUNCTUATION)
+def _tokens(words: Words, vocabulary: pa.Array) -> Ragged:
     return Ragged(pc.index_in(words.spellings(), vocabulary).fill_null(-1).to_numpy() + 1, words.offsets)
+
+
+def _rare_words(words: Words, tokens: Ragged) -> pa.Array:
+    """For each text, every distinct ``word`` without a token of its own, and its ``uses`` there."""
+    is_rare = tokens.values == 0
+    rare = words.spellings().filter(is_rare).dictionary_encode()
+    distinct = max(len(rare.dictionary), 1)
+    pairs, uses = np.unique(owners_of(tokens.offsets)[is_rare] * distinct + rare.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([rare.dictionary.take(pairs % distinct), uses], ["word", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs // distinct, np.arange(len(tokens.offsets))), entries)
