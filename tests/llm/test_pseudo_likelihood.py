@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 from tests.support import bag
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.pseudo_likelihood import train_masked_model
+from tillhouse.llm.pseudo_likelihood import LEARNING_RATE, train_masked_model
 from tillhouse.llm.queries import pseudo_likelihoods
 from tillhouse.llm.window_network import Shape, WindowNetwork
 
@@ -66,6 +66,13 @@ def test_rare_words_share_their_class_by_their_counts(spark, any_size):
     assert [row.log_likelihood for row in rows] == pytest.approx(expected * 2, abs=1e-4)
 
 
+def test_every_position_is_a_training_target(spark):
+    model = train_masked_model(documents(spark, [" ".join(f"w{n:02}" for n in range(40))]), shape=SMALL, turns=1)
+    network = WindowNetwork(model.counts, SMALL)
+    network.train(Ragged.stack([np.arange(1, 41)]), np.arange(40), LEARNING_RATE)
+    assert model.parameters == pytest.approx(network.parameters, abs=1e-5)
+
+
 def test_odd_rows_are_each_scored(odd_docs):
     rows = train_masked_model(odd_docs).score(odd_docs).collect()
     found = bag((row.doc_id, row.n_tokens > 0, row.log_likelihood < 0, row.perplexity is not None) for row in rows)

@@ -27,7 +27,8 @@ from tillhouse.operators.joins import spread_join
 from tillhouse.session import pin
 
 VOCABULARY = 8_191
-MASK_SHARE = 0.15
+# A window never holds the token that it predicts, so every position can be a target.
+MASK_SHARE = 1.0
 TURNS = 3
 LEARNING_RATE = 0.1
 
