@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,34 @@ def test_a_passage_stays_only_where_it_first_occurs(spark, any_size):
         assert all(text[start:stop].strip() in " ".join(passages) for start, stop in row.removed_spans)
 
 
+def test_a_passage_goes_however_it_is_wrapped(spark):
+    passage = prose(1, 200)
+    copies = [textwrap.fill(passage, 80), textwrap.fill(passage, 30, subsequent_indent="\t  ").replace("\n", "\r\n")]
+    assert digests(*copies) == digests(passage, passage)
+    texts = [f"{prose(10 + n, 30)}  \n\n{copy}\n {prose(20 + n, 30)} \n" for n, copy in enumerate([passage, *copies])]
+    first, *later = sorted(repeated_passages(documents(spark, texts)).collect())
+    assert first.text == texts[0]
+    for row, text, copy in zip(later, texts[1:], copies, strict=True):
+        assert row.n_removed_words > 170 and row.text == without_spans(text, row.removed_spans)
+        assert len(row.text.split()) + row.n_removed_words == len(text.split())
+        assert all(text[start:stop].strip() in copy for start, stop in row.removed_spans)
+
+
+def test_a_passage_goes_on_both_sides_of_an_inserted_word_which_stays(spark):
+    passages = [prose(seed, 60).split() for seed in range(100)]
+    texts = [" ".join(words) for words in passages + [[*words[:30], "INSERTED", *words[30:]] for words in passages]]
+    rows = sorted(repeated_passages(documents(spark, texts)).collect())
+    assert [row.n_removed_words > 0 for row in rows] == [False] * 100 + [True] * 100
+    for row, text in zip(rows[100:], texts[100:]):
+        assert "INSERTED" in row.text and row.text == without_spans(text, row.removed_spans)
+
+
+def test_short_repeats_do_not_count_together_across_long_gaps_or_texts(spark):
+    lines = [prose(seed, 22) for seed in range(10)]
+    texts = [*lines, *lines, " ".join(f"{line} {prose(100 + n, 60)}" for n, line in enumerate(lines))]
+    assert [row.text for row in sorted(repeated_passages(documents(spark, texts)).collect())] == texts
+
+
 def test_text_without_spaces_is_cut_between_characters(spark):
     def script(seed: int, length: int) -> str:
         return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5E00), k=length)))

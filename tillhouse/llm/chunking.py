@@ -1,7 +1,8 @@
 """Content-defined chunks by a gear rolling hash (Xia et al., "FastCDC", 2016), cut at local minima of the hash.
 
 Whether a place is a cut depends only on the few words around it. So an insertion moves no cut further away, and a
-passage falls into the same chunks wherever it stands.
+passage falls into the same chunks wherever it stands. Each run of white space is read as one blank, so it does not
+matter how the passage is wrapped or indented either.
 """
 
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from tillhouse.llm.arrays import GOLDEN, SPACED, Ragged, hash_spans, mix, offset
 WINDOW = 16
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
+_TO_BLANKS = bytes(byte if SPACED[byte] else ord(" ") for byte in range(256))
 # In a run of this many bytes without white space, as in Chinese or in encoded data, any character can start a word.
 _UNSPACED_BYTES = 32
 _UNSPACED_WORD_CHARS = 4
@@ -49,9 +51,24 @@ def chunk(column: pa.Array, reach: int) -> Chunks:
     """Cut before each word at which the hash is lower than at the ``reach`` words on either side.
 
     Chunks then have ``2 * reach + 1`` words on average, and more than ``reach`` unless hashes tie. A cut never
-    falls inside a character.
+    falls inside a character. The lengths are those in the given texts, with all their white space.
     """
-    texts = Ragged.of(column)
+    texts, origins = _single_spaced(Ragged.of(column))
+    chunks = _chunks(texts, reach)
+    return chunks._replace(lengths=np.diff(origins[offsets_of(chunks.lengths)]))
+
+
+def _single_spaced(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The texts with a blank for each run of white space, and where each of their bytes, and their end, was before."""
+    data = np.frombuffer(texts.values.tobytes().translate(_TO_BLANKS), np.uint8)
+    visible, kept = data != ord(" "), np.ones(len(data) + 1, bool)
+    np.logical_or(visible[1:], visible[:-1], out=kept[1:-1])
+    kept[texts.offsets] = True
+    origins = np.flatnonzero(kept)
+    return Ragged(data[kept[:-1]], np.searchsorted(origins, texts.offsets)), origins
+
+
+def _chunks(texts: Ragged, reach: int) -> Chunks:
     # Blanks before each text keep its hashes independent of the text before it.
     data = np.frombuffer(b"".join(b" " * WINDOW + text.tobytes() for text in texts.rows()), np.uint8)
     text_ends = offsets_of(texts.lengths + WINDOW)[1:]

@@ -22,6 +22,10 @@ REACH = 2
 # The chunks at both ends of a passage also hold other words, and so hide about eight of its own. This length
 # catches passages of fifty words, and spares shared phrases and a line or two of boilerplate.
 MIN_WORDS = 26
+# One edited word changes up to this many chunks. The runs of repeats on both sides of such a gap count together.
+MAX_GAP_CHUNKS = 4
+# Shorter runs are everyday phrases, which in a large corpus would chain into passages that never occurred.
+MIN_RUN_WORDS = 8
 
 _SPANS = "array<struct<start: long, stop: long>>"
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20)}
@@ -30,10 +34,11 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20)}
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, reach: int = REACH) -> DataFrame:
     """Report ``doc_id``, the ``text`` that is left, ``n_removed_words`` and the byte offsets of ``removed_spans``.
 
-    A chunk is a repeat if it occurs in a document with a smaller id, or earlier in its own. Consecutive repeats go
-    if they have ``min_words`` words together, so the first occurrence of a passage stays and a chance match of one
-    digest removes nothing. Rows with the same id, or with none, are not held against each other. A null text stays
-    null, and a text that is all repeats becomes empty.
+    A chunk is a repeat if it occurs in a document with a smaller id, or earlier in its own, whatever its white space.
+    Consecutive repeats go if they have ``min_words`` words together, so the first occurrence of a passage stays and a
+    chance match of one digest removes nothing. Runs of repeats count together across a short gap, such as an edited
+    word leaves; the gap is new text and stays. Rows with the same id, or with none, are not held against each other.
+    A null text stays null, and a text that is all repeats becomes empty.
     """
     cut = _cut(docs.select("doc_id", "text"), min_words, reach)
     return cut.select("row.doc_id", "text", "n_removed_words", "removed_spans")
@@ -100,6 +105,20 @@ def _cut(docs: DataFrame, min_words: int, reach: int) -> DataFrame:
     return cut.select("row", rest, "n_removed_words", "removed_spans").union(whole)
 
 
+def _in_long_passage(
+    runs: np.ndarray, is_repeat: np.ndarray, words: np.ndarray, owners: np.ndarray, min_words: int
+) -> np.ndarray:
+    """Whether each run of chunks is a repeat with ``min_words`` words, alone or with others across short gaps."""
+    parts = np.flatnonzero(is_repeat & (words >= min(MIN_RUN_WORDS, min_words)))
+    before, after = parts[:-1], parts[1:]
+    breaks = np.ones(len(parts) + 1, bool)
+    breaks[1:-1] = (owners[after] != owners[before]) | (runs[after] - runs[before + 1] > MAX_GAP_CHUNKS)
+    passages = Ragged(words[parts], np.flatnonzero(breaks))
+    goes = np.zeros(len(words), bool)
+    goes[parts] = np.repeat(passages.sums() >= min_words, passages.lengths)
+    return goes
+
+
 def _without_repeats(column: pa.Array, known: Ragged, min_words: int, reach: int) -> list:
     texts, chunks = Ragged.of(column), chunk(column, reach)
 
@@ -110,7 +129,8 @@ def _without_repeats(column: pa.Array, known: Ragged, min_words: int, reach: int
     is_repeat = is_known | chunks.repeats_within_text()
     runs = run_offsets(2 * chunks.texts + is_repeat)
     words, lengths = Ragged(chunks.words, runs).sums(), Ragged(chunks.lengths, runs).sums()
-    goes, owners = is_repeat[runs[:-1]] & (words >= min_words), chunks.texts[runs[:-1]]
+    owners = chunks.texts[runs[:-1]]
+    goes = _in_long_passage(runs, is_repeat[runs[:-1]], words, owners, min_words)
 
     per_text = np.searchsorted(owners[goes], np.arange(len(column) + 1))
     starts = (offsets_of(lengths)[:-1] - texts.offsets[owners])[goes]
