@@ -53,6 +53,19 @@ def test_stems_and_their_exceptions_are_learned_among_odd_rows(spark, odd_docs):
     assert bag(model.score(docs).select("doc_id", "predicted")) == bag(expected)
 
 
+@pytest.mark.parametrize("max_labelled", [200, 5000])
+def test_copies_of_a_labelled_text_are_no_new_evidence_and_crowd_out_nothing(spark, max_labelled):
+    insults = ["zzyx", "qqwv", "xxkj", "vvqz"]
+    texts = [f"{prose(n, 60)} {insults[n % 4] if n % 5 == 0 else ''}" for n in range(200)]
+    labels = frame(spark, [(n, int(n % 5 == 0 or n >= 200)) for n in range(1200)], LABELS)
+    plain, copied = (
+        train_toxicity_model(documents(spark, corpus), labels, max_labelled=max_labelled)
+        for corpus in (texts, texts + texts[:1] * 1000)
+    )
+    assert set(plain.lexicon.weights) == set(insults) and copied.lexicon.weights == plain.lexicon.weights
+    assert (copied.intercept, copied.slope) == (plain.intercept, plain.slope)
+
+
 def test_without_examples_only_the_known_terms_count(spark, no_docs):
     model = train_toxicity_model(no_docs, frame(spark, [], LABELS), known_terms={"idiot": 1})
     assert model.score(no_docs).collect() == []

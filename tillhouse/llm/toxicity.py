@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import slices, strings
 from tillhouse.llm.frames import from_texts, ids_and_texts, spread
 from tillhouse.llm.lexicon import Folding, Lexicon
+from tillhouse.operators.joins import spread_join
 from tillhouse.session import pin, scratch_folder
 
 # Everyday English phrases that contain a word which is abusive elsewhere.
@@ -69,21 +70,30 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn up to ``max_terms`` words and stems beside the ``known_terms``, as many exceptions, and the score's curve.
 
-    ``labels`` has ``doc_id`` and ``toxic``. At most ``max_labelled`` ids are used, chosen by their hash. Null ids
-    and labels are skipped, a repeated id counts once, and it is toxic if any of its labels says so. Without
-    examples of both kinds nothing is learned, and only the known terms count.
+    ``labels`` has ``doc_id`` and ``toxic``. Null ids and labels are skipped, and an id is toxic if any of its labels
+    says so. Copies of a text count once, as toxic if at least half of them are. At most ``max_labelled`` distinct
+    texts are used, chosen by their hash. Without examples of both kinds nothing is learned, and only the known
+    terms count.
     """
-    verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    chosen = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).orderBy(F.xxhash64("doc_id"))
-    labelled = ids_and_texts(docs).join(F.broadcast(chosen.limit(max_labelled)), "doc_id").dropDuplicates(["doc_id"])
     with scratch_folder(docs.sparkSession, "toxicity") as scratch:
-        sample = pin(labelled, scratch)
+        sample = pin(_labelled_texts(docs, labels, max_labelled), scratch)
         words = pin(_word_counts(sample), scratch)
         terms = _needed_terms(sample.where("toxic"), pin(_telling_terms(words, max_terms), scratch), exceptions)
         lexicon = Lexicon(terms | dict(known_terms or {}), [*exceptions, *_innocent_words(words, terms, max_terms)])
         return _calibrated(ToxicityModel(lexicon), sample)
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """Distinct labelled texts, each with its ``text_hash`` and whether it is ``toxic``. A copy is no new evidence."""
+    given = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+    verdicts = given.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    copies = spread_join(texts.drop("text"), verdicts, "doc_id").groupBy("text_hash")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), (2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
+    chosen = distinct.orderBy("text_hash").limit(max_labelled)
+    return texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).drop("doc_id").dropDuplicates(["text_hash"])
+
+
 def _word_counts(sample: DataFrame) -> DataFrame:
     """For each folded word, the number of ``toxic`` and of ``clean`` documents that use it."""
 
@@ -127,11 +137,11 @@ def _telling_terms(words: DataFrame, max_terms: int) -> DataFrame:
 
 
 def _needed_terms(toxic_docs: DataFrame, candidates: DataFrame, exceptions: Sequence[str]) -> dict[str, float]:
-    """Weed out the bystanders, such as the rare words of a toxic text that has been copied many times."""
+    """Weed out the bystanders, such as the rare words of a toxic text that has many near copies."""
     weights = dict(candidates.select("term", "weight").collect())
     found = ToxicityModel(Lexicon(weights, exceptions)).score(toxic_docs)
-    uses = found.select("doc_id", F.explode("terms").alias("term")).join(F.broadcast(candidates), "term")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "term"))
+    uses = found.select("text_hash", F.explode("terms").alias("term")).join(F.broadcast(candidates), "term")
+    place = F.row_number().over(Window.partitionBy("text_hash").orderBy(F.desc("evidence"), "term"))
     needed = uses.withColumn("place", place).where(F.col("place") <= TERMS_PER_DOCUMENT)
     return dict(needed.select("term", "weight").distinct().collect())
 
