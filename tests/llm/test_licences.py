@@ -1,8 +1,11 @@
 """The notices quote public licence texts; their copyright holders are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 from tests.support import bag
-from tillhouse.llm.licences import scan_licences
+from tillhouse.llm.licence_rules import RULES, SENTENCES
+from tillhouse.llm.licences import normalise, scan_licences
 from tillhouse.llm.queries import licence_findings
 
 BSD_START = """ * Copyright (c) 2020 Example Ltd. All rights reserved.
@@ -39,6 +42,12 @@ CASES = [
     ("This is not released under the MIT License.", [], "unknown"),
     ("The student read the Apache License at MIT.", [], "unknown"),
     (prose(1, 200), [], "none"),
+    ("Released under the GPLv3.", ["GPL-3.0"], "copyleft"),
+    ("Distributed under the terms of the GNU GPL, version 2.", ["GPL-2.0"], "copyleft"),
+    ("Available under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("All rights\nreserved.", ["All-Rights-Reserved"], "proprietary"),
+    ("Apache runs on BSD. Er kommt mit dem Zug, und sie kommt mit.", [], "none"),
+    ("They studied under Minsky at MIT. The town was under attack by Apache helicopters.", [], "none"),
 ]
 
 
@@ -51,6 +60,36 @@ def test_notices_are_recognised_by_their_sentences_in_order_without_python(spark
     assert not {"Python", "Arrow", "Exchange"} & set(capsys.readouterr().out.split())
 
 
+def test_no_sentence_that_fits_a_form_is_passed_over(spark):
+    names = [rule.licence for rule in RULES if " Under" in rule.sentences] + ["MIT style", "CC Zero", "LGPLv3"]
+    wordings = [f"under the {name}" for name in names] + [
+        "permission is hereby granted free of charge to any person obtaining a copy",
+        "the above copyright notice and this permission notice shall be included",
+        "permission to use copy modify and distribute this software for any purpose with or without fee",
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "redistributions of source code must retain the above copyright notice",
+        "redistributions in binary form must reproduce the above copyright notice",
+        "all advertising materials mentioning features or use of this software must display",
+        "be used to endorse or promote products",
+        "permission is granted to anyone to use this software for any purpose including commercial",
+        "this is free and unencumbered software released into the public domain",
+        "under creative commons attribution",
+        "placed in the public domain",
+        "all rights reserved",
+        "may not be copied without permission",
+        "distributed as is",
+        "without any warranty",
+        "you may obtain a copy of the terms",
+        "copyright 2020",
+    ]
+    docs = documents(spark, [text.lower().replace(" ", gap) for text in wordings for gap in (" ", "  ", "_", "\n * ")])
+    fits = [F.when(F.col("plain").rlike(form), name) for name, form in SENTENCES.items()]
+    expected = dict(docs.withColumn("plain", normalise(F.col("text"))).select("doc_id", F.coalesce(*fits)).collect())
+    assert set(expected.values()) == set(SENTENCES)
+    found = dict(scan_licences(docs).select("doc_id", "sentence_ids").collect())
+    assert found == {doc_id: [name] for doc_id, name in expected.items()}
+
+
 def test_odd_rows_and_empty_tables_have_no_licence(odd_docs, no_docs):
     found = scan_licences(odd_docs).selectExpr("doc_id", "use", "size(licences)", "row")
     assert bag(found) == bag((row[0], "none", 0, "extra") for row in ODD_ROWS)

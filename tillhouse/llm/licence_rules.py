@@ -9,12 +9,20 @@ from typing import NamedTuple
 USES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 _PUBLIC, _PERMISSIVE, _COPYLEFT, _RESTRICTED, _PROPRIETARY = USES
 
-# A sentence without one of these is not looked at. Testing the first letter first makes the search much faster.
+# A sentence with one of these is legal even if it fits no form. Testing the first letter first is much faster.
 LEGAL_WORDS = (
     r"(?i)(?=[aceplrw©])(?:licen[cs]|copyright|©|rights reserved|public domain|permission|redistribut|warrant"
     r"|endorse or promote|creative ?commons|cc(?:0|[ -]by)|provided .{0,60}as is|advertising materials)"
 )
 
+# Each sentence that fits a form has one of these or a legal word, however it is punctuated or wrapped, so no other is
+# looked at. These have everyday meanings too, and count only in a form. The German "mit" before a word is passed over.
+_GAP = r"[^a-z0-9]++"
+FORM_WORDS = (
+    r"(?i)(?<![a-z0-9])(?=[abcdegilmr])(?:apache|[al]?gpl|(?:[em]pl|bs[dl]|isc)(?![a-z])|cc|creative"
+    rf"|mit(?![a-z]| (?!style)[a-z])|reserved|domain|endorse|advertising|as{_GAP}is(?![a-z])|copy{_GAP}of)"
+)
+
 # Variant wordings in a sentence without punctuation, and the one that the sentence forms use.
 SPELLINGS = {
     r"\blicence": "license",
@@ -40,9 +48,10 @@ class Rule(NamedTuple):
 
 
 # The ways in which a sentence puts a work under the licence that it then names. A mere mention grants nothing.
+_UNDER = "(?:under|subject to|governed by|covered by)"
 _GRANT = (
     r"^(?!.*\b(?:not|never|no longer) (?:be )?\w+ under\b)"
-    r"(?:.*\b(?:under|subject to|governed by|covered by)|(?:spdx )?license(?: identifier)?)\b.*\b"
+    rf"(?:.*\b{_UNDER}|(?:spdx )?license(?: identifier)?)\b.*\b"
 )
 _CC_TERMS = {"by nc nd": _RESTRICTED, "by nc sa": _RESTRICTED, "by nc": _RESTRICTED, "by nd": _RESTRICTED}
 _CC_TERMS |= {"by sa": _COPYLEFT, "by": _PERMISSIVE}
@@ -76,6 +85,15 @@ _NAMED = [
     ("BSD-2-Clause", _PERMISSIVE, r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)\b"),
     ("BSD", _PERMISSIVE, r"bsd\b"),
 ]
+# Names that also stand for other things, as in "studied under Minsky at MIT".
+_AMBIGUOUS = ("Apache", "MPL", "EPL", "MIT", "ISC")
+_ABOUT_A_WORK = rf"{LEGAL_WORDS}|releas|distribut|publish|available|provided|offered|terms|software|code"
+
+
+def _grant_form(licence: str, name: str) -> str:
+    """An ambiguous name counts only right after the words that grant, or in a sentence about a work's terms."""
+    context = rf"^(?=.*(?:\b{_UNDER} (?:the )?{name}|{_ABOUT_A_WORK}))" if licence in _AMBIGUOUS else ""
+    return context + _GRANT + name
 
 
 def _grant_id(licence: str) -> str:
@@ -94,7 +112,7 @@ SENTENCES = {
     "BsdEndorsement": r"be used to endorse or promote products",
     "ZlibPermission": r"^permission is granted to anyone to use this software for any purpose including commercial",
     "Unencumbered": r"^this is free and unencumbered software released into the public domain",
-    **{_grant_id(licence): _GRANT + form for licence, _, form in _NAMED},
+    **{_grant_id(licence): _grant_form(licence, form) for licence, _, form in _NAMED},
     "PublicDomain": r"(?:\bis|\bare|released|placed|dedicated)(?: hereby)? (?:in|into|to) the public domain",
     "AllRightsReserved": r"\ball rights reserved",
     "NoReproduction": r"(?:may not|no part .*may) be (?:copied|reproduced|redistributed).* without .*permission",

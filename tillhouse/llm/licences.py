@@ -1,8 +1,8 @@
 """Recognise licences by their sentences (German et al., "A sentence-matching method for automatic license
 identification of source code files", 2010), in built-in Spark expressions and without a shuffle.
 
-A text is split into sentences. Those with a legal word are normalised and mapped to the ids of
-:data:`~tillhouse.llm.licence_rules.SENTENCES`, and that sequence is matched against the ordered
+A text is split into sentences. Those with a legal word or a word of a known form are normalised and mapped to the
+ids of :data:`~tillhouse.llm.licence_rules.SENTENCES`, and that sequence is matched against the ordered
 :data:`~tillhouse.llm.licence_rules.RULES`.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import let, spread, whole_text
-from tillhouse.llm.licence_rules import LEGAL_WORDS, RULES, SENTENCES, SPELLINGS, USES, Rule
+from tillhouse.llm.licence_rules import FORM_WORDS, LEGAL_WORDS, RULES, SENTENCES, SPELLINGS, USES, Rule
 
 UNKNOWN = "Unknown"
 
@@ -54,12 +54,18 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
     def is_legal(words: Column) -> Column:
         return words.rlike(LEGAL_WORDS)
 
+    def may_count(words: Column) -> Column:
+        return is_legal(words) | words.rlike(FORM_WORDS)
+
+    def fitting_form(sentence: Column) -> Column:
+        return F.coalesce(*[F.when(sentence.rlike(form), name) for name, form in sentences.items()], F.lit(None))
+
     def identify(sentence: Column) -> Column:
-        return F.coalesce(*[F.when(sentence.rlike(form), name) for name, form in sentences.items()], F.lit(UNKNOWN))
+        return F.coalesce(let(normalise(sentence), fitting_form), F.when(is_legal(sentence), UNKNOWN))
 
-    legal = F.filter(F.split(F.regexp_replace(text, _SOFT_BREAK, " "), _SENTENCE_END), is_legal)
-    ids = F.transform(legal, lambda sentence: let(normalise(sentence), identify))
-    return F.when(is_legal(text), ids).otherwise(F.array())
+    candidates = F.filter(F.split(F.regexp_replace(text, _SOFT_BREAK, " "), _SENTENCE_END), may_count)
+    ids = F.filter(F.transform(candidates, identify), lambda found: found.isNotNull())
+    return F.when(may_count(text), ids).otherwise(F.array())
 
 
 def _licences(ids: Column, rules: Sequence[Rule]) -> Column:
