@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 from tests.support import bag
+from tillhouse.llm import pseudo_likelihood
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.pseudo_likelihood import LEARNING_RATE, train_masked_model
 from tillhouse.llm.queries import pseudo_likelihoods
@@ -42,6 +43,26 @@ def test_the_gradients_are_those_of_small_steps(network):
     assert gradients == pytest.approx(slopes, abs=1e-3)
 
 
+def test_logits_too_large_for_their_powers_still_share_a_probability_of_one(network):
+    steep = WindowNetwork(COUNTS, SMALL, (200 * network.parameters).astype(np.float32))
+    found = steep.log_probabilities(Ragged.stack([np.array([3, 1, token, 8]) for token in range(len(COUNTS))]))
+    assert np.isfinite(found.values).all() and sum(math.exp(row[2]) for row in found.rows()) == pytest.approx(1)
+
+
+def test_a_gradient_owes_nothing_to_the_batch_before():
+    shape, tokens = Shape(reach=2, embedding=4, hidden=4, classes=3), Ragged.stack([np.array([0, 1, 1, 0])])
+    parameters = np.random.default_rng(0).normal(0, 0.7, len(WindowNetwork(COUNTS, shape).parameters))
+    network = WindowNetwork(COUNTS, shape, parameters)
+    network._gradients(*shape.contexts(Ragged.stack([np.arange(len(COUNTS))]), len(COUNTS)))
+    gradients = np.concatenate([layer.ravel() for layer in network._gradients(*shape.contexts(tokens, len(COUNTS)))])
+
+    def loss(step: np.ndarray) -> float:
+        return -WindowNetwork(COUNTS, shape, parameters + step).log_probabilities(tokens).values.sum()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-5 for step in 1e-5 * np.eye(len(gradients))]
+    assert gradients == pytest.approx(slopes, abs=1e-6)
+
+
 def test_learned_order_is_far_likelier_than_shuffled_words_or_gibberish(spark):
     chance = random.Random(0)
     phrases = [f"the w{n} of x{n} is y{n} ." for n in range(20)]
@@ -66,6 +87,17 @@ def test_rare_words_share_their_class_by_their_counts(spark, any_size):
     assert [row.log_likelihood for row in rows] == pytest.approx(expected * 2, abs=1e-4)
 
 
+def test_only_the_rarest_words_are_joined_and_the_score_is_the_same(spark, monkeypatch):
+    corpus = ["the " * 50, "often " * 12, "seldom rarely " * 3, "once"]
+    model = train_masked_model(documents(spark, corpus), vocabulary=1, turns=1)
+    docs, scores = documents(spark, ["the often seldom often rarely once unseen"]), []
+    for limit, joined in [(5, "unseen"), (3, "once rarely seldom unseen"), (0, "often once rarely seldom unseen")]:
+        monkeypatch.setattr(pseudo_likelihood, "CARRIED_WORDS", limit, raising=False)
+        assert sorted(entry.word for entry in model._network_scores(docs).first().rare) == joined.encode().split()
+        scores.append(model.score(docs).first().log_likelihood)
+    assert scores == pytest.approx([scores[-1]] * 3, rel=1e-12)
+
+
 def test_every_position_is_a_training_target(spark):
     model = train_masked_model(documents(spark, [" ".join(f"w{n:02}" for n in range(40))]), shape=SMALL, turns=1)
     network = WindowNetwork(model.counts, SMALL)

@@ -4,13 +4,15 @@ Every token is predicted from its neighbours on both sides by a :mod:`~tillhouse
 trained on the whole corpus. Tokens are runs of letters and digits and runs of punctuation, with A-Z in lower case.
 
 The network predicts the frequent words themselves and the others as one class. A word of that class has the
-probability ``P(class | neighbours) * count(word) / count(class)``, by a distributed table of all words' counts.
+probability ``P(class | neighbours) * count(word) / count(class)``, by a distributed table of all words' counts. Tasks
+carry the top of that table, so that only the rarest words have to be shuffled and joined to it.
 """
 
 import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ VOCABULARY = 8_191
 MASK_SHARE = 1.0
 TURNS = 3
 LEARNING_RATE = 0.1
+# Tasks carry the counts of at most this many words. It decides where a count is looked up, never the score.
+CARRIED_WORDS = 1 << 18
 
 _LONGEST_WORD = 64
 _COUNTING_BYTES = 4 << 20
@@ -80,7 +84,7 @@ class MaskedModel:
             words, counts, parameters = shared.value
             network, seen = WindowNetwork(counts, shape, parameters), 0
             for batch in slices(batches, "text"):
-                tokens = _tokens(Words(batch["text"], WITH_PUNCTUATION), words)
+                _, tokens = _tokens(batch["text"], words)
                 # Seeded by the data, so that a task that is run again masks the same tokens.
                 random = np.random.default_rng(zlib.crc32(tokens.values))
                 masked = random.choice(len(tokens.values), math.ceil(mask_share * len(tokens.values)), replace=False)
@@ -93,15 +97,16 @@ class MaskedModel:
         return replace(self, parameters=self.parameters + total[:-1] / max(total[-1], 1))
 
     def _network_scores(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``n_tokens``, their ``log_likelihood``, and the ``rare`` words behind token 0."""
+        """Replace ``text`` by ``n_tokens``, their ``log_likelihood``, and the ``rare`` words whose shares it lacks."""
         shared, shape = self._broadcast(docs), self.shape
+        carried = docs.sparkSession.sparkContext.broadcast(_commonest(self.all_words, CARRIED_WORDS))
 
         def score_texts(texts: pa.Array) -> list:
             vocabulary, counts, parameters = shared.value
-            words = Words(texts, WITH_PUNCTUATION)
-            tokens = _tokens(words, vocabulary)
+            spellings, tokens = _tokens(texts, vocabulary)
             found = WindowNetwork(counts, shape, parameters).log_probabilities(tokens)
-            return [tokens.lengths, found.sums(), _rare_words(words, tokens)]
+            log_shares, others = _rare_words(spellings, tokens, carried.value, counts[0])
+            return [tokens.lengths, found.sums() + log_shares, others]
 
         return from_texts(spread(docs), score_texts, _NETWORK_SCORES)
 
@@ -157,15 +162,39 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _tokens(words: Words, vocabulary: pa.Array) -> Ragged:
-    return Ragged(pc.index_in(words.spellings(), vocabulary).fill_null(-1).to_numpy() + 1, words.offsets)
+def _commonest(counted: DataFrame, limit: int) -> dict[bytes, int]:
+    """The counts of at most ``limit`` words: those above a threshold, which is found without sorting the words."""
+    usable = counted.where(F.length("word") <= _LONGEST_WORD)
+    # A corpus of n tokens has fewer than sqrt(2 n) different counts.
+    levels = usable.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    threshold = levels["count"].to_numpy()[levels["words"].to_numpy().cumsum() > limit].max(initial=0)
+    top = usable.where(F.col("count") > int(threshold)).toArrow()
+    return dict(zip(top["word"].to_numpy(), top["count"].to_numpy().tolist()))
+
+
+def _tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The words of some texts, and the token of each."""
+    words = Words(texts, WITH_PUNCTUATION)
+    spellings = words.spellings()
+    return spellings, Ragged(pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy() + 1, words.offsets)
 
 
-def _rare_words(words: Words, tokens: Ragged) -> pa.Array:
-    """For each text, every distinct ``word`` without a token of its own, and its ``uses`` there."""
+def _rare_words(
+    spellings: pa.Array, tokens: Ragged, carried: dict[bytes, int], in_class: int
+) -> tuple[np.ndarray, pa.Array]:
+    """For each text, the summed log-shares of the rare words whose counts are ``carried``, and its other rare words."""
     is_rare = tokens.values == 0
-    rare = words.spellings().filter(is_rare).dictionary_encode()
-    distinct = max(len(rare.dictionary), 1)
-    pairs, uses = np.unique(owners_of(tokens.offsets)[is_rare] * distinct + rare.indices.to_numpy(), return_counts=True)
-    entries = pa.StructArray.from_arrays([rare.dictionary.take(pairs % distinct), uses], ["word", "uses"])
-    return pa.ListArray.from_arrays(np.searchsorted(pairs // distinct, np.arange(len(tokens.offsets))), entries)
+    rare = spellings.filter(is_rare).dictionary_encode()
+    owners, numbers = owners_of(tokens.offsets)[is_rare], rare.indices.to_numpy()
+    counts = np.fromiter(map(carried.get, rare.dictionary.to_numpy(zero_copy_only=False), repeat(0)), np.int64)[numbers]
+    known, texts = counts > 0, len(tokens.lengths)
+    log_shares = np.bincount(owners[known], np.log(counts[known] / in_class), texts)
+    return log_shares, _uses(rare.dictionary, numbers[~known], owners[~known], texts)
+
+
+def _uses(words: pa.Array, numbers: np.ndarray, owners: np.ndarray, texts: int) -> pa.Array:
+    """For each text, its distinct ``word`` and ``uses``, where text ``owners[i]`` has ``words[numbers[i]]``."""
+    distinct = max(len(words), 1)
+    pairs, uses = np.unique(owners * distinct + numbers, return_counts=True)
+    entries = pa.StructArray.from_arrays([words.take(pairs % distinct), uses], ["word", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs // distinct, np.arange(texts + 1)), entries)

@@ -5,8 +5,8 @@ a class and a token within the class (Goodman, "Classes for fast maximum entropy
 normalised and costs about the square root of the vocabulary.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -14,6 +14,10 @@ from tillhouse.llm.arrays import Ragged, offsets_of, owners_of, ranges, run_offs
 
 # Adagrad starts from this sum of squared gradients, which keeps the first steps of a rare token small.
 _INITIAL_SQUARES = 1.0
+# The exponentials of logits up to this size can be summed in single precision without being shifted first.
+_SAFE_LOGIT = 60
+# This many parameters stay within the processor's cache during an update.
+_UPDATED_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -29,11 +33,33 @@ class Shape:
         """The tokens of some texts with ``edge`` marks around each, and where the tokens are among them."""
         starts = self.reach + offsets_of(tokens.lengths + self.reach)
         places = ranges(starts[:-1], tokens.lengths)
-        padded = np.full(starts[-1], edge, np.intp)
+        padded = np.full(starts[-1], edge, np.int32)
         padded[places] = tokens.values
         return padded, places
 
 
+class _Choices:
+    """Softmaxes of any widths, laid end to end, with their right ``answers``. It works in the memory of ``logits``."""
+
+    def __init__(self, logits: np.ndarray, offsets: np.ndarray, answers: np.ndarray):
+        starts = offsets[:-1]
+        self._widths, self._right = offsets[1:] - starts, starts + answers
+        if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
+            logits -= np.maximum.reduceat(logits, starts).repeat(self._widths)
+        self._chosen = logits.take(self._right)
+        self._powers = np.exp(logits, out=logits)
+        self._sums = np.add.reduceat(self._powers, starts)
+
+    def log_probabilities(self) -> np.ndarray:
+        return self._chosen - np.log(self._sums)
+
+    def turn_into_errors(self) -> np.ndarray:
+        """Leave the probabilities in that memory, less one at the right answers."""
+        self._powers *= (1 / self._sums).repeat(self._widths)
+        self._powers[self._right] -= 1
+        return self._powers
+
+
 class WindowNetwork:
     """The network for tokens with these corpus ``counts``, the more frequent first.
 
@@ -46,7 +72,8 @@ class WindowNetwork:
         # Classes of equal sums of root counts make the expected work least.
         roots = np.sqrt(counts + 1.0)
         self._class_offsets = run_offsets((np.cumsum(roots) - roots) * shape.classes // roots.sum())
-        self._class_of = owners_of(self._class_offsets).astype(np.uint16)
+        self._class_of = owners_of(self._class_offsets).astype(np.min_scalar_type(shape.classes))
+        self._class_sizes = np.diff(self._class_offsets)
 
         # The last column of an output layer is its bias.
         sizes = [
@@ -57,8 +84,14 @@ class WindowNetwork:
         ]
         ends = offsets_of([rows * columns for rows, columns in sizes])
         self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters.copy()
-        self._layers = [layer.reshape(size) for layer, size in zip(np.split(self.parameters, ends[1:-1]), sizes)]
-        self._squares = [np.full(size, _INITIAL_SQUARES, np.float32) for size in sizes]
+        self._gradient = np.empty_like(self.parameters)
+        self._squares = np.full_like(self.parameters, _INITIAL_SQUARES)
+        self._layers, self._layer_gradients = (
+            [layer.reshape(size) for layer, size in zip(np.split(vector, ends[1:-1]), sizes)]
+            for vector in (self.parameters, self._gradient)
+        )
+        self._members = np.split(self._layers[3], self._class_offsets[1:-1])
+        self._member_gradients = np.split(self._layer_gradients[3], self._class_offsets[1:-1])
         if parameters is None:
             self._initialise(counts + 1.0)
 
@@ -67,24 +100,24 @@ class WindowNetwork:
         padded, places = self._shape.contexts(tokens, self._edge)
         found = np.zeros(len(padded))
         for start in range(0, len(places), at_once):
-            some, _, hidden = self._forward(padded, places[start : start + at_once])
-            for layer, rows, columns, targets in self._softmaxes(padded[some]):
-                logits = self._layers[layer][rows] @ hidden[:, columns]
-                logits -= logits.max(axis=0)
-                chosen = logits[targets, np.arange(len(targets))]
-                found[some[columns]] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+            some, _, _, hidden = self._forward(padded, places[start : start + at_once])
+            of_class, of_token, _ = self._softmaxes(hidden, padded.take(some))
+            found[some] = of_class.log_probabilities() + of_token.log_probabilities()
         return Ragged(found[places], tokens.offsets)
 
     def train(self, tokens: Ragged, masked: np.ndarray, rate: float, at_once: int = 1 << 11) -> None:
         """Learn to predict the tokens with the numbers ``masked``, in that order."""
         padded, places = self._shape.contexts(tokens, self._edge)
+        cuts = range(_UPDATED_AT_ONCE, len(self.parameters), _UPDATED_AT_ONCE)
+        parts = list(zip(*[np.split(vector, cuts) for vector in (self.parameters, self._squares, self._gradient)]))
         for start in range(0, len(masked), at_once):
-            gradients = self._gradients(padded, places[masked[start : start + at_once]])
-            for layer, squares, gradient in zip(self._layers, self._squares, gradients):
-                squares += gradient * gradient
-                gradient *= rate
-                gradient /= np.sqrt(squares)
-                layer -= gradient
+            self._gradients(padded, places.take(masked[start : start + at_once]))
+            for parameters, squares, gradient in parts:
+                step = np.square(gradient)
+                squares += step
+                np.divide(gradient, np.sqrt(squares, out=step), out=step)
+                step *= rate
+                parameters -= step
 
     def _initialise(self, counts: np.ndarray) -> None:
         embeddings, mixer, of_class, of_token = self._layers
@@ -94,38 +127,65 @@ class WindowNetwork:
         of_class[:, -1] = np.log(Ragged(counts, self._class_offsets).sums() / counts.sum())
         of_token[:, -1] = np.log(counts / counts.sum()) - of_class[self._class_of, -1]
 
-    def _forward(self, padded: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places in order of class, with a row of inputs and a column of hidden values for each."""
-        places = places[np.argsort(self._class_of[padded[places]], kind="stable")]
-        inputs = self._layers[0].take(padded[places[:, None] + self._sides], axis=0).reshape(len(places), -1)
-        hidden = np.ones((self._shape.hidden + 1, len(places)), np.float32)
-        np.tanh(self._layers[1] @ inputs.T, out=hidden[:-1])
-        return places, inputs, hidden
-
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
-        """The choices that make up the targets: a layer, its rows, the examples, and their right answers."""
-        classes = self._class_of[targets]
-        yield 2, slice(None), slice(None), classes
-        runs = run_offsets(classes).tolist()
-        for start, stop in zip(runs, runs[1:]):
-            first, last = self._class_offsets[classes[start] : classes[start] + 2]
-            yield 3, slice(first, last), slice(start, stop), targets[start:stop] - first
+    def _forward(self, padded: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places in order of class, with a row of neighbours, of inputs and of hidden values for each."""
+        places = places.take(self._class_of.take(padded.take(places)).argsort(kind="stable"))
+        neighbours = padded.take((self._sides[:, None] + places).T).astype(np.intp)
+        inputs = self._layers[0].take(neighbours, axis=0).reshape(len(places), -1)
+        hidden = np.zeros((len(places), self._shape.hidden + 1), inputs.dtype)
+        np.matmul(inputs, self._layers[1].T, out=hidden[:, :-1])
+        np.tanh(hidden, out=hidden)
+        hidden[:, -1] = 1
+        return places, neighbours, inputs, hidden
+
+    def _softmaxes(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[_Choices, _Choices, list[tuple]]:
+        """The choices of a class and of a token in it, and each class with its examples and its block of the latter.
+
+        The blocks share one array, so that only the matrix products are done class by class.
+        """
+        classes = self._class_of.take(targets)
+        offsets = offsets_of(self._class_sizes.take(classes))
+        logits, blocks = np.empty(offsets[-1], hidden.dtype), []
+        runs = run_offsets(classes)
+        rows, cells = pairwise(runs.tolist()), pairwise(offsets[runs].tolist())
+        for number, (start, stop), (first, last) in zip(classes[runs[:-1]].tolist(), rows, cells):
+            examples, block = slice(start, stop), logits[first:last].reshape(stop - start, -1)
+            hidden[examples].dot(self._members[number].T, block)
+            blocks.append((number, examples, block))
+        of_token = _Choices(logits, offsets, targets - self._class_offsets.take(classes))
+        logits = hidden @ self._layers[2].T
+        return _Choices(logits.ravel(), np.arange(0, logits.size + 1, logits.shape[1]), classes), of_token, blocks
 
     def _gradients(self, padded: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the summed negative log-probabilities, layer by layer."""
-        places, inputs, hidden = self._forward(padded, places)
-        gradients, at_hidden = [np.zeros_like(layer) for layer in self._layers], np.zeros_like(hidden)
-        for layer, rows, columns, targets in self._softmaxes(padded[places]):
-            errors = self._layers[layer][rows] @ hidden[:, columns]
-            errors -= errors.max(axis=0)
-            np.exp(errors, out=errors)
-            errors /= errors.sum(axis=0)
-            errors[targets, np.arange(len(targets))] -= 1
-            gradients[layer][rows] = errors @ hidden[:, columns].T
-            at_hidden[:, columns] += self._layers[layer][rows].T @ errors
-        at_mixer = at_hidden[:-1] * (1 - hidden[:-1] ** 2)
-        gradients[1] = at_mixer @ inputs
-        width = self._shape.embedding
-        cells = padded[places[:, None] + self._sides].reshape(-1, 1) * width + np.arange(width)
-        np.add.at(gradients[0].ravel(), cells.ravel(), (at_mixer.T @ self._layers[1]).ravel())
-        return gradients
+        """The gradient of the summed negative log-probabilities, layer by layer. The next call overwrites it."""
+        places, neighbours, inputs, hidden = self._forward(padded, places)
+        of_class, of_token, blocks = self._softmaxes(hidden, padded.take(places))
+        at_embeddings, at_mixer, at_classes, at_tokens = self._layer_gradients
+
+        if len(blocks) < len(self._members):
+            at_tokens.fill(0)
+        at_hidden = np.empty_like(hidden)
+        of_token.turn_into_errors()
+        for number, examples, errors in blocks:
+            errors.T.dot(hidden[examples], self._member_gradients[number])
+            errors.dot(self._members[number], at_hidden[examples])
+        errors = of_class.turn_into_errors().reshape(len(places), -1)
+        np.matmul(errors.T, hidden, out=at_classes)
+        at_hidden += errors @ self._layers[2]
+
+        at_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        np.matmul(at_hidden[:, :-1].T, inputs, out=at_mixer)
+        at_inputs = np.matmul(at_hidden[:, :-1], self._layers[1], out=inputs)
+        _sum_rows(at_inputs.reshape(neighbours.size, -1), neighbours.ravel(), at_embeddings)
+        return self._layer_gradients
+
+
+def _sum_rows(rows: np.ndarray, groups: np.ndarray, sums: np.ndarray) -> None:
+    """Set ``sums[i]`` to the sum of the rows of group ``i``."""
+    sums.fill(0)
+    if rows.shape[1] % 2 == 0:
+        # As complex numbers, two columns are added for the price of one.
+        pairs = np.result_type(rows, np.complex64)
+        rows, sums = rows.view(pairs), sums.view(pairs)
+    for column, total in zip(rows.T, sums.T):
+        np.add.at(total, groups, column)
