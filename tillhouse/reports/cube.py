@@ -3,15 +3,25 @@
 ``count_distinct`` under a cube would shuffle each sale's customer sixteen times. Here the sales are first reduced
 to *cells*, one per customer, year, region and category. For each way of rolling cells up, exactly one cell of each
 customer in each resulting group is marked. Buyers are then sums of marks, and the cube runs over small totals only.
+
+Marking sorts the cells three times, so the customers are dealt over more tasks as the tables grow.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_sum, partial_totals
+from tillhouse.functions.measures import money_sum
+from tillhouse.operators.joins import hot_values
 from tillhouse.operators.star import BRANCH, CUSTOMER, DATE, PRODUCT, Star
+from tillhouse.session import parallelism
+
+# The sales and customers that one task combines and sorts, on average.
+ROWS_PER_TASK = 500_000
 
 _SALE_AXES = ["year_no", "region", "category"]
+_CELL = ["customer_id", *_SALE_AXES, "_weight"]
 # Every subset of the three axes is the beginning of one of these orders.
 _ORDERS = [["year_no", "region", "category"], ["region", "category"], ["category", "year_no"]]
 _TOTALS = ["_transactions", "_units", "_revenue"]
@@ -19,16 +29,14 @@ _TOTALS = ["_transactions", "_units", "_revenue"]
 
 def sales_cube(star: Star) -> DataFrame:
     """Buyers, transactions, units and revenue per group. ``rolled_up`` has one bit for each axis left out."""
-    cells = (
-        star.enrich_weighted({DATE: ["year_no"], BRANCH: ["region"], PRODUCT: ["category"]})
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", *_SALE_AXES, "_weight")
-        .agg(*partial_totals("sale_id"))
-    )
+    customers = star.members(CUSTOMER)
+    rows = star.sales.count() + customers.count()
+    tasks = max(parallelism(customers.sparkSession), math.ceil(rows / ROWS_PER_TASK))
     marks = _marks()
     totals = (
-        cells.withColumns(marks)
-        .join(_tiers(star.members(CUSTOMER)), "customer_id")
+        _cells(star, tasks)
+        .withColumns(marks)
+        .join(_tiers(customers, tasks), "customer_id")
         .groupBy(*_SALE_AXES, "membership", "_is_first_tier", "_weight", "_repeats")
         .agg(*[F.sum(name).alias(name) for name in (*marks, *_TOTALS)])
     )
@@ -46,6 +54,25 @@ def sales_cube(star: Star) -> DataFrame:
     return cube.select("rolled_up", *_SALE_AXES, "membership", "buyers", "transactions", "units_sold", "revenue")
 
 
+def _cells(star: Star, tasks: int) -> DataFrame:
+    """The totals of every cell, in ``tasks`` partitions by customer.
+
+    Most cells have a sale or two, so combining them before the shuffle would fill memory and save little. Only the
+    sales of hot customers, such as a walk-in account, are combined first, so that no task receives them all.
+    """
+    sales = (
+        star.enrich_weighted({DATE: ["year_no"], BRANCH: ["region"], PRODUCT: ["category"]})
+        .where(F.col("customer_id").isNotNull())
+        .select(*_CELL, F.col("sale_id").isNotNull().cast("long"), "quantity", "total_amount")
+        .toDF(*_CELL, *_TOTALS)
+    )
+    sums = [F.sum(name).alias(name) for name in _TOTALS]
+    if hot := [customer for customer in hot_values(star.sales, F.col("customer_id")) if customer is not None]:
+        is_hot = F.col("customer_id").isin(hot)
+        sales = sales.where(~is_hot).unionByName(sales.where(is_hot).groupBy(*_CELL).agg(*sums))
+    return sales.repartition(tasks, "customer_id").groupBy(*_CELL).agg(*sums)
+
+
 def _marks() -> dict[str, Column]:
     """For each subset of the axes, 1 on a customer's first cell with its values of that subset, and else 0.
 
@@ -65,8 +92,8 @@ def _marks() -> dict[str, Column]:
     return marks
 
 
-def _tiers(customers: DataFrame) -> DataFrame:
+def _tiers(customers: DataFrame, tasks: int) -> DataFrame:
     """Each customer's distinct memberships, with how many rows of the dimension say so."""
     in_order = Window.partitionBy("customer_id").orderBy("membership")
     tiers = customers.groupBy("customer_id", "membership").agg(F.count("*").alias("_repeats"))
-    return tiers.withColumn("_is_first_tier", F.row_number().over(in_order) == 1)
+    return tiers.repartition(tasks, "customer_id").withColumn("_is_first_tier", F.row_number().over(in_order) == 1)
