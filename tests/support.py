@@ -125,7 +125,9 @@ def rows_read(spark, action) -> int:
 
     before = stages()
     action()
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages() - before)
+    # In a long session Spark forgets stages: first the skipped ones, which read nothing, and then the oldest.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages() - before)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
 
 
 @contextmanager
