@@ -117,6 +117,15 @@ def stopping_after_write_to(table_name: str, writes: int = 1):
 
 def rows_read(spark, action) -> int:
     """The rows that Spark's tasks read from files during an action."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark, action) -> int:
+    """The rows that Spark's tasks write to shuffles during an action."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def stages() -> set[int]:
@@ -127,7 +136,7 @@ def rows_read(spark, action) -> int:
     action()
     # In a long session Spark forgets stages: first the skipped ones, which read nothing, and then the oldest.
     known = filter(spark.sparkContext.statusTracker().getStageInfo, stages() - before)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 @contextmanager

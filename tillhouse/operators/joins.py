customer_history: shuffle customer changes once

Symptom: customer_history wrote and read 136 MB of shuffle for 0.03 GB of input.
Evidence: The changes were shuffled by customer and day to pick each day's last one, and 552,187 of them (29 MB) again by customer to find the versions.
Fix: One shuffle by customer serves both steps. A sample finds hot customers, whose changes are still cut down to one a day before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 384 s, shuffle 1.41 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.27 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 134 MB; at 6 GB of input CPU 1052 -> 827 s, shuffle 8.33 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.57 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 337 -> 412 s, shuffle 1.38 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,20 @@ def hot_values(rows: DataFrame, value: Column) -> dict:
     return _hot_values_of_each(rows, [value])[0]
 
 
+def shrink_hot(rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows``, with those that have a hot ``key``, null included, replaced by what ``shrink`` makes of them.
+
+    They can then be shuffled by that key without one task getting most of them. A sample decides what is hot, so
+    the later steps must give the same result whether or not a key's rows were shrunk.
+    """
+    key_hash = _key_hash(rows, [key])
+    hot = hot_values(rows, key_hash)
+    if not hot:
+        return rows
+    is_hot = key_hash.isin(list(hot))
+    return rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

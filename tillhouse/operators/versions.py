@@ -4,12 +4,16 @@ Both sides are first reduced to one row per customer and day, so a window never
 however many rows that customer has.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import literal_row
 from tillhouse.functions.measures import money_sum
+from tillhouse.operators.joins import shrink_hot
 from tillhouse.operators.merge import latest_per_key
+from tillhouse.session import parallelism
 
 TRACKED = ["city", "state", "membership"]
 
@@ -19,12 +23,15 @@ def customer_versions(changes: DataFrame) -> DataFrame:
 
     It holds from ``valid_from`` until just before ``valid_to``, which is null for the last. Of several changes on
     one day the last recorded counts; one without a customer or a date is ignored. Null is a value like any other.
+
+    One shuffle by customer serves all steps. Only a hot customer's changes are cut down to one a day before it.
     """
     dated = changes.dropna(subset="effective_date").withColumnRenamed("effective_date", "valid_from")
     dated = dated.select("customer_id", "valid_from", "change_id", *TRACKED)
+    last_of_day = partial(latest_per_key, key="customer_id", order=["change_id"], within=["valid_from"])
     over_time, values = Window.partitionBy("customer_id").orderBy("valid_from"), F.struct(*TRACKED)
     return (
-        latest_per_key(dated, "customer_id", ["change_id"], within=["valid_from"])
+        last_of_day(_by_customer(shrink_hot(dated, "customer_id", last_of_day)))
         .withColumn("_is_new", ~values.eqNullSafe(F.lag(values).over(over_time)))
         .where("_is_new")
         .select("customer_id", "valid_from", F.lead("valid_from").over(over_time).alias("valid_to"), *TRACKED)
@@ -54,3 +61,7 @@ def sales_by_version(versions: DataFrame, sales: DataFrame) -> DataFrame:
             money_sum("_revenue").alias("revenue"),
         )
     )
+
+
+def _by_customer(rows: DataFrame) -> DataFrame:
+    return rows.repartition(parallelism(rows.sparkSession), "customer_id")
