@@ -2,10 +2,13 @@
 
 from datetime import date
 
-from tests.support import assert_matches_sql, bag, rows_shuffled, sale, write_tables
-from tillhouse.operators.versions import customer_versions
+import pytest
+
+from tests.support import assert_matches_sql, bag, rows_shuffled, sale, session_settings, write_tables
+from tillhouse.operators.versions import customer_versions, sales_by_version
 from tillhouse.plans import history
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import Warehouse
 
 JAN = [None, *(date(2026, 1, day) for day in range(1, 8))]
 NO_VERSION = (None,) * 6
@@ -32,6 +35,35 @@ def test_a_hot_customer_is_cut_down_before_any_shuffle(spark, tmp_path, as_if_la
     assert_matches_sql(history.customer_history(spark, data_dir).toArrow(), data_dir, history.CUSTOMER_HISTORY_SQL)
 
 
+def test_stored_versions_meet_their_sales_without_a_shuffle(spark, tmp_path):
+    tables = {"customer_changes": tier_changes(two_tiers_each(100)), "sales_history": [sale(1, day=JAN[3])] * 500}
+    report = history.customer_history(spark, write_tables(tmp_path, tables))
+    # Only the final totals move each of the 200 versions, and the sales of one day travel as one row.
+    assert rows_shuffled(spark, report.collect) < 210
+
+
+@pytest.mark.parametrize("bucket_by", [None, "customer_id"])
+@pytest.mark.parametrize(
+    "settings", [{}, {"spark.sql.shuffle.partitions": "37"}, {"spark.sql.adaptive.enabled": "false"}]
+)
+def test_sales_find_their_versions_however_these_are_stored(spark, awkward_dir, warehouse, bucket_by, settings):
+    versions = customer_versions(read_table(spark, awkward_dir, "customer_changes"))
+    warehouse.table("versions").replace(versions, bucket_by=bucket_by)
+    with session_settings(spark, settings):
+        report = sales_by_version(warehouse.read("versions"), read_table(spark, awkward_dir, "sales_history"))
+        assert_matches_sql(report.toArrow(), awkward_dir, history.CUSTOMER_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["plain", "Ann's 100% a%20b", "tiers [1]{a,b}*"])
+def test_each_run_replaces_the_stored_versions(spark, awkward_dir, sample_dir, tmp_path, folder):
+    output = str(tmp_path / folder)
+    history.customer_history(spark, sample_dir, output)
+    report = history.customer_history(spark, awkward_dir, output)
+    assert_matches_sql(report.toArrow(), awkward_dir, history.CUSTOMER_HISTORY_SQL)
+    stored = Warehouse(spark, output).read("customer_versions")
+    assert bag(stored) + bag([NO_VERSION]) == bag(report.select(*stored.columns))
+
+
 def test_customer_history_copes_with_nulls_and_repeats(spark, tmp_path, any_size):
     tiers = [(1, 2, "Gold"), (1, 2, None), (1, 3, None), (1, 4, ""), (1, 0, "Gold"), (None, 2, "Gold"), (2, 3, "Gold")]
     tied = (len(tiers) - 1, 2, JAN[3], None, None, None, "Silver")

customer_history: store versions in buckets by customer

Symptom: customer_history still wrote and read 106 MB of shuffle for 0.03 GB of input.
Evidence: The versions lost their partitioning when stored, so all 450,895 were shuffled by customer again with the daily sales totals, 41 MB in all.
Fix: customer_versions is stored bucketed by customer_id, and only the daily totals are shuffled to meet it. Bucketed tables now take their path literally, so a warehouse folder such as "sales [1]" keeps working.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 376 -> 384 s, shuffle 1.41 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.27 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 134 MB; at 6 GB of input CPU 1052 -> 827 s, shuffle 8.33 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.57 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 337 -> 412 s, shuffle 1.38 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -42,7 +42,7 @@ def sales_by_version(versions: DataFrame, sales: DataFrame) -> DataFrame:
     """Each version with the count, units and revenue of its sales, and a row of nulls with those of all others.
 
     In place of a range join, versions and daily totals are sorted together and each total takes the last version
-    before it.
+    before it. Versions that are stored in buckets by customer take part in that sort without being shuffled.
     """
     daily = sales.groupBy("customer_id", F.col("sale_date").alias("_day")).agg(
         F.count("*").alias("_sales"), F.sum("quantity").alias("_units"), F.sum("total_amount").alias("_revenue")
@@ -52,7 +52,8 @@ def sales_by_version(versions: DataFrame, sales: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("_day"), F.isnull("_version"))
     holding = F.last("_version", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        starts.unionByName(daily, allowMissingColumns=True)
+        _by_customer(daily)
+        .unionByName(_by_customer(starts), allowMissingColumns=True)
         .select(holding.alias("_version"), "_sales", "_units", "_revenue")
         .groupBy(*[F.col("_version")[name].alias(name) for name in versions.columns])
         .agg(
@@ -64,4 +65,5 @@ def sales_by_version(versions: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _by_customer(rows: DataFrame) -> DataFrame:
+    """``rows`` partitioned like a table that is bucketed by customer. Spark skips the shuffle if they already are."""
     return rows.repartition(parallelism(rows.sparkSession), "customer_id")

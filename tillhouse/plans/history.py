@@ -157,5 +157,5 @@ CUSTOMER_HISTORY_SQL = """
 def customer_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's tiers and addresses with their dates, stored as ``customer_versions``, and the sales of each."""
     versions = customer_versions(read_table(spark, data_dir, "customer_changes"))
-    stored = warehouse_at(spark, output).table("customer_versions").replace(versions)
+    stored = warehouse_at(spark, output).table("customer_versions").replace(versions, bucket_by="customer_id")
     return sales_by_version(stored, read_table(spark, data_dir, "sales_history"))

@@ -16,6 +16,8 @@ from tillhouse.session import parallelism
 from tillhouse.sources.files import Folder
 
 _LAYOUT = "_BUCKETS"
+# Unless this option is false, Spark takes a table's location for a pattern and misses a folder such as "sales [1]".
+_GLOB_PATHS = "__globPaths__"
 
 
 def write_bucketed(rows: DataFrame, path: str, key: str, **options: object) -> None:
@@ -24,7 +26,7 @@ def write_bucketed(rows: DataFrame, path: str, key: str, **options: object) -> N
     buckets = parallelism(spark)
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     with _catalog_entry(spark) as name:
-        writer.saveAsTable(name, "parquet", path=path, **options)
+        writer.option(_GLOB_PATHS, False).saveAsTable(name, "parquet", path=path, **options)
     Folder(spark, path).create_text(_LAYOUT, f"{buckets} {key}")
 
 
@@ -37,8 +39,9 @@ def read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The rows of a bucketed folder, with their bucketing known to Spark."""
     buckets, key = Folder(spark, path).read_text(_LAYOUT).split(" ", 1)
     layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {int(buckets)} BUCKETS"
+    location = f"OPTIONS ('{_GLOB_PATHS}' = 'false') LOCATION {sql_string(path)}"
     with _catalog_entry(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {sql_string(path)}")
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} {location}")
         return spark.table(name)
 
 
