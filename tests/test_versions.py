@@ -23,6 +23,11 @@ def two_tiers_each(customers: int) -> list[tuple]:
     return [(customer, day, tier) for customer in range(customers) for day, tier in [(2, "Silver"), (4, "Gold")]]
 
 
+def sale_changes(changes) -> dict[str, list[tuple]]:
+    """The change log for triples of batch, action and sale."""
+    return {"sales_changes": [(n, batch, action, False, *row) for n, (batch, action, row) in enumerate(changes)]}
+
+
 def test_customer_changes_are_shuffled_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"customer_changes": tier_changes(two_tiers_each(100))})
     assert rows_shuffled(spark, customer_versions(read_table(spark, data_dir, "customer_changes")).collect) == 200
@@ -82,3 +87,39 @@ def test_customer_history_copes_with_nulls_and_repeats(spark, tmp_path, any_size
 
 def test_customer_history_of_empty_tables_has_only_the_row_for_other_sales(spark, empty_dir, any_size):
     assert bag(history.customer_history(spark, empty_dir)) == bag([(*NO_VERSION, 0, None, None)])
+
+
+def test_sale_changes_are_shuffled_and_sorted_once(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, sale_changes((1 + n % 3, "INSERT", sale(n // 2)) for n in range(200)))
+    versions = history.sale_versions(spark, data_dir)
+    versions.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+    assert rows_shuffled(spark, versions.collect) == 200
+
+
+@pytest.mark.parametrize("hot_sale", [sale(7), (None,) * 7], ids=["copies", "nulls"])
+def test_a_hot_sale_is_summed_before_any_shuffle(spark, tmp_path, as_if_large, hot_sale):
+    others = [(1, "INSERT", sale(sale_id)) for sale_id in [None, *range(200)]]
+    hot = [(1, "INSERT", hot_sale), (2, "INSERT", hot_sale), (2, "DELETE", hot_sale), (3, "DELETE", hot_sale)] * 500
+    data_dir = write_tables(tmp_path, sale_changes(others + hot))
+    versions = history.sale_versions(spark, data_dir)
+    assert rows_shuffled(spark, versions.collect) < 250
+    assert_matches_sql(versions.toArrow(), data_dir, history.SALE_VERSIONS_SQL)
+
+
+def test_sale_versions_cope_with_nulls_repeats_and_changes_that_cancel(spark, tmp_path, any_size):
+    blank, same_id = (None,) * 7, sale(1, None)
+    changes = [
+        *[(1, "INSERT", sale(1)), (2, "DELETE", sale(1)), (2, "INSERT", sale(1)), (5, "DELETE", sale(1))],
+        *[(3, "insert", sale(1)), (4, None, sale(1)), (1, "TRUNCATE", sale(2))],
+        *[(1, "DELETE", same_id), (2, "INSERT", same_id), (3, "INSERT", same_id)],
+        *[(batch, "INSERT", blank) for batch in (None, None, 1, 1)],
+    ]
+    assert bag(history.sale_versions(spark, write_tables(tmp_path, sale_changes(changes)))) == bag(
+        [(*sale(1), 1, 1, 5), (*same_id, 1, 3, None), (*blank, 2, None, 1), (*blank, 4, 1, None)]
+    )
+
+
+def test_an_empty_log_has_no_sale_versions(spark, empty_dir, any_size):
+    assert history.sale_versions(spark, empty_dir).isEmpty()

sale_versions: shuffle the change log once

Symptom: sale_versions wrote and read 55 MB of shuffle for 0.01 GB of input.
Evidence: Summing per sale and batch merged almost nothing (905,729 rows in, 902,971 out), and the result was shuffled again by sale for the window: 27 MB and then 29 MB.
Fix: balances can now sum per batch within one shuffle and sort by sale, which the window reuses. A sample finds hot sales, whose changes are still summed before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 208 -> 192 s, shuffle 0.62 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.15 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 531 -> 408 s, shuffle 3.78 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 222 -> 188 s, shuffle 0.61 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -1,8 +1,8 @@
 """Row changes: a table's columns plus ``change_action`` and ``is_update``, and in a log also ``batch_no``.
 
 An update is a DELETE of the old row and an INSERT of the new one, both with ``is_update`` set. Tables are bags:
-identical rows may occur many times and keys may repeat or be null, so changes are matched on whole rows. They are
-summed before any shuffle, which makes a row with very many copies as cheap as any other.
+identical rows may occur many times and keys may repeat or be null, so changes are matched on whole rows. Those of a
+row with very many copies are summed before any shuffle, which makes it as cheap as any other.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.operators.copies import repeat_rows
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import shrink_hot, spread_join
 from tillhouse.operators.sieve import matching, sieve
 from tillhouse.operators.windows import running_total
 from tillhouse.schemas import MONEY_TOTAL
@@ -38,9 +38,31 @@ def signed(column: str) -> Column:
     return F.when(action == INSERT, value).when(action == DELETE, -value)
 
 
-def balances(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct row whose changes do not cancel out, with its inserts minus its deletes as ``balance``."""
-    return changes.groupBy(*columns).agg(F.sum(change_sign()).alias("balance")).where(F.col("balance") != 0)
+def balances(changes: DataFrame, columns: Sequence[str], per: str | None = None) -> DataFrame:
+    """Each distinct row whose changes do not cancel out, with its inserts minus its deletes as ``balance``.
+
+    With ``per``, a row has one balance for each value of that column. These come together and in order, so a window
+    over them needs no shuffle or sort of its own.
+    """
+    if per:
+        sums = _sum_signs_per(changes, columns, per)
+    else:
+        sums = changes.groupBy(*columns).agg(F.sum(change_sign()).alias("balance"))
+    return sums.where(F.col("balance") != 0)
+
+
+def _sum_signs_per(changes: DataFrame, columns: Sequence[str], per: str) -> DataFrame:
+    """A window does the summing, because a grouping after the shuffle would add two hash tables to each task's sort."""
+    signs, balance = changes.select(*columns, per, change_sign().alias("balance")), F.sum("balance")
+    # A hot row is hot in every column, so it is enough to sample one.
+    signs = shrink_hot(signs, columns[0], lambda hot: hot.groupBy(*columns, per).agg(balance.alias("balance")))
+    alike = Window.partitionBy(*columns, per).orderBy(per)
+    return (
+        signs.repartition(*columns)
+        .withColumns({"balance": balance.over(alike), "_place": F.row_number().over(alike)})
+        .where(F.col("_place") == 1)
+        .drop("_place")
+    )
 
 
 def replay(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -171,7 +193,7 @@ def row_versions(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     The window sees one row per batch for each distinct row, however many copies there are.
     """
     over_time = Window.partitionBy(*columns).orderBy("batch_no")
-    versions = balances(log, [*columns, "batch_no"]).select(
+    versions = balances(log, columns, per="batch_no").select(
         *columns,
         F.sum("balance").over(over_time).alias("copies"),
         F.col("batch_no").alias("from_batch"),
